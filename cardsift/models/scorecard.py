@@ -46,7 +46,10 @@ def fit_weights(encoded: DataFrame, n_cases: int) -> LogisticRegressionModel:
     """Learn from ``n_cases`` encoded cases, of which those with ``isfraud`` 1 are fraud."""
     penalty = max(_PRIOR_CASES / n_cases, _MIN_PENALTY)
     learner = LogisticRegression(family="binomial", regParam=penalty, tol=1e-4, maxIter=50)
-    return learner.fit(encoded.select("features", is_fraud().cast("double").alias("label")))
+    model = learner.fit(encoded.select("features", is_fraud().cast("double").alias("label")))
+    # The training summary holds the session, which Spark 4.1 cannot send to tasks once it has observed any metric.
+    model._call_java("setSummary", encoded.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def train(cases: DataFrame) -> PipelineModel:

@@ -56,13 +56,12 @@ def signal_card_spikes(
         .where(F.col("amount") > 0)
     )
 
-    def write(payments: DataFrame, _: int) -> None:
-        if last_payments.exists():
-            # A replayed record or a repeated batch brings payments that have been counted; their arrival shows it.
-            earlier = last_payments.read()
-            counted_until = earlier.agg(F.max(F.struct(*ARRIVAL))).scalar()
-            payments = payments.where(counted_until.isNull() | (F.struct(*ARRIVAL) > counted_until)).unionByName(earlier)
-        with cached(payments):
+    def write(batch: DataFrame, _: int) -> None:
+        # A replayed record or a repeated batch brings payments that have been counted; their arrival shows it.
+        earlier = last_payments.read()
+        counted_until = earlier.agg(F.max(F.struct(*ARRIVAL))).scalar()
+        new = batch.where(counted_until.isNull() | (F.struct(*ARRIVAL) > counted_until))
+        with cached(new.unionByName(earlier)) as payments:
             amount, previous = F.col("amount"), F.col("prev_amt")
             spikes = (
                 with_previous(payments, "card1", Slices.of(payments, ["card1", *ARRIVAL]), {"prev_amt": "amount"})
@@ -74,6 +73,7 @@ def signal_card_spikes(
             latest = last_payments.draft(last_per_key(payments, ["card1"], ARRIVAL))
         last_payments.publish(latest)
 
+    last_payments.create(dict(records.dtypes))
     firsts = first_per_key(records, ["card1", "transactionid"], ARRIVAL)
     return start_batches(firsts, signals, write, every, "update", LARGE_STATE)
 
