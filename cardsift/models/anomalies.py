@@ -5,7 +5,7 @@ from math import log2
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.models.features import feature_definitions, traits_sql
+from cardsift.models.features import feature_definitions, trait_rows
 from cardsift.schema import KEY
 from cardsift.session import checkpointed
 
@@ -21,11 +21,7 @@ def anomaly_scores(cases: DataFrame) -> DataFrame:
     does not stand out merely for having more fields filled. The cases are read twice.
     """
     features = feature_definitions(cases.columns)
-    traits = (
-        cases.select(*KEY, F.posexplode(F.expr(traits_sql(features))).alias("place", "trait"))
-        .where(F.col("trait").isNotNull())
-        .withColumn("trait", F.xxhash64("trait"))
-    )
+    traits = trait_rows(cases, features, *KEY).where("trait != ''").withColumn("trait", F.xxhash64("trait"))
     counts = checkpointed(traits.groupBy("place", "trait").count())
 
     # What is broadcast has one row per feature, or one per common trait, of which a feature has at most 1,000.

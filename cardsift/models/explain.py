@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.models.features import feature_definitions, traits_sql
+from cardsift.models.features import feature_definitions, trait_rows
 from cardsift.models.scorecard import with_score
 from cardsift.schema import KEY
 from cardsift.session import literal_rows
@@ -30,12 +30,11 @@ def explain(model: PipelineModel, cases: DataFrame, flag_at: float = 0.2, reason
     least ``flag_at``, the ``reasons`` features that raised its score most, with their values.
     """
     spark, features, weights = cases.sparkSession, feature_definitions(cases.columns), trait_weights(model)
-    traits = F.expr(traits_sql(features))
     # Everything collected or broadcast here has one entry per weight of the model.
     scorecard = F.broadcast(
         literal_rows(spark, [{"trait": trait, "weight": weight} for trait, weight in weights.items()], "trait string, weight double")
     )
-    counts = cases.select(F.explode(traits).alias("trait")).join(scorecard, "trait").groupBy("trait").count().collect()
+    counts = trait_rows(cases, features).join(scorecard, "trait").groupBy("trait").count().collect()
     n_cases = cases.count()
     shares = [(trait.partition("=")[0], weights[trait], n / n_cases) for trait, n in sorted(counts)]
 
@@ -54,9 +53,7 @@ def explain(model: PipelineModel, cases: DataFrame, flag_at: float = 0.2, reason
     contribution = F.coalesce("weight", F.lit(0.0)) - F.lit([float(mean[feature]) for feature in features])[F.col("place")]
     strongest = Window.partitionBy(*KEY).orderBy(F.desc("contribution"), "place")
     per_case = (
-        with_score(model, cases)
-        .where(F.col("score") >= flag_at)
-        .select(*KEY, "score", F.posexplode(traits).alias("place", "trait"))
+        trait_rows(with_score(model, cases).where(F.col("score") >= flag_at), features, *KEY, "score")
         .join(scorecard, "trait", "left")
         .withColumn("contribution", contribution)
         .select(

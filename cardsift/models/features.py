@@ -45,8 +45,16 @@ def feature_definitions(columns: Collection[str]) -> dict[str, str]:
 
 
 def traits_sql(features: Mapping[str, str]) -> str:
-    """SQL for an array with one trait per feature, in their order; null where the feature has no value."""
-    return "array(" + ", ".join(f"concat('{name}=', string({value}))" for name, value in features.items()) + ")"
+    """SQL for an array with one trait per feature, in their order; empty text where the feature has no value."""
+    traits = (f"coalesce(concat('{name}=', string({value})), '')" for name, value in features.items())
+    return f"array({', '.join(traits)})"
+
+
+def trait_rows(cases: DataFrame, features: Mapping[str, str], *kept: str) -> DataFrame:
+    """One row per case and feature: the ``kept`` columns, the feature's ``place`` and its ``trait``."""
+    # The plain generator would compute the array a second time, just to see that it is not empty.
+    listed = cases.select(*kept, F.expr(traits_sql(features)).alias("traits"))
+    return listed.select(*kept, F.posexplode_outer("traits").alias("place", "trait"))
 
 
 def export_cases(

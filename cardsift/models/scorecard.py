@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardsift.errors import SourceError
 from cardsift.functions.measures import is_fraud
-from cardsift.models.features import feature_definitions, traits_sql
+from cardsift.models.features import feature_definitions, trait_rows, traits_sql
 from cardsift.session import cached
 
 # A trait gets a weight once it has both this many cases and this share of them, so a feature has at most 500.
@@ -28,15 +28,15 @@ _SCORE_DIGITS = 8
 
 def fit_encoder(cases: DataFrame) -> PipelineModel:
     """The feature preparation, from a source's columns to a vector of the traits that are common in ``cases``."""
-    traits = traits_sql(feature_definitions(cases.columns))
+    features = feature_definitions(cases.columns)
     n_cases = cases.count()
     if not n_cases:
         raise SourceError("There are no cases to learn from")
     enough = max(min(_MIN_TRAIT_CASES, n_cases / 8), _MIN_TRAIT_SHARE * n_cases)
-    common = cases.selectExpr(f"explode({traits}) AS trait").dropna().groupBy("trait").count().where(F.col("count") >= enough)
+    common = trait_rows(cases, features).where("trait != ''").groupBy("trait").count().where(F.col("count") >= enough)
     return PipelineModel(
         [
-            SQLTransformer(statement=f"SELECT *, array_compact({traits}) AS traits FROM __THIS__"),
+            SQLTransformer(statement=f"SELECT *, array_remove({traits_sql(features)}, '') AS traits FROM __THIS__"),
             CountVectorizerModel.from_vocabulary(sorted(row.trait for row in common.collect()), "traits", "features"),
         ]
     )

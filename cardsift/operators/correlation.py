@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.functions.numbers import finite
+from cardsift.functions.text import quoted_name
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,7 +39,7 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Null, NaN and infinite values are gaps. The correlation is null where either column is constant.
     """
     names = sorted(columns)
-    values = rows.select(*(finite(F.col(name)).alias(name) for name in names))
+    values = rows.selectExpr(*(f"double({quoted_name(name)})" for name in names))
     parts = values.mapInArrow(
         _task_moments,
         "pair long, n double, mean_a double, mean_b double, squares_a double, squares_b double, products double",
@@ -70,7 +70,7 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     moments = (
-        _batch_moments(np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]))
+        _batch_moments(np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]).T)
         for batch in batches
         if batch.num_rows
     )
@@ -93,8 +93,8 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _batch_moments(values: np.ndarray) -> _Moments:
-    present = ~np.isnan(values)
-    origin = np.nan_to_num(values[present.argmax(axis=0), np.arange(values.shape[1])])
+    present = np.isfinite(values)
+    origin = np.where(present.any(axis=0), values[present.argmax(axis=0), np.arange(values.shape[1])], 0.0)
     shifted, mask = np.where(present, values - origin, 0.0), present.astype(float)
 
     n, sums, raw_squares = mask.T @ mask, shifted.T @ mask, (shifted**2).T @ mask

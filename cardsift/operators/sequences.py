@@ -28,8 +28,8 @@ def _with_neighbour(rows: DataFrame, group: str, slices: Slices, columns: Mappin
     Any two neighbours thus meet in some slice. Of the two copies, the one that saw its own neighbour is kept.
     """
     placed = (
-        rows.withColumn("_home", slices.number())
-        .withColumn("_on_cut", slices.is_cut(F.col("_home")))
+        slices.numbered(rows, "_home")
+        .withColumn("_on_cut", slices.end_of("_home").eqNullSafe(F.struct(*slices.order)))
         .withColumn("_shift", F.explode(F.when(F.col("_on_cut"), F.lit([0, 1])).otherwise(F.lit([0]))))
         .select(
             *rows.columns,
@@ -43,15 +43,15 @@ def _with_neighbour(rows: DataFrame, group: str, slices: Slices, columns: Mappin
 
 
 def with_running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], bucket: Column, terms: Mapping[str, Column]
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], bucket: str, terms: Mapping[str, Column]
 ) -> DataFrame:
     """Add, under each name of ``terms``, its sum up to and including the row, and under ``<name>_overall`` its
     sum over the whole group. Like SQL's, a sum is null until it meets a non-null term.
 
-    ``bucket`` must not fall along ``order`` and must have a bounded number of values, as slice numbers do. Each
+    The column ``bucket`` must not fall along ``order`` and must have few values, as slice numbers do. Each
     bucket is summed on its own, and only the buckets' totals, one row each, pass through a window over the group.
     """
-    placed = rows.withColumn("_cell", F.struct(*group, bucket.alias("_bucket")))
+    placed = rows.withColumn("_cell", F.struct(*group, F.col(bucket).alias("_bucket")))
 
     whole_group = Window.partitionBy(*(F.col("_cell")[name] for name in group))
     earlier_buckets = whole_group.orderBy("_cell._bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,7 +5,7 @@ the order does not, whatever the keys look like: the cuts are drawn from the row
 holds a third of them gets a third of the slices. The sample only places the cuts; no result depends on it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,13 +19,13 @@ _SAMPLES_PER_SLICE = 16
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Slices:
-    """Consecutive ranges of an ascending order. Slice ``i`` ends with cut ``i``, the key of an existing row."""
+    """Consecutive ranges of an ascending order. Slice ``i`` ends with cut ``i``, a row's key in JSON."""
 
     order: tuple[str, ...]
-    cuts: Column
-    n_cuts: int
+    key_type: str
+    cuts: tuple[str, ...]
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str], n_slices: int | None = None) -> "Slices":
@@ -39,29 +39,25 @@ class Slices:
         sample = rows.select(*order).sample(n_samples / n_rows, seed=0).select(F.struct(*order).alias("key"))
         thinned = F.filter(F.sort_array(F.collect_list("key")), lambda _, place: (place + 1) % stride == 0)
         as_json = F.transform(thinned, lambda key: F.to_json(key, _EXACT_JSON))
-        cuts = list(dict.fromkeys(sample.agg(as_json).first()[0]))
-
-        key_type = sample.schema["key"].dataType.simpleString()
-        literal = F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{key_type}>", _EXACT_JSON)
-        return cls(tuple(order), literal, len(cuts))
-
-    def number(self, **replaced: Column) -> Column:
-        """The slice of the row, or of the key that it would have with some order columns ``replaced``."""
-        key = self._key(replaced)
-        return self._count_cuts(lambda cut: cut < key)
-
-    def is_cut(self, number: Column) -> Column:
-        """Whether the row is the one with which its slice, ``number``, ends."""
-        return F.get(self.cuts, number).eqNullSafe(self._key({}))
-
-    def _key(self, replaced: dict[str, Column]) -> Column:
-        return F.struct(*(replaced.get(name, F.col(name)).alias(name) for name in self.order))
-
-    def _count_cuts(self, precedes: Callable[[Column], Column]) -> Column:
-        """Binary search: advance by halving steps for as long as the cut stepped over precedes the key."""
-        steps = F.lit([1 << bit for bit in reversed(range(max(self.n_cuts.bit_length(), 1)))])
-        return F.aggregate(
-            steps,
-            F.lit(0),
-            lambda passed, step: passed + F.when(precedes(F.get(self.cuts, passed + step - 1)), step).otherwise(0),
-        )
+        cuts = tuple(dict.fromkeys(sample.agg(as_json).first()[0]))
+        return cls(tuple(order), sample.schema["key"].dataType.simpleString(), cuts)
+
+    def numbered(self, rows: DataFrame, name: str, **replaced: Column) -> DataFrame:
+        """Add, as ``name``, the slice of each row, or of the key that it has with some order columns ``replaced``.
+
+        This is a binary search with one projection per halving, which keeps it in generated code.
+        """
+        key = F.struct(*(replaced.get(column, F.col(column)).alias(column) for column in self.order))
+        rows = rows.withColumns({"_key": key, "_node": F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            middle = F.get(self._literal(self.cuts[2**bit - 1 :: 2 ** (bit + 1)]), "_node")
+            rows = rows.withColumn("_node", F.col("_node") * 2 + F.when(middle < F.col("_key"), 1).otherwise(0))
+        # A filter pushed through those projections would double in size at each; none passes a generator.
+        return rows.withColumn(name, F.explode(F.array("_node"))).drop("_key", "_node")
+
+    def end_of(self, number: Column | str) -> Column:
+        """The key with which a slice ends; null for the last slice."""
+        return F.get(self._literal(self.cuts), number)
+
+    def _literal(self, cuts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{self.key_type}>", _EXACT_JSON)

@@ -84,13 +84,13 @@ def card_velocity(export: DataFrame) -> DataFrame:
     constant time per payment where a sliding frame would add up the whole day again.
     """
     slices = Slices.of(_identified(export), _PAYMENT)
-    payments = card_payments(export).select(*_PAYMENT, "amount", slices.number().alias("slice"))
+    payments = slices.numbered(card_payments(export).drop("isfraud"), "slice")
     weighed = payments.withColumns({"n": F.lit(1), "spent": F.col("amount")})
     rows = weighed.unionByName(_history_of_slices(weighed, slices), allowMissingColumns=True)
 
     # The clock stops short of the lowest bigint, below which a frame could not reach back.
     clock = F.greatest("transactiondt", F.lit(DAY - _LONG_MAX))
-    in_time = Window.partitionBy("slice", "card1").orderBy(clock)
+    in_time = Window.partitionBy("card1", "slice").orderBy(clock)
 
     def older_than(seconds: int, aggregate: Column) -> Column:
         return aggregate.over(in_time.rangeBetween(Window.unboundedPreceding, -seconds - 1))
@@ -112,27 +112,28 @@ def card_velocity(export: DataFrame) -> DataFrame:
 def _history_of_slices(payments: DataFrame, slices: Slices) -> DataFrame:
     """What a slice must know of the card with which it starts, as rows without a transaction id.
 
-    That is the card's totals per second for one day back, and its last earlier second however long ago.
+    That is the card's totals per second for one day back, and its last earlier second however long ago. Each second
+    of a card that runs on into the next slice is therefore sent as far as a day later or the card's next second.
     """
-
-    def last_slice_at(second: Column) -> Column:
-        return slices.number(transactiondt=second, transactionid=F.lit(_LONG_MAX))
-
     seconds = (
-        payments.where(F.col("card1") == F.get(slices.cuts, "slice")["card1"])
+        payments.where(F.col("card1") == slices.end_of("slice")["card1"])
         .groupBy("slice", "card1", "transactiondt")
         .agg(F.sum("n").alias("n"), F.sum("spent").alias("spent"))
     )
+    # The second after a slice's last one is not known here, but it is no later than the end of the next slice.
+    next_end = slices.end_of(F.col("slice") + 1)
+    next_second = F.coalesce(
+        F.lead("transactiondt").over(Window.partitionBy("slice").orderBy("transactiondt")),
+        F.when(next_end["card1"] == F.col("card1"), next_end["transactiondt"]),
+    )
     day_later = F.least("transactiondt", F.lit(_LONG_MAX - DAY)) + DAY
-    last_day = seconds.withColumn("slice", F.explode(F.array_remove(F.sequence("slice", last_slice_at(day_later)), F.col("slice"))))
-
-    # A busy second may span several slices, which all need the second before it. One row per slice and card.
-    closing = seconds.groupBy(last_slice_at(F.col("transactiondt")).alias("slice"), "card1").agg(
-        F.max("transactiondt").alias("transactiondt")
+    reach = seconds.withColumn("horizon", F.greatest(day_later, next_second))
+    return (
+        slices.numbered(reach, "until", transactiondt=F.col("horizon"), transactionid=F.lit(_LONG_MAX))
+        .where("until > slice")
+        .withColumn("slice", F.explode(F.sequence(F.col("slice") + 1, "until")))
+        .drop("horizon", "until")
     )
-    until = F.coalesce(F.lead("slice").over(Window.partitionBy("card1").orderBy("slice")), "slice")
-    last_second = closing.withColumn("until", until).withColumn("slice", F.explode(F.sequence("slice", "until")))
-    return last_day.unionByName(last_second.drop("until"), allowMissingColumns=True)
 
 
 def _identified(export: DataFrame) -> DataFrame:

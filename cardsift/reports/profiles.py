@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardsift.cleaning.transform import amount_text, filled_category
 from cardsift.functions.measures import fraud_counts, fraud_rate, percentage
-from cardsift.functions.numbers import finite, to_money
+from cardsift.functions.numbers import to_money
 from cardsift.functions.text import quoted_name
 from cardsift.operators.correlation import pairwise_correlations
 from cardsift.operators.quantiles import exact_percentiles
@@ -57,10 +57,10 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def numeric_profile(export: DataFrame, features: Sequence[str] = ("amount", *NUMERIC_FEATURES)) -> DataFrame:
     """Per feature and label: count, range, mean, standard deviation and exact quartiles of the finite values."""
     group = ["place", "isfraud"]
-    numbers = _with_amount(export).select("isfraud", *(finite(F.col(name)).alias(name) for name in features))
-    values = _stacked(numbers, features, "isfraud").where(F.col("value").isNotNull())
+    numbers = _with_amount(export).select("isfraud", *(F.col(name).cast("double") for name in features))
+    values = _stacked(numbers, features, "isfraud").where(F.abs("value") < float("inf"))
     counts = checkpointed(values.groupBy(*group, "value").agg(F.count("*").alias("n")))
-    quartiles = exact_percentiles(counts, group, Slices.of(counts, [*group, "value"]).number(), [25, 50, 75])
+    quartiles = exact_percentiles(Slices.of(counts, [*group, "value"]).numbered(counts, "bucket"), group, [25, 50, 75])
 
     # Sums are taken around the median, so that a large mean does not cancel the digits of a small spread.
     n, offset = F.col("n"), F.col("value") - F.col("p50")

@@ -12,8 +12,14 @@ from cardsift.errors import TargetError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these; they make stored times prunable and printed times UTC.
+# The JVM never compiles a method of over 8,000 bytes, which one fused stage over dozens of columns exceeds.
+# With this limit, Spark generates several small methods for such a stage.
+WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+# No result depends on these. Among other things, they make stored times prunable and printed times UTC.
 SESSION_DEFAULTS = {
+    **WIDE_ROWS,
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -62,6 +68,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def literal_rows(spark: SparkSession, records: Sequence[Mapping], columns: str) -> DataFrame:
     """A handful of bookkeeping records as one partition, built without starting Python workers."""
     document = F.lit(json.dumps({"records": list(records)}, default=str))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cardsift.errors import TargetError
 from cardsift.functions.text import quoted_name
-from cardsift.session import shared_folder
+from cardsift.session import WIDE_ROWS, configured, shared_folder
 
 
 class Mode(StrEnum):
@@ -99,7 +99,8 @@ class Table:
         if set(names) != set(rows.columns):
             raise TargetError(f"Columns differ from those of {self.name}: {sorted(set(names) ^ set(rows.columns))}")
         counted, size = _counted(rows.select(*map(quoted_name, names)))
-        counted.write.insertInto(self.name)
+        with configured(rows.sparkSession, WIDE_ROWS):
+            counted.write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
         return size.get["rows"]
 
@@ -117,7 +118,8 @@ class Table:
         """Write ``rows`` to a new folder."""
         folder = f"{self.folder}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
         counted, size = _counted(rows)
-        counted.write.parquet(folder, partitionBy=self.partition_by)
+        with configured(rows.sparkSession, WIDE_ROWS):
+            counted.write.parquet(folder, partitionBy=self.partition_by)
         return Draft(folder, dict(rows.dtypes), size.get["rows"])
 
     def publish(self, draft: Draft, partitions: Iterable | None = None) -> None:

@@ -4,19 +4,41 @@ Files are given as ``files`` (file_id, file_name) and ``lines`` (file_id, line_n
 count; the first other line of a file is its header.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.clock import export_time
 from cardsift.functions.numbers import to_decimal, to_integer
 from cardsift.functions.text import csv_fields, null_if_missing, unquoted
 from cardsift.schema import CORE_COLUMNS, CORE_HEADERS, REQUIRED_HEADERS, SECONDS
+from cardsift.session import checkpointed, literal_rows
 from cardsift.sources.validation import MIN_COLUMNS
 
 # Lines meet their header in blocks of 2**12, so a huge file spreads over many tasks.
 _BLOCK_BITS = 12
 
 
+def read_delivered_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The ``files`` and ``lines`` of everything below a folder. A file's id is a hash of its path.
+
+    Large files are read in parts by several tasks; each part's lines are numbered after those of the parts before.
+    """
+    text = spark.read.text(folder, recursiveFileLookup=True)
+    names = literal_rows(spark, [{"file_name": name} for name in text.inputFiles()], "file_name string")
+    read = checkpointed(
+        text.select(
+            _file_id(F.col("_metadata.file_path")),
+            F.col("_metadata.file_block_start").alias("part"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_id").orderBy("part"))
+    shifts = read.groupBy("file_id", "part").agg((lines_so_far - F.max("position")).alias("shift"))
+    lines = read.join(shifts, ["file_id", "part"]).withColumn("line_no", F.col("position") + F.col("shift"))
+    return names.select(_file_id(F.col("file_name")), "file_name"), lines.select("file_id", "line_no", "line_text")
+
+
 def extract_fields(lines: DataFrame) -> DataFrame:
     """The nine core fields of each data line, as text; null where the field is absent or marked as missing.
 
@@ -65,14 +87,15 @@ def judge_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     counts none as extracted.
     """
     is_data = ~F.col("is_header")
-    time = _field("transactiondt")
+    time = F.col("transactiondt")
     bad_value = (
-        to_integer(_field("transactionid"), "bigint").isNull()
-        | to_integer(_field("isfraud"), "smallint").isNull()
+        to_integer(F.col("transactionid"), "bigint").isNull()
+        | to_integer(F.col("isfraud"), "smallint").isNull()
         | (time.isNotNull() & export_time(to_decimal(time, SECONDS)).isNull())
     )
     findings = (
         _lines_with_layout(lines)
+        .withColumns({name: _field(name) for name in ("transactionid", "transactiondt", "isfraud")})
         .groupBy("file_id")
         .agg(
             F.count_if(is_data).alias("n_rows"),
@@ -96,6 +119,10 @@ def judge_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _file_id(path: Column) -> Column:
+    return F.xxhash64(F.replace(path, F.lit(":///"), F.lit(":/"))).alias("file_id")
+
+
 def _non_blank(lines: DataFrame) -> DataFrame:
     return lines.where(F.trim("line_text") != "")
 

@@ -1,11 +1,11 @@
 """Starting streams that write to warehouse tables."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cardsift.session import configured
 from cardsift.sinks.warehouse import Table
 
 # For state that grows with the traffic: on local disk instead of the heap, and checkpointed as changes.
@@ -31,7 +31,8 @@ def start_batches(
 ) -> StreamingQuery:
     """Hand each batch and its number to ``write``, which must bear being given the same batch twice."""
     writer = _writer(rows, target, every).outputMode(output_mode).foreachBatch(write)
-    with _settings_at_start(rows.sparkSession, settings or {}):
+    # A stream copies the session's settings as it starts.
+    with configured(rows.sparkSession, settings or {}):
         return writer.start()
 
 
@@ -54,19 +55,3 @@ def await_all(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
 def _writer(rows: DataFrame, target: Table, every: str | None) -> DataStreamWriter:
     writer = rows.writeStream.option("checkpointLocation", f"{target.folder}/_checkpoint")
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-
-
-@contextmanager
-def _settings_at_start(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they need to hold only for that moment."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

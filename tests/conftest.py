@@ -7,6 +7,7 @@ import pytest
 
 from cardsift.session import build_session
 from cardsift.sinks.warehouse import Warehouse
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +39,9 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.fresh(spark)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """A data folder of small tables that are full of ties, repeats and dirt."""
+    return str(write_odd_tables(tmp_path_factory.mktemp("odd")))
