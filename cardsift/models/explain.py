@@ -62,7 +62,7 @@ def explain(model: PipelineModel, cases: DataFrame, flag_at: float = 0.2, reason
             "score",
             F.row_number().over(strongest).alias("feature_rank"),
             F.lit(list(features))[F.col("place")].alias("feature"),
-            F.split("trait", "=", 2)[1].alias("feature_value"),
+            F.get(F.split("trait", "=", 2), 1).alias("feature_value"),
             "contribution",
         )
         .where(F.col("feature_rank") <= reasons)

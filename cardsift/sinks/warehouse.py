@@ -140,7 +140,7 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced and abandoned drafts. The draft of a load that is running is among them."""
-        folders = [folder for folder in _subfolders(self.spark, self.folder) if not folder.endswith("/base")]
+        folders = _subfolders(self.spark, self.folder)
         if self.partition_by:
             folders = [partition for folder in folders for partition in _subfolders(self.spark, folder)]
             in_use = {self._location(self._partition(value)) for value in self.partitions()}
@@ -157,6 +157,8 @@ class Table:
         for value in sorted(written.keys() & existing):
             self._alter(f"{self._partition(value)} SET LOCATION {written[value]}")
         if emptied := sorted(replaced - written.keys()):
+            # Appends make new partitions below the table's location, where a dropped one must not have left files.
+            self._alter(f"SET LOCATION {_sql_text(draft.folder)}")
             self._alter("DROP " + ", ".join(map(self._partition, emptied)))
 
     def _redefine(self, draft: Draft) -> None:
