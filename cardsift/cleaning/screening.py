@@ -1,20 +1,32 @@
 """The fact table's rules. Parquet enforces none of them, so every load screens its rows here."""
 
 from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.cleaning.transform import amount_text, export_seconds, filled_category, integer, with_core_names
 from cardsift.functions.clock import STORED_PERIOD, Period, export_time
-from cardsift.functions.numbers import spells_infinity, spells_number, to_money
+from cardsift.functions.numbers import overflows_money, spells_infinity, to_money
 from cardsift.functions.text import null_if_empty
 from cardsift.schema import CATEGORIES, CATEGORY_LENGTHS, CORE_COLUMNS, REQUIRED_HEADERS
 from cardsift.sources.messages import parse_messages
 from cardsift.sources.validation import require_columns
 
-# No amount below this can overflow, which spares nearly all rows the exact checks.
-_SURELY_FITS = 9e9
+
+class Intake(NamedTuple):
+    """What screening found in a source; ``months`` are those of its accepted rows."""
+
+    rows_extracted: int
+    rows_rejected: int
+    months: list[date]
+
+    @property
+    def rows_accepted(self) -> int:
+        """The rows that break no rule, repeats included."""
+        return self.rows_extracted - self.rows_rejected
 
 
 def screen(source: DataFrame, period: Period = STORED_PERIOD, carry: Sequence[str] = ()) -> DataFrame:
@@ -81,14 +93,13 @@ def _category(source: DataFrame, name: str) -> Column:
 
 def _broken_rules(source: DataFrame, period: Period) -> dict[str, Column]:
     seconds, amount = export_seconds(source), amount_text()
-    huge = F.abs(amount.try_cast("double")) >= _SURELY_FITS
     return {
         "transactionid_null": integer(source, "transactionid", "bigint").isNull(),
         "transactiondt_null": seconds.isNull(),
         "isfraud_null": integer(source, "isfraud", "smallint").isNull(),
         "transactiondt_range": ~period.holds_seconds(seconds),
-        "transactionamt_infinite": huge & spells_infinity(amount),
-        "transactionamt_overflow": huge & spells_number(amount) & to_money(amount).isNull(),
+        "transactionamt_infinite": spells_infinity(amount),
+        "transactionamt_overflow": overflows_money(amount),
         **{
             f"{name}_length": F.length(name) > limit if name in source.columns else F.lit(False)
             for name, limit in CATEGORY_LENGTHS.items()

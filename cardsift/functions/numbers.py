@@ -20,7 +20,7 @@ def spells_number(text: Column) -> Column:
 
 def spells_infinity(text: Column) -> Column:
     """Whether the text is ``inf`` or ``infinity``, in any case and with any sign."""
-    return text.rlike(_INFINITY)
+    return _has_letter(text, "f") & text.rlike(_INFINITY)
 
 
 def to_double(text: Column) -> Column:
@@ -31,7 +31,7 @@ def to_double(text: Column) -> Column:
 def to_decimal(text: Column, decimal_type: str) -> Column:
     """The value rounded half away from zero, straight from its digits; null if unreadable or too large."""
     # Rescaling a number like 1e-99999999 would take minutes, so whatever underflows a double is zero.
-    digits = F.when(text.try_cast("double") == 0, "0").otherwise(text)
+    digits = F.when(_has_letter(text, "e") & (text.try_cast("double") == 0), "0").otherwise(text)
     return F.when(spells_number(text), digits.try_cast(decimal_type))
 
 
@@ -40,6 +40,11 @@ def to_money(text: Column) -> Column:
     return to_decimal(text, MONEY)
 
 
+def overflows_money(text: Column) -> Column:
+    """Whether the text is a number too large for the fact table, which takes ten digits or an exponent."""
+    return ((F.octet_length(text) >= 10) | _has_letter(text, "e")) & spells_number(text) & to_money(text).isNull()
+
+
 def to_integer(text: Column, integer_type: str) -> Column:
     """The value truncated toward zero, so ``7.0`` is 7; null if unreadable or too large for the type."""
     truncated = to_decimal(text, "decimal(38,19)").try_cast(integer_type)
@@ -50,3 +55,8 @@ def finite(number: Column) -> Column:
     """The number as a double, with NaN and infinities turned to null."""
     value = number.cast("double")
     return F.when(F.abs(value) < float("inf"), value)
+
+
+def _has_letter(text: Column, letter: str) -> Column:
+    """A look at the bytes, which spares nearly all rows a pattern match or a second parse."""
+    return text.contains(letter.lower()) | text.contains(letter.upper())

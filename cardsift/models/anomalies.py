@@ -5,7 +5,7 @@ from math import log2
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.models.features import feature_definitions, trait_rows
+from cardsift.models.features import NO_TRAIT, feature_name, features_of, traits_sql
 from cardsift.schema import KEY
 from cardsift.session import checkpointed
 
@@ -18,26 +18,30 @@ def anomaly_scores(cases: DataFrame) -> DataFrame:
 
     A trait's surprise is the negative logarithm of its share among the cases that have the feature. The score sums,
     over a case's features, how far its surprise exceeds the feature's usual one. Scores average zero, and a case
-    does not stand out merely for having more fields filled. The cases are read twice.
+    does not stand out merely for having more fields filled.
     """
-    features = feature_definitions(cases.columns)
-    traits = trait_rows(cases, features, *KEY).where("trait != ''").withColumn("trait", F.xxhash64("trait"))
+    features = features_of(cases.columns)
+    traits = (
+        checkpointed(cases.select(*KEY, F.expr(traits_sql(features)).alias("traits")))
+        .select(*KEY, F.posexplode("traits").alias("place", "trait"))
+        .where(F.col("trait") != NO_TRAIT)
+    )
     counts = checkpointed(traits.groupBy("place", "trait").count())
 
     # What is broadcast has one row per feature, or one per common trait, of which a feature has at most 1,000.
     sizes = counts.groupBy("place").agg(F.sum("count").alias("size"))
-    share = F.col("count") / F.col("size")
-    surprises = counts.join(F.broadcast(sizes), "place").withColumn("surprise", -F.log2(F.greatest(share, F.lit(_RAREST_SHARE))))
-    usual = surprises.groupBy("place").agg(F.sum(share * F.col("surprise")).alias("usual"))
-    common = surprises.where(share > _RAREST_SHARE).select("trait", "surprise")
+    shares = counts.join(F.broadcast(sizes), "place").withColumn("share", F.col("count") / F.col("size"))
+    surprise = -F.log2(F.greatest("share", F.lit(_RAREST_SHARE)))
+    usual = shares.groupBy("place").agg(F.sum(F.col("share") * surprise).alias("usual"))
+    common = shares.where(F.col("share") > _RAREST_SHARE).select("place", "trait", surprise.alias("surprise"))
 
     excess = F.coalesce("surprise", F.lit(-log2(_RAREST_SHARE))) - F.col("usual")
     return (
-        traits.join(F.broadcast(common), "trait", "left")
+        traits.join(F.broadcast(common), ["place", "trait"], "left")
         .join(F.broadcast(usual), "place")
         .groupBy(*KEY)
         .agg(
             F.round(F.sum(excess), 6).alias("anomaly_score"),
-            F.lit(list(features))[F.max_by("place", excess)].alias("top_feature"),
+            feature_name(features, F.max_by("place", excess)).alias("top_feature"),
         )
     )

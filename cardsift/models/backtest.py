@@ -15,7 +15,7 @@ from cardsift.models import scorecard
 from cardsift.operators.sequences import with_running_totals
 from cardsift.operators.slices import Slices
 from cardsift.schema import KEY
-from cardsift.session import cached, literal_rows
+from cardsift.session import checkpointed, literal_rows
 from cardsift.sinks.warehouse import Table
 
 _CONCURRENT_FITS = 5
@@ -25,18 +25,20 @@ def backtest(cases: DataFrame, test_months: Sequence[date], scores: Table) -> Da
     """Score each test month with a model of all earlier cases, and return one row of figures per month.
 
     Every score replaces ``scores``, from which :func:`ranking_quality` takes the figures. A month whose past lacks
-    either fraud or honest cases gets no model and no figures. Cases are encoded once, with the traits known at the
-    first training, so nothing of a later month reaches an earlier model.
+    either fraud or honest cases gets no model and no figures. The cases are encoded once for all models; that step
+    learns nothing, so nothing of a later month reaches an earlier model.
     """
-    month = F.col("test_month")
-    with cached(cases.withColumn("test_month", utc_month(export_time(F.col("transactiondt"))))) as cases:
-        sizes = {first: counts for first, *counts in cases.groupBy(month).agg(F.count("*"), F.count_if(is_fraud())).collect()}
-        folds = [_fold(first, sizes) for first in sorted(test_months)]
-        trainable = [fold for fold in folds if 0 < fold["train_fraud"] < fold["train_cases"]]
-        if trainable:
-            _score_folds(cases, trainable, scores)
-        else:
-            scores.replace(cases.select(month, *KEY, "isfraud", F.lit(0.0).alias("score")).limit(0))
+    month = utc_month(export_time(F.col("transactiondt"))).alias("test_month")
+    encoder = scorecard.encoder_for(cases.columns)
+    encoded = checkpointed(encoder.transform(cases).select(month, *KEY, "isfraud", "slots"))
+
+    months = encoded.groupBy("test_month").agg(F.count("*"), F.count_if(is_fraud()))
+    sizes = {first_day: counts for first_day, *counts in months.collect()}
+    folds = [_fold(first_day, sizes) for first_day in sorted(test_months)]
+    if trainable := [fold for fold in folds if 0 < fold["train_fraud"] < fold["train_cases"]]:
+        scores.replace(_scores_of(encoded, trainable))
+    else:
+        scores.replace(encoded.drop("slots").withColumn("score", F.lit(0.0)).limit(0))
 
     columns = "test_month date, train_cases bigint, test_cases bigint, test_fraud bigint"
     return literal_rows(cases.sparkSession, folds, columns).join(ranking_quality(scores.read()), "test_month", "left")
@@ -79,16 +81,14 @@ def _fold(test_month: date, sizes: dict[date, list[int]]) -> dict:
     }
 
 
-def _score_folds(cases: DataFrame, folds: Sequence[dict], scores: Table) -> None:
+def _scores_of(encoded: DataFrame, folds: Sequence[dict]) -> DataFrame:
+    """The models are fitted side by side, because each leaves the cluster idle between its iterations."""
     month = F.col("test_month")
-    encoder = scorecard.fit_encoder(cases.where(month < folds[0]["test_month"]))
-    with cached(encoder.transform(cases).select(month, *KEY, "isfraud", "features")) as encoded:
-        encoded.count()
 
-        @inheritable_thread_target(cases.sparkSession)
-        def scored(fold: dict) -> DataFrame:
-            model = scorecard.fit_weights(encoded.where(month < fold["test_month"]), fold["train_cases"])
-            return scorecard.with_score(model, encoded.where(month == fold["test_month"])).drop("features")
+    @inheritable_thread_target(encoded.sparkSession)
+    def scored(fold: dict) -> DataFrame:
+        model = scorecard.fit_weights(encoded.where(month < fold["test_month"]), fold["train_cases"])
+        return scorecard.with_score(model, encoded.where(month == fold["test_month"]))
 
-        with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-            scores.replace(reduce(DataFrame.unionByName, pool.map(scored, folds)))
+    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+        return reduce(DataFrame.unionByName, pool.map(scored, folds))

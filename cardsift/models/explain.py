@@ -5,67 +5,71 @@ cases, a missing value weighing nothing. The contributions of a case add up to t
 mean. For a linear model, with features taken as independent, they are its Shapley values (Lundberg and Lee, 2017).
 """
 
-from collections import Counter
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.models.features import feature_definitions, trait_rows
-from cardsift.models.scorecard import with_score
+from cardsift.models.features import feature_name, features_of
+from cardsift.models.scorecard import slot_of, slot_weights, with_score
 from cardsift.schema import KEY
-from cardsift.session import literal_rows
-
-
-def trait_weights(model: PipelineModel) -> dict[str, float]:
-    """The scorecard itself: what each trait adds to the log odds of fraud."""
-    _, vectorizer, regression = model.stages
-    return dict(zip(vectorizer.vocabulary, regression.coefficients.toArray().tolist()))
+from cardsift.session import checkpointed, literal_rows
 
 
 def explain(model: PipelineModel, cases: DataFrame, flag_at: float = 0.2, reasons: int = 3) -> DataFrame:
-    """Explain the model on ``cases``, in rows of two scopes.
+    """Explain the model on ``cases``, which have the columns that it was trained on, in rows of two scopes.
 
     ``overall`` ranks all features by their mean absolute contribution. ``case`` gives, for each case that scores at
     least ``flag_at``, the ``reasons`` features that raised its score most, with their values.
     """
-    spark, features, weights = cases.sparkSession, feature_definitions(cases.columns), trait_weights(model)
-    # Everything collected or broadcast here has one entry per weight of the model.
-    scorecard = F.broadcast(
-        literal_rows(spark, [{"trait": trait, "weight": weight} for trait, weight in weights.items()], "trait string, weight double")
+    features, is_flagged = features_of(cases.columns), F.col("score") >= flag_at
+    values = F.expr(f"array({', '.join(f'string({feature.value})' for feature in features)})")
+    scored = checkpointed(
+        with_score(model, cases).select(*KEY, "score", "traits", F.when(is_flagged, values).alias("values"))
     )
-    counts = trait_rows(cases, features).join(scorecard, "trait").groupBy("trait").count().collect()
-    n_cases = cases.count()
-    shares = [(trait.partition("=")[0], weights[trait], n / n_cases) for trait, n in sorted(counts)]
-
-    mean, importance = Counter(), Counter()
-    for feature, weight, share in shares:
-        mean[feature] += weight * share
-    for feature in features:
-        importance[feature] = abs(float(mean[feature]))
-    for feature, weight, share in shares:
-        importance[feature] += share * (abs(weight - mean[feature]) - abs(mean[feature]))
-    overall = [
-        {"scope": "overall", "feature_rank": rank, "feature": feature, "contribution": value}
-        for rank, (feature, value) in enumerate(importance.most_common(), start=1)
-    ]
 
-    contribution = F.coalesce("weight", F.lit(0.0)) - F.lit([float(mean[feature]) for feature in features])[F.col("place")]
-    strongest = Window.partitionBy(*KEY).orderBy(F.desc("contribution"), "place")
+    # This table has a row per weight of the model, and one more per feature for the cases without any.
+    weight, n_cases, per_feature = F.col("weight"), F.col("count"), Window.partitionBy("place")
+    weights = checkpointed(
+        _weighted_traits(scored, model)
+        .groupBy("place", "weight")
+        .count()
+        .withColumn("mean", F.sum(n_cases * weight).over(per_feature) / F.sum(n_cases).over(per_feature))
+    )
+    contribution = weight - F.col("mean")
+    overall = weights.groupBy("place").agg(
+        F.lit("overall").alias("scope"), (F.sum(n_cases * F.abs(contribution)) / F.sum(n_cases)).alias("contribution")
+    )
     per_case = (
-        trait_rows(with_score(model, cases).where(F.col("score") >= flag_at), features, *KEY, "score")
-        .join(scorecard, "trait", "left")
-        .withColumn("contribution", contribution)
+        _weighted_traits(scored.where(is_flagged), model)
+        .join(F.broadcast(weights.select("place", "mean").distinct()), "place")
+        .select(*KEY, "score", "place", F.get("values", "place").alias("value"), contribution.alias("contribution"))
+        .withColumn("scope", F.lit("case"))
+    )
+
+    return (
+        _ranked(per_case, *KEY)
+        .where(F.col("feature_rank") <= reasons)
+        .unionByName(_ranked(overall, "scope"), allowMissingColumns=True)
         .select(
-            F.lit("case").alias("scope"),
+            "scope",
             *KEY,
             "score",
-            F.row_number().over(strongest).alias("feature_rank"),
-            F.lit(list(features))[F.col("place")].alias("feature"),
-            F.get(F.split("trait", "=", 2), 1).alias("feature_value"),
+            "feature_rank",
+            feature_name(features, F.col("place")).alias("feature"),
+            F.col("value").alias("feature_value"),
             "contribution",
         )
-        .where(F.col("feature_rank") <= reasons)
     )
-    columns = "scope string, feature_rank int, feature string, contribution double"
-    return per_case.unionByName(literal_rows(spark, overall, columns), allowMissingColumns=True)
+
+
+def _ranked(contributions: DataFrame, *group: str) -> DataFrame:
+    strongest_first = Window.partitionBy(*group).orderBy(F.desc("contribution"), "place")
+    return contributions.withColumn("feature_rank", F.row_number().over(strongest_first))
+
+
+def _weighted_traits(scored: DataFrame, model: PipelineModel) -> DataFrame:
+    """One row per case and feature, with the feature's ``place`` and the ``weight`` of the case's trait."""
+    records = [{"slot": slot, "weight": weight} for slot, weight in slot_weights(model).items()]
+    scorecard = literal_rows(scored.sparkSession, records, "slot int, weight double")
+    traits = scored.select("*", F.posexplode("traits").alias("place", "trait"))
+    return traits.join(F.broadcast(scorecard), slot_of(F.col("trait")) == F.col("slot"), "left").fillna({"weight": 0.0})

@@ -1,13 +1,14 @@
 """Cases and their traits, on which the fraud model and the anomaly score both work.
 
-A *trait* is a feature with a coarse value, such as ``card6=credit`` or ``c2=4.0`` for counts from 4 to below 8.
-Bands that double in width need no fitting and are indifferent to outliers, and a missing value is simply no trait.
-Features are SQL text, so that a saved model carries their preparation with it.
+A *trait* is a feature with a coarse value, such as "card6 is credit" or "c2 is at least 4 and below 8", and is known
+by a hash of the two. Bands that double in width need no fitting and are indifferent to outliers, and a missing value
+is simply no trait. Features are SQL text, so that a saved model carries their preparation with it.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift import schema
@@ -15,57 +16,69 @@ from cardsift.cleaning.identity import attach_identity, identity_records
 from cardsift.functions.clock import DAY, HOUR, STORED_PERIOD, Period
 from cardsift.operators.versions import first_per_key
 
-_AMOUNT = "try_cast(transactionamt AS DOUBLE)"
-_CENTS = f"round(abs({_AMOUNT}) * 100) % 100"
-
-
-def _band(number: str, per_doubling: int = 1) -> str:
-    """SQL for the edge nearer to zero of the band that holds a number."""
-    size = f"abs(double({number}))"
-    return f"float(coalesce(sign({number}) * pow(2, floor({per_doubling} * log2({size})) / {per_doubling}), {size}))"
+NO_TRAIT = 0
 
-
-def feature_definitions(columns: Collection[str]) -> dict[str, str]:
-    """The features that a source with these columns allows, as SQL. Ids of payments, cards and devices are none."""
-    features = {
-        "amount": _band(_AMOUNT, per_doubling=2),
-        "cents": f"CASE WHEN {_CENTS} = 0 THEN 'none' WHEN {_CENTS} IN (50, 95, 99) THEN 'price tag' END",
-        "hour": f"pmod(transactiondt, {DAY}) DIV {3 * HOUR} * 3",
-    }
+_AMOUNT = "try_cast(transactionamt AS DOUBLE)"
+_CENTS = f"rint(abs({_AMOUNT}) * 100) % 100"
+_RECEIVER = (
+    f"CASE WHEN coalesce(r_emaildomain, '') IN ('', '{schema.UNKNOWN}') THEN NULL "
+    "WHEN r_emaildomain = p_emaildomain THEN 'same domain' ELSE 'other domain' END"
+)
+_LABELS = (*schema.CODE_COLUMNS, *schema.MATCH_COLUMNS, *schema.CHECK_OUTCOME_COLUMNS, "devicetype", "deviceinfo")
+_NUMBERS = (*schema.NUMERIC_FEATURES, *schema.CHECK_SCORE_COLUMNS)
+
+
+class Feature(NamedTuple):
+    """A name and SQL for its value. A number is cut into bands; without bands, every value is a trait of its own."""
+
+    name: str
+    value: str
+    bands_per_doubling: int = 0
+
+    @property
+    def trait(self) -> str:
+        """SQL for the trait that a case has in this feature."""
+        if self.bands_per_doubling:
+            coarse = f"sign({self.value}), floor({self.bands_per_doubling} * log2(abs(double({self.value}))))"
+        else:
+            coarse = f"string({self.value})"
+        return f"if(({self.value}) IS NULL, {NO_TRAIT}, hash('{self.name}', {coarse}))"
+
+
+def features_of(columns: Collection[str]) -> list[Feature]:
+    """The features that a source with these columns allows. Ids of payments, cards and devices are none."""
+    features = [
+        Feature("amount", _AMOUNT, bands_per_doubling=2),
+        Feature("cents", f"CASE WHEN {_CENTS} = 0 THEN 'none' WHEN {_CENTS} IN (50, 95, 99) THEN 'price tag' END"),
+        Feature("hour", f"pmod(transactiondt, {DAY}) DIV {3 * HOUR} * 3"),
+        *(Feature(name, f"coalesce({name}, '{schema.UNKNOWN}')") for name in schema.CATEGORIES if name in columns),
+        *(Feature(name, name) for name in _LABELS if name in columns),
+        *(Feature(name, name, bands_per_doubling=1) for name in _NUMBERS if name in columns),
+    ]
     if "p_emaildomain" in columns and "r_emaildomain" in columns:
-        features["receiver"] = (
-            f"CASE WHEN coalesce(r_emaildomain, '') IN ('', '{schema.UNKNOWN}') THEN NULL "
-            "WHEN r_emaildomain = p_emaildomain THEN 'same domain' ELSE 'other domain' END"
-        )
-    features |= {name: f"coalesce({name}, '{schema.UNKNOWN}')" for name in schema.CATEGORIES if name in columns}
-    labels = (*schema.CODE_COLUMNS, *schema.MATCH_COLUMNS, *schema.CHECK_OUTCOME_COLUMNS, "devicetype", "deviceinfo")
-    features |= {name: name for name in labels if name in columns}
-    numbers = (*schema.NUMERIC_FEATURES, *schema.CHECK_SCORE_COLUMNS)
-    return features | {name: _band(name) for name in numbers if name in columns}
+        features.append(Feature("receiver", _RECEIVER))
+    return features
 
 
-def traits_sql(features: Mapping[str, str]) -> str:
-    """SQL for an array with one trait per feature, in their order; empty text where the feature has no value."""
-    traits = (f"coalesce(concat('{name}=', string({value})), '')" for name, value in features.items())
-    return f"array({', '.join(traits)})"
+def traits_sql(features: Sequence[Feature]) -> str:
+    """SQL for an array with one trait per feature, in their order; ``NO_TRAIT`` where the feature has no value."""
+    return f"array({', '.join(feature.trait for feature in features)})"
 
 
-def trait_rows(cases: DataFrame, features: Mapping[str, str], *kept: str) -> DataFrame:
-    """One row per case and feature: the ``kept`` columns, the feature's ``place`` and its ``trait``."""
-    # The plain generator would compute the array a second time, just to see that it is not empty.
-    listed = cases.select(*kept, F.expr(traits_sql(features)).alias("traits"))
-    return listed.select(*kept, F.posexplode_outer("traits").alias("place", "trait"))
+def feature_name(features: Sequence[Feature], place: Column) -> Column:
+    """The name of the feature at a place of the array of traits."""
+    return F.split(F.lit(" ".join(feature.name for feature in features)), " ")[place]
 
 
 def export_cases(
     export: DataFrame, identity: DataFrame | None = None, period: Period | None = STORED_PERIOD
 ) -> DataFrame:
-    """One row per transaction id and time, within ``period`` if one is given, labelled with the greatest flag of its rows.
+    """One row per transaction id and time, labelled with the greatest flag of its rows; only in ``period``, if given.
 
     Which of differing rows gives the features is decided by a hash of them, in which the label plays no part.
     """
     rows = export.where(period.holds_seconds(F.col("transactiondt"))) if period else export
-    fingerprint = F.xxhash64(*rows.drop("isfraud", "transactionid").columns)
+    fingerprint = F.expr("xxhash64(* EXCEPT (isfraud, transactionid))")
     chosen = first_per_key(rows, schema.KEY, [fingerprint], F.max("isfraud").alias("_label"))
     cases = chosen.drop("isfraud").withColumnRenamed("_label", "isfraud")
     return cases if identity is None else attach_identity(cases, identity_records(identity))

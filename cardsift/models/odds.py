@@ -31,7 +31,9 @@ def fraud_odds(facts: DataFrame, penalty: float = 0.00005) -> DataFrame:
 
     rows = [{"term": name} for name in ("intercept", *terms)]
     if patterns.agg(F.min("label") < F.max("label")).first()[0]:
-        learner = LogisticRegression(regParam=2 * penalty, standardization=False, weightCol="count", tol=1e-14, maxIter=500)
+        learner = LogisticRegression(
+            regParam=2 * penalty, standardization=False, weightCol="count", tol=1e-14, maxIter=500
+        )
         model = learner.fit(VectorAssembler(inputCols=list(terms), outputCol="features").transform(patterns))
         for row, coefficient in zip(rows, [model.intercept, *model.coefficients.toArray().tolist()]):
             row.update(coefficient=coefficient, odds_ratio=exp(coefficient))

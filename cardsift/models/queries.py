@@ -13,7 +13,6 @@ from cardsift.models.explain import explain
 from cardsift.models.features import export_cases
 from cardsift.models.odds import fraud_odds
 from cardsift.models.scoring import train_and_score
-from cardsift.session import checkpointed
 from cardsift.sinks.warehouse import Warehouse
 from cardsift.sources.tables import EXPORT, FACTS, IDENTITY, read_table
 
@@ -41,7 +40,7 @@ def fraud_odds_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_feature_importance(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Train on the export's cases before ``cutoff``, and explain the model on the later ones."""
-    cases = checkpointed(_cases_with_identity(spark, data_dir))
+    cases = _cases_with_identity(spark, data_dir)
     is_past = F.col("transactiondt") < export_second(cutoff)
     return explain(scorecard.train(cases.where(is_past)), cases.where(~is_past))
 
@@ -49,7 +48,7 @@ def fraud_feature_importance(spark: SparkSession, data_dir: str, cutoff: date =
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each transaction of the export is, whatever its time."""
     export, identity = read_table(spark, data_dir, EXPORT), read_table(spark, data_dir, IDENTITY)
-    return anomaly_scores(checkpointed(export_cases(export, identity, period=None)))
+    return anomaly_scores(export_cases(export, identity, period=None))
 
 
 def _cases_with_identity(spark: SparkSession, data_dir: str) -> DataFrame:

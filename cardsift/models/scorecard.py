@@ -1,21 +1,27 @@
-"""The fraud model: a scorecard, that is, a logistic regression with one weight per trait.
+"""The fraud model: a scorecard, that is, a logistic regression with one weight per common trait.
 
 Its loss is convex, so the same cases give the same model however they are partitioned, and each score is a plain
-sum of weights that can be shown to a case worker.
+sum of weights that can be shown to a case worker. A model has four stages. The first two, the *encoder*, need no
+training: they derive a case's traits and give each its slot in a sparse vector. The other two are fitted: they keep
+the common slots and weigh them.
 """
 
+from collections.abc import Collection
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, SQLTransformer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.errors import SourceError
 from cardsift.functions.measures import is_fraud
-from cardsift.models.features import feature_definitions, trait_rows, traits_sql
-from cardsift.session import cached
+from cardsift.models.features import NO_TRAIT, features_of, traits_sql
+from cardsift.session import checkpointed
 
+# Vectors are sparse, so slots cost nothing; with this many, two common traits hardly ever share one.
+_SLOTS = 1 << 30
 # A trait gets a weight once it has both this many cases and this share of them, so a feature has at most 500.
 _MIN_TRAIT_CASES = 30
 _MIN_TRAIT_SHARE = 0.002
@@ -26,40 +32,54 @@ _MIN_PENALTY = 0.005
 _SCORE_DIGITS = 8
 
 
-def fit_encoder(cases: DataFrame) -> PipelineModel:
-    """The feature preparation, from a source's columns to a vector of the traits that are common in ``cases``."""
-    features = feature_definitions(cases.columns)
-    n_cases = cases.count()
-    if not n_cases:
-        raise SourceError("There are no cases to learn from")
-    enough = max(min(_MIN_TRAIT_CASES, n_cases / 8), _MIN_TRAIT_SHARE * n_cases)
-    common = trait_rows(cases, features).where("trait != ''").groupBy("trait").count().where(F.col("count") >= enough)
+def encoder_for(columns: Collection[str]) -> PipelineModel:
+    """The feature preparation for a source with these columns. It adds ``traits`` and their vector of ``slots``."""
+    traits = f"SELECT *, {traits_sql(features_of(columns))} AS traits FROM __THIS__"
     return PipelineModel(
         [
-            SQLTransformer(statement=f"SELECT *, array_remove({traits_sql(features)}, '') AS traits FROM __THIS__"),
-            CountVectorizerModel.from_vocabulary(sorted(row.trait for row in common.collect()), "traits", "features"),
+            SQLTransformer(statement=f"SELECT *, array_remove(traits, {NO_TRAIT}) AS terms FROM ({traits})"),
+            HashingTF(inputCol="terms", outputCol="slots", numFeatures=_SLOTS),
         ]
     )
 
 
-def fit_weights(encoded: DataFrame, n_cases: int) -> LogisticRegressionModel:
-    """Learn from ``n_cases`` encoded cases, of which those with ``isfraud`` 1 are fraud."""
+def fit_weights(encoded: DataFrame, n_cases: int) -> PipelineModel:
+    """The fitted stages, learnt from ``n_cases`` encoded cases, of which those with ``isfraud`` 1 are fraud."""
+    if not n_cases:
+        raise SourceError("There are no cases to learn from")
+    enough = max(min(_MIN_TRAIT_CASES, n_cases / 8), _MIN_TRAIT_SHARE * n_cases)
+    slots = encoded.select(F.explode(F.unwrap_udt("slots")["indices"]).alias("slot"))
+    common = slots.groupBy("slot").count().where(F.col("count") >= enough)
+    slicer = VectorSlicer(inputCol="slots", outputCol="features", indices=sorted(row.slot for row in common.collect()))
+
     penalty = max(_PRIOR_CASES / n_cases, _MIN_PENALTY)
     learner = LogisticRegression(family="binomial", regParam=penalty, tol=1e-4, maxIter=50)
-    model = learner.fit(encoded.select("features", is_fraud().cast("double").alias("label")))
+    regression = learner.fit(slicer.transform(encoded).select("features", is_fraud().cast("double").alias("label")))
     # The training summary holds the session, which Spark 4.1 cannot send to tasks once it has observed any metric.
-    model._call_java("setSummary", encoded.sparkSession._jvm.scala.Option.empty())
-    return model
+    regression._call_java("setSummary", encoded.sparkSession._jvm.scala.Option.empty())
+    return PipelineModel([slicer, regression])
 
 
 def train(cases: DataFrame) -> PipelineModel:
-    """A model of labelled cases, together with its feature preparation. The cases are read three times."""
-    encoder = fit_encoder(cases)
-    with cached(encoder.transform(cases).select("features", "isfraud")) as encoded:
-        return PipelineModel([*encoder.stages, fit_weights(encoded, encoded.count())])
+    """A model of labelled cases, together with its feature preparation. The cases are read once."""
+    encoder = encoder_for(cases.columns)
+    encoded = checkpointed(encoder.transform(cases).select("slots", "isfraud"))
+    return PipelineModel([*encoder.stages, *fit_weights(encoded, encoded.count()).stages])
 
 
-def with_score(model: PipelineModel | LogisticRegressionModel, rows: DataFrame) -> DataFrame:
-    """Add ``score``, the probability of fraud, which is never null. Works on batches and streams."""
+def with_score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add ``score``, the probability of fraud, which is never null, and ``traits``. Works on batches and streams."""
     score = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS)
-    return model.transform(rows).select(*rows.columns, score.alias("score"))
+    working_columns = ("terms", "slots", "features", "rawPrediction", "probability", "prediction")
+    return model.transform(rows).withColumn("score", score).drop(*working_columns)
+
+
+def slot_weights(model: PipelineModel) -> dict[int, float]:
+    """The scorecard itself: what the trait in each common slot adds to the log odds of fraud."""
+    *_, slicer, regression = model.stages
+    return dict(zip(slicer.getIndices(), regression.coefficients.toArray().tolist()))
+
+
+def slot_of(trait: Column) -> Column:
+    """The slot that the encoder gives a trait; SQL's ``hash`` of an integer is the one that ``HashingTF`` uses."""
+    return F.pmod(F.hash(trait), F.lit(_SLOTS))

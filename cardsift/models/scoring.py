@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 from cardsift.functions.clock import EXPORT_ORIGIN, as_utc, export_second
 from cardsift.models import scorecard
 from cardsift.schema import CORE_COLUMNS, KEY
-from cardsift.session import cached
 from cardsift.sinks.warehouse import Table
 
 
 def train_and_score(cases: DataFrame, cutoff: date, model_path: str, scores: Table) -> None:
-    """Save a model of the cases before ``cutoff`` under a new path, and let its scores of the rest replace ``scores``."""
+    """Save a model of the cases before ``cutoff`` under a new path; its scores of the others replace ``scores``."""
     is_past = F.col("transactiondt") < export_second(cutoff)
-    with cached(cases):
-        scorecard.train(cases.where(is_past)).save(model_path)
-        score_cases(cases.where(~is_past), model_path, scores)
+    scorecard.train(cases.where(is_past)).save(model_path)
+    score_cases(cases.where(~is_past), model_path, scores)
 
 
 def score_cases(cases: DataFrame, model_path: str, scores: Table) -> None:

@@ -1,83 +1,135 @@
 """Components and distances among members that are linked by sharing a hub.
 
-The input is always the distinct pairs (``member``, ``hub``). A hub's members are never paired with each other,
-so a hub of a million members costs a million edges. Every step is a minimum, which combines before the shuffle,
-or a join of checkpointed tables, whose oversized partitions adaptive execution splits. The checkpoints also keep
-the plans short and let the loops survive lost executors.
+A hub's members are never paired with each other, so a hub of a million members costs a million edges. Every step is
+a minimum, which combines before the shuffle, or a join of checkpointed tables, whose oversized partitions adaptive
+execution splits. The checkpoints also keep the plans short and let the loops survive lost executors.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsift.operators.lookup import Measured, join_lookup
 from cardsift.session import checkpointed
 
-# Rows here are at most three numbers wide, so this many make a broadcast of some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
+# An occasion with this many hubs or more is a crowd.
+CROWD_HUBS = 8
 
 
-def connected_members(memberships: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Memberships:
+    """Which member belongs to which hub.
+
+    ``pairs`` are distinct (``member``, ``hub``). In a *crowd*, many members all belong to the same many hubs. Its
+    pairs are not all spelled out: ``pairs`` has enough of them to connect the crowd, and ``crowds`` lists its two
+    sides, as (``occasion``, ``member``) under ``"member"`` and (``occasion``, ``hub``) under ``"hub"``.
+    """
+
+    pairs: DataFrame
+    crowds: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    @classmethod
+    def from_occasions(cls, members: DataFrame, hubs: DataFrame) -> "Memberships":
+        """A ``member`` belongs to every ``hub`` that was seen on the same ``occasion``. Both inputs may have repeats.
+
+        The work stays linear even if one occasion has most of the members and most of the hubs.
+        """
+        hubs = hubs.distinct()
+        listed = Measured.of(
+            hubs.withColumn("place", F.row_number().over(Window.partitionBy("occasion").orderBy("hub")))
+            .where(F.col("place") <= CROWD_HUBS)
+            .groupBy("occasion")
+            .agg(F.collect_list("hub").alias("hubs"))
+        )
+        pairs = join_lookup(members, listed, ["occasion"], "inner").select("member", F.explode("hubs").alias("hub"))
+        crowded = Measured.of(listed.rows.where(F.size("hubs") == CROWD_HUBS).select("occasion"))
+        if not crowded.n_rows:
+            return cls(checkpointed(pairs.distinct()))
+
+        crowds = {
+            side: checkpointed(join_lookup(rows, crowded, ["occasion"], "inner").distinct())
+            for side, rows in (("member", members), ("hub", hubs))
+        }
+        anchors = Measured.of(crowds["member"].groupBy("occasion").agg(F.min("member").alias("member")))
+        anchored = join_lookup(crowds["hub"], anchors, ["occasion"], "inner").select("member", "hub")
+        return cls(checkpointed(pairs.union(anchored).distinct()), crowds)
+
+    def members(self) -> DataFrame:
+        """Each ``member`` once."""
+        return self.pairs.select("member").distinct()
+
+
+def connected_members(memberships: Memberships) -> DataFrame:
     """One row per ``member``, with a ``component`` label that exactly the members connected to it share.
 
     Random contraction (Boegeholz, Brand and Todor, 2020): every node merges into the neighbour with the lowest
     hash, or stays if its own is lowest. Each pass removes a constant share of the nodes, so the number of passes
     grows with the logarithm of a chain's length.
     """
-    anchors, _ = _settle(memberships.groupBy("hub").agg(F.min("member").alias("b")))
-    edges, n_edges = _settle(_simple_edges(memberships.join(anchors, "hub").withColumnRenamed("member", "a")))
+    anchors = Measured.of(_shared_hubs(memberships.pairs).withColumnRenamed("anchor", "b"))
+    edges = _simple_edges(join_lookup(memberships.pairs, anchors, ["hub"], "inner").withColumnRenamed("member", "a"))
 
     merges = []
-    while n_edges:
-        ends = F.array("a", "b")
-        neighbours = edges.select(F.explode(ends).alias("node"), "a", "b").select("node", F.explode(ends).alias("to"))
+    while edges.n_rows:
+        ends = F.explode(F.array("a", "b"))
+        neighbours = edges.rows.withColumn("node", ends).select("node", ends.alias("to"))
         lowest = F.min_by("to", F.xxhash64("to", F.lit(len(merges)))).alias("into")
-        merge, _ = _settle(neighbours.groupBy("node").agg(lowest))
-        merges.append(merge)
-        edges, n_edges = _settle(_simple_edges(_relabel(_relabel(edges, "a", merge), "b", merge)))
+        merges.append(Measured.of(neighbours.groupBy("node").agg(lowest)))
+        edges = _simple_edges(_relabel(_relabel(edges.rows, "a", merges[-1]), "b", merges[-1]))
 
-    members = memberships.select("member").distinct().withColumn("component", F.col("member"))
+    members = memberships.members().withColumn("component", F.col("member"))
     if not merges:
         return members
-    labels = reduce(lambda later, earlier: _settle(_relabel(earlier, "into", later))[0], reversed(merges))
+    labels = reduce(lambda later, earlier: Measured.of(_relabel(earlier.rows, "into", later)), reversed(merges))
     return _relabel(members, "component", labels).select("member", "component")
 
 
-def distances_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+def distances_from(memberships: Memberships, sources: DataFrame) -> DataFrame:
     """Per ``member`` that a source can reach: the fewest ``hops`` over hubs, and the lowest ``source`` that near.
 
     ``sources`` holds distinct members. The search is breadth-first from all of them at once and runs until nothing
     new is reached. Links go both ways, so only the two latest levels can be met again and need excluding.
     """
-    shared_hubs, _ = _settle(memberships.groupBy("hub").count().where("count > 1").select("hub"))
-    links = checkpointed(memberships.join(shared_hubs, "hub", "left_semi"))
+    shared = Measured.of(_shared_hubs(memberships.pairs).select("hub"))
+    links = Memberships(checkpointed(join_lookup(memberships.pairs, shared, ["hub"], "inner")), memberships.crowds)
 
-    levels = [_settle(sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source")))[0]]
+    levels = [Measured.of(sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source")))]
     for hops in count(1):
-        hubs, _ = _settle(links.join(levels[-1], "member").groupBy("hub").agg(F.min("source").alias("source")))
-        reached = links.join(hubs, "hub").groupBy("member").agg(F.min("source").alias("source"))
+        hubs = Measured.of(_pass_on(levels[-1], links, "member", "hub"))
+        reached = _pass_on(hubs, links, "hub", "member")
         for known in levels[-2:]:
-            reached = reached.join(known, "member", "left_anti")
-        level, n_reached = _settle(reached.select("member", F.lit(hops).alias("hops"), "source"))
-        if not n_reached:
-            break
+            reached = reached.join(known.hinted, "member", "left_anti")
+        level = Measured.of(reached.select("member", F.lit(hops).alias("hops"), "source"))
+        if not level.n_rows:
+            return reduce(DataFrame.unionByName, (known.rows for known in levels))
         levels.append(level)
-    return reduce(DataFrame.unionByName, levels)
 
 
-def _settle(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint and count ``rows`` in one job, and mark them for broadcast if they turn out to be few."""
-    size = Observation()
-    settled = checkpointed(rows.observe(size, F.count("*").alias("rows")))
-    n_rows = size.get["rows"]
-    return (F.broadcast(settled) if n_rows <= MAX_BROADCAST_ROWS else settled), n_rows
+def _pass_on(holders: Measured, links: Memberships, near: str, far: str) -> DataFrame:
+    """The lowest ``source`` that each node of the ``far`` side is offered by ``holders`` on the ``near`` side."""
+    lowest = F.min("source").alias("source")
+    offers = links.pairs.join(holders.hinted, near).select(far, "source")
+    if links.crowds:
+        entered = Measured.of(links.crowds[near].join(holders.hinted, near).groupBy("occasion").agg(lowest))
+        offers = offers.union(links.crowds[far].join(entered.hinted, "occasion").select(far, "source"))
+    return offers.groupBy(far).agg(lowest)
+
+
+def _shared_hubs(pairs: DataFrame) -> DataFrame:
+    """The hubs that have several members, each with the lowest of them as its ``anchor``."""
+    hubs = pairs.groupBy("hub").agg(F.min("member").alias("anchor"), F.count("*").alias("n_members"))
+    return hubs.where(F.col("n_members") > 1).drop("n_members")
 
 
-def _simple_edges(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _simple_edges(edges: DataFrame) -> Measured:
+    ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return Measured.of(ordered.distinct())
 
 
-def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    renames = merge.select(F.col("node").alias(column), F.col("into").alias("_new"))
+def _relabel(rows: DataFrame, column: str, merge: Measured) -> DataFrame:
+    renames = merge.hinted.select(F.col("node").alias(column), F.col("into").alias("_new"))
     return rows.join(renames, column, "left").withColumn(column, F.coalesce("_new", column)).drop("_new")

@@ -1,24 +1,62 @@
 """Joining a large table to one that has a single row per key, when a few keys may hold most rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cardsift.session import checkpointed
+from cardsift.functions.text import quoted_name
+from cardsift.session import checkpointed, shuffle_tasks
 
-MAX_HOT_KEYS = 1000
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_HOT_KEYS = 10_000
 
+# What a broadcast table spends on each row beside its values.
+_ROW_OVERHEAD_BYTES = 40
+# Hot keys are looked for in this share of the rows. One that is seen less often than this cannot burden a task.
+_SAMPLED_SHARE = 0.01
+_MIN_SIGHTINGS = 20
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+
+class Measured(NamedTuple):
+    """Rows that were computed once into the shared folder, and their size."""
+
+    rows: DataFrame
+    n_rows: int
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Measured":
+        """Checkpoint and measure ``rows`` in one job."""
+        size = Observation()
+        row_bytes = sum(_bytes_of(F.col(quoted_name(field.name)), field.dataType) for field in rows.schema)
+        kept = checkpointed(rows.observe(size, F.count("*").alias("rows"), F.sum(F.lit(row_bytes)).alias("bytes")))
+        found = size.get
+        return cls(kept, found["rows"], fits_broadcast(found["rows"], found["bytes"] or 0))
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows for a join: marked for broadcast if they are small."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+
+def fits_broadcast(n_rows: int, n_bytes: int) -> bool:
+    """Whether so many rows, whose values take so many bytes in all, may be sent to every executor."""
+    return n_rows * _ROW_OVERHEAD_BYTES + n_bytes <= MAX_BROADCAST_BYTES
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame | Measured, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size that is unique on ``key``, whose types match on both sides.
 
-    Rows of hot keys stay where they are and meet their lookup rows, at most ``MAX_HOT_KEYS``, by broadcast.
-    All others take an ordinary join, in which no key is large. Spark's adaptive skew join cannot stand in for
-    this: it does not apply when the lookup comes straight out of an aggregation.
+    A lookup that was measured as small is broadcast. Otherwise only the lookup rows of hot keys are, at most
+    ``MAX_HOT_KEYS``, so that the rows of those keys stay where they are. All others take an ordinary join, in which
+    no key is large. Spark's adaptive skew join cannot stand in for this: it does not apply next to an aggregation.
     """
     key = list(key)
+    if isinstance(lookup, Measured):
+        return rows.join(lookup.hinted, key, how) if lookup.is_small else join_lookup(rows, lookup.rows, key, how)
     hot = _hot_key_hashes(rows, key)
     if not hot:
         return rows.join(lookup, key, how)
@@ -27,29 +65,29 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return spread.unionByName(rows.where(is_hot).join(F.broadcast(lookup.where(is_hot).dropna(subset=key)), key, how))
 
 
-def join_group_figures(rows: DataFrame, figures: DataFrame, group: Sequence[str], how: str = "inner") -> DataFrame:
-    """Give each row the ``figures`` of its group, in which null is a value like any other.
+def join_group_figures(rows: DataFrame, figures: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Give each row the ``figures`` of its group, in which null is a value like any other."""
+    lookup = Measured.of(figures.withColumn("_group", F.struct(*group)).drop(*group))
+    return join_lookup(rows.withColumn("_group", F.struct(*group)), lookup, ["_group"], "inner").drop("_group")
 
-    The figures are computed once and measured. They are usually few, and then broadcast so that the rows are
-    never shuffled; beyond ``MAX_BROADCAST_BYTES`` they take :func:`join_lookup`.
-    """
-    size = Observation()
-    packed = figures.withColumn("_group", F.struct(*group)).drop(*group)
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    packed = checkpointed(packed.observe(size, F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")))
 
-    keyed = rows.withColumn("_group", F.struct(*group))
-    if size.get["bytes"] <= MAX_BROADCAST_BYTES:
-        return keyed.join(F.broadcast(packed), "_group", how).drop("_group")
-    return join_lookup(keyed, packed, ["_group"], how).drop("_group")
+def _bytes_of(value: Column, kind: T.DataType) -> Column | int:
+    if isinstance(kind, T.StructType):
+        return 16 + sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, T.ArrayType):
+        return 16 + F.coalesce(F.aggregate(value, F.lit(0), lambda n, v: n + _bytes_of(v, kind.elementType)), F.lit(0))
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    return 8
 
 
 def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would fill a quarter of a shuffle partition alone, from one pass with a sketch."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_rows, frequent = (
-        rows.select(F.xxhash64(*key).alias("hash"))
-        .agg(F.count("*"), F.expr(f"approx_top_k(hash, {min(4 * tasks, MAX_HOT_KEYS)}, {3 * MAX_HOT_KEYS})"))
-        .first()
-    )
-    return [entry["item"] for entry in frequent if 4 * tasks * entry["count"] > n_rows]
+    """Hashes of the keys that would fill a quarter of a shuffle partition alone.
+
+    They are estimated from a sample, which decides the way that a row takes and never what it is joined with.
+    """
+    hashes = rows.select(*key).sample(_SAMPLED_SHARE, seed=0).select(F.xxhash64(*key).alias("hash"))
+    frequent = hashes.rollup("hash").count().where(F.col("count") >= _MIN_SIGHTINGS)
+    counts = dict(frequent.orderBy(F.desc("count"), "hash").limit(MAX_HOT_KEYS + 1).collect())
+    task_share = counts.pop(None, 0) / shuffle_tasks(rows.sparkSession)
+    return [key_hash for key_hash, count in counts.items() if count > task_share / 4]

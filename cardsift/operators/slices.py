@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.session import shuffle_tasks
+
 MAX_SLICES = 32_768
 
 # Slices reach tasks by hash, so each task needs several for the load to even out.
@@ -30,8 +32,7 @@ class Slices:
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str], n_slices: int | None = None) -> "Slices":
         """Draw cuts from ``rows``. By default their number follows ``spark.sql.shuffle.partitions``."""
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_slices = min(n_slices or _SLICES_PER_TASK * tasks, MAX_SLICES)
+        n_slices = min(n_slices or _SLICES_PER_TASK * shuffle_tasks(rows.sparkSession), MAX_SLICES)
         n_rows = max(rows.count(), 1)
         n_samples = min(n_slices * _SAMPLES_PER_SLICE, n_rows)
         stride = -(-n_samples // n_slices)

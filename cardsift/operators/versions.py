@@ -1,7 +1,8 @@
 """Reducing the rows of a key to one.
 
 These are aggregations and not ranking windows: copies collapse before the shuffle, so a key that was replayed
-a billion times costs one row per map task.
+a billion times costs one row per map task. Rows are packed into structs beforehand, which lets the aggregation copy
+bytes instead of building each struct anew for every comparison.
 """
 
 from collections.abc import Sequence
@@ -14,24 +15,25 @@ from cardsift.functions.text import quoted_name
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], *extra: Column) -> DataFrame:
     """Each key's lowest row by ``order``, beside any ``extra`` aggregates over all its rows."""
-    return _choose(rows, key, F.min_by(_values(rows, key), F.struct(*order)), extra)
+    return _choose(_packed(rows, key, order), key, F.min_by("_values", "_order"), extra)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], *extra: Column) -> DataFrame:
     """Each key's highest row by ``order``, beside any ``extra`` aggregates over all its rows."""
-    return _choose(rows, key, F.max_by(_values(rows, key), F.struct(*order)), extra)
+    return _choose(_packed(rows, key, order), key, F.max_by("_values", "_order"), extra)
 
 
 def collapse_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key; ``conflicting`` tells whether its rows differ, null being equal to null."""
-    values = _values(rows, key)
-    return _choose(rows, key, F.min(values), [(F.min(values) != F.max(values)).alias("conflicting")])
+    lowest, highest = F.min("_values"), F.max("_values")
+    return _choose(_packed(rows, key), key, lowest, [(lowest != highest).alias("conflicting")])
 
 
-def _values(rows: DataFrame, key: Sequence[str]) -> Column:
-    return F.struct(*(quoted_name(name) for name in rows.columns if name not in key))
+def _packed(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str] = ()) -> DataFrame:
+    values = ", ".join(quoted_name(name) for name in rows.columns if name not in key)
+    return rows.withColumns({"_values": F.expr(f"struct({values})"), "_order": F.struct(*order)})
 
 
-def _choose(rows: DataFrame, key: Sequence[str], choice: Column, extra: Sequence[Column]) -> DataFrame:
-    chosen = rows.groupBy(*key).agg(choice.alias("_chosen"), *extra)
+def _choose(packed: DataFrame, key: Sequence[str], choice: Column, extra: Sequence[Column]) -> DataFrame:
+    chosen = packed.groupBy(*key).agg(choice.alias("_chosen"), *extra)
     return chosen.select(*("_chosen.*" if name == "_chosen" else name for name in chosen.columns))

@@ -12,17 +12,17 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cardsift.cleaning.screening import accepted, screen, screen_messages
+from cardsift.cleaning.screening import Intake, accepted, screen, screen_messages
 from cardsift.cleaning.transform import export_seconds, with_core_names
 from cardsift.errors import RejectedRowsError
 from cardsift.functions.clock import Period
-from cardsift.operators.lookup import join_group_figures
+from cardsift.operators.lookup import Measured, join_lookup
 from cardsift.operators.versions import collapse_repeats, first_per_key, last_per_key
 from cardsift.plans.run_report import RunReport, reporting
 from cardsift.schema import ARRIVAL, CORE_COLUMNS, KEY, MESSAGE_SCHEMA, REQUIRED_HEADERS
 from cardsift.session import cached
 from cardsift.sinks.fact_table import DELIVERY_LINEAGE, FactTable
-from cardsift.sinks.quarantine import Intake, quarantine
+from cardsift.sinks.quarantine import quarantine
 from cardsift.sinks.warehouse import Mode, Warehouse
 from cardsift.sources.validation import require_columns, validate_source
 
@@ -53,20 +53,23 @@ def reload_month(export: DataFrame, facts: FactTable, month: date, strict: bool
         facts.table.check_usable()
         validate_source(export)
         export, period = with_core_names(export), Period.month_of(month)
-        _replace_months(export.where(period.holds_seconds(export_seconds(export))), facts, period.months(), strict, report)
+        in_month = export.where(period.holds_seconds(export_seconds(export)))
+        _replace_months(in_month, facts, period.months(), strict, report)
     return report
 
 
-def append_delivery(delivery: DataFrame, facts: FactTable, load_id: str = "delivery", mode: Mode = Mode.APPEND) -> RunReport:
+def append_delivery(
+    delivery: DataFrame, facts: FactTable, load_id: str = "delivery", mode: Mode = Mode.APPEND
+) -> RunReport:
     """Store the earliest record of each key. When appending, stored rows stay and their keys are skipped."""
     with reporting("append_delivery", load_id) as report:
         facts.table.check_usable(mode)
-        records, months = _receive(delivery, facts, report)
+        records, intake = _receive(delivery, facts, report)
         if Mode(mode) is Mode.APPEND:
-            report.rows_loaded = facts.append_new(records, months)
+            report.rows_loaded = facts.append_new(records, intake)
         else:
             report.rows_loaded = facts.replace(first_per_key(records, KEY, ARRIVAL))
-        report.details["rows_skipped"] = report.rows_extracted - report.rows_rejected - report.rows_loaded
+        report.details["rows_skipped"] = intake.rows_accepted - report.rows_loaded
     return report
 
 
@@ -97,35 +100,46 @@ def load_sources(export: DataFrame, feed: DataFrame, messages: DataFrame, facts:
             _unambiguous_rows(export, facts, "core", "core") as (core, core_intake),
             cached(screen_messages(messages, facts.period).withColumnRenamed("message_id", "record_id")) as instant,
         ):
-            intakes = [core_intake, quarantine(facts, cards, "cards", "cards"), quarantine(facts, instant, "instant", "instant")]
-            offers = core.select(*CORE_COLUMNS, F.lit(0).alias("precedence"))
-            for precedence, screened in enumerate((cards, instant), start=1):
-                latest = last_per_key(accepted(screened), KEY, ARRIVAL)
-                offers = offers.unionByName(latest.withColumn("precedence", F.lit(precedence)), allowMissingColumns=True)
+            intakes = {"core": core_intake}
+            offers = core.select(*CORE_COLUMNS, F.lit("core").alias("source"))
+            for name, screened in (("cards", cards), ("instant", instant)):
+                intakes[name] = quarantine(facts, screened, name, name)
+                records = accepted(screened).withColumn("source", F.lit(name))
+                offers = offers.unionByName(records, allowMissingColumns=True)
 
             loaded = Observation()
-            report.rows_loaded = facts.replace(
-                first_per_key(offers, KEY, ["precedence"], F.count("*").alias("n_sources"))
-                .withColumn("source", F.lit(list(SOURCES))[F.col("precedence")])
-                .observe(loaded, *(F.count_if(F.col("source") == name).alias(name) for name in SOURCES))
-            )
-        for name, (extracted, rejected, _) in zip(SOURCES, intakes):
-            report.rows_extracted += extracted
-            report.rows_rejected += rejected
-            report.details[name] = {"rows_extracted": extracted, "rows_rejected": rejected, "rows_loaded": loaded.get[name]}
+            per_source = (F.count_if(F.col("source") == name).alias(name) for name in SOURCES)
+            report.rows_loaded = facts.replace(_best_offers(offers).observe(loaded, *per_source))
+        for name, intake in intakes.items():
+            report.rows_extracted += intake.rows_extracted
+            report.rows_rejected += intake.rows_rejected
+            report.details[name] = {
+                "rows_extracted": intake.rows_extracted,
+                "rows_rejected": intake.rows_rejected,
+                "rows_loaded": loaded.get[name],
+            }
     return report
 
 
-def _receive(delivery: DataFrame, facts: FactTable, report: RunReport) -> tuple[DataFrame, list[date]]:
-    """Quarantine a delivery's rejected records, and return the others with their months. It may be empty."""
+def _best_offers(offers: DataFrame) -> DataFrame:
+    """Per key, the latest record of the first source that has any, and ``n_sources``, all from one shuffle."""
+    precedence = F.array_position(F.lit(list(SOURCES)), F.col("source"))
+    n_sources = sum(F.some(F.col("source") == name).cast("int") for name in SOURCES)
+    return last_per_key(offers, KEY, [-precedence, *ARRIVAL], n_sources.alias("n_sources"))
+
+
+def _receive(delivery: DataFrame, facts: FactTable, report: RunReport) -> tuple[DataFrame, Intake]:
+    """Quarantine a delivery's rejected records, and return the others with what was found. It may be empty."""
     require_columns(delivery, REQUIRED_HEADERS + ARRIVAL)
     screened = screen(delivery, facts.period, ARRIVAL)
-    report.rows_extracted, report.rows_rejected, months = quarantine(facts, screened, "delivery", report.source)
-    report.details["months"] = months
-    return accepted(screened), months
+    intake = quarantine(facts, screened, "delivery", report.source)
+    report.rows_extracted, report.rows_rejected, report.details["months"] = intake
+    return accepted(screened), intake
 
 
-def _replace_months(export: DataFrame, facts: FactTable, months: list[date] | None, strict: bool, report: RunReport) -> None:
+def _replace_months(
+    export: DataFrame, facts: FactTable, months: list[date] | None, strict: bool, report: RunReport
+) -> None:
     with _unambiguous_rows(export, facts, "export", report.source) as (rows, intake):
         report.rows_extracted, report.rows_rejected = intake.rows_extracted, intake.rows_rejected
         if strict and intake.rows_rejected:
@@ -133,14 +147,17 @@ def _replace_months(export: DataFrame, facts: FactTable, months: list[date] | No
         draft = facts.draft(rows)
     facts.table.publish(draft, months)
     report.rows_loaded = draft.n_rows
-    report.details["rows_repeated"] = intake.rows_extracted - intake.rows_rejected - draft.n_rows
+    report.details["rows_repeated"] = intake.rows_accepted - draft.n_rows
 
 
 @contextmanager
-def _unambiguous_rows(export: DataFrame, facts: FactTable, source: str, load_id: str) -> Iterator[tuple[DataFrame, Intake]]:
+def _unambiguous_rows(
+    export: DataFrame, facts: FactTable, source: str, load_id: str
+) -> Iterator[tuple[DataFrame, Intake]]:
     """Quarantine an export's faulty and conflicting rows, and hold the others, one per key, for a block."""
     screened = screen(export, facts.period)
     with cached(collapse_repeats(accepted(screened), KEY)) as keys:
-        conflicts = keys.where("conflicting").select(*KEY, F.lit("key_conflict").alias("conflict"))
-        judged = join_group_figures(screened, conflicts, KEY, "left").withColumn("reason", F.coalesce("reason", "conflict"))
+        conflicts = Measured.of(keys.where("conflicting").select(*KEY, "conflicting"))
+        reason = F.coalesce("reason", F.when(F.col("conflicting"), "key_conflict"))
+        judged = join_lookup(screened, conflicts, KEY).withColumn("reason", reason)
         yield keys.where("NOT conflicting").drop("conflicting"), quarantine(facts, judged, source, load_id)

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardsift.cleaning.transform import typed_transactions
-from cardsift.operators.lookup import join_group_figures
 from cardsift.plans.run_report import RunReport, reporting
 from cardsift.schema import CATEGORIES
 from cardsift.session import checkpointed
 from cardsift.sinks.warehouse import Mode, Table
-from cardsift.sources.delivered_files import extract_fields, judge_files
+from cardsift.sources.delivered_files import extract_fields, file_layouts, judge_files
 
 
 def load_delivered_files(files: DataFrame, lines: DataFrame, target: Table, run_log: Table) -> RunReport:
@@ -27,29 +26,35 @@ def load_delivered_files(files: DataFrame, lines: DataFrame, target: Table, run_
         if run_log.exists():
             files = files.join(run_log.read().where(F.col("status") == "success"), "file_id", "left_anti")
 
-        verdicts = checkpointed(judge_files(files, lines))
-        is_sound = F.col("failure").isNull()
-        rows = _typed_rows(join_group_figures(lines, verdicts.where(is_sound).select("file_id"), ["file_id"]))
+        layouts = file_layouts(lines)
+        verdicts = checkpointed(judge_files(files, lines, layouts))
+        sound = layouts.rows.join(verdicts.where(F.col("failure").isNull()), "file_id", "left_semi")
+        rows = _typed_rows(extract_fields(lines, layouts._replace(rows=sound)))
         report.rows_loaded = target.append_missing(rows, ["file_id", "line_no"])
 
         totals = Observation()
-        outcomes = verdicts.select(
-            "file_id",
-            "source",
-            F.when(is_sound, "success").otherwise("failed").alias("status"),
-            "failure",
-            "rows_extracted",
-            F.when(is_sound, F.col("rows_extracted")).otherwise(0).alias("rows_loaded"),
-            F.lit(round(time.monotonic() - started, 3)).alias("duration_seconds"),
-            F.current_timestamp().alias("logged_at"),
-        ).observe(totals, F.coalesce(F.sum("rows_extracted"), F.lit(0)).alias("rows"), F.count("failure").alias("refused"))
-        n_files = run_log.append(outcomes)
-        report.rows_extracted = totals.get["rows"]
+        figures = F.sum("rows_extracted").alias("rows"), F.count("failure").alias("refused")
+        n_files = run_log.append(_outcomes(verdicts, time.monotonic() - started).observe(totals, *figures))
+        report.rows_extracted = totals.get["rows"] or 0
         report.details = {"files_loaded": n_files - totals.get["refused"], "files_refused": totals.get["refused"]}
     return report
 
 
-def _typed_rows(lines: DataFrame) -> DataFrame:
+def _typed_rows(fields: DataFrame) -> DataFrame:
     """Transformed rows, in which a category that the file does not have at all stays null."""
-    typed = typed_transactions(extract_fields(lines))
-    return typed.withColumns({name: F.when(F.col("places")[name] > 0, F.col(name)) for name in CATEGORIES}).drop("places")
+    categories = {name: F.when(F.col("places")[name] > 0, F.col(name)) for name in CATEGORIES}
+    return typed_transactions(fields).withColumns(categories).drop("places")
+
+
+def _outcomes(verdicts: DataFrame, seconds: float) -> DataFrame:
+    is_sound = F.col("failure").isNull()
+    return verdicts.select(
+        "file_id",
+        "source",
+        F.when(is_sound, "success").otherwise("failed").alias("status"),
+        "failure",
+        "rows_extracted",
+        F.when(is_sound, F.col("rows_extracted")).otherwise(0).alias("rows_loaded"),
+        F.lit(round(seconds, 3)).alias("duration_seconds"),
+        F.current_timestamp().alias("logged_at"),
+    )

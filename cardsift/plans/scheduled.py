@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.cleaning.screening import accepted, screen
@@ -76,8 +76,8 @@ def catch_up(
         if runs:
             _merge_days(records, facts, runs)
 
-        wanted = F.col("run_date").between(_day(first), _day(last)) & ~F.col("run_date").isin([run["run_date"] for run in logged])
-        backlog = _days_of(records.where(wanted))
+        is_logged = F.col("run_date").isin([run["run_date"] for run in logged])
+        backlog = _days_of(records.where(F.col("run_date").between(_day(first), _day(last)) & ~is_logged))
         for start in range(0, len(backlog), days_per_merge):
             days = _with_key_counts(records, facts, backlog[start : start + days_per_merge])
             _log(facts, days, "started")
@@ -91,7 +91,7 @@ def catch_up(
     return report
 
 
-def _day(day: date):
+def _day(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
@@ -121,13 +121,10 @@ def _records_of(records: DataFrame, days: Sequence[dict]) -> DataFrame:
     return records.where(arrivals.holds(F.col("received_at")) & F.col("run_date").isin(dates))
 
 
-def _months_of(days: Sequence[dict]) -> set[date]:
-    return {month for day in days for month in day["months"]}
-
-
 def _with_key_counts(records: DataFrame, facts: FactTable, days: Sequence[dict]) -> list[dict]:
     """A key that is not stored counts as inserted on the first day that brings it, and as matched on later ones."""
-    stored = facts.read(_months_of(days)).select(*KEY, F.lit(True).alias("stored"))
+    months = {month for day in days for month in day["months"]}
+    stored = facts.read(months).select(*KEY, F.lit(True).alias("stored"))
     is_insert = F.col("stored").isNull() & (F.col("run_date") == F.array_min("run_dates"))
     counts = (
         accepted(_records_of(records, days))
@@ -149,6 +146,6 @@ def _with_key_counts(records: DataFrame, facts: FactTable, days: Sequence[dict])
 
 def _merge_days(records: DataFrame, facts: FactTable, days: Sequence[dict]) -> None:
     records = _records_of(records, days)
-    quarantine(facts, records, "delivery", F.concat(F.lit("day-"), F.col("run_date").cast("string")))
-    facts.merge(accepted(records).drop("run_date"), _months_of(days))
+    intake = quarantine(facts, records, "delivery", F.concat(F.lit("day-"), F.col("run_date").cast("string")))
+    facts.merge(accepted(records).drop("run_date"), intake)
     _log(facts, days, "finished")

@@ -4,36 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.measures import is_fraud
-from cardsift.operators.graph import connected_members, distances_from
-from cardsift.operators.lookup import join_group_figures
+from cardsift.operators.graph import Memberships, connected_members, distances_from
+from cardsift.operators.lookup import Measured, join_lookup
 from cardsift.session import checkpointed
 
 
-def card_devices(export: DataFrame, identity: DataFrame) -> DataFrame:
-    """The distinct pairs of a card (``member``) and a device fingerprint (``hub``) that share a transaction id."""
-    cards = export.select("transactionid", F.col("card1").alias("member")).dropna().distinct()
-    devices = identity.select("transactionid", F.col("id_02").alias("hub")).dropna().distinct()
-    return cards.join(devices, "transactionid").select("member", "hub").distinct()
+def card_devices(export: DataFrame, identity: DataFrame) -> Memberships:
+    """Cards as members and device fingerprints as hubs: a card uses the devices of all its transaction ids."""
+    cards = export.select("transactionid", "card1").toDF("occasion", "member")
+    devices = identity.select("transactionid", "id_02").toDF("occasion", "hub")
+    return Memberships.from_occasions(cards.dropna(), devices.dropna())
 
 
 def card_device_rings(export: DataFrame, identity: DataFrame) -> DataFrame:
     """Per card that used a device: its ring, named after the lowest card in it, and the ring's size and fraud cards."""
-    components = connected_members(checkpointed(card_devices(export, identity)))
+    components = connected_members(card_devices(export, identity))
     cards = checkpointed(components.join(_fraud_cards(export).withColumn("hit", F.lit(True)), "member", "left"))
     rings = cards.groupBy("component").agg(
         F.min("member").alias("ring_id"), F.count("*").alias("ring_cards"), F.count("hit").alias("ring_fraud_cards")
     )
-    return join_group_figures(cards, rings, ["component"]).select(
+    return join_lookup(cards, Measured.of(rings), ["component"], "inner").select(
         F.col("member").alias("card1"), "ring_id", "ring_cards", "ring_fraud_cards"
     )
 
 
 def card_fraud_distance(export: DataFrame, identity: DataFrame) -> DataFrame:
     """Per card that used a device: the fewest shared devices between it and a card with known fraud, and that card."""
-    uses = checkpointed(card_devices(export, identity))
-    cards = uses.select("member").distinct()
-    distances = distances_from(uses, cards.join(_fraud_cards(export), "member"))
-    return cards.join(distances, "member", "left").toDF("card1", "hops", "nearest_fraud_card")
+    uses = card_devices(export, identity)
+    distances = distances_from(uses, uses.members().join(_fraud_cards(export), "member"))
+    return uses.members().join(distances, "member", "left").toDF("card1", "hops", "nearest_fraud_card")
 
 
 def _fraud_cards(export: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ from collections.abc import Collection, Mapping
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cardsift.cleaning.screening import Intake
 from cardsift.functions.clock import STORED_PERIOD, Period, utc_month
+from cardsift.operators.lookup import fits_broadcast
 from cardsift.operators.versions import first_per_key, last_per_key
 from cardsift.schema import ARRIVAL, CORE_COLUMNS, FACT_SCHEMA, KEY, MONTH
 from cardsift.sinks.warehouse import Draft, Warehouse
@@ -15,6 +17,8 @@ from cardsift.sinks.warehouse import Draft, Warehouse
 # Which delivered record a row came from and what that record did to it; null for rows from an export.
 DELIVERY_LINEAGE = {"received_at": "timestamp", "record_id": "bigint", "change_kind": "string"}
 
+_KEY_BYTES = 16
+
 
 class MergeCounts(NamedTuple):
     """What a merge did to the keys that it was given."""
@@ -65,38 +69,39 @@ class FactTable:
         """Let rows with unique keys take the place of all stored ones, and return their number."""
         return self.table.replace(self._conformed(rows))
 
-    def append_new(self, records: DataFrame, months: Collection[date]) -> int:
+    def append_new(self, records: DataFrame, intake: Intake) -> int:
         """Append the earliest record of each key that is not stored yet, and return their number.
 
-        ``months`` are those of the records; only their key columns are read. Doing it again appends nothing.
+        Of the stored rows, only the keys in the months of ``intake`` are read. Doing it again appends nothing.
         """
         self.create()
-        if not months:
+        if not intake.rows_accepted:
             return 0
-        new = first_per_key(records, KEY, ARRIVAL).join(self.read(months).select(*KEY), list(KEY), "left_anti")
+        new = first_per_key(records, KEY, ARRIVAL)
+        if set(intake.months) & set(self.months()):
+            affected, _ = self._split_stored(records, intake)
+            new = new.join(affected.select(*KEY), list(KEY), "left_anti")
         return self.table.append(self._conformed(new.withColumn("change_kind", F.lit("inserted"))))
 
-    def merge(self, records: DataFrame, months: Collection[date]) -> MergeCounts:
-        """Insert the latest record of each key, or let it replace the stored row, rewriting only ``months``.
+    def merge(self, records: DataFrame, intake: Intake) -> MergeCounts:
+        """Insert the latest record of each key, or let it replace the stored row, rewriting the months of ``intake``.
 
         A stored row that came from a later record stays, so deliveries can be merged twice or out of order.
         """
         self.create()
-        if not months:
+        if not intake.rows_accepted:
             return MergeCounts()
-        body = [name for name in self.columns if name not in KEY]
-        stored = self.read(months).select(*KEY, F.struct(*body).alias("old"))
-        delivered = self._conformed(last_per_key(records, KEY, ARRIVAL)).select(*KEY, F.struct(*body).alias("new"))
-
-        def part(side: str, names: Collection[str]):
-            return F.struct(*(F.col(side)[name].alias(name) for name in names))
+        affected, unaffected = self._split_stored(records, intake)
+        body = F.struct(*(name for name in self.columns if name not in KEY))
+        stored = affected.select(*KEY, body.alias("old"))
+        delivered = self._conformed(last_per_key(records, KEY, ARRIVAL)).select(*KEY, body.alias("new"))
 
         values = [name for name in CORE_COLUMNS if name not in KEY]
         is_delivered = F.col("new").isNotNull()
-        applies = is_delivered & (part("new", ARRIVAL) > part("old", ARRIVAL))
+        applies = is_delivered & (_fields("new", ARRIVAL) > _fields("old", ARRIVAL))
         kind = (
             F.when(F.col("old").isNull(), "inserted")
-            .when(applies & (part("new", values) != part("old", values)), "updated")
+            .when(applies & (_fields("new", values) != _fields("old", values)), "updated")
             .when(is_delivered, "unchanged")
         )
         row = F.when(applies, F.col("new").withField("change_kind", F.col("kind"))).otherwise(F.col("old"))
@@ -106,14 +111,31 @@ class FactTable:
             stored.join(delivered, list(KEY), "full")
             .withColumn("kind", kind)
             .select(*KEY, "kind", row.alias("row"))
+            .unionByName(unaffected.select(*KEY, body.alias("row")), allowMissingColumns=True)
             .observe(counts, *(F.count_if(F.col("kind") == name).alias(name) for name in MergeCounts._fields))
         )
-        self.table.replace(self._conformed(merged.select(*KEY, "row.*")), months)
+        self.table.replace(self._conformed(merged.select(*KEY, "row.*")), intake.months)
         return MergeCounts(**counts.get)
 
+    def _split_stored(self, records: DataFrame, intake: Intake) -> tuple[DataFrame, DataFrame]:
+        """The stored rows of the records' months: those that may share a key with a record, and those that do not.
+
+        The keys of a small delivery are broadcast, so that a few records never cause a shuffle of whole months.
+        """
+        stored = self.read(intake.months)
+        if not fits_broadcast(intake.rows_accepted, intake.rows_accepted * _KEY_BYTES):
+            return stored, stored.limit(0)
+        keys = F.broadcast(records.select(*KEY))
+        return stored.join(keys, list(KEY), "left_semi"), stored.join(keys, list(KEY), "left_anti")
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        present = rows.columns
-        return rows.select(
-            *((F.col(name) if name in present else F.lit(None)).cast(kind).alias(name) for name, kind in self.columns.items()),
-            utc_month(F.col("transactiondt")).alias(MONTH),
+        """The table's columns in its order and types, null where ``rows`` lack one."""
+        typed = (
+            f"CAST({name if name in rows.columns else 'NULL'} AS {kind}) AS {name}"
+            for name, kind in self.columns.items()
         )
+        return rows.selectExpr(*typed).withColumn(MONTH, utc_month(F.col("transactiondt")))
+
+
+def _fields(struct: str, names: Collection[str]) -> Column:
+    return F.struct(*(f"{struct}.{name}" for name in names))

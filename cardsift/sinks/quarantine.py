@@ -4,24 +4,16 @@ Each load owns a partition and replaces it, so a rerun does not list a row twice
 """
 
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cardsift.cleaning.screening import Intake
 from cardsift.functions.clock import utc_month
 from cardsift.sinks.fact_table import FactTable
 from cardsift.sinks.warehouse import Table
 
 
-class Intake(NamedTuple):
-    """What screening found in a source; ``months`` are those of its accepted rows."""
-
-    rows_extracted: int
-    rows_rejected: int
-    months: list[date]
-
-
 def quarantine_table(facts: FactTable) -> Table:
     """The rows kept out of a fact table: ``source``, ``reason``, the ``record`` as JSON, and ``load_id``."""
     return facts.warehouse.table(f"{facts.name}_quarantine", partition_by="load_id")
@@ -49,4 +41,5 @@ def quarantine(facts: FactTable, screened: DataFrame, source: str, load_id: str
     owned = [load_id] if isinstance(load_id, str) else []
     quarantine_table(facts).replace(judged.where(is_rejected).drop("month"), owned)
     found = stock.get
-    return Intake(found["rows_extracted"], found["rows_rejected"], sorted(map(date.fromisoformat, found["months"].split())))
+    months = sorted(map(date.fromisoformat, found["months"].split()))
+    return Intake(found["rows_extracted"], found["rows_rejected"], months)

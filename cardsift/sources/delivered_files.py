@@ -4,19 +4,19 @@ Files are given as ``files`` (file_id, file_name) and ``lines`` (file_id, line_n
 count; the first other line of a file is its header.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.clock import export_time
 from cardsift.functions.numbers import to_decimal, to_integer
 from cardsift.functions.text import csv_fields, null_if_missing, unquoted
+from cardsift.operators.lookup import Measured, join_lookup
 from cardsift.schema import CORE_COLUMNS, CORE_HEADERS, REQUIRED_HEADERS, SECONDS
 from cardsift.session import checkpointed, literal_rows
 from cardsift.sources.validation import MIN_COLUMNS
 
-# Lines meet their header in blocks of 2**12, so a huge file spreads over many tasks.
-_BLOCK_BITS = 12
-
 
 def read_delivered_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The ``files`` and ``lines`` of everything below a folder. A file's id is a hash of its path.
@@ -39,14 +39,27 @@ def read_delivered_files(spark: SparkSession, folder: str) -> tuple[DataFrame, D
     return names.select(_file_id(F.col("file_name")), "file_name"), lines.select("file_id", "line_no", "line_text")
 
 
-def extract_fields(lines: DataFrame) -> DataFrame:
+def file_layouts(lines: DataFrame) -> Measured:
+    """Per file that has lines: its header's number and width, and the ``places`` of the core fields in it.
+
+    Places count from 1, and are 0 for fields that the header lacks. A badly quoted header has no width.
+    """
+    places = (f"int(array_position(names, '{header}')) AS {header.lower()}" for header in CORE_HEADERS)
+    return Measured.of(
+        _headers(lines).selectExpr(
+            "file_id", "header_no", "array_size(names) AS expected_fields", f"struct({', '.join(places)}) AS places"
+        )
+    )
+
+
+def extract_fields(lines: DataFrame, layouts: Measured | None = None) -> DataFrame:
     """The nine core fields of each data line, as text; null where the field is absent or marked as missing.
 
     Lines that are badly quoted or longer than their header are left out, and so are files whose header is
-    badly quoted. ``places`` tells where the header has each field, counting from 1, or 0 if it lacks it.
+    badly quoted or that are not among the given :func:`file_layouts`. Each line also has its file's ``places``.
     """
-    readable = _lines_with_layout(lines).where("NOT is_header AND found_fields <= expected_fields")
-    return readable.select("file_id", "line_no", *(_field(name).alias(name) for name in CORE_COLUMNS), "places")
+    readable = _lines_with_layout(lines, layouts).where("NOT is_header AND found_fields <= expected_fields")
+    return _with_fields(readable, CORE_COLUMNS).select("file_id", "line_no", *CORE_COLUMNS, "places")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -63,14 +76,8 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def validate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per file: its data lines and columns, the required columns that it lacks, and whether it can be used."""
-    contents = (
-        _non_blank(lines)
-        .groupBy("file_id")
-        .agg((F.count("*") - 1).alias("n_rows"), F.min_by("line_text", "line_no").alias("header"))
-        .select("file_id", "n_rows", _header_names(F.col("header")).alias("names"))
-    )
     names = F.coalesce("names", F.array())
-    checked = files.join(contents, "file_id", "left").select(
+    checked = files.join(_headers(lines), "file_id", "left").select(
         "file_id",
         F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
         F.array_size(names).alias("n_columns"),
@@ -80,7 +87,7 @@ def validate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     return checked.withColumn("is_valid", is_valid)
 
 
-def judge_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+def judge_files(files: DataFrame, lines: DataFrame, layouts: Measured | None = None) -> DataFrame:
     """Per file: the first ``failure`` that keeps it from loading, or null, and its ``rows_extracted``.
 
     Short lines and unreadable amounts are no failure. A file that fails before its rows can be told apart
@@ -94,8 +101,7 @@ def judge_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         | (time.isNotNull() & export_time(to_decimal(time, SECONDS)).isNull())
     )
     findings = (
-        _lines_with_layout(lines)
-        .withColumns({name: _field(name) for name in ("transactionid", "transactiondt", "isfraud")})
+        _with_fields(_lines_with_layout(lines, layouts), ("transactionid", "transactiondt", "isfraud"))
         .groupBy("file_id")
         .agg(
             F.count_if(is_data).alias("n_rows"),
@@ -127,33 +133,26 @@ def _non_blank(lines: DataFrame) -> DataFrame:
     return lines.where(F.trim("line_text") != "")
 
 
-def _header_names(header: Column) -> Column:
-    return F.transform(csv_fields(header), unquoted)
+def _headers(lines: DataFrame) -> DataFrame:
+    """Per file that has lines: the number of its header, the ``names`` in it, and how many lines follow."""
+    return _non_blank(lines).groupBy("file_id").agg(
+        F.min("line_no").alias("header_no"),
+        F.transform(csv_fields(F.min_by("line_text", "line_no")), unquoted).alias("names"),
+        (F.count("*") - 1).alias("n_rows"),
+    )
 
 
-def _field(name: str) -> Column:
-    return null_if_missing(unquoted(F.get("fields", F.col("places")[name] - 1)))
+def _with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the named core fields. One projection per step keeps Spark from repeating each step in the next."""
+    picked = lines.withColumns({name: F.expr(f"get(fields, places.{name} - 1)") for name in names})
+    texts = picked.withColumns({name: unquoted(F.col(name)) for name in names})
+    return texts.withColumns({name: null_if_missing(name) for name in names})
 
 
-def _lines_with_layout(lines: DataFrame) -> DataFrame:
-    """Each line, split, beside its header's width and the ``places`` of the core fields in it."""
-    blocks = _non_blank(lines).withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
-    places = (F.array_position("names", header).cast("int").alias(header.lower()) for header in CORE_HEADERS)
-    layouts = (
-        blocks.groupBy("file_id", "block")
-        .agg(F.min(F.struct("line_no", "line_text")).alias("first"))
-        .withColumn("first", F.min("first").over(Window.partitionBy("file_id")))
-        .withColumn("names", _header_names(F.col("first.line_text")))
-        .select(
-            "file_id",
-            "block",
-            F.col("first.line_no").alias("header_no"),
-            F.array_size("names").alias("expected_fields"),
-            F.struct(*places).alias("places"),
-        )
-    )
+def _lines_with_layout(lines: DataFrame, layouts: Measured | None = None) -> DataFrame:
+    """Each line, split into ``fields``, beside its file's layout. The lines of a huge file stay in many tasks."""
     return (
-        blocks.join(layouts, ["file_id", "block"])
+        join_lookup(_non_blank(lines), layouts or file_layouts(lines), ["file_id"], "inner")
         .withColumns({"is_header": F.col("line_no") == F.col("header_no"), "fields": csv_fields(F.col("line_text"))})
         .withColumn("found_fields", F.array_size("fields"))
     )

@@ -5,14 +5,13 @@ itself is therefore the memory of which keys are known, and each batch reads onl
 """
 
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsift.cleaning.identity import attach_identity
-from cardsift.cleaning.screening import accepted, screen, screen_messages
+from cardsift.cleaning.screening import Intake, accepted, screen, screen_messages
 from cardsift.functions.clock import STORED_PERIOD, Period
 from cardsift.plans.scheduled import refresh_statistics
 from cardsift.reports.periods import with_month
@@ -31,9 +30,9 @@ def append_feed(feed: DataFrame, facts: FactTable, every: str | None = None) ->
 def merge_feed(feed: DataFrame, facts: FactTable, every: str | None = None) -> StreamingQuery:
     """Keep each key at its latest record, in whatever order batches come, and the monthly statistics in step."""
 
-    def merge(records: DataFrame, months: list[date]) -> None:
-        facts.merge(records, months)
-        refresh_statistics(facts, months)
+    def merge(records: DataFrame, intake: Intake) -> None:
+        facts.merge(records, intake)
+        refresh_statistics(facts, intake.months)
 
     return _start_screened(feed, facts, merge, every)
 
@@ -43,9 +42,10 @@ def ingest_messages(
 ) -> list[StreamingQuery]:
     """Append accepted JSON messages to ``payments``, and all others, with payload and reason, to ``dead_letters``."""
     screened = screen_messages(messages, period)
+    rejected = screened.where(F.col("reason").isNotNull()).select("delivered.*", "reason")
     return [
         start_appending(with_month(accepted(screened)), payments, every),
-        start_appending(screened.where(F.col("reason").isNotNull()).select("delivered.*", "reason"), dead_letters, every),
+        start_appending(rejected, dead_letters, every),
     ]
 
 
@@ -64,11 +64,11 @@ def enrich_feed(feed: DataFrame, identities: Table, enriched: Table, every: str
 
 
 def _start_screened(
-    feed: DataFrame, facts: FactTable, store: Callable[[DataFrame, list[date]], object], every: str | None
+    feed: DataFrame, facts: FactTable, store: Callable[[DataFrame, Intake], object], every: str | None
 ) -> StreamingQuery:
     def write(batch: DataFrame, number: int) -> None:
         screened = screen(batch, facts.period, ARRIVAL)
-        store(accepted(screened), quarantine(facts, screened, "stream", f"batch-{number}").months)
+        store(accepted(screened), quarantine(facts, screened, "stream", f"batch-{number}"))
 
     facts.create()
     return start_batches(feed, facts.table, write, every)

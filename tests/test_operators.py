@@ -1,6 +1,7 @@
 """The skew-proof operators against their plain counterparts."""
 
 from collections import defaultdict
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -18,6 +19,7 @@ from tests.builders import frame, values
 from tests.compare import assert_same_rows, rows_of
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+PAIRS = "member bigint, hub bigint"
 
 
 @pytest.fixture(scope="module")
@@ -72,15 +74,25 @@ def test_lookup_join_equals_a_plain_join_and_never_gathers_a_hot_key(spark, how)
     with configured(spark, NO_AUTOMATIC_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup.join_lookup(rows, table, ["k"], how)
         assert_same_rows(rows_of(joined), rows_of(rows.join(table, "k", how)))
-        assert values(joined.groupBy(F.spark_partition_id()).count(), "count")[-1] < 5000
+        # Each of the eight tasks starts with 2,500 rows of a hot key, and none may end with more.
+        assert values(joined.groupBy(F.spark_partition_id(), "k").count(), "count")[-1] == 2500
 
 
 @pytest.mark.parametrize("limit", [0, lookup.MAX_BROADCAST_BYTES])
 def test_group_figures_reach_null_groups_whether_broadcast_or_not(spark, events, monkeypatch, limit):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", limit)
+    rows = events.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100))))
     with configured(spark, NO_AUTOMATIC_BROADCAST):
-        joined = lookup.join_group_figures(events, events.groupBy("g").count(), ["g"])
-        assert_same_rows(rows_of(joined), rows_of(events.select("*", F.count("*").over(Window.partitionBy("g")))))
+        joined = lookup.join_group_figures(rows, rows.groupBy("g").count(), ["g"])
+        assert_same_rows(rows_of(joined), rows_of(rows.select("*", F.count("*").over(Window.partitionBy("g")))))
+
+
+def test_few_rows_of_long_text_are_not_small(spark):
+    def measured(length: int) -> lookup.Measured:
+        return lookup.Measured.of(spark.range(40).selectExpr("id", f"struct(array(repeat('x', {length}))) AS nested"))
+
+    assert measured(100)[1:] == (40, True)
+    assert measured(1 << 20)[1:] == (40, False)
 
 
 def breadth_first(memberships: list[tuple], sources: set) -> dict:
@@ -103,11 +115,11 @@ def chains_and_stars(chain: int) -> list[tuple]:
     return sorted({*links, *star, *scattered})
 
 
-@pytest.mark.parametrize(("chain", "limit"), [(400, graph.MAX_BROADCAST_ROWS), (20, 0)])
+@pytest.mark.parametrize(("chain", "limit"), [(400, lookup.MAX_BROADCAST_BYTES), (20, 0)])
 def test_components_equal_those_of_a_plain_search(spark, monkeypatch, chain, limit):
-    monkeypatch.setattr(graph, "MAX_BROADCAST_ROWS", limit)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", limit)
     memberships, components = chains_and_stars(chain), defaultdict(set)
-    labelled = graph.connected_members(frame(spark, memberships, "member bigint, hub bigint")).collect()
+    labelled = graph.connected_members(graph.Memberships(frame(spark, memberships, PAIRS))).collect()
     for member, component in labelled:
         components[component].add(member)
     assert sorted(row.member for row in labelled) == sorted({member for member, _ in memberships})
@@ -115,17 +127,42 @@ def test_components_equal_those_of_a_plain_search(spark, monkeypatch, chain, lim
 
 
 def test_members_without_links_are_components_of_their_own(spark):
-    labelled = graph.connected_members(frame(spark, [(1, 1), (2, 2), (2, 3)], "member bigint, hub bigint"))
+    labelled = graph.connected_members(graph.Memberships(frame(spark, [(1, 1), (2, 2), (2, 3)], PAIRS)))
     assert len(set(values(labelled, "component"))) == 2
 
 
+def assert_distances(spark, memberships: graph.Memberships, pairs: list[tuple], sources: set) -> None:
+    found = graph.distances_from(memberships, frame(spark, [(member,) for member in sources], "member bigint"))
+    assert_same_rows(rows_of(found), [(member, *label) for member, label in breadth_first(pairs, sources).items()])
+
+
 def test_distances_equal_those_of_a_plain_search(spark):
-    memberships = chains_and_stars(41)
-    sources = {member for member, hub in memberships if hub in (0, 41, -7, -8, -9)}
-    found = graph.distances_from(
-        frame(spark, memberships, "member bigint, hub bigint"), frame(spark, [(member,) for member in sources], "member bigint")
+    pairs = chains_and_stars(41)
+    sources = {member for member, hub in pairs if hub in (0, 41, -7, -8, -9)}
+    assert_distances(spark, graph.Memberships(frame(spark, pairs, PAIRS)), pairs, sources)
+
+
+def test_crowds_give_exact_distances_and_components_without_all_their_pairs(spark):
+    # Two crowds share only their highest hubs, a third has no member, and short chains hang on both.
+    occasions = [
+        (range(100, 140), range(0, 30)),
+        (range(200, 240), [*range(-30, 0), 29]),
+        ([], range(50, 90)),
+        ([1, 1], [28]),
+        ([2], [-1, 60]),
+        ([3], [60]),
+        ([4], [61]),
+    ]
+    members, hubs = (
+        frame(spark, [(n, node) for n, sides in enumerate(occasions) for node in sides[side]], f"occasion int, {name}")
+        for side, name in enumerate(PAIRS.split(", "))
     )
-    assert_same_rows(rows_of(found), [(member, *label) for member, label in breadth_first(memberships, sources).items()])
+    memberships = graph.Memberships.from_occasions(members, hubs)
+    pairs = [pair for sides in occasions for pair in product(*sides)]
+    assert memberships.pairs.count() <= graph.CROWD_HUBS * members.count() + hubs.count() < len(pairs) / 2
+    assert_distances(spark, memberships, pairs, {1})
+    assert_distances(spark, memberships, pairs, {139, 3})
+    assert values(graph.connected_members(memberships).groupBy("component").count(), "count") == [1, 83]
 
 
 def test_correlations_survive_gaps_large_offsets_and_columns_constant_only_where_both_are_present(spark):
