@@ -5,19 +5,23 @@ a minimum, which combines before the shuffle, or a join of checkpointed tables,
 execution splits. The checkpoints also keep the plans short and let the loops survive lost executors.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.operators.lookup import Measured, join_lookup
-from cardsift.session import checkpointed
+from cardsift.session import checkpointed, written
 
 # An occasion with this many hubs or more is a crowd.
 CROWD_HUBS = 8
+# Contraction ends when no more than this many edges, 8 MB, are left.
+MAX_REMAINING_EDGES = 500_000
 
 
 @dataclass(frozen=True)
@@ -68,7 +72,8 @@ def connected_members(memberships: Memberships) -> DataFrame:
 
     Random contraction (Boegeholz, Brand and Todor, 2020): every node merges into the neighbour with the lowest
     hash, or stays if its own is lowest. Each pass removes a constant share of the nodes, so the number of passes
-    grows with the logarithm of a chain's length.
+    grows with the logarithm of a chain's length. Most passes would be spent on the last few edges, so a remainder
+    that was counted as small is settled in one step.
     """
     anchors = Measured.of(_shared_hubs(memberships.pairs).withColumnRenamed("anchor", "b"))
     edges = _simple_edges(join_lookup(memberships.pairs, anchors, ["hub"], "inner").withColumnRenamed("member", "a"))
@@ -80,6 +85,9 @@ def connected_members(memberships: Memberships) -> DataFrame:
         lowest = F.min_by("to", F.xxhash64("to", F.lit(len(merges)))).alias("into")
         merges.append(Measured.of(neighbours.groupBy("node").agg(lowest)))
         edges = _simple_edges(_relabel(_relabel(edges.rows, "a", merges[-1]), "b", merges[-1]))
+        if 0 < edges.n_rows <= MAX_REMAINING_EDGES:
+            merges.append(Measured.of(_merge_remainder(edges.rows)))
+            break
 
     members = memberships.members().withColumn("component", F.col("member"))
     if not merges:
@@ -97,26 +105,27 @@ def distances_from(memberships: Memberships, sources: DataFrame) -> DataFrame:
     shared = Measured.of(_shared_hubs(memberships.pairs).select("hub"))
     links = Memberships(checkpointed(join_lookup(memberships.pairs, shared, ["hub"], "inner")), memberships.crowds)
 
+    lowest = F.min("source").alias("source")
     levels = [Measured.of(sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source")))]
     for hops in count(1):
-        hubs = Measured.of(_pass_on(levels[-1], links, "member", "hub"))
-        reached = _pass_on(hubs, links, "hub", "member")
-        for known in levels[-2:]:
-            reached = reached.join(known.hinted, "member", "left_anti")
-        level = Measured.of(reached.select("member", F.lit(hops).alias("hops"), "source"))
+        hubs = Measured.of(_offers(levels[-1], links, "member", "hub").groupBy("hub").agg(lowest))
+        offers = _offers(hubs, links, "hub", "member").withColumn("hops", F.lit(hops))
+        met = reduce(DataFrame.unionByName, (known.rows for known in levels[-2:]), offers)
+        level = Measured.of(met.groupBy("member").agg(F.min("hops").alias("hops"), lowest).where(F.col("hops") == hops))
         if not level.n_rows:
             return reduce(DataFrame.unionByName, (known.rows for known in levels))
         levels.append(level)
 
 
-def _pass_on(holders: Measured, links: Memberships, near: str, far: str) -> DataFrame:
-    """The lowest ``source`` that each node of the ``far`` side is offered by ``holders`` on the ``near`` side."""
-    lowest = F.min("source").alias("source")
+def _offers(holders: Measured, links: Memberships, near: str, far: str) -> DataFrame:
+    """Each ``source`` that ``holders`` on the ``near`` side pass to a node of the ``far`` side."""
     offers = links.pairs.join(holders.hinted, near).select(far, "source")
     if links.crowds:
-        entered = Measured.of(links.crowds[near].join(holders.hinted, near).groupBy("occasion").agg(lowest))
-        offers = offers.union(links.crowds[far].join(entered.hinted, "occasion").select(far, "source"))
-    return offers.groupBy(far).agg(lowest)
+        entering = links.crowds[near].join(holders.hinted, near)
+        entered = Measured.of(entering.groupBy("occasion").agg(F.min("source").alias("source")))
+        if entered.n_rows:
+            return offers.union(links.crowds[far].join(entered.hinted, "occasion").select(far, "source"))
+    return offers
 
 
 def _shared_hubs(pairs: DataFrame) -> DataFrame:
@@ -127,9 +136,25 @@ def _shared_hubs(pairs: DataFrame) -> DataFrame:
 
 def _simple_edges(edges: DataFrame) -> Measured:
     ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return Measured.of(ordered.distinct())
+    return Measured.of(ordered.distinct(), keep=written)
 
 
 def _relabel(rows: DataFrame, column: str, merge: Measured) -> DataFrame:
     renames = merge.hinted.select(F.col("node").alias(column), F.col("into").alias("_new"))
     return rows.join(renames, column, "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
+
+
+def _merge_remainder(edges: DataFrame) -> DataFrame:
+    """For each ``node`` of a few edges, the lowest node connected to it, as ``into``."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
+        nodes = np.unique(ends)
+        ends, root = np.searchsorted(nodes, ends), np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "into": nodes[root]})
+
+    return edges.coalesce(1).mapInArrow(merge, edges.toDF("node", "into").schema)

@@ -1,6 +1,6 @@
 """Joining a large table to one that has a single row per key, when a few keys may hold most rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -28,11 +28,11 @@ class Measured(NamedTuple):
     is_small: bool
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Measured":
-        """Checkpoint and measure ``rows`` in one job."""
+    def of(cls, rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpointed) -> "Measured":
+        """Store ``rows`` by means of ``keep`` and measure them in the same job."""
         size = Observation()
         row_bytes = sum(_bytes_of(F.col(quoted_name(field.name)), field.dataType) for field in rows.schema)
-        kept = checkpointed(rows.observe(size, F.count("*").alias("rows"), F.sum(F.lit(row_bytes)).alias("bytes")))
+        kept = keep(rows.observe(size, F.count("*").alias("rows"), F.sum(F.lit(row_bytes)).alias("bytes")))
         found = size.get
         return cls(kept, found["rows"], fits_broadcast(found["rows"], found["bytes"] or 0))
 
@@ -71,6 +71,15 @@ def join_group_figures(rows: DataFrame, figures: DataFrame, group: Sequence[str]
     return join_lookup(rows.withColumn("_group", F.struct(*group)), lookup, ["_group"], "inner").drop("_group")
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Enough of ``table`` for a join with ``batch``, so that a few new rows never cause a shuffle of all stored ones.
+
+    Keys that were measured as small are broadcast and filter the table where it is read. Otherwise it stays whole.
+    """
+    keys = Measured.of(batch.select(*key))
+    return table.join(keys.hinted, list(key), "left_semi") if keys.is_small else table
+
+
 def _bytes_of(value: Column, kind: T.DataType) -> Column | int:
     if isinstance(kind, T.StructType):
         return 16 + sum(_bytes_of(value[field.name], field.dataType) for field in kind)

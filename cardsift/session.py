@@ -4,6 +4,7 @@ import json
 import tempfile
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
         return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet files, from which Spark learns the true size of the rows.
+
+    A checkpoint keeps the size that was estimated for its plan, and a join multiplies the estimates of its sides.
+    In a loop that joins a table with itself, that number soon has so many digits that planning takes hours.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    folder = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid4().hex}"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block; blocks of a lost executor are computed again."""
