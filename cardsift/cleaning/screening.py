@@ -2,12 +2,21 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from cardsift.cleaning.transform import amount_text, export_seconds, filled_category, integer, with_core_names
+from pyspark.sql import types as T
+
+from cardsift.cleaning.transform import (
+    amount_text,
+    export_seconds,
+    filled_category,
+    fraud_flag,
+    transaction_id,
+    with_core_names,
+)
 from cardsift.functions.clock import STORED_PERIOD, Period, export_time
 from cardsift.functions.numbers import overflows_money, spells_infinity, to_money
 from cardsift.functions.text import null_if_empty
@@ -37,17 +46,7 @@ def screen(source: DataFrame, period: Period = STORED_PERIOD, carry: Sequence[st
     ``unknown`` and empty ones null.
     """
     source = _with_defaults(source)
-    rules = _broken_rules(source, period)
-    return source.select(
-        integer(source, "transactionid", "bigint").alias("transactionid"),
-        export_time(export_seconds(source)).alias("transactiondt"),
-        to_money(amount_text()).alias("transactionamt"),
-        *(_category(source, name).alias(name) for name in CATEGORIES),
-        integer(source, "isfraud", "smallint").alias("isfraud"),
-        *carry,
-        F.coalesce(*(F.when(broken, name) for name, broken in rules.items())).alias("reason"),
-        F.struct(*(name for name in CORE_COLUMNS if name in source.columns), *carry).alias("delivered"),
-    )
+    return source.select(*_screened_columns(source.schema, period, tuple(carry)))
 
 
 def screen_messages(messages: DataFrame, period: Period = STORED_PERIOD) -> DataFrame:
@@ -68,7 +67,7 @@ def accepted(screened: DataFrame) -> DataFrame:
 def rule_violations(source: DataFrame, period: Period = STORED_PERIOD) -> DataFrame:
     """Per rule, how many rows break it, from one pass; a row may break several."""
     source = _with_defaults(source)
-    rules = _broken_rules(source, period)
+    rules = _broken_rules(source.schema, period)
     counts = source.agg(*(F.count_if(broken).alias(name) for name, broken in rules.items()))
     return counts.unpivot([], list(rules), "rule_name", "violations").withColumn("passed", F.col("violations") == 0)
 
@@ -87,21 +86,37 @@ def _with_defaults(source: DataFrame) -> DataFrame:
     return source
 
 
-def _category(source: DataFrame, name: str) -> Column:
-    return null_if_empty(filled_category(name)) if name in source.columns else F.lit(None).cast("string")
+@lru_cache
+def _screened_columns(source: T.StructType, period: Period, carry: tuple[str, ...]) -> tuple[Column | str, ...]:
+    """Remembered, because a stream screens every batch and building these takes hundreds of calls into the JVM."""
+    rules = _broken_rules(source, period)
+    return (
+        transaction_id(source).alias("transactionid"),
+        export_time(export_seconds(source)).alias("transactiondt"),
+        to_money(amount_text()).alias("transactionamt"),
+        *(_category(source, name).alias(name) for name in CATEGORIES),
+        fraud_flag(source).alias("isfraud"),
+        *carry,
+        F.coalesce(*(F.when(broken, name) for name, broken in rules.items())).alias("reason"),
+        F.struct(*(name for name in CORE_COLUMNS if name in source.names), *carry).alias("delivered"),
+    )
+
+
+def _category(source: T.StructType, name: str) -> Column:
+    return null_if_empty(filled_category(name)) if name in source.names else F.lit(None).cast("string")
 
 
-def _broken_rules(source: DataFrame, period: Period) -> dict[str, Column]:
+def _broken_rules(source: T.StructType, period: Period) -> dict[str, Column]:
     seconds, amount = export_seconds(source), amount_text()
     return {
-        "transactionid_null": integer(source, "transactionid", "bigint").isNull(),
+        "transactionid_null": transaction_id(source).isNull(),
         "transactiondt_null": seconds.isNull(),
-        "isfraud_null": integer(source, "isfraud", "smallint").isNull(),
+        "isfraud_null": fraud_flag(source).isNull(),
         "transactiondt_range": ~period.holds_seconds(seconds),
         "transactionamt_infinite": spells_infinity(amount),
         "transactionamt_overflow": overflows_money(amount),
         **{
-            f"{name}_length": F.length(name) > limit if name in source.columns else F.lit(False)
+            f"{name}_length": F.length(name) > limit if name in source.names else F.lit(False)
             for name, limit in CATEGORY_LENGTHS.items()
         },
     }

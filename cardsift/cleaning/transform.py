@@ -27,7 +27,7 @@ def transform_transactions(source: DataFrame, strict: bool = False) -> Transform
     """
     require_columns(source)
     source = with_core_names(source)
-    usable = integer(source, "transactionid", "bigint").isNotNull() & integer(source, "isfraud", "smallint").isNotNull()
+    usable = transaction_id(source.schema).isNotNull() & fraud_flag(source.schema).isNotNull()
     result = Transformed(typed_transactions(source.where(usable)), source.where(~usable))
     if strict and not result.set_aside.isEmpty():
         raise RejectedRowsError("Source has rows without transaction id or fraud flag")
@@ -44,11 +44,11 @@ def typed_transactions(source: DataFrame, amount: Column | None = None) -> DataF
     source = with_core_names(source)
     return source.withColumns(
         {
-            "transactionid": integer(source, "transactionid", "bigint"),
-            "transactiondt": export_time(export_seconds(source)),
+            "transactionid": transaction_id(source.schema),
+            "transactiondt": export_time(export_seconds(source.schema)),
             "transactionamt": to_double(amount_text()) if amount is None else amount,
             **{name: filled_category(name) for name in CATEGORIES if name in source.columns},
-            "isfraud": integer(source, "isfraud", "smallint"),
+            "isfraud": fraud_flag(source.schema),
         }
     )
 
@@ -70,16 +70,19 @@ def with_core_names(source: DataFrame) -> DataFrame:
     return source.toDF(*(name.lower() if name.lower() in CORE_COLUMNS else name for name in source.columns))
 
 
-def integer(source: DataFrame, name: str, integer_type: str) -> Column:
-    """A column of text or numbers, truncated to an integer; null if it does not fit."""
-    if isinstance(source.schema[name].dataType, T.StringType):
-        return to_integer(F.col(name), integer_type)
-    return F.col(name).try_cast(integer_type)
+def transaction_id(source: T.StructType) -> Column:
+    """The id column of a source with this schema, truncated to a ``bigint``; null if it does not fit."""
+    return _integer(source["transactionid"], "bigint")
 
 
-def export_seconds(source: DataFrame) -> Column:
-    """The source's time column as a number of seconds, to the microsecond."""
-    kind, seconds = source.schema["transactiondt"].dataType, F.col("transactiondt")
+def fraud_flag(source: T.StructType) -> Column:
+    """The flag column of a source with this schema, truncated to a ``smallint``; null if it does not fit."""
+    return _integer(source["isfraud"], "smallint")
+
+
+def export_seconds(source: T.StructType) -> Column:
+    """The time column of a source with this schema as a number of seconds, to the microsecond."""
+    kind, seconds = source["transactiondt"].dataType, F.col("transactiondt")
     if isinstance(kind, T.StringType):
         return to_decimal(seconds, SECONDS)
     return seconds.try_cast("bigint" if isinstance(kind, T.IntegralType) else SECONDS)
@@ -93,3 +96,9 @@ def amount_text() -> Column:
 def filled_category(name: str) -> Column:
     """A category with ``unknown`` in place of null, so that reports show it as a group with a name."""
     return F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN))
+
+
+def _integer(field: T.StructField, integer_type: str) -> Column:
+    if isinstance(field.dataType, T.StringType):
+        return to_integer(F.col(field.name), integer_type)
+    return F.col(field.name).try_cast(integer_type)

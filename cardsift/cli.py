@@ -1,191 +1,52 @@
 """The command line, for people and schedulers.
 
-A job prints its report as one line of JSON and exits with 0, or with 1 if it failed.
+A job prints its report as one line of JSON, adds it to the warehouse's history and exits with 0, or 1 if it failed.
 """
 
-import inspect
 import logging
-import os
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Mapping, Sequence
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
-from functools import cached_property
-from importlib import import_module
-from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from cardsift import schema
-from cardsift.errors import CardsiftError, TargetError
-from cardsift.functions.clock import STORED_PERIOD, Period
-from cardsift.models import scoring
-from cardsift.models.features import export_cases
-from cardsift.plans import export_loads, fact_loads, publishing, scheduled
-from cardsift.plans.database_load import load_database
-from cardsift.plans.file_loads import load_delivered_files
-from cardsift.plans.run_report import RunReport
-from cardsift.plans.sql_script import run_script
-from cardsift.reports import amounts, periods
+from cardsift.commands import STREAM_SCHEMAS, Commands
+from cardsift.errors import CardsiftError
+from cardsift.functions.clock import STORED_PERIOD
+from cardsift.plans.run_report import RunReport, record_run, summary_of
+from cardsift.registry import FACT_REPORTS, named_queries
+from cardsift.reports.amounts import RISK_THRESHOLD
 from cardsift.session import build_session
 from cardsift.sinks.database import Database
-from cardsift.sinks.fact_table import DELIVERY_LINEAGE, FactTable
-from cardsift.sinks.warehouse import Mode, Warehouse
-from cardsift.sources.csv_export import read_csv_export
-from cardsift.sources.delivered_files import read_delivered_files
-from cardsift.streaming import alerts, ingest, monitors
-from cardsift.streaming.runner import await_all
+from cardsift.sinks.warehouse import Mode
 
 log = logging.getLogger(__name__)
 
-_QUERY_PACKAGES = ("sources", "cleaning", "plans", "reports", "streaming", "models")
-_STREAM_SOURCES = {
-    **dict.fromkeys(("append", "merge", "enrich", "quality", "alerts", "spikes", "repeats", "score"), schema.FEED_SCHEMA),
-    "messages": schema.MESSAGE_SCHEMA,
-    "daily-totals": schema.FACT_SCHEMA,
-}
-_JDBC_CREDENTIALS = {"user": "CARDSIFT_JDBC_USER", "password": "CARDSIFT_JDBC_PASSWORD"}
+_SHOWN_ROWS = 100
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions of all ``queries`` modules, each of which takes a session and a data folder."""
-    modules = [import_module(f"cardsift.{package}.queries") for package in _QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-class Commands:
-    """One method per command; its docstring is the command's help."""
-
-    def __init__(self, spark: SparkSession, args: Namespace):
-        self.spark = spark
-        self.args = args
-
-    def load_transactions(self):
-        """Replace a table by a transaction export with all its columns, and optionally its identity checks."""
-        args, target = self.args, self.warehouse.table(self.args.table)
-        if args.identity:
-            return export_loads.load_enriched(self._source(args.source), target, self._source(args.identity), args.multiline)
-        return export_loads.load_transactions(self._source(args.source), target, args.multiline)
-
-    def load_identity(self):
-        """Replace a table by an identity export, one record per transaction."""
-        args = self.args
-        return export_loads.load_identity(self._source(args.source), self.warehouse.table(args.table), args.multiline)
-
-    def load_files(self):
-        """Append the sound CSV files below a folder that have not been loaded yet."""
-        tables = (self.warehouse.table(name) for name in (self.args.table, f"{self.args.table}_runs"))
-        return load_delivered_files(*read_delivered_files(self.spark, self.args.source), *tables)
-
-    def load_export(self):
-        """Replace the fact table, or one month of it, by an export."""
-        args, export = self.args, self._rows(self.args.source)
-        if args.month:
-            return fact_loads.reload_month(export, self._facts(), args.month, args.strict)
-        return fact_loads.load_export(export, self._facts(), args.source, args.strict)
-
-    def load_sources(self):
-        """Replace the fact table by an export, a card feed and payment messages together."""
-        sources = map(self._rows, (self.args.source, self.args.feed, self.args.messages))
-        return fact_loads.load_sources(*sources, self._facts(fact_loads.SOURCE_LINEAGE))
-
-    def append(self):
-        """Add the new keys of a delivery to the fact table."""
-        return fact_loads.append_delivery(self._rows(self.args.source), self._facts(), self.args.source, self.args.mode)
-
-    def nightly(self):
-        """Merge a delivery into the fact table and refresh the monthly statistics."""
-        return scheduled.nightly_load(self._rows(self.args.source), self._facts(), self.args.source)
-
-    def catch_up(self):
-        """Merge the days of a feed that the run log does not show as finished."""
-        return scheduled.catch_up(self._rows(self.args.source), self._facts(), self.args.first, self.args.last)
-
-    def load_database(self):
-        """Load an export into a JDBC database, as CARDSIFT_JDBC_USER with CARDSIFT_JDBC_PASSWORD."""
-        args = self.args
-        login = {option: os.environ[name] for option, name in _JDBC_CREDENTIALS.items() if name in os.environ}
-        return load_database(self.spark, self._source(args.source), Database(args.url, login), args.table, args.mode)
-
-    def publish_views(self):
-        """Create or replace the three fraud views over the fact table."""
-        log.info("Published %s", ", ".join(publishing.publish_views(self._facts())))
-
-    def queue_for_review(self):
-        """Add the frauds above a threshold to the review queue."""
-        return publishing.queue_for_review(self._facts().read(), self.warehouse.table("review_queue"), self.args.threshold)
-
-    def month_stats(self):
-        """Show the volume and fraud rate of the month of a date."""
-        return periods.month_stats(self._facts().read(), self.args.day)
-
-    def run_sql(self):
-        """Run a SQL script against the warehouse."""
-        return run_script(Path(self.args.script).read_text(), self.warehouse).orderBy("statement_no")
-
-    def train(self):
-        """Save a fraud model of the time before a cutoff: of the fact table, or of a Parquet export, scoring the rest."""
-        args = self.args
-        if not args.export:
-            return scoring.train_on_facts(self._facts().read(), args.cutoff, args.model)
-        identity = self._rows(args.identity, schema.IDENTITY_TYPES) if args.identity else None
-        cases = export_cases(self.spark.read.parquet(args.export), identity, Period(*args.period))
-        return scoring.train_and_score(cases, args.cutoff, args.model, self.warehouse.table("fraud_scores"))
-
-    def stream(self):
-        """Run a streaming job over the Parquet files that land in a folder."""
-        args, table = self.args, self.warehouse.table
-        rows = self.spark.readStream.schema(_STREAM_SOURCES[args.job]).parquet(args.source)
-        match args.job:
-            case "append":
-                started = ingest.append_feed(rows, self._facts(), args.every)
-            case "merge":
-                started = ingest.merge_feed(rows, self._facts(), args.every)
-            case "messages":
-                payments = table("instant_payments", schema.MONTH)
-                started = ingest.ingest_messages(rows, payments, table("dead_letters"), args.every, Period(*args.period))
-            case "enrich":
-                started = ingest.enrich_feed(rows, table("identities"), table("enriched_feed", "batch_no"), args.every)
-            case "daily-totals":
-                started = monitors.keep_daily_totals(rows, table("daily_fraud_totals"), args.every)
-            case "quality":
-                started = monitors.monitor_quality(rows, table("hourly_quality"), args.every)
-            case "alerts":
-                started = alerts.alert_high_risk(rows, table("high_risk_alerts"), args.every)
-            case "spikes":
-                started = alerts.signal_card_spikes(rows, table("card_spikes"), table("last_payments"), args.every)
-            case "repeats":
-                started = alerts.find_repeated_amounts(rows, table("repeated_amounts", "window_date"), args.every)
-            case _:
-                started = alerts.score_feed(rows, args.model, table("live_scores"), args.every)
-        await_all(started)
-
-    def query(self):
-        """Run a named query over a data folder."""
-        result = named_queries()[self.args.name](self.spark, self.args.data_dir)
-        return result.write.parquet(self.args.output) if self.args.output else result
-
-    @cached_property
-    def warehouse(self) -> Warehouse:
-        """The warehouse that the arguments name."""
-        if not self.args.warehouse:
-            raise TargetError("This command needs --warehouse")
-        return Warehouse.open(self.spark, self.args.database, self.args.warehouse)
-
-    def _facts(self, lineage: Mapping[str, str] = DELIVERY_LINEAGE) -> FactTable:
-        return FactTable(self.warehouse, self.args.fact_table, Period(*self.args.period), lineage)
-
-    def _source(self, path: str) -> export_loads.Source:
-        return self.spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else path
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cardsift").setLevel(logging.INFO)
 
-    def _rows(self, path: str, types: Mapping[str, str] = schema.DELIVERY_TYPES) -> DataFrame:
-        source = self._source(path)
-        return read_csv_export(self.spark, source, types) if isinstance(source, str) else source
+    # Tables must outlive the command, so a warehouse needs the metastore and not Spark's in-memory catalog.
+    settings = {"spark.sql.catalogImplementation": "hive"} if args.warehouse else {}
+    commands = Commands(build_session(settings | dict(setting.split("=", 1) for setting in args.conf)), args)
+    try:
+        result = args.method(commands)
+        if isinstance(result, DataFrame):
+            _deliver(result, args.output)
+    except Exception as error:
+        log.error("%s", error, exc_info=not isinstance(error, CardsiftError))
+        failure = RunReport(args.method.__name__, args.source, error=summary_of(error))
+        _announce(getattr(error, "run_report", failure), commands)
+        return 1
+    if isinstance(result, RunReport):
+        _announce(result, commands)
+    return 0
 
 
 def build_parser() -> ArgumentParser:
@@ -194,78 +55,93 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser("cardsift", description="Load card transactions and analyse them for fraud.")
     parser.add_argument("--warehouse", help="folder of the warehouse, on storage that all executors share")
     parser.add_argument("--database", default="fraud", help="its database in the catalog")
-    parser.add_argument("--fact-table", default="fact_transactions")
-    period = (STORED_PERIOD.start, STORED_PERIOD.end)
-    parser.add_argument("--period", nargs=2, type=day, default=period, metavar=("START", "END"), help="times to accept")
+    parser.add_argument("--fact-table", default="fact_transactions", help="the name of its fact table")
+    parser.add_argument("--period", nargs=2, type=day, metavar=("START", "END"), help="the times that this table takes")
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
+    parser.set_defaults(period=(STORED_PERIOD.start, STORED_PERIOD.end), source="", multiline=False, output=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(method: Callable, reads_source: bool = True, table: str | None = None) -> ArgumentParser:
+    def command(method: Callable, table: str | None = None) -> ArgumentParser:
         added = commands.add_parser(method.__name__.replace("_", "-"), help=method.__doc__, description=method.__doc__)
         added.set_defaults(method=method)
-        if reads_source:
-            added.add_argument("source", help="a path; batch jobs read it as CSV unless it ends in .parquet")
         if table:
-            added.add_argument("--table", default=table)
+            added.add_argument("--table", default=table, help="the table to write")
         return added
 
-    transactions = command(Commands.load_transactions, table="transactions")
-    transactions.add_argument("--identity", help="the identity export")
-    for load in (transactions, command(Commands.load_identity, table="identities")):
-        load.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
-    command(Commands.load_files, table="file_transactions")
-    export = command(Commands.load_export)
+    def load(method: Callable, table: str | None = None) -> ArgumentParser:
+        added = command(method, table)
+        added.add_argument("source", help="a path, which is read as CSV unless it ends in .parquet")
+        added.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
+        return added
+
+    load(Commands.load_transactions, "transactions").add_argument("--identity", help="the identity export")
+    load(Commands.load_identity, "identities")
+    command(Commands.load_files, "file_transactions").add_argument("source", help="the folder")
+    export = load(Commands.load_export)
     export.add_argument("--month", type=day, help="any day of the only month to replace")
     export.add_argument("--strict", action="store_true", help="fail if any row is rejected")
-    combined = command(Commands.load_sources)
+    combined = load(Commands.load_sources)
     combined.add_argument("feed")
     combined.add_argument("messages")
-    command(Commands.append).add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.APPEND)
-    command(Commands.nightly)
-    backlog = command(Commands.catch_up)
+    load(Commands.append).add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.APPEND)
+    load(Commands.nightly)
+    backlog = load(Commands.catch_up)
     backlog.add_argument("--first", type=day, default=date.min)
     backlog.add_argument("--last", type=day, default=date.max)
-    database = command(Commands.load_database, table="transactions")
+    database = load(Commands.load_database, "transactions")
     database.add_argument("url")
     database.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.REPLACE)
-    command(Commands.publish_views, False)
-    command(Commands.queue_for_review, False).add_argument("--threshold", type=Decimal, default=amounts.RISK_THRESHOLD)
-    command(Commands.month_stats, False).add_argument("day", type=day)
-    command(Commands.run_sql, False).add_argument("script")
-    training = command(Commands.train, False)
+    database.add_argument("--connections", type=int, default=Database.max_connections)
+
+    readmit = command(Commands.readmit)
+    readmit.add_argument("load_id", help="as listed in the quarantine; for a delivery, its path")
+    readmit.add_argument("--unix-seconds", action="store_true", help="repair times that were sent as Unix seconds")
+    command(Commands.refresh_stats).add_argument("--month", type=day, help="any day of the only month to refresh")
+    command(Commands.compact)
+    command(Commands.history)
+
+    command(Commands.publish_views)
+    command(Commands.queue_for_review).add_argument("--threshold", type=Decimal, default=RISK_THRESHOLD)
+    command(Commands.month_stats).add_argument("day", type=day)
+    command(Commands.run_sql).add_argument("script")
+    report = command(Commands.report)
+    report.add_argument("name", choices=sorted(FACT_REPORTS))
+    report.add_argument("--limit", type=int, help="compute only the first rows")
+    query = command(Commands.query)
+    query.add_argument("name", choices=sorted(named_queries()))
+    query.add_argument("data_dir")
+    for added in (report, query):
+        added.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
+
+    training = command(Commands.train)
     training.add_argument("model", help="a new folder for the model")
     training.add_argument("cutoff", type=day)
-    training.add_argument("--export")
-    training.add_argument("--identity")
+    training.add_argument("--export", help="its cases from the cutoff on are scored into fraud_scores")
+    scoring = command(Commands.score, "fraud_scores")
+    scoring.add_argument("model")
+    scoring.add_argument("export")
+    for added in (training, scoring):
+        added.add_argument("--identity", help="the identity export")
     stream = command(Commands.stream)
-    stream.add_argument("job", choices=list(_STREAM_SOURCES))
+    stream.add_argument("source", help="the folder")
+    stream.add_argument("job", choices=list(STREAM_SCHEMAS))
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--model", help="the saved model that the job 'score' needs")
-    query = command(Commands.query, False)
-    query.add_argument("name", choices=sorted(named_queries()))
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code."""
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("cardsift").setLevel(logging.INFO)
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(_SHOWN_ROWS, truncate=60)
 
-    # Tables must outlive the command, so a warehouse needs the metastore and not Spark's in-memory catalog.
-    settings = {"spark.sql.catalogImplementation": "hive"} if args.warehouse else {}
-    spark = build_session(settings | dict(setting.split("=", 1) for setting in args.conf))
-    try:
-        result = args.method(Commands(spark, args))
-    except Exception as error:
-        log.error("%s", error, exc_info=not isinstance(error, CardsiftError))
-        if report := getattr(error, "run_report", None):
-            print(report.to_json())
-        return 1
-    if isinstance(result, RunReport):
-        print(result.to_json())
-    elif isinstance(result, DataFrame):
-        result.show(100, truncate=60)
-    return 0
+
+def _announce(report: RunReport, commands: Commands) -> None:
+    """The history is a by-product, so a failure to write it does not change the job's outcome."""
+    print(report.to_json())
+    if commands.args.warehouse:
+        try:
+            record_run(report, commands.warehouse)
+        except Exception as error:
+            log.warning("The run is missing from the history: %s", error)

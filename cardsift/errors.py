@@ -5,6 +5,10 @@ class CardsiftError(Exception):
     """Base of every failure raised on purpose."""
 
 
+class UsageError(CardsiftError):
+    """A command lacks an argument that it needs."""
+
+
 class SourceError(CardsiftError, ValueError):
     """A source is absent, empty or lacks columns that the job needs."""
 

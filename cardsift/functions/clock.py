@@ -15,6 +15,10 @@ DAY = 24 * HOUR
 
 # Second zero of every export.
 EXPORT_ORIGIN = datetime(2017, 12, 1, tzinfo=UTC)
+EXPORT_ORIGIN_UNIX = int(EXPORT_ORIGIN.timestamp())
+
+# Options of ``to_json`` and ``from_json``, which by default drop the microseconds.
+EXACT_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def as_utc(moment: date | datetime) -> datetime:
@@ -70,7 +74,7 @@ STORED_PERIOD = Period(date(2017, 12, 1), date(2018, 7, 1))
 def export_time(seconds: Column) -> Column:
     """The instant of a reading of the export clock; null outside the years 1 to 9999."""
     on_calendar = (seconds >= export_second(date.min)) & (seconds < export_second(date.max) + DAY)
-    return F.timestamp_seconds(F.when(on_calendar, seconds) + F.lit(int(EXPORT_ORIGIN.timestamp())).cast("bigint"))
+    return F.timestamp_seconds(F.when(on_calendar, seconds) + F.lit(EXPORT_ORIGIN_UNIX).cast("bigint"))
 
 
 def utc_date(instant: Column) -> Column:

@@ -26,7 +26,8 @@ def double(text: str) -> str:
 
 def decimal(text: str, digits: str = "12, 2") -> str:
     """Text as a rounded decimal, by default an amount."""
-    return f"(CASE WHEN {is_number(text)} THEN try_cast(try_cast(trim({text}, ' ') AS DECIMAL(38, 12)) AS DECIMAL({digits})) END)"
+    digits_of_text = f"try_cast(trim({text}, ' ') AS DECIMAL(38, 12))"
+    return f"(CASE WHEN {is_number(text)} THEN try_cast({digits_of_text} AS DECIMAL({digits})) END)"
 
 
 def instant(seconds: str) -> str:

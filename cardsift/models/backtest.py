@@ -52,8 +52,8 @@ def ranking_quality(scores: DataFrame, top_percent: int = 1) -> DataFrame:
     """
     order = ["descending", *KEY]
     cases = scores.select("test_month", (0.0 - F.col("score")).alias("descending"), *KEY, "isfraud")
-    sliced = Slices.of(cases, ["test_month", *order]).numbered(cases, "slice")
-    placed = with_running_totals(sliced, ["test_month"], order, "slice", {"place": F.lit(1)})
+    slices = Slices.of(cases, ["test_month", *order])
+    placed = with_running_totals(cases, ["test_month"], order, slices, {"place": F.lit(1)})
 
     is_top = (F.col("place") - 1) * 100 < F.col("place_overall") * top_percent
     ties = placed.groupBy("test_month", "descending").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.clock import STORED_PERIOD, export_second
-from cardsift.models import scorecard
+from cardsift.models import drift, scorecard
 from cardsift.models.anomalies import anomaly_scores
 from cardsift.models.backtest import backtest
 from cardsift.models.explain import explain
@@ -51,5 +51,10 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly_scores(export_cases(export, identity, period=None))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the export has moved since the month before."""
+    return drift.feature_drift(read_table(spark, data_dir, EXPORT))
+
+
 def _cases_with_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_cases(read_table(spark, data_dir, EXPORT), read_table(spark, data_dir, IDENTITY))

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.functions.clock import EXPORT_ORIGIN, as_utc, export_second
+from cardsift.functions.clock import EXPORT_ORIGIN_UNIX, as_utc, export_second
 from cardsift.models import scorecard
 from cardsift.schema import CORE_COLUMNS, KEY
 from cardsift.sinks.warehouse import Table
@@ -27,5 +27,5 @@ def score_cases(cases: DataFrame, model_path: str, scores: Table) -> None:
 def train_on_facts(facts: DataFrame, cutoff: date, model_path: str) -> None:
     """Save a model of the stored transactions before ``cutoff``. It needs only the fields that a live feed has."""
     history = facts.where(F.col("transactiondt") < F.lit(as_utc(cutoff))).select(*CORE_COLUMNS)
-    on_export_clock = F.unix_seconds("transactiondt") - int(EXPORT_ORIGIN.timestamp())
+    on_export_clock = F.unix_seconds("transactiondt") - EXPORT_ORIGIN_UNIX
     scorecard.train(history.withColumn("transactiondt", on_export_clock)).save(model_path)

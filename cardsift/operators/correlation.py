@@ -99,7 +99,9 @@ def _batch_moments(values: np.ndarray) -> _Moments:
 
     n, sums, raw_squares = mask.T @ mask, shifted.T @ mask, (shifted**2).T @ mask
     offset = sums / np.maximum(n, 1)
-    mean, squares, products = origin[:, None] + offset, raw_squares - sums * offset, shifted.T @ shifted - sums * offset.T
+    mean = origin[:, None] + offset
+    squares = raw_squares - sums * offset
+    products = shifted.T @ shifted - sums * offset.T
 
     for a, b in np.argwhere(squares < _CANCELLATION * raw_squares):
         x, y = values[:, [a, b]][present[:, a] & present[:, b]].T

@@ -6,15 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.operators.sequences import with_running_totals
+from cardsift.operators.slices import Slices
 
 
-def exact_percentiles(counts: DataFrame, group: Sequence[str], percents: Sequence[int]) -> DataFrame:
+def exact_percentiles(
+    counts: DataFrame, group: Sequence[str], buckets: Slices | str, percents: Sequence[int]
+) -> DataFrame:
     """One row per group, with a column ``p<percent>`` interpolated at ``percent / 100 * (n - 1)``.
 
-    ``counts`` has one row per group and non-null ``value``, with its frequency ``n`` and a ``bucket`` such
-    as :func:`with_running_totals` needs. Positions are whole hundredths, so decimal values stay exact.
+    ``counts`` has one row per group and non-null ``value``, with its frequency ``n``; ``buckets`` are as in
+    :func:`with_running_totals`. Positions are whole hundredths, so decimal values stay exact.
     """
-    ranked = with_running_totals(counts, group, ["value"], "bucket", {"reached": F.col("n")})
+    ranked = with_running_totals(counts, group, ["value"], buckets, {"reached": F.col("n")})
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(position.between(F.col("reached") - F.col("n"), F.col("reached") - 1), F.col("value")))
@@ -37,4 +40,4 @@ def amount_percentiles(rows: DataFrame, group: Sequence[str], amount: str, perce
     amounts = rows.where(F.col(amount).isNotNull())
     counts = amounts.groupBy(*group, F.col(amount).alias("value")).agg(F.count("*").alias("n"))
     bucket = F.floor(F.signum("value") * F.sqrt(F.abs("value") * 100))
-    return exact_percentiles(counts.withColumn("bucket", bucket), group, percents)
+    return exact_percentiles(counts.withColumn("bucket", bucket), group, "bucket", percents)

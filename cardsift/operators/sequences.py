@@ -39,19 +39,21 @@ def _with_neighbour(rows: DataFrame, group: str, slices: Slices, columns: Mappin
     )
     window = Window.partitionBy("_slice", group).orderBy(*slices.order[1:])
     neighbours = {name: F.lead(source, offset).over(window) for name, source in columns.items()}
-    return placed.withColumns(neighbours).where("_kept").drop("_slice", "_kept")
+    return slices.spread(placed, "_slice").withColumns(neighbours).where("_kept").drop("_slice", "_kept")
 
 
 def with_running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], bucket: str, terms: Mapping[str, Column]
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], buckets: Slices | str, terms: Mapping[str, Column]
 ) -> DataFrame:
     """Add, under each name of ``terms``, its sum up to and including the row, and under ``<name>_overall`` its
     sum over the whole group. Like SQL's, a sum is null until it meets a non-null term.
 
-    The column ``bucket`` must not fall along ``order`` and must have few values, as slice numbers do. Each
+    ``buckets`` are slices of group and order, or a column with few values that never falls along ``order``. Each
     bucket is summed on its own, and only the buckets' totals, one row each, pass through a window over the group.
     """
-    placed = rows.withColumn("_cell", F.struct(*group, F.col(bucket).alias("_bucket")))
+    is_sliced = isinstance(buckets, Slices)
+    bucketed = buckets.numbered(rows, "_bucket") if is_sliced else rows.withColumn("_bucket", F.col(buckets))
+    placed = bucketed.withColumn("_cell", F.struct(*group, "_bucket"))
 
     whole_group = Window.partitionBy(*(F.col("_cell")[name] for name in group))
     earlier_buckets = whole_group.orderBy("_cell._bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -67,10 +69,13 @@ def with_running_totals(
     if not group:
         # One row per bucket. With groups the size is open, and the choice is left to Spark's measurement.
         carried = F.broadcast(carried)
+    joined = placed.join(carried, "_cell")
+    if is_sliced:
+        joined = buckets.spread(joined, "_bucket")
 
-    so_far = Window.partitionBy("_cell._bucket", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("_bucket", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = []
     for name, term in terms.items():
         before, inside = F.col(f"_before_{name}"), F.sum(term).over(so_far)
         totals += [F.coalesce(before + inside, before, inside).alias(name), f"{name}_overall"]
-    return placed.join(carried, "_cell").select(*rows.columns, *totals)
+    return joined.select(*rows.columns, *totals)

@@ -11,14 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.functions.clock import EXACT_JSON_TIMES
 from cardsift.session import shuffle_tasks
 
 MAX_SLICES = 32_768
 
-# Slices reach tasks by hash, so each task needs several for the load to even out.
-_SLICES_PER_TASK = 8
-_SAMPLES_PER_SLICE = 16
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+# The sample is sorted in one task, so its size is bounded whatever the number of rows.
+_SAMPLES_PER_SLICE = 128
+_MAX_SAMPLES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -31,17 +31,21 @@ class Slices:
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str], n_slices: int | None = None) -> "Slices":
-        """Draw cuts from ``rows``. By default their number follows ``spark.sql.shuffle.partitions``."""
-        n_slices = min(n_slices or _SLICES_PER_TASK * shuffle_tasks(rows.sparkSession), MAX_SLICES)
+        """Draw cuts from ``rows``. By default there is a slice for each of ``spark.sql.shuffle.partitions``."""
+        n_slices = min(n_slices or shuffle_tasks(rows.sparkSession), MAX_SLICES)
         n_rows = max(rows.count(), 1)
-        n_samples = min(n_slices * _SAMPLES_PER_SLICE, n_rows)
-        stride = -(-n_samples // n_slices)
+        n_samples = min(n_slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES, n_rows)
 
         sample = rows.select(*order).sample(n_samples / n_rows, seed=0).select(F.struct(*order).alias("key"))
-        thinned = F.filter(F.sort_array(F.collect_list("key")), lambda _, place: (place + 1) % stride == 0)
-        as_json = F.transform(thinned, lambda key: F.to_json(key, _EXACT_JSON))
-        cuts = tuple(dict.fromkeys(sample.agg(as_json).first()[0]))
-        return cls(tuple(order), sample.schema["key"].dataType.simpleString(), cuts)
+        ends_a_slice = f"(place + 1L) * {n_slices} % size(keys) < {n_slices} AND place + 1 < size(keys)"
+        cuts = (
+            sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+            .selectExpr(f"explode(filter(keys, (key, place) -> {ends_a_slice})) AS key")
+            .select(F.to_json("key", EXACT_JSON_TIMES))
+            .collect()
+        )
+        key_type = sample.schema["key"].dataType.simpleString()
+        return cls(tuple(order), key_type, tuple(dict.fromkeys(cut for (cut,) in cuts)))
 
     def numbered(self, rows: DataFrame, name: str, **replaced: Column) -> DataFrame:
         """Add, as ``name``, the slice of each row, or of the key that it has with some order columns ``replaced``.
@@ -56,9 +60,13 @@ class Slices:
         # A filter pushed through those projections would double in size at each; none passes a generator.
         return rows.withColumn(name, F.explode(F.array("_node"))).drop("_key", "_node")
 
+    def spread(self, rows: DataFrame, name: str) -> DataFrame:
+        """Give each slice, whose number is in the column ``name``, a task. A window per slice then needs no shuffle."""
+        return rows.repartitionById(len(self.cuts) + 1, F.col(name))
+
     def end_of(self, number: Column | str) -> Column:
         """The key with which a slice ends; null for the last slice."""
         return F.get(self._literal(self.cuts), number)
 
     def _literal(self, cuts: Sequence[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{self.key_type}>", _EXACT_JSON)
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{self.key_type}>", EXACT_JSON_TIMES)

@@ -113,6 +113,20 @@ SELECT *, ((SELECT count(*) FROM fact_transactions) + sum(keys_inserted) OVER (O
 FROM days
 """
 
+_REPAIRED_FEED = f"""(
+    SELECT * REPLACE (
+        transactiondt - if(transactiondt BETWEEN 1512086400 AND 1530403199, 1512086400, 0) AS transactiondt)
+    FROM {FEED})"""
+
+QUARANTINE_READMISSION = f"""
+WITH sent AS (SELECT {CORE} FROM {one_per_key(accepted(_REPAIRED_FEED), "received_at DESC, record_id DESC")})
+SELECT {CORE} FROM {FACTS} ANTI JOIN sent USING (transactionid, transactiondt)
+UNION ALL
+FROM sent
+"""
+
+FACT_COMPACTION = f"SELECT {CORE}, {month()} AS transaction_month FROM ({FACT_APPEND_LOAD})"
+
 PARTITION_COUNTS = f"""
 SELECT first_day::DATE AS transaction_month, count(transactiondt) AS n_rows,
        min(transactiondt) AS first_at, max(transactiondt) AS last_at

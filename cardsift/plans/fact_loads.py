@@ -53,7 +53,7 @@ def reload_month(export: DataFrame, facts: FactTable, month: date, strict: bool
         facts.table.check_usable()
         validate_source(export)
         export, period = with_core_names(export), Period.month_of(month)
-        in_month = export.where(period.holds_seconds(export_seconds(export)))
+        in_month = export.where(period.holds_seconds(export_seconds(export.schema)))
         _replace_months(in_month, facts, period.months(), strict, report)
     return report
 

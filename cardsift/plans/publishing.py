@@ -24,6 +24,19 @@ def publish_views(facts: FactTable) -> list[str]:
     return names
 
 
+def publish_functions(facts: FactTable) -> None:
+    """Create or replace the table functions ``month_stats(day)`` and ``high_risk_count(threshold)``.
+
+    SQL finds them while the warehouse is the current database, as it is in scripts.
+    """
+    facts.create()
+    for signature, definition in views.TABLE_FUNCTIONS.items():
+        facts.table.spark.sql(
+            f"CREATE OR REPLACE FUNCTION {facts.warehouse.database}.{signature} RETURNS TABLE "
+            f"RETURN {definition.format(facts=facts.table.name)}"
+        )
+
+
 def queue_for_review(facts: DataFrame, queue: Table, threshold: Decimal = RISK_THRESHOLD) -> RunReport:
     """Append the frauds above ``threshold`` that are not in the queue yet."""
     with reporting("queue_for_review", queue.name) as report:

@@ -6,7 +6,8 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.plans import export_loads, fact_loads, publishing, scheduled
+from cardsift.cleaning.repairs import from_unix_seconds
+from cardsift.plans import export_loads, fact_loads, publishing, scheduled, upkeep
 from cardsift.plans.database_load import load_database
 from cardsift.plans.file_loads import load_delivered_files
 from cardsift.plans.sql_script import run_script
@@ -95,6 +96,22 @@ def daily_loads_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return scheduled.finished_daily_runs(facts)
 
 
+def quarantine_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivery, then repair and readmit the records that were rejected for counting Unix seconds."""
+    facts = _stored_facts(spark, data_dir)
+    merge = fact_loads.merge_delivery(read_table(spark, data_dir, FEED), facts)
+    upkeep.readmit(facts, merge.source, from_unix_seconds)
+    return facts.read().select(*CORE_COLUMNS)
+
+
+def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the delivery, then compact the months that this has left in several small files."""
+    facts = _stored_facts(spark, data_dir)
+    fact_loads.append_delivery(read_table(spark, data_dir, FEED), facts)
+    upkeep.compact(facts)
+    return facts.read().select(*CORE_COLUMNS, MONTH)
+
+
 def partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the transactions by month; returns each partition's size and time range."""
     facts = _stored_facts(spark, data_dir)

@@ -8,8 +8,18 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
+from pyspark.sql import functions as F
+
+from cardsift.session import literal_rows
+from cardsift.sinks.warehouse import Table, Warehouse
+
 log = logging.getLogger(__name__)
 
+_HISTORY_COLUMNS = (
+    "job string, source string, status string, rows_extracted bigint, rows_rejected bigint, rows_loaded bigint, "
+    "duration_seconds double, error string, details string, logged_at timestamp"
+)
+
 
 @dataclass
 class RunReport:
@@ -46,6 +56,20 @@ def reporting(job: str, source: str) -> Iterator[RunReport]:
         log.log(logging.INFO if report.status == "success" else logging.ERROR, "%s", report.to_json())
 
 
+def job_history(warehouse: Warehouse) -> Table:
+    """The reports of a warehouse's jobs, kept for audits, with ``details`` as JSON."""
+    table = warehouse.table("job_runs")
+    table.create(_HISTORY_COLUMNS)
+    return table
+
+
+def record_run(report: RunReport, warehouse: Warehouse) -> None:
+    """Add a report to the :func:`job_history`."""
+    entry = literal_rows(warehouse.spark, [asdict(report)], _HISTORY_COLUMNS)
+    job_history(warehouse).append(entry.withColumn("logged_at", F.current_timestamp()))
+
+
 def summary_of(error: Exception) -> str:
     """An error's type and first line, without the plan or stack trace that Spark appends."""
-    return f"{type(error).__name__}: {str(error).strip().partition(chr(10))[0]}"
+    first_line = str(error).strip().partition("\n")[0]
+    return f"{type(error).__name__}: {first_line}"

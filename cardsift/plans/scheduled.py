@@ -97,7 +97,7 @@ def _day(day: date) -> Column:
 
 def _run_log(facts: FactTable) -> Table:
     table = facts.warehouse.table(f"{facts.name}_daily_runs")
-    table.create(dict(column.split() for column in f"{_RUN_COLUMNS}, status string".split(", ")))
+    table.create(f"{_RUN_COLUMNS}, status string")
     return table
 
 

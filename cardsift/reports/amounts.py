@@ -6,13 +6,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.functions.measures import fraud_counts, fraud_rate, is_fraud, mean_amount
+from cardsift.functions.clock import utc_date
+from cardsift.functions.measures import fraud_counts, fraud_rate, is_fraud, mean_amount, percentage, total_amount
 from cardsift.operators.lookup import join_group_figures
 from cardsift.operators.quantiles import amount_percentiles
 from cardsift.reports.periods import with_month
 from cardsift.schema import CORE_COLUMNS, KEY, MONEY, MONTH
 
 RISK_THRESHOLD = Decimal("1000.00")
+CANDIDATE_THRESHOLDS = (50, 100, 250, 500, 1000, 2500, 5000)
 HISTOGRAM_EDGES = (0, 1, 5, 10, 25, 50, 100, 250, 500, 1000, 2500, 5000)
 
 
@@ -27,12 +29,41 @@ def high_risk_count(facts: DataFrame, threshold: Decimal = RISK_THRESHOLD) -> Da
     return cases.agg(F.lit(threshold).cast(MONEY).alias("amt_threshold"), F.count("*").alias("flagged_count"))
 
 
+def risk_threshold_sweep(facts: DataFrame, thresholds: Sequence[int | Decimal] = CANDIDATE_THRESHOLDS) -> DataFrame:
+    """What each candidate threshold would send to review: cases, money, their shares of all fraud, the busiest day.
+
+    Only frauds with a positive amount count. They are read once, into totals per day and band between thresholds.
+    """
+    amount = F.col("transactionamt")
+    exceeded = sum(((amount > threshold).cast("int") for threshold in set(thresholds)), start=F.lit(0))
+    is_flagged = F.col("place") < F.col("exceeded")
+    days = (
+        facts.where(is_fraud() & (amount > 0))
+        .groupBy(utc_date(F.col("transactiondt")).alias("day"), exceeded.alias("exceeded"))
+        .agg(F.count("*").alias("cases"), F.sum(amount).alias("lost"))
+        .select("*", F.posexplode(F.lit(sorted(set(thresholds))).cast(f"array<{MONEY}>")).alias("place", "limit"))
+        .groupBy("limit", "day", is_flagged.alias("flagged"))
+        .agg(F.sum("cases").alias("cases"), total_amount("lost").alias("lost"))
+    )
+    cases = F.when(F.col("flagged"), F.col("cases")).otherwise(0)
+    lost = total_amount(F.when(F.col("flagged"), F.col("lost")))
+    return days.groupBy(F.col("limit").alias("amt_threshold")).agg(
+        F.sum(cases).alias("flagged_count"),
+        lost.alias("flagged_amt"),
+        percentage(F.sum(cases), F.sum("cases")).alias("case_share_pct"),
+        percentage(lost * 100, (total_amount("lost") * 100).cast("decimal(20,0)")).alias("loss_share_pct"),
+        F.max(cases).alias("busiest_day_cases"),
+    )
+
+
 def high_value_summary(facts: DataFrame, percent: int = 95) -> DataFrame:
     """One row that sizes manual review: a percentile of fraud amounts, and number and mean of the frauds above it."""
     fraud = facts.where(is_fraud())
     threshold = amount_percentiles(fraud, [], "transactionamt", [percent]).first()[0]
     return fraud.where(F.col("transactionamt") > F.lit(threshold)).agg(
-        F.lit(threshold).cast("double").alias("threshold"), F.count("*").alias("n_cases"), mean_amount().alias("avg_amt")
+        F.lit(threshold).cast("double").alias("threshold"),
+        F.count("*").alias("n_cases"),
+        mean_amount().alias("avg_amt"),
     )
 
 
@@ -89,7 +120,11 @@ def repeated_amounts(facts: DataFrame, min_count: int = 2) -> DataFrame:
         with_month(facts)
         .where(is_fraud() & F.col("transactionamt").isNotNull())
         .groupBy(MONTH, "transactionamt")
-        .agg(F.count("*").alias("n_cases"), F.min("transactiondt").alias("first_at"), F.max("transactiondt").alias("last_at"))
+        .agg(
+            F.count("*").alias("n_cases"),
+            F.min("transactiondt").alias("first_at"),
+            F.max("transactiondt").alias("last_at"),
+        )
         .where(F.col("n_cases") >= min_count)
     )
 

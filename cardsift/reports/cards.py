@@ -32,7 +32,12 @@ def probe_then_fraud(
     export: DataFrame, max_probe: Decimal = Decimal(10), min_fraud: Decimal = Decimal(100), max_gap: int = HOUR
 ) -> DataFrame:
     """Small payments whose very next payment on the card, at most ``max_gap`` seconds later, is a large fraud."""
-    successor = {"fraud_transactionid": "transactionid", "fraud_amt": "amount", "next_dt": "transactiondt", "next_flag": "isfraud"}
+    successor = {
+        "fraud_transactionid": "transactionid",
+        "fraud_amt": "amount",
+        "next_dt": "transactiondt",
+        "next_flag": "isfraud",
+    }
     return (
         with_next(card_payments(export), "card1", Slices.of(_identified(export), _PAYMENT), successor)
         .withColumn("gap_seconds", F.try_subtract("next_dt", "transactiondt"))
@@ -86,7 +91,7 @@ def card_velocity(export: DataFrame) -> DataFrame:
     slices = Slices.of(_identified(export), _PAYMENT)
     payments = slices.numbered(card_payments(export).drop("isfraud"), "slice")
     weighed = payments.withColumns({"n": F.lit(1), "spent": F.col("amount")})
-    rows = weighed.unionByName(_history_of_slices(weighed, slices), allowMissingColumns=True)
+    rows = slices.spread(weighed.unionByName(_history_of_slices(weighed, slices), allowMissingColumns=True), "slice")
 
     # The clock stops short of the lowest bigint, below which a frame could not reach back.
     clock = F.greatest("transactiondt", F.lit(DAY - _LONG_MAX))

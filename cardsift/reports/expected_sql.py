@@ -55,6 +55,21 @@ SELECT transactionid, transactiondt, transactionamt, card4, card6, productcd, p_
 FROM {_FRAUD} WHERE transactionamt > {_THRESHOLD} ORDER BY transactionamt DESC
 """
 
+_LOSSES = f"(FROM {_FRAUD} WHERE transactionamt > 0)"
+
+RISK_THRESHOLD_SWEEP = " UNION ALL ".join(
+    f"""
+    SELECT {limit}::DECIMAL(12, 2) AS amt_threshold, count(*) FILTER (transactionamt > {limit}) AS flagged_count,
+           sum(if(transactionamt > {limit}, transactionamt, 0))::DECIMAL(22, 2) AS flagged_amt,
+           {quotient("100 * flagged_count", "count(*)", 9)} AS case_share_pct,
+           {quotient("100 * flagged_amt", "sum(transactionamt)", 9)} AS loss_share_pct,
+           (SELECT count(*) FILTER (transactionamt > {limit}) AS n FROM {_LOSSES}
+            GROUP BY transactiondt::DATE ORDER BY n DESC LIMIT 1) AS busiest_day_cases
+    FROM {_LOSSES}
+    HAVING count(*) > 0"""
+    for limit in (50, 100, 250, 500, 1000, 2500, 5000)
+)
+
 HIGH_VALUE_SUMMARY = f"""
 SELECT {_THRESHOLD}::DOUBLE AS threshold, count(*) AS n_cases, {MEAN_AMOUNT} AS avg_amt FROM ({HIGH_VALUE_FRAUD})
 """
@@ -212,6 +227,21 @@ _DOMAIN = (
     "'unknown')"
 )
 
+FRAUD_RATE_ALERTS = f"""
+WITH days AS (
+    SELECT transactiondt::DATE AS transaction_date, card4, card6, {FRAUD_FIGURES} FROM {FACTS} GROUP BY 1, 2, 3
+), compared AS (
+    SELECT day.*, sum(past.total_transactions) AS n, sum(past.total_fraud) AS fraud
+    FROM days AS day JOIN days AS past
+      ON day.card4 IS NOT DISTINCT FROM past.card4 AND day.card6 IS NOT DISTINCT FROM past.card6
+     AND day.transaction_date - past.transaction_date BETWEEN 1 AND 28
+    GROUP BY ALL)
+SELECT * EXCLUDE (n, fraud, p), {quotient("100 * fraud", "n", 9)} AS usual_rate_pct,
+       (total_fraud / total_transactions - fraud / n) / sqrt(p * (1 - p) * (1 / total_transactions + 1 / n)) AS z_score
+FROM (SELECT *, (total_fraud + fraud) / (total_transactions + n) AS p FROM compared WHERE p > 0 AND p < 1)
+WHERE total_fraud >= 3 AND z_score >= 3
+"""
+
 FRAUD_BY_EMAIL_DOMAIN = f"""
 SELECT payer_domain,
        CASE WHEN 'unknown' IN (payer_domain, payee) THEN 'unknown'

@@ -60,12 +60,13 @@ def numeric_profile(export: DataFrame, features: Sequence[str] = ("amount", *NUM
     numbers = _with_amount(export).select("isfraud", *(F.col(name).cast("double") for name in features))
     values = _stacked(numbers, features, "isfraud").where(F.abs("value") < float("inf"))
     counts = checkpointed(values.groupBy(*group, "value").agg(F.count("*").alias("n")))
-    quartiles = exact_percentiles(Slices.of(counts, [*group, "value"]).numbered(counts, "bucket"), group, [25, 50, 75])
+    quartiles = exact_percentiles(counts, group, Slices.of(counts, [*group, "value"]), [25, 50, 75])
 
     # Sums are taken around the median, so that a large mean does not cancel the digits of a small spread.
     n, offset = F.col("n"), F.col("value") - F.col("p50")
     total, drift = F.sum(n), F.sum(n * offset)
     variance = F.try_divide(F.sum(n * offset * offset) - drift * drift / total, total - 1)
+    # The quartiles have one row per feature and label.
     return (
         counts.join(F.broadcast(quartiles), group)
         .groupBy(F.lit(list(features))[F.col("place")].alias("feature"), "isfraud")
@@ -81,7 +82,9 @@ def numeric_profile(export: DataFrame, features: Sequence[str] = ("amount", *NUM
     )
 
 
-def category_top_values(export: DataFrame, columns: Sequence[str] = CATEGORIES + MATCH_COLUMNS, top: int = 10) -> DataFrame:
+def category_top_values(
+    export: DataFrame, columns: Sequence[str] = CATEGORIES + MATCH_COLUMNS, top: int = 10
+) -> DataFrame:
     """The most frequent values of each categorical column, with their fraud rates."""
     filled = export.select("isfraud", *(filled_category(name).alias(name) for name in columns))
     most_frequent = Window.partitionBy("place").orderBy(F.desc("total_transactions"), "value")
@@ -101,7 +104,9 @@ def category_top_values(export: DataFrame, columns: Sequence[str] = CATEGORIES +
     )
 
 
-def feature_correlations(export: DataFrame, features: Sequence[str] = ("amount", "isfraud", *NUMERIC_FEATURES)) -> DataFrame:
+def feature_correlations(
+    export: DataFrame, features: Sequence[str] = ("amount", "isfraud", *NUMERIC_FEATURES)
+) -> DataFrame:
     """The correlation of every two features, the label among them, over the rows that have both."""
     return pairwise_correlations(_with_amount(export), features)
 

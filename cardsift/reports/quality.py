@@ -21,7 +21,7 @@ def quality_counts(export: DataFrame) -> DataFrame:
 
 
 def amount_anomalies(export: DataFrame) -> DataFrame:
-    """The rows whose amount is ``missing``, ``unreadable``, ``infinite`` or ``negative``, with the text as delivered."""
+    """The rows whose amount is ``missing``, ``unreadable``, ``infinite`` or ``negative``, with its text."""
     amount = F.col("amount")
     anomaly = (
         F.when(F.col("amount_text").isNull(), "missing")

@@ -56,6 +56,11 @@ def high_risk_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return amounts.high_risk_count(read_table(spark, data_dir, FACTS))
 
 
+def risk_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review effort and the losses covered, for each candidate risk threshold."""
+    return amounts.risk_threshold_sweep(read_table(spark, data_dir, FACTS))
+
+
 def high_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and mean amount of the frauds above the 95th percentile."""
     return amounts.high_value_summary(read_table(spark, data_dir, FACTS))
@@ -131,6 +136,11 @@ def fraud_trend_by_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.fraud_trend_by_card(read_table(spark, data_dir, FACTS))
 
 
+def fraud_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a card segment's fraud rate jumped."""
+    return segments.fraud_rate_alerts(read_table(spark, data_dir, FACTS))
+
+
 def fraud_by_email_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud by the payer's mail domain."""
     return segments.fraud_by_email_domain(read_table(spark, data_dir, FACTS))

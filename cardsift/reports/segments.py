@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.cleaning.identity import device_records
-from cardsift.functions.measures import additive_totals, fraud_amount, fraud_counts, fraud_rate, rolled_up_figures
+from cardsift.functions.clock import utc_date
+from cardsift.functions.measures import (
+    additive_totals,
+    fraud_amount,
+    fraud_counts,
+    fraud_rate,
+    percentage,
+    rolled_up_figures,
+)
 from cardsift.functions.text import normal_domain
 from cardsift.reports.periods import with_month
 from cardsift.schema import MONTH, UNKNOWN
@@ -37,6 +45,27 @@ def fraud_trend_by_card(facts: DataFrame) -> DataFrame:
     )
 
 
+def fraud_rate_alerts(facts: DataFrame, days: int = 28, min_z: float = 3.0, min_fraud: int = 3) -> DataFrame:
+    """The days on which a card segment had far more fraud than its rate in the ``days`` before would explain.
+
+    ``z_score`` is that of the two-proportion test, so a small segment or a short history needs a larger rise.
+    """
+    # The window sees one row per calendar day of a segment.
+    before = Window.partitionBy("card4", "card6").orderBy(F.unix_date("transaction_date")).rangeBetween(-days, -1)
+    n, fraud, n_before, fraud_before = map(F.col, ("total_transactions", "total_fraud", "n_before", "fraud_before"))
+    pooled = (fraud + fraud_before) / (n + n_before)
+    error = F.sqrt(F.greatest(pooled * (1 - pooled), F.lit(0)) * (1 / n + 1 / n_before))
+    return (
+        facts.groupBy(utc_date(F.col("transactiondt")).alias("transaction_date"), "card4", "card6")
+        .agg(*fraud_counts(), fraud_rate())
+        .withColumns({"n_before": F.sum(n).over(before), "fraud_before": F.sum(fraud).over(before)})
+        .withColumn("usual_rate_pct", percentage(fraud_before, n_before))
+        .withColumn("z_score", F.try_divide(fraud / n - fraud_before / n_before, error))
+        .where((fraud >= min_fraud) & (F.col("z_score") >= min_z))
+        .drop("n_before", "fraud_before")
+    )
+
+
 def fraud_by_email_domain(facts: DataFrame) -> DataFrame:
     """Fraud per payer domain, split by whether the receiver's domain is the ``same``, ``other`` or ``unknown``."""
     domains = facts.withColumns({name: normal_domain(F.col(name)) for name in ("p_emaildomain", "r_emaildomain")})

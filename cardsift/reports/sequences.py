@@ -51,7 +51,7 @@ def running_fraud(facts: DataFrame, limit: int | None = None) -> DataFrame:
     """
     rows = _earliest(facts.select(*KEY, "transactionamt", "isfraud"), limit)
     terms = {"lost": F.when(is_fraud(), F.col("transactionamt")).otherwise(0), "running_fraud_count": F.col("isfraud")}
-    running = with_running_totals(Slices.of(rows, _IN_TIME).numbered(rows, "slice"), [], _IN_TIME, "slice", terms)
+    running = with_running_totals(rows, [], _IN_TIME, Slices.of(rows, _IN_TIME), terms)
     lost = F.col("lost").cast(MONEY_SUM).alias("cumulative_fraud_amt")
     return _limited(running.select(*rows.columns, lost, "running_fraud_count"), limit)
 

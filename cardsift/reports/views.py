@@ -1,7 +1,7 @@
-"""The three views behind the fraud dashboard.
+"""The three views behind the fraud dashboard, and two table functions for analysts who work in SQL.
 
-They are written in Spark SQL because the catalog stores views as text. The same text serves the functions here,
-so a published view and its function cannot drift apart.
+They are written in Spark SQL because the catalog stores them as text. The text of a view also serves the Python
+function of the same name, so the two cannot drift apart.
 """
 
 from pyspark.sql import DataFrame
@@ -70,6 +70,25 @@ DEFINITIONS = {
     "vw_high_value_fraud": _HIGH_VALUE_FRAUD,
 }
 
+_MONTH_STATS = """
+SELECT day AS target_month, *
+FROM (SELECT count(*) AS total_transactions,
+             CAST(try_divide(100.0 * sum(isfraud), count(*)) AS DECIMAL(9, 2)) AS fraud_rate_pct
+      FROM {facts}
+      WHERE transaction_month = trunc(day, 'month'))
+"""
+
+_HIGH_RISK_COUNT = """
+SELECT threshold AS amt_threshold, *
+FROM (SELECT count(*) AS flagged_count FROM {facts} WHERE isfraud = 1 AND transactionamt > threshold)
+"""
+
+# Signatures of table functions, with their definitions over a month-partitioned table.
+TABLE_FUNCTIONS = {
+    "month_stats(day DATE)": _MONTH_STATS,
+    "high_risk_count(threshold DECIMAL(12, 2) DEFAULT 1000)": _HIGH_RISK_COUNT,
+}
+
 
 def fraud_summary(facts: DataFrame) -> DataFrame:
     """Per month, in order: volume, fraud count and rate, mean amount and the money lost."""

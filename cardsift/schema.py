@@ -56,7 +56,7 @@ EXPORT_TYPES = {
     **dict.fromkeys(DISTANCE_COLUMNS + AGE_COLUMNS, "double"),
     **{f"v{n}": "double" for n in range(1, 340)},
 }
-DELIVERY_TYPES = {**EXPORT_TYPES, "record_id": "bigint", "received_at": "timestamp"}
+DELIVERY_TYPES = {**EXPORT_TYPES, "record_id": "bigint", "message_id": "bigint", "received_at": "timestamp"}
 IDENTITY_TYPES = {"transactionid": "bigint", "id_02": "bigint", **dict.fromkeys(CHECK_SCORE_COLUMNS, "double")}
 
 

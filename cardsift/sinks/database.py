@@ -127,7 +127,8 @@ class Database:
 
     def _storable(self, rows: DataFrame) -> DataFrame:
         adapt = {"string": null_if_empty} | ({} if self.stores_infinity else {"double": finite})
-        return rows.withColumns({name: adapt[kind](F.col(quoted_name(name))) for name, kind in rows.dtypes if kind in adapt})
+        adapted = {name: adapt[kind](F.col(quoted_name(name))) for name, kind in rows.dtypes if kind in adapt}
+        return rows.withColumns(adapted)
 
     def _query(self, spark: SparkSession, query: str) -> tuple:
         return self._reader(spark).option("query", query).load().collect()[0]

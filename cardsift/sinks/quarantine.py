@@ -9,9 +9,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardsift.cleaning.screening import Intake
-from cardsift.functions.clock import utc_month
+from cardsift.errors import SourceError
+from cardsift.functions.clock import EXACT_JSON_TIMES, utc_month
+from cardsift.schema import CORE_COLUMNS
 from cardsift.sinks.fact_table import FactTable
-from cardsift.sinks.warehouse import Table
+from cardsift.sinks.warehouse import Draft, Table
+
+_RECORD = ", ".join([*(f"{name} string" for name in CORE_COLUMNS), "received_at timestamp", "record_id bigint"])
 
 
 def quarantine_table(facts: FactTable) -> Table:
@@ -24,12 +28,21 @@ def quarantine(facts: FactTable, screened: DataFrame, source: str, load_id: str
 
     A column as ``load_id`` files the rows of several loads at once.
     """
+    draft, intake = draft_quarantine(facts, screened, source, load_id)
+    quarantine_table(facts).publish(draft, [load_id] if isinstance(load_id, str) else [])
+    return intake
+
+
+def draft_quarantine(
+    facts: FactTable, screened: DataFrame, source: str | Column, load_id: str | Column
+) -> tuple[Draft, Intake]:
+    """:func:`quarantine`, for a job that publishes the rejected rows later."""
     is_rejected = F.col("reason").isNotNull()
     stock = Observation()
     judged = screened.select(
         F.lit(source).alias("source"),
         "reason",
-        F.when(is_rejected, F.to_json("delivered", {"timeZone": "UTC"})).alias("record"),
+        F.when(is_rejected, F.to_json("delivered", EXACT_JSON_TIMES)).alias("record"),
         F.lit(load_id).alias("load_id"),
         F.when(~is_rejected, utc_month(F.col("transactiondt"))).alias("month"),
     ).observe(
@@ -38,8 +51,19 @@ def quarantine(facts: FactTable, screened: DataFrame, source: str, load_id: str
         F.count("reason").alias("rows_rejected"),
         F.array_join(F.collect_set("month").cast("array<string>"), " ").alias("months"),
     )
-    owned = [load_id] if isinstance(load_id, str) else []
-    quarantine_table(facts).replace(judged.where(is_rejected).drop("month"), owned)
+    draft = quarantine_table(facts).draft(judged.where(is_rejected).drop("month"))
     found = stock.get
     months = sorted(map(date.fromisoformat, found["months"].split()))
-    return Intake(found["rows_extracted"], found["rows_rejected"], months)
+    return draft, Intake(found["rows_extracted"], found["rows_rejected"], months)
+
+
+def quarantined_records(facts: FactTable, load_id: str) -> DataFrame:
+    """The rejected records of a delivery, with their fields as text, beside the stored ``source`` and ``record``."""
+    table = quarantine_table(facts)
+    if not table.exists():
+        raise SourceError(f"Nothing has been loaded into {facts.name}")
+    stored = table.read().where(F.col("load_id") == load_id)
+    records = stored.select("source", "record", F.inline(F.array(F.from_json("record", _RECORD, EXACT_JSON_TIMES))))
+    if not records.where(F.col("record_id").isNull()).isEmpty():
+        raise SourceError(f"{load_id} was no delivery of numbered records; repair its source and load that again")
+    return records

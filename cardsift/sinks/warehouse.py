@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cardsift.errors import TargetError
 from cardsift.functions.text import quoted_name
+from cardsift.operators.lookup import narrowed_to
 from cardsift.session import WIDE_ROWS, configured, shared_folder
 
 
@@ -77,14 +78,15 @@ class Table:
             raise TargetError(f"{self.name} must have a partition column")
         return self.partition_by
 
-    def create(self, columns: dict[str, str]) -> None:
-        """Create the table, empty, with these names and types, unless it exists."""
-        definitions = ", ".join(f"{quoted_name(name)} {kind}" for name, kind in columns.items())
+    def create(self, columns: dict[str, str] | str, location: str | None = None) -> None:
+        """Create the table unless it exists; ``columns`` map names to types, or list both as SQL does."""
+        if isinstance(columns, dict):
+            columns = ", ".join(f"{quoted_name(name)} {kind}" for name, kind in columns.items())
         partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
-        _require_folder(self.spark, self.base_folder)
+        location = location or _require_folder(self.spark, self.base_folder)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({definitions}) USING parquet {partitioning} "
-            f"LOCATION {_sql_text(self.base_folder)}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {partitioning} "
+            f"LOCATION {_sql_text(location)}"
         )
 
     @property
@@ -106,7 +108,9 @@ class Table:
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Add the rows whose ``key`` is not stored yet, so that doing it twice, or again after a stop, is harmless."""
-        return self.append(rows.join(self.read(), list(key), "left_anti") if self.exists() else rows)
+        if self.exists():
+            rows = rows.join(narrowed_to(self.read(), rows, key), list(key), "left_anti")
+        return self.append(rows)
 
     def replace(self, rows: DataFrame, partitions: Iterable | None = None) -> int:
         """Draft and publish ``rows``, which may be computed from this table, and return their number."""
@@ -131,10 +135,10 @@ class Table:
             self._redefine(draft)
             return
         if is_new:
-            self.create(draft.columns)
+            self.create(draft.columns, draft.folder)
         if self.partition_by:
             self._swap_partitions(draft, partitions, is_new)
-        else:
+        elif not is_new:
             self._alter(f"SET LOCATION {_sql_text(draft.folder)}")
         self.spark.catalog.refreshTable(self.name)
 

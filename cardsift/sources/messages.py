@@ -20,14 +20,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     # the second of which it cannot imitate, proves in the same pass that it was consumed whole.
     seal = F.xxhash64("payload")
     sealed = F.concat(F.lit("["), "payload", F.lit(',{"TransactionID":'), seal.cast("string"), F.lit("}]"))
+    elements = F.from_json(sealed, f"array<struct<{_PAYLOAD}>>", _STRICT_JSON)
     # Generating the one result keeps Catalyst from copying the parser into every filter on a member.
-    parsed = messages.withColumn("_json", F.explode(F.array(F.from_json(sealed, f"array<struct<{_PAYLOAD}>>", _STRICT_JSON))))
+    parsed = messages.withColumn("_json", F.explode(F.array(elements)))
 
     whole = F.get("_json", 0).isNotNull() & F.get("_json", 1)["TransactionID"].eqNullSafe(seal)
     members = {name.lower(): F.get("_json", 0)[name] for name in CORE_HEADERS}
     # A number beyond the range of a double comes back as "Infinity" with the quotes included.
     amount = members["transactionamt"]
-    members["transactionamt"] = F.when(amount.isin('"Infinity"', '"-Infinity"'), F.btrim(amount, F.lit('"'))).otherwise(amount)
+    is_quoted = amount.isin('"Infinity"', '"-Infinity"')
+    members["transactionamt"] = F.when(is_quoted, F.btrim(amount, F.lit('"'))).otherwise(amount)
     return parsed.withColumns({**members, "fault": F.when(~whole, "payload_unreadable")}).drop("_json")
 
 

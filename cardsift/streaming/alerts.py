@@ -14,15 +14,18 @@ from cardsift.functions.clock import DAY, HOUR, export_time, utc_date
 from cardsift.functions.measures import amount_ratio, is_fraud
 from cardsift.functions.numbers import to_money
 from cardsift.models.scorecard import with_score
+from cardsift.operators.lookup import narrowed_to
 from cardsift.operators.sequences import with_previous
 from cardsift.operators.slices import Slices
 from cardsift.operators.versions import first_per_key, last_per_key
 from cardsift.reports.amounts import RISK_THRESHOLD
 from cardsift.schema import ARRIVAL, KEY
-from cardsift.session import cached
+from cardsift.session import cached, checkpointed
 from cardsift.sinks.warehouse import Table
 from cardsift.streaming.runner import LARGE_STATE, start_appending, start_batches
 
+SNAPSHOT_BATCHES = 50
+
 
 def alert_high_risk(
     feed: DataFrame, alerts: Table, every: str | None = None, threshold: Decimal = RISK_THRESHOLD
@@ -48,32 +51,31 @@ def signal_card_spikes(
 
     Only positive amounts count, and only the first record of each card and transaction id, which the stream's state
     remembers. Each card's latest payment is kept in ``last_payments`` and not in per-card state, because that would
-    send all records of a busy card through one task.
+    send all records of a busy card through one task. That table must be partitioned: each batch stores its own cards
+    under its number, and every ``SNAPSHOT_BATCHES`` a batch stores all cards, which makes older partitions needless.
     """
+    batch_no = last_payments.require_partition_column()
     records = (
         feed.dropna(subset=["card1", "transactionid"])
         .select("card1", "transactionid", *ARRIVAL, to_money(amount_text()).alias("amount"))
         .where(F.col("amount") > 0)
     )
 
-    def write(batch: DataFrame, _: int) -> None:
-        # A replayed record or a repeated batch brings payments that have been counted; their arrival shows it.
-        earlier = last_payments.read()
-        counted_until = earlier.agg(F.max(F.struct(*ARRIVAL))).scalar()
-        new = batch.where(counted_until.isNull() | (F.struct(*ARRIVAL) > counted_until))
-        with cached(new.unionByName(earlier)) as payments:
-            amount, previous = F.col("amount"), F.col("prev_amt")
-            spikes = (
-                with_previous(payments, "card1", Slices.of(payments, ["card1", *ARRIVAL]), {"prev_amt": "amount"})
-                .where(amount >= previous * factor)
-                .select("record_id", "transactionid", "card1", amount, previous)
-                .withColumn("spike_ratio", amount_ratio(amount, previous))
-            )
-            signals.append_missing(spikes, ["record_id"])
-            latest = last_payments.draft(last_per_key(payments, ["card1"], ARRIVAL))
-        last_payments.publish(latest)
-
-    last_payments.create(dict(records.dtypes))
+    def write(batch: DataFrame, number: int) -> None:
+        snapshot = (number - 1) // SNAPSHOT_BATCHES * SNAPSHOT_BATCHES
+        history = last_payments.read().where(F.col(batch_no).between(snapshot, number - 1)).drop(batch_no)
+        # A replay makes the state emit its payment again; the arrival shows that it has been counted.
+        counted_until = history.agg(F.max(F.struct(*ARRIVAL))).scalar()
+        payments = checkpointed(batch.where(counted_until.isNull() | (F.struct(*ARRIVAL) > counted_until)))
+        if number:
+            earlier = narrowed_to(history, payments, ["card1"]) if number % SNAPSHOT_BATCHES else history
+            payments = payments.unionByName(checkpointed(last_per_key(earlier, ["card1"], ARRIVAL)))
+
+        signals.append_missing(_spikes(payments, factor), ["record_id"])
+        latest = last_per_key(payments, ["card1"], ARRIVAL).withColumn(batch_no, F.lit(number).cast("bigint"))
+        last_payments.replace(latest, [number, *range(snapshot - SNAPSHOT_BATCHES, snapshot)])
+
+    last_payments.create({**dict(records.dtypes), batch_no: "bigint"})
     firsts = first_per_key(records, ["card1", "transactionid"], ARRIVAL)
     return start_batches(firsts, signals, write, every, "update", LARGE_STATE)
 
@@ -125,6 +127,16 @@ def score_feed(feed: DataFrame, model_path: str, scores: Table, every: str | Non
     return start_appending(scored.select("record_id", "transactionid", "score"), scores, every)
 
 
+def _spikes(payments: DataFrame, factor: int) -> DataFrame:
+    amount, previous = F.col("amount"), F.col("prev_amt")
+    return (
+        with_previous(payments, "card1", Slices.of(payments, ["card1", *ARRIVAL]), {"prev_amt": "amount"})
+        .where(amount >= previous * factor)
+        .select("record_id", "transactionid", "card1", amount, previous)
+        .withColumn("spike_ratio", amount_ratio(amount, previous))
+    )
+
+
 def _without_nearby_copies(rows: DataFrame) -> DataFrame:
     """A stream's ``dropDuplicates`` has no map side, so a storm of replays would land on one task without this."""
 

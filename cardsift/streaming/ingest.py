@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsift.cleaning.identity import attach_identity
 from cardsift.cleaning.screening import Intake, accepted, screen, screen_messages
 from cardsift.functions.clock import STORED_PERIOD, Period
+from cardsift.operators.lookup import narrowed_to
 from cardsift.plans.scheduled import refresh_statistics
 from cardsift.reports.periods import with_month
 from cardsift.schema import ARRIVAL
@@ -57,7 +58,7 @@ def enrich_feed(feed: DataFrame, identities: Table, enriched: Table, every: str
     batch_column = enriched.require_partition_column()
 
     def write(batch: DataFrame, number: int) -> None:
-        rows = attach_identity(batch, identities.read())
+        rows = attach_identity(batch, narrowed_to(identities.read(), batch, ["transactionid"]))
         enriched.replace(rows.withColumn(batch_column, F.lit(number).cast("bigint")), [number])
 
     return start_batches(feed, enriched, write, every)

@@ -27,14 +27,16 @@ def stream_upsert_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame
     """Stream the feed's new rows and corrections into the stored transactions; returns the monthly figures."""
     facts = import_facts(read_table(spark, data_dir, FACTS), Warehouse.fresh(spark))
     await_all(ingest.merge_feed(stream_table(spark, data_dir, FEED), facts))
-    return statistics_table(facts).read().select(MONTH, "total_transactions", "total_fraud", "fraud_rate_pct", "fraud_amt")
+    statistics = statistics_table(facts).read()
+    return statistics.select(MONTH, "total_transactions", "total_fraud", "fraud_rate_pct", "fraud_amt")
 
 
 def stream_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the payment messages; returns the accepted ones."""
     warehouse = Warehouse.fresh(spark)
     payments = warehouse.table("instant_payments", partition_by=MONTH)
-    await_all(ingest.ingest_messages(stream_table(spark, data_dir, MESSAGES), payments, warehouse.table("dead_letters")))
+    dead_letters = warehouse.table("dead_letters")
+    await_all(ingest.ingest_messages(stream_table(spark, data_dir, MESSAGES), payments, dead_letters))
     return payments.read().select("message_id", *CORE_COLUMNS)
 
 
@@ -71,8 +73,8 @@ def stream_high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_card_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signal payments that are at least ten times their card's previous one."""
     warehouse = Warehouse.fresh(spark)
-    signals = warehouse.table("card_spikes")
-    await_all(alerts.signal_card_spikes(stream_table(spark, data_dir, FEED), signals, warehouse.table("last_payments")))
+    signals, last_payments = warehouse.table("card_spikes"), warehouse.table("last_payments", partition_by="batch_no")
+    await_all(alerts.signal_card_spikes(stream_table(spark, data_dir, FEED), signals, last_payments))
     return signals.read()
 
 

@@ -38,7 +38,8 @@ def start_batches(
 
 def start_appending(rows: DataFrame, target: Table, every: str | None) -> StreamingQuery:
     """Append through Spark's file sink, whose log shows readers each batch exactly once."""
-    return _writer(rows, target, every).toTable(target.name, "parquet", partitionBy=target.partition_by, path=target.base_folder)
+    writer = _writer(rows, target, every)
+    return writer.toTable(target.name, "parquet", partitionBy=target.partition_by, path=target.base_folder)
 
 
 def await_all(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:

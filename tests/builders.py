@@ -13,7 +13,13 @@ from cardsift.schema import FACT_SCHEMA, FEED_SCHEMA
 
 JUNE_FIRST = datetime(2018, 6, 1, tzinfo=UTC)
 
-_CATEGORIES = {"productcd": "G", "card4": "velora", "card6": "debit", "p_emaildomain": "a.test", "r_emaildomain": "b.test"}
+_CATEGORIES = {
+    "productcd": "G",
+    "card4": "velora",
+    "card6": "debit",
+    "p_emaildomain": "a.test",
+    "r_emaildomain": "b.test",
+}
 
 
 def frame(spark: SparkSession, rows: list, columns: str | StructType) -> DataFrame:
@@ -37,7 +43,8 @@ def feed(spark: SparkSession, *records: dict) -> DataFrame:
 def fact(number: int, seconds: float = 100, amount: str | int | None = 10, **changes) -> dict:
     """The row that the fact table would hold for :func:`record` of the same number."""
     time, money = EXPORT_ORIGIN + timedelta(seconds=seconds), None if amount is None else Decimal(amount)
-    return {"transactionid": number, "transactiondt": time, "transactionamt": money, "isfraud": 0} | _CATEGORIES | changes
+    payment = {"transactionid": number, "transactiondt": time, "transactionamt": money, "isfraud": 0}
+    return payment | _CATEGORIES | changes
 
 
 def facts(spark: SparkSession, *rows: dict) -> DataFrame:

@@ -93,7 +93,8 @@ class _Tables:
             row["transactiondt"] = EXPORT_ORIGIN + timedelta(seconds=seconds or 0)
             row["transactionamt"] = self.mostly([Decimal(self.random.randrange(9000)) / 100], amounts, 0.25)
             rows[row["transactionid"], row["transactiondt"]] = row
-        lone_fraud = row | {"transactiondt": datetime(1969, 12, 31, 23, tzinfo=UTC), "isfraud": 1, "transactionamt": None}
+        long_ago = datetime(1969, 12, 31, 23, tzinfo=UTC)
+        lone_fraud = row | {"transactiondt": long_ago, "isfraud": 1, "transactionamt": None}
         return pa.Table.from_pylist([*rows.values(), lone_fraud], to_arrow_schema(schema.FACT_SCHEMA))
 
     def feed_record(self) -> dict:

@@ -16,7 +16,9 @@ from tests.compare import rows_of
 
 
 def test_a_source_of_numbers_with_its_own_spelling_is_typed(spark):
-    columns = "TransactionID double, TransactionDT double, TransactionAmt double, isFraud int, card4 string, `My.Note` string"
+    columns = (
+        "TransactionID double, TransactionDT double, TransactionAmt double, isFraud int, card4 string, `My.Note` string"
+    )
     source = frame(spark, [(1.9, 86400.5, 100.555, 1, None, None), (2.0, None, float("nan"), 0, "", "kept")], columns)
     rows = transform_transactions(source).rows
     assert rows.dtypes == [
@@ -76,7 +78,8 @@ def test_the_accepted_period_can_be_chosen(spark):
 def test_a_payload_must_be_exactly_one_strict_json_object(spark):
     # Made-up payloads, most of them corrupted on purpose.
     sound = '{"TransactionID":1,"TransactionDT":5,"isFraud":0,"TransactionAmt":1.005}'
-    broken = [None, "", "null", f"[{sound}]", sound * 2, f"{sound},{sound}", sound + "]", sound[:-1], sound.replace('"', "'")]
+    broken = [None, "", "null", f"[{sound}]", sound * 2, f"{sound},{sound}"]
+    broken += [sound + "]", sound[:-1], sound.replace('"', "'")]
     reasons = {
         sound: None,
         sound.replace("1.005", "1e400"): "transactionamt_infinite",

@@ -5,6 +5,8 @@ import json
 import pytest
 
 from cardsift.cli import main
+from cardsift.plans.run_report import job_history
+from cardsift.registry import FACT_REPORTS, named_queries
 from tests.builders import values
 
 
@@ -14,7 +16,8 @@ def cardsift(warehouse, capsys):
 
     def run(*arguments):
         zone = f"spark.sql.session.timeZone={warehouse.spark.conf.get('spark.sql.session.timeZone')}"
-        code = main(["--warehouse", warehouse.folder, "--database", warehouse.database, "--conf", zone, *map(str, arguments)])
+        common = ["--warehouse", warehouse.folder, "--database", warehouse.database, "--conf", zone]
+        code = main([*common, *map(str, arguments)])
         return code, capsys.readouterr().out
 
     return run
@@ -31,6 +34,10 @@ def test_from_an_export_and_a_delivery_to_the_views(spark, warehouse, cardsift,
     assert json.loads(cardsift("nightly", tmp_path / "night.csv")[1])["details"]["updated"] == 1
     assert json.loads(cardsift("queue-for-review")[1])["details"]["flagged"] == 1
     assert "100.00" in cardsift("month-stats", "2018-01-15")[1]
+    assert "2000.00" in cardsift("refresh-stats")[1]
+    assert cardsift("compact")[0] == cardsift("readmit", tmp_path / "night.csv", "--unix-seconds")[0] == 0
+    assert cardsift("report", "running_fraud", "--limit", 2, "--output", tmp_path / "first")[0] == 0
+    assert values(spark.read.parquet(str(tmp_path / "first")), "transactionid") == [1, 2]
 
     summary = spark.table(warehouse.qualified("vw_fraud_summary"))
     assert [tuple(map(str, row)) for row in values(summary, *summary.columns)] == [
@@ -39,9 +46,29 @@ def test_from_an_export_and_a_delivery_to_the_views(spark, warehouse, cardsift,
     ]
 
 
-def test_a_failed_job_prints_its_report_and_exits_with_one(cardsift, tmp_path):
-    code, output = cardsift("load-transactions", tmp_path / "absent.csv")
+@pytest.mark.parametrize("job", ["load-transactions", "nightly"])
+def test_a_failed_job_prints_its_report_and_exits_with_one(cardsift, tmp_path, job):
+    code, output = cardsift(job, tmp_path / "absent.csv")
     assert (code, json.loads(output)["status"]) == (1, "failed")
+    assert "SourceError" in cardsift("history")[1]
+
+
+def test_the_history_keeps_the_details_of_a_job(warehouse, cardsift, odd_dir):
+    printed = json.loads(cardsift("append", f"{odd_dir}/transaction_feed.parquet")[1])
+    kept = job_history(warehouse).read().drop("logged_at").first().asDict()
+    assert kept | {"details": json.loads(kept["details"])} == printed
+
+
+def test_a_saved_model_scores_a_whole_export(warehouse, cardsift, odd_dir, tmp_path):
+    export = f"{odd_dir}/raw_transactions.parquet"
+    assert cardsift("train", tmp_path / "model", "2018-05-01", "--export", export)[0] == 0
+    assert cardsift("score", tmp_path / "model", export, "--table", "all_scores")[0] == 0
+    later, every = (set(warehouse.table(name).read().collect()) for name in ("fraud_scores", "all_scores"))
+    assert later and later < every
+
+
+def test_reports_on_the_fact_table_bear_the_names_of_their_queries():
+    assert FACT_REPORTS.keys() <= named_queries().keys()
 
 
 def test_streams_and_named_queries_run_by_name(spark, warehouse, cardsift, odd_dir, tmp_path):

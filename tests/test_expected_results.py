@@ -4,9 +4,9 @@ from importlib import import_module
 
 import pytest
 
-from cardsift.cli import named_queries
 from cardsift.plans.expected_sql import FILE_OUTCOMES
 from cardsift.plans.queries import etl_run_metrics
+from cardsift.registry import named_queries
 from tests.compare import assert_matches_sql
 
 
@@ -14,7 +14,8 @@ def stated_queries():
     """Each query with the constant of the same name in the ``expected_sql`` module beside it."""
     for name, query in named_queries().items():
         package = query.__module__.removesuffix(".queries")
-        if package != "cardsift.models" and hasattr(statements := import_module(f"{package}.expected_sql"), name.upper()):
+        statements = None if package == "cardsift.models" else import_module(f"{package}.expected_sql")
+        if hasattr(statements, name.upper()):
             yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 

@@ -88,7 +88,8 @@ def test_parts_of_one_export_must_share_their_header(warehouse, csv, tmp_path):
 
 
 def test_identity_loads_from_csv_and_enriches_without_adding_rows(warehouse, csv):
-    identity = csv("identity.csv", "TransactionID,id_01,id_02,DeviceType", "1,-5,,a", "1,0,70.0,", "1,0,8,mobile", "9,0,1,")
+    checks = ["1,-5,,a", "1,0,70.0,", "1,0,8,mobile", "9,0,1,"]
+    identity = csv("identity.csv", "TransactionID,id_01,id_02,DeviceType", *checks)
     identities, enriched = warehouse.table("identities"), warehouse.table("enriched")
     report = load_identity(identity, identities)
     assert (report.rows_extracted, report.rows_loaded) == (4, 2)
@@ -96,7 +97,8 @@ def test_identity_loads_from_csv_and_enriches_without_adding_rows(warehouse, csv
 
     export = csv("export.csv", HEADER, "1,0,1.005,0", "2,0,inf,0")
     load_enriched(export, enriched, identity)
-    assert values(enriched.read(), "has_identity", "id_01", "transactionamt") == [(False, None, None), (True, 0, Decimal("1.01"))]
+    stored = values(enriched.read(), "has_identity", "id_01", "transactionamt")
+    assert stored == [(False, None, None), (True, 0, Decimal("1.01"))]
     load_enriched(export, enriched)
     assert values(enriched.read(), "has_identity") == [False, False]
     with pytest.raises(SourceError, match="TransactionID"):
@@ -112,7 +114,7 @@ def test_lines_of_a_file_read_in_parts_are_numbered_in_order(spark, csv, tmp_pat
     assert values(lines.join(files, "file_id"), "line_no", "line_text") == [(n, str(n)) for n in range(1, 3001)]
 
 
-def test_files_load_once_even_across_a_stop_and_refused_ones_may_be_repaired(spark, warehouse, csv, tmp_path, monkeypatch):
+def test_files_load_once_across_a_stop_and_refused_ones_may_be_repaired(spark, warehouse, csv, tmp_path, monkeypatch):
     table, run_log = warehouse.table("transactions"), warehouse.table("runs")
 
     def run():

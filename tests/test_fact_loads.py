@@ -9,13 +9,16 @@ import pytest
 from cardsift.errors import RejectedRowsError, SourceError, TargetError
 from cardsift.functions.clock import DAY
 from cardsift.plans import expected_sql, fact_loads, publishing, scheduled
+from cardsift.plans.sql_script import run_script
+from cardsift.reports.amounts import high_risk_count
+from cardsift.reports.periods import month_stats
 from cardsift.schema import CORE_COLUMNS
 from cardsift.sinks.fact_table import FactTable
 from cardsift.sinks.quarantine import quarantine_table
 from cardsift.sinks.warehouse import Mode, Table
 from cardsift.sources.tables import EXPORT, FACTS, FEED, MESSAGES, read_table
 from tests.builders import Interruption, fact, facts, feed, interrupt_once, record, values
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows_of
 
 DECEMBER, JANUARY, IN_JANUARY = date(2017, 12, 1), date(2018, 1, 1), 40 * DAY
 
@@ -38,7 +41,8 @@ def test_every_export_row_is_loaded_repeated_or_quarantined(spark, stored):
     report = fact_loads.load_export(export, stored)
 
     assert amounts(stored) == {3: 5} and stored.months() == [DECEMBER]
-    assert (report.rows_extracted, report.rows_loaded, report.rows_rejected, report.details["rows_repeated"]) == (6, 1, 4, 1)
+    assert (report.rows_extracted, report.rows_loaded, report.rows_rejected) == (6, 1, 4)
+    assert report.details["rows_repeated"] == 1
     quarantined = values(quarantine_table(stored).read(), "reason", "record")
     assert [reason for reason, _ in quarantined] == ["key_conflict"] * 3 + ["transactionamt_infinite"]
     assert json.loads(quarantined[-1][1])["transactionamt"] == "inf"
@@ -57,7 +61,8 @@ def test_refused_exports_leave_the_table_alone(spark, stored):
 def test_a_month_reload_touches_no_other_month_and_may_empty_its_own(spark, stored):
     december_files = stored.read([DECEMBER]).inputFiles()
     faulty = [record(5, transactiondt=time, card4="x" * 30) for time in (100, IN_JANUARY)]
-    fact_loads.reload_month(feed(spark, record(3), record(4, transactiondt=IN_JANUARY), *faulty), stored, date(2018, 1, 20))
+    export = feed(spark, record(3), record(4, transactiondt=IN_JANUARY), *faulty)
+    fact_loads.reload_month(export, stored, date(2018, 1, 20))
     assert amounts(stored) == {1: 10, 4: 10} and quarantine_table(stored).read().count() == 1
 
     fact_loads.reload_month(feed(spark, record(3)), stored, JANUARY)
@@ -79,7 +84,8 @@ def test_a_merge_rewrites_only_its_months_and_never_goes_back_in_time(spark, sto
     january_files = stored.read([JANUARY]).inputFiles()
     delivery = feed(spark, record(8, transactionid=1, transactionamt=None), record(9))
     reports = [fact_loads.merge_delivery(delivery, stored) for _ in range(2)]
-    assert [[report.details[kind] for kind in ("inserted", "updated", "unchanged")] for report in reports] == [[1, 1, 0], [0, 0, 2]]
+    counts = [[report.details[kind] for kind in ("inserted", "updated", "unchanged")] for report in reports]
+    assert counts == [[1, 1, 0], [0, 0, 2]]
     fact_loads.merge_delivery(feed(spark, record(7, transactionid=1, transactionamt="77")), stored)
     assert amounts(stored) == {1: None, 2: 10, 9: 10} and stored.read([JANUARY]).inputFiles() == january_files
 
@@ -130,7 +136,8 @@ def test_a_combined_load_accounts_for_each_source(spark, warehouse, odd_dir):
     table = FactTable(warehouse, lineage=fact_loads.SOURCE_LINEAGE)
     sources = [read_table(spark, odd_dir, name) for name in (EXPORT, FEED, MESSAGES)]
     report = fact_loads.load_sources(*sources, table)
-    loaded, rejected = (dict(rows.groupBy("source").count().collect()) for rows in (table.read(), quarantine_table(table).read()))
+    loaded = dict(table.read().groupBy("source").count().collect())
+    rejected = dict(quarantine_table(table).read().groupBy("source").count().collect())
     assert report.details == {
         name: {"rows_extracted": source.count(), "rows_rejected": rejected[name], "rows_loaded": loaded[name]}
         for name, source in zip(fact_loads.SOURCES, sources)
@@ -148,8 +155,24 @@ def test_published_views_answer_by_name_and_follow_later_loads(spark, stored):
     assert values(spark.newSession().sql(f"SELECT * FROM {high_value}"), "transactionid") == [3]
 
 
+def test_published_table_functions_agree_with_the_reports(spark, warehouse, odd_dir):
+    table = fact_loads.import_facts(read_table(spark, odd_dir, FACTS), warehouse)
+    publishing.publish_functions(table)
+    calls = {
+        "month_stats('2018-01-20')": month_stats(table.read(), date(2018, 1, 20)),
+        "month_stats('2030-01-01')": month_stats(table.read(), date(2030, 1, 1)),
+        "high_risk_count()": high_risk_count(table.read()),
+        "high_risk_count(25)": high_risk_count(table.read(), Decimal(25)),
+    }
+    outcomes = run_script(";".join(f"SELECT * FROM {call}" for call in calls), warehouse)
+    for (_, path), report in zip(values(outcomes, "statement_no", "result_path"), calls.values(), strict=True):
+        answer = spark.read.parquet(path)
+        assert (answer.dtypes, rows_of(answer)) == (report.dtypes, rows_of(report))
+
+
 def test_no_case_is_queued_twice(spark, warehouse):
-    rows, queue = facts(spark, fact(1, amount=2000, isfraud=1), fact(2, amount=500, isfraud=1)), warehouse.table("queue")
+    rows = facts(spark, fact(1, amount=2000, isfraud=1), fact(2, amount=500, isfraud=1))
+    queue = warehouse.table("queue")
     assert publishing.queue_for_review(rows, queue, Decimal(5000)).rows_loaded == queue.read().count() == 0
     assert publishing.queue_for_review(rows, queue).details == {"threshold": 1000, "flagged": 1}
     assert publishing.queue_for_review(rows, queue, Decimal(100)).rows_loaded == 1

@@ -58,7 +58,8 @@ def test_calendar_fields_are_utc_also_before_1970(check):
 
 def test_a_period_knows_the_months_it_overlaps():
     assert clock.Period(date(2017, 12, 31), date(2018, 2, 1)).months() == [date(2017, 12, 1), date(2018, 1, 1)]
-    assert clock.Period(date(2018, 1, 5), datetime(2018, 2, 1, 0, 0, 1)).months() == [date(2018, 1, 1), date(2018, 2, 1)]
+    into_february = clock.Period(date(2018, 1, 5), datetime(2018, 2, 1, 0, 0, 1))
+    assert into_february.months() == [date(2018, 1, 1), date(2018, 2, 1)]
 
 
 def test_csv_lines_split_by_the_strict_quoting_rule(check):
@@ -76,7 +77,8 @@ def test_ratios_round_half_away_from_zero_like_exact_division(spark):
     random, cent = Random(1), Decimal("0.01")
     cents = [1, -1, 2, 8, -8, 200, 10**12 - 1, *(random.randrange(-(10**9), 10**9) for _ in range(30))]
     pairs = [(a * cent, b * cent) for a in [0, *cents] for b in [0, *cents]]
-    ratios = frame(spark, pairs, "a decimal(12,2), b decimal(12,2)").select(measures.amount_ratio(F.col("a"), F.col("b")))
+    amounts = frame(spark, pairs, "a decimal(12,2), b decimal(12,2)")
+    ratios = amounts.select(measures.amount_ratio(F.col("a"), F.col("b")))
     assert rows_of(ratios) == [((a / b).quantize(cent, ROUND_HALF_UP) if b else None,) for a, b in pairs]
 
 

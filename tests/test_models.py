@@ -1,7 +1,7 @@
 """Models: accuracy on held-out months, no leaks, and figures that can be recomputed."""
 
 from datetime import date
-from math import ceil
+from math import ceil, log
 
 import numpy as np
 import pandas as pd
@@ -12,6 +12,7 @@ from cardsift.functions.clock import DAY, export_second
 from cardsift.models import queries, scorecard
 from cardsift.models.anomalies import anomaly_scores
 from cardsift.models.backtest import backtest, ranking_quality
+from cardsift.models.drift import feature_drift
 from cardsift.models.explain import explain
 from cardsift.models.features import export_cases
 from cardsift.models.odds import fraud_odds
@@ -39,7 +40,8 @@ def test_the_model_ranks_every_later_case_well(spark, data_root):
     scores = queries.fraud_score_model(spark, str(data_root / "sf0.01"))
     cases = f"""SELECT transactionid, transactiondt, max(isfraud) FROM raw_transactions
                 WHERE transactiondt BETWEEN {MAY} AND 18316799 GROUP BY ALL ORDER BY ALL"""
-    assert sorted(rows_of(scores.where("score BETWEEN 0 AND 1").drop("score"))) == rows_of(run_sql(cases, data_root / "sf0.01"))
+    scored = scores.where("score BETWEEN 0 AND 1").drop("score")
+    assert sorted(rows_of(scored)) == rows_of(run_sql(cases, data_root / "sf0.01"))
     assert auc(scores.toPandas()) > 0.8
 
 
@@ -55,14 +57,16 @@ def test_later_labels_and_ids_change_no_score(spark, odd_dir, warehouse):
     renumbered = [rows.withColumn("transactionid", F.col("transactionid") + 1000) for rows in (flipped, identity)]
     results = []
     for name, sources in (("plain", (export, identity)), ("changed", renumbered)):
-        train_and_score(export_cases(*sources), queries.TRAINING_CUTOFF, f"{warehouse.folder}/{name}", warehouse.table(name))
-        results.append([score for *_, score in values(warehouse.table(name).read(), "transactionid", "transactiondt", "score")])
+        scores = warehouse.table(name)
+        train_and_score(export_cases(*sources), queries.TRAINING_CUTOFF, f"{warehouse.folder}/{name}", scores)
+        results.append([score for *_, score in values(scores.read(), "transactionid", "transactiondt", "score")])
     assert results[0] and results[0] == pytest.approx(results[1], abs=1e-7)
 
 
 def test_backtest_figures_follow_from_the_stored_scores(spark, data_root, warehouse):
     cases, scores = export_cases(read_table(spark, str(data_root / "sf0.01"), EXPORT)), warehouse.table("scores")
-    first, *tested, last = sorted(backtest(cases, [date(2017, 12, 1), *(date(2018, m, 1) for m in (2, 6, 7))], scores).collect())
+    months = [date(2017, 12, 1), date(2018, 2, 1), date(2018, 6, 1), date(2018, 7, 1)]
+    first, *tested, last = sorted(backtest(cases, months, scores).collect())
     assert (first.train_cases, first.auc, last.test_cases, last.top_fraud_cases) == (0, None, 0, None)
     assert last.train_cases == tested[-1].train_cases + tested[-1].test_cases == cases.count()
     for row, (month, scored) in zip(tested, scores.read().toPandas().groupby("test_month"), strict=True):
@@ -72,13 +76,15 @@ def test_backtest_figures_follow_from_the_stored_scores(spark, data_root, wareho
 
 def test_a_backtest_without_fraud_has_counts_but_no_figures(spark, warehouse):
     cases = export_cases(feed(spark, record(1), record(2, transactiondt=40 * DAY, isfraud=1)))
-    assert rows_of(backtest(cases, [date(2018, 1, 1)], warehouse.table("scores"))) == [(date(2018, 1, 1), 1, 1, 1, None, None)]
+    figures = backtest(cases, [date(2018, 1, 1)], warehouse.table("scores"))
+    assert rows_of(figures) == [(date(2018, 1, 1), 1, 1, 1, None, None)]
 
 
 def test_ranking_quality_with_nearly_all_scores_tied(spark):
     random = np.random.default_rng(4)
     rows = [(date(2018, 1, 1), n % 50, n, int(random.random() < 0.4), random.integers(3) / 2) for n in range(701)]
-    scored = frame(spark, rows, "test_month date, transactionid bigint, transactiondt bigint, isfraud smallint, score double")
+    columns = "test_month date, transactionid bigint, transactiondt bigint, isfraud smallint, score double"
+    scored = frame(spark, rows, columns)
     assert ranking_quality(scored).first()[1:] == (pytest.approx(auc(scored.toPandas())), top_fraud(scored.toPandas()))
 
 
@@ -86,13 +92,15 @@ def test_ranking_quality_with_nearly_all_scores_tied(spark):
 def test_the_odds_model_reaches_the_optimum_of_newtons_method(spark, data_root, odd_dir, folder):
     folder = odd_dir if folder == "odd" else str(data_root / folder)
     terms = """SELECT 1, ln(1 + abs(transactionamt)), card6 IS NOT DISTINCT FROM 'credit',
-                      hour(make_timestamp(epoch_us(transactiondt))) <= 5, (r_emaildomain <> 'unknown') IS TRUE, isfraud = 1
+                      hour(make_timestamp(epoch_us(transactiondt))) <= 5, (r_emaildomain <> 'unknown') IS TRUE,
+                      isfraud = 1
                FROM fact_transactions WHERE transactionamt IS NOT NULL"""
     table = np.array(rows_of(run_sql(terms, folder)), float)
     x, y, weights, penalty = table[:, :5], table[:, 5], np.zeros(5), np.diag([0, 1e-4, 1e-4, 1e-4, 1e-4])
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
-        weights -= np.linalg.solve((x.T * p * (1 - p)) @ x / len(y) + penalty, x.T @ (p - y) / len(y) + penalty @ weights)
+        gradient = x.T @ (p - y) / len(y) + penalty @ weights
+        weights -= np.linalg.solve((x.T * p * (1 - p)) @ x / len(y) + penalty, gradient)
     fitted = queries.fraud_odds_model(spark, folder).toPandas()
     assert list(fitted.term) == ["intercept", "log_amount", "credit", "night", "has_receiver"]
     assert list(fitted.coefficient) == pytest.approx(weights, abs=1e-6)
@@ -105,8 +113,9 @@ def test_the_odds_model_needs_both_kinds_of_rows(spark):
 
 
 def test_explanations_find_the_planted_cause_and_add_up_to_the_log_odds(spark):
+    amounts = [None, "5", "80"]
     rows = (
-        record(n, isfraud=int(n % 5 == 0), card6="debit" if n % 5 else "prepaid", transactionamt=[None, "5", "80"][n % 3])
+        record(n, isfraud=int(n % 5 == 0), card6="debit" if n % 5 else "prepaid", transactionamt=amounts[n % 3])
         for n in range(2000)
     )
     cases = feed(spark, *rows)
@@ -129,3 +138,17 @@ def test_the_planted_oddity_scores_highest_and_labels_play_no_part(spark):
     assert values(scores, "anomaly_score", "transactionid", "top_feature")[-1][1:] == (500, "amount")
     assert sum(values(scores, "anomaly_score")) == pytest.approx(0, abs=1e-3) and scores.count() == 501
     assert values(anomaly_scores(cases.drop("isfraud")), "anomaly_score") == values(scores, "anomaly_score")
+
+
+def test_drift_equals_the_index_worked_out_by_hand_and_skips_months_without_a_neighbour(spark):
+    months = {0: ["debit"] * 3 + ["credit"], 31 * DAY: ["debit", "credit", "credit", None], 95 * DAY: ["debit"] * 4}
+    rows = [
+        record(n, transactiondt=second, card6=kinds[n % 4], p_emaildomain=f"{second}.{n}.test", transactionamt="1d")
+        for second, kinds in months.items()
+        for n in range(400 if second else 200)
+    ]
+    found = feature_drift(feed(spark, *rows, record(0, transactiondt=None), record(0, transactiondt=-1))).collect()
+    assert {row.transaction_month for row in found} == {date(2018, 1, 1)}
+    shares = [(0.25, 0.75), (0.5, 0.25), (0.25, 0.0001)]
+    moved = {row.feature: (row.psi, row.drift) for row in found if row.psi > 1e-9 or row.drift != "none"}
+    assert moved == {"card6": (pytest.approx(sum((a - b) * log(a / b) for a, b in shares)), "major")}

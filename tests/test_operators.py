@@ -42,10 +42,11 @@ def test_neighbours_equal_those_of_a_whole_group_window(events, n_slices):
 
 @pytest.mark.parametrize(("group", "n_slices"), [([], 1), ([], 1000), (["g"], 13)])
 def test_running_totals_equal_those_of_a_whole_group_window(events, group, n_slices):
-    sliced = Slices.of(events, [*group, "t", "id"], n_slices).numbered(events, "slice")
-    whole = Window.partitionBy(*group)
-    expected = sliced.select("*", F.sum("x").over(whole.orderBy("t", "id")), F.sum("x").over(whole))
-    assert_same_rows(rows_of(with_running_totals(sliced, group, ["t", "id"], "slice", {"y": F.col("x")})), rows_of(expected))
+    slices = Slices.of(events, [*group, "t", "id"], n_slices)
+    sliced, whole = slices.numbered(events, "slice"), Window.partitionBy(*group)
+    expected = rows_of(sliced.select("*", F.sum("x").over(whole.orderBy("t", "id")), F.sum("x").over(whole)))
+    for buckets in ("slice", slices):
+        assert_same_rows(rows_of(with_running_totals(sliced, group, ["t", "id"], buckets, {"y": F.col("x")})), expected)
 
 
 def test_slices_stay_even_when_one_key_and_second_hold_half_of_the_rows(spark):
@@ -63,7 +64,8 @@ def test_percentiles_interpolate_like_numpy(events):
     by_group, percents = defaultdict(list), [0, 25, 95, 100]
     for group, amount in amounts.dropna(subset="amount").collect():
         by_group[group].append(float(amount))
-    found = {group: list(map(float, rest)) for group, *rest in amount_percentiles(amounts, ["g"], "amount", percents).collect()}
+    percentiles = amount_percentiles(amounts, ["g"], "amount", percents)
+    found = {group: list(map(float, rest)) for group, *rest in percentiles.collect()}
     assert found == {group: pytest.approx(np.percentile(members, percents)) for group, members in by_group.items()}
 
 
@@ -74,8 +76,9 @@ def test_lookup_join_equals_a_plain_join_and_never_gathers_a_hot_key(spark, how)
     with configured(spark, NO_AUTOMATIC_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup.join_lookup(rows, table, ["k"], how)
         assert_same_rows(rows_of(joined), rows_of(rows.join(table, "k", how)))
-        # Each of the eight tasks starts with 2,500 rows of a hot key, and none may end with more.
-        assert values(joined.groupBy(F.spark_partition_id(), "k").count(), "count")[-1] == 2500
+        # Each of the eight tasks starts with an eighth of a hot key's rows, and none may end with more.
+        before, after = (values(side.groupBy(F.spark_partition_id(), "k").count(), "count") for side in (rows, joined))
+        assert after[-1] == before[-1]
 
 
 @pytest.mark.parametrize("limit", [0, lookup.MAX_BROADCAST_BYTES])
@@ -87,6 +90,14 @@ def test_group_figures_reach_null_groups_whether_broadcast_or_not(spark, events,
         assert_same_rows(rows_of(joined), rows_of(rows.select("*", F.count("*").over(Window.partitionBy("g")))))
 
 
+@pytest.mark.parametrize(("limit", "n_rows"), [(0, 1000), (lookup.MAX_BROADCAST_BYTES, 2)])
+def test_only_a_small_batch_narrows_a_table(spark, monkeypatch, limit, n_rows):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", limit)
+    batch = frame(spark, [(3,), (3,), (None,), (8,), (-1,)], "id bigint")
+    kept = values(lookup.narrowed_to(spark.range(1000), batch, ["id"]), "id")
+    assert len(kept) == n_rows and {3, 8} <= set(kept)
+
+
 def test_few_rows_of_long_text_are_not_small(spark):
     def measured(length: int) -> lookup.Measured:
         return lookup.Measured.of(spark.range(40).selectExpr("id", f"struct(array(repeat('x', {length}))) AS nested"))
@@ -102,7 +113,8 @@ def breadth_first(memberships: list[tuple], sources: set) -> dict:
         found |= {member: (hops, source) for member, source in frontier.items()}
         offers = [(hub, frontier[member]) for member, hub in memberships if member in frontier]
         reached = [(member, source) for member, hub in memberships for near, source in offers if near == hub]
-        frontier, hops = {member: source for member, source in sorted(reached, reverse=True) if member not in found}, hops + 1
+        frontier = {member: source for member, source in sorted(reached, reverse=True) if member not in found}
+        hops += 1
     return found
 
 
@@ -115,9 +127,11 @@ def chains_and_stars(chain: int) -> list[tuple]:
     return sorted({*links, *star, *scattered})
 
 
+@pytest.mark.parametrize("remainder", [0, graph.MAX_REMAINING_EDGES])
 @pytest.mark.parametrize(("chain", "limit"), [(400, lookup.MAX_BROADCAST_BYTES), (20, 0)])
-def test_components_equal_those_of_a_plain_search(spark, monkeypatch, chain, limit):
+def test_components_equal_those_of_a_plain_search(spark, monkeypatch, chain, limit, remainder):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(graph, "MAX_REMAINING_EDGES", remainder)
     memberships, components = chains_and_stars(chain), defaultdict(set)
     labelled = graph.connected_members(graph.Memberships(frame(spark, memberships, PAIRS))).collect()
     for member, component in labelled:
@@ -126,6 +140,13 @@ def test_components_equal_those_of_a_plain_search(spark, monkeypatch, chain, lim
     assert all(members == breadth_first(memberships, {min(members)}).keys() for members in components.values())
 
 
+def test_a_chain_that_takes_some_twenty_passes_is_one_component(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_REMAINING_EDGES", 10)
+    chain = spark.range(30_000).selectExpr("id AS member", "explode(array(id, id + 1)) AS hub")
+    components = graph.connected_members(graph.Memberships(chain)).groupBy("component").count()
+    assert values(components, "count") == [30_000]
+
+
 def test_members_without_links_are_components_of_their_own(spark):
     labelled = graph.connected_members(graph.Memberships(frame(spark, [(1, 1), (2, 2), (2, 3)], PAIRS)))
     assert len(set(values(labelled, "component"))) == 2
@@ -183,4 +204,5 @@ def test_correlations_survive_gaps_large_offsets_and_columns_constant_only_where
         both = np.isfinite(columns[a]) & np.isfinite(columns[b])
         x, y = columns[a][both], columns[b][both]
         varies = len(set(x)) > 1 and len(set(y)) > 1
-        assert (n_pairs, correlation) == (both.sum(), pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-7) if varies else None)
+        assert n_pairs == both.sum()
+        assert correlation == (pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-7) if varies else None)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.clock import DAY, Period
 from cardsift.plans.fact_loads import import_facts
-from cardsift.reports import amounts, cards, periods, sequences, sketches, views
+from cardsift.reports import amounts, cards, periods, segments, sequences, sketches, views
 from cardsift.session import configured
 from cardsift.sources.tables import EXPORT, FACTS, read_table
 from tests.builders import fact, facts, feed, record, values
@@ -74,6 +74,23 @@ def test_the_risk_threshold_is_strict(spark):
     assert rows_of(amounts.high_risk_count(rows, Decimal(50))) == [(Decimal(50), 1)]
 
 
+def test_the_threshold_sweep_agrees_with_the_count_for_each_threshold(odd_facts):
+    thresholds = [Decimal(1000), Decimal("0.01"), Decimal(25), Decimal(25)]
+    counts = sorted({tuple(amounts.high_risk_count(odd_facts, threshold).first()) for threshold in thresholds})
+    assert values(amounts.risk_threshold_sweep(odd_facts, thresholds), "amt_threshold", "flagged_count") == counts
+
+
+def test_only_the_day_and_segment_of_a_planted_attack_raise_an_alert(spark):
+    rows = [
+        fact(n, day * DAY + offset, card4=network, isfraud=int(n < (15 if (day, network) == (6, None) else 3)))
+        for day in range(9)
+        for offset, network in enumerate(["velora", None])
+        for n in range(60)
+    ]
+    raised = segments.fraud_rate_alerts(facts(spark, *rows))
+    assert values(raised, "transaction_date", "card4", "usual_rate_pct") == [(date(2017, 12, 7), None, 5)]
+
+
 def test_period_reports_read_only_their_months(odd_facts, warehouse):
     stored = import_facts(odd_facts, warehouse).read()
 
@@ -87,15 +104,18 @@ def test_period_reports_read_only_their_months(odd_facts, warehouse):
 
 
 def test_daily_totals_roll_up_to_the_monthly_summary(odd_facts):
-    rolled_up, direct = periods.summary_from_daily_totals(periods.daily_totals(odd_facts)), views.fraud_summary(odd_facts)
+    rolled_up = periods.summary_from_daily_totals(periods.daily_totals(odd_facts))
+    direct = views.fraud_summary(odd_facts)
     assert (rolled_up.dtypes, rows_of(rolled_up)) == (direct.dtypes, rows_of(direct))
 
 
-@pytest.mark.parametrize("tasks", ["1", "3", "40"])
+@pytest.mark.parametrize("tasks", ["1", "3", "8", "24", "40", "320"])
 def test_velocity_equals_brute_force_wherever_the_slices_are_cut(spark, tasks):
     random = Random(tasks)
     busy = [-(2**63), 2**63 - 1, 10 * DAY, 11 * DAY, 11 * DAY + 1, *[20 * DAY] * 4, *[30 * DAY] * 3]
-    payments = [(random.choice([1, 1, 1, 2, n]), random.choice([*busy, random.randrange(25 * DAY)]), n) for n in range(500)]
+    payments = [
+        (random.choice([1, 1, 1, 2, n]), random.choice([*busy, random.randrange(25 * DAY)]), n) for n in range(500)
+    ]
     expected = []
     for card, second, number in payments:
         ages = [second - earlier for other, earlier, _ in payments if other == card and earlier < second]
@@ -164,7 +184,8 @@ def test_card_estimates_are_close_and_indifferent_to_repeats(spark, data_root):
             SELECT card1, isfraud = 1 AS hit, date_trunc('month', DATE '2017-12-01' + to_seconds(transactiondt)) AS m
             FROM raw_transactions WHERE card1 IS NOT NULL AND transactiondt BETWEEN 0 AND 18316799)
         SELECT until::DATE, count(*) FILTER (m = until), count(DISTINCT card1) FILTER (m = until),
-               count(DISTINCT card1) FILTER (m = until AND hit), count(DISTINCT card1), count(DISTINCT card1) FILTER (hit)
+               count(DISTINCT card1) FILTER (m = until AND hit),
+               count(DISTINCT card1), count(DISTINCT card1) FILTER (hit)
         FROM uses JOIN (SELECT DISTINCT m AS until FROM uses) ON m <= until GROUP BY 1 ORDER BY 1"""
     estimates = sorted(rows_of(sketches.approx_distinct_cards(export)))
     for estimated, true in zip(estimates, rows_of(run_sql(exact, data_root / "sf0.1")), strict=True):

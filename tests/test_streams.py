@@ -94,7 +94,8 @@ def test_every_message_is_accepted_or_a_dead_letter(spark, odd_dir, warehouse, r
     run(lambda rows: ingest.ingest_messages(rows, payments, dead_letters), MESSAGES, NEWEST_FIRST)
     assert_holds(payments, expected_sql.STREAM_MESSAGE_INGEST)
     others = read_table(spark, odd_dir, MESSAGES).join(payments.read(), "message_id", "left_anti")
-    assert values(dead_letters.read().dropna(subset="reason"), "message_id", "payload") == values(others, "message_id", "payload")
+    explained = dead_letters.read().dropna(subset="reason")
+    assert values(explained, "message_id", "payload") == values(others, "message_id", "payload")
 
 
 def test_enrichment(spark, odd_dir, warehouse, run, assert_holds):
@@ -123,11 +124,13 @@ def test_alerts(warehouse, run, assert_holds):
     assert_holds(raised, expected_sql.STREAM_HIGH_RISK_ALERTS)
 
 
-@pytest.mark.parametrize("write", ["append", "publish"])
-def test_card_spikes(warehouse, run, assert_holds, write):
-    signals = warehouse.table("signals")
-    run(lambda rows: alerts.signal_card_spikes(rows, signals, warehouse.table("last")), killed_after=(write, 3))
+@pytest.mark.parametrize(("write", "snapshot_batches", "kept"), [("append", 50, [0, 2, 3]), ("publish", 2, [2, 3])])
+def test_card_spikes(warehouse, run, assert_holds, monkeypatch, write, snapshot_batches, kept):
+    monkeypatch.setattr(alerts, "SNAPSHOT_BATCHES", snapshot_batches)
+    signals, last_payments = warehouse.table("signals"), warehouse.table("last", "batch_no")
+    run(lambda rows: alerts.signal_card_spikes(rows, signals, last_payments), killed_after=(write, 3))
     assert_holds(signals, expected_sql.STREAM_CARD_SPIKES)
+    assert list(map(int, last_payments.partitions())) == kept
 
 
 def test_repeated_amounts(warehouse, run, assert_holds):
@@ -142,5 +145,6 @@ def test_every_record_is_scored_once_and_by_its_payment_fields_alone(spark, odd_
     run(lambda rows: alerts.score_feed(rows, model_path, scores))
     records = read_table(spark, odd_dir, FEED)
     assert values(scores.read().where("score BETWEEN 0 AND 1"), "record_id") == values(records, "record_id")
-    scored = records.join(scores.read(), "record_id").drop("record_id", "received_at", "transactionid", "card1", "isfraud")
+    irrelevant = ("record_id", "received_at", "transactionid", "card1", "isfraud")
+    scored = records.join(scores.read(), "record_id").drop(*irrelevant)
     assert scored.distinct().count() == scored.drop("score").distinct().count()
