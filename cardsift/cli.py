@@ -57,6 +57,7 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--database", default="fraud", help="its database in the catalog")
     parser.add_argument("--fact-table", default="fact_transactions", help="the name of its fact table")
     parser.add_argument("--period", nargs=2, type=day, metavar=("START", "END"), help="the times that this table takes")
+    parser.add_argument("--buckets", type=int, help="files per month, by key, if the command creates this table")
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     parser.set_defaults(period=(STORED_PERIOD.start, STORED_PERIOD.end), source="", multiline=False, output=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -201,7 +201,7 @@ class Commands:
         return named_queries()[self.args.name](self.spark, self.args.data_dir)
 
     def _facts(self, lineage: Mapping[str, str] = DELIVERY_LINEAGE) -> FactTable:
-        return FactTable(self.warehouse, self.args.fact_table, self.period, lineage)
+        return FactTable(self.warehouse, self.args.fact_table, self.period, lineage, self.args.buckets)
 
     def _cases(self) -> DataFrame:
         identity = self._rows(self.args.identity, schema.IDENTITY_TYPES) if self.args.identity else None

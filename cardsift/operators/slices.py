@@ -7,6 +7,7 @@ holds a third of them gets a third of the slices. The sample only places the cut
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ MAX_SLICES = 32_768
 # The sample is sorted in one task, so its size is bounded whatever the number of rows.
 _SAMPLES_PER_SLICE = 128
 _MAX_SAMPLES = 1_000_000
+# Smaller slices share a task.
+_MIN_ROWS_PER_TASK = 5000
 
 
 @dataclass(frozen=True)
@@ -28,6 +31,7 @@ class Slices:
     order: tuple[str, ...]
     key_type: str
     cuts: tuple[str, ...]
+    n_tasks: int
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str], n_slices: int | None = None) -> "Slices":
@@ -38,14 +42,15 @@ class Slices:
 
         sample = rows.select(*order).sample(n_samples / n_rows, seed=0).select(F.struct(*order).alias("key"))
         ends_a_slice = f"(place + 1L) * {n_slices} % size(keys) < {n_slices} AND place + 1 < size(keys)"
-        cuts = (
+        drawn = (
             sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
             .selectExpr(f"explode(filter(keys, (key, place) -> {ends_a_slice})) AS key")
             .select(F.to_json("key", EXACT_JSON_TIMES))
             .collect()
         )
-        key_type = sample.schema["key"].dataType.simpleString()
-        return cls(tuple(order), key_type, tuple(dict.fromkeys(cut for (cut,) in cuts)))
+        cuts = tuple(dict.fromkeys(cut for (cut,) in drawn))
+        n_tasks = min(len(cuts) + 1, ceil(n_rows / _MIN_ROWS_PER_TASK))
+        return cls(tuple(order), sample.schema["key"].dataType.simpleString(), cuts, n_tasks)
 
     def numbered(self, rows: DataFrame, name: str, **replaced: Column) -> DataFrame:
         """Add, as ``name``, the slice of each row, or of the key that it has with some order columns ``replaced``.
@@ -62,7 +67,7 @@ class Slices:
 
     def spread(self, rows: DataFrame, name: str) -> DataFrame:
         """Give each slice, whose number is in the column ``name``, a task. A window per slice then needs no shuffle."""
-        return rows.repartitionById(len(self.cuts) + 1, F.col(name))
+        return rows.repartitionById(self.n_tasks, F.col(name))
 
     def end_of(self, number: Column | str) -> Column:
         """The key with which a slice ends; null for the last slice."""

@@ -42,6 +42,8 @@ def queue_for_review(facts: DataFrame, queue: Table, threshold: Decimal = RISK_T
     with reporting("queue_for_review", queue.name) as report:
         queue.check_usable(Mode.APPEND)
         cases = high_risk_cases(facts, threshold)
-        report.rows_extracted, report.rows_loaded = cases.count(), queue.append_missing(cases, KEY)
+        report.rows_extracted = cases.count()
+        # Cases are rare, so without rebalancing every task of the scan would write a tiny file.
+        report.rows_loaded = queue.append_missing(cases.hint("rebalance"), KEY)
         report.details = {"threshold": threshold, "flagged": report.rows_extracted}
     return report

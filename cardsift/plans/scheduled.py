@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.cleaning.screening import accepted, screen
+from cardsift.cleaning.screening import Intake, accepted, screen
 from cardsift.functions.clock import Period, utc_date, utc_month
 from cardsift.plans.fact_loads import merge_delivery
 from cardsift.plans.run_report import RunReport, reporting
@@ -123,12 +123,16 @@ def _records_of(records: DataFrame, days: Sequence[dict]) -> DataFrame:
 
 def _with_key_counts(records: DataFrame, facts: FactTable, days: Sequence[dict]) -> list[dict]:
     """A key that is not stored counts as inserted on the first day that brings it, and as matched on later ones."""
-    months = {month for day in days for month in day["months"]}
-    stored = facts.read(months).select(*KEY, F.lit(True).alias("stored"))
+    due = accepted(_records_of(records, days))
+    intake = Intake(
+        sum(day["rows_extracted"] for day in days),
+        sum(day["rows_rejected"] for day in days),
+        sorted({month for day in days for month in day["months"]}),
+    )
+    stored = facts.keys_near(due, intake).withColumn("stored", F.lit(True))
     is_insert = F.col("stored").isNull() & (F.col("run_date") == F.array_min("run_dates"))
     counts = (
-        accepted(_records_of(records, days))
-        .groupBy(*KEY)
+        due.groupBy(*KEY)
         .agg(F.collect_set("run_date").alias("run_dates"))
         .join(stored, list(KEY), "left")
         .withColumn("run_date", F.explode("run_dates"))

@@ -51,15 +51,20 @@ def file_layout(facts: FactTable) -> DataFrame:
 def compact(facts: FactTable, file_bytes: int = FILE_BYTES) -> RunReport:
     """Rewrite the months that have at least twice the files they need, as appends and streams leave them.
 
-    The new files have about ``file_bytes`` each and are ordered by flag and time, which serves as the table's index.
+    A month needs a file per ``file_bytes``, or per bucket if the table has any. The new files are ordered by flag
+    and time, which serves as the table's index.
     """
     with reporting("compact", facts.name) as report:
         facts.table.check_usable()
-        needed = {month: ceil(month.n_bytes / file_bytes) for month in file_layout(facts).collect()}
-        due = {month[MONTH]: n_files for month, n_files in needed.items() if month.n_files >= 2 * n_files}
+        buckets, due = facts.table.buckets, {}
+        for month, _, n_files, n_bytes in file_layout(facts).collect():
+            needed = buckets.number if buckets else ceil(n_bytes / file_bytes)
+            if n_files >= 2 * needed:
+                rows = facts.read([month])
+                due[month] = facts.table.by_bucket(rows) if buckets else rows.repartitionByRange(needed, *_FILE_ORDER)
         if due:
-            months = (facts.read([month]).repartitionByRange(n_files, *_FILE_ORDER) for month, n_files in due.items())
-            ordered = reduce(DataFrame.union, months).sortWithinPartitions(MONTH, *_FILE_ORDER)
-            report.rows_extracted = report.rows_loaded = facts.table.replace(ordered, due)
+            draft = facts.table.draft(reduce(DataFrame.union, due.values()), _FILE_ORDER)
+            facts.table.publish(draft, due)
+            report.rows_extracted = report.rows_loaded = draft.n_rows
         report.details["months"] = sorted(due)
     return report

@@ -52,8 +52,8 @@ CHECK_OUTCOME_COLUMNS = tuple(f"id_{n}" for n in range(12, 39))
 # Types of the columns of CSV exports; a full export has 339 signals. Unlisted columns stay text.
 EXPORT_TYPES = {
     "card1": "bigint",
-    **dict.fromkeys(CODE_COLUMNS + COUNT_COLUMNS, "int"),
-    **dict.fromkeys(DISTANCE_COLUMNS + AGE_COLUMNS, "double"),
+    **dict.fromkeys(CODE_COLUMNS, "int"),
+    **dict.fromkeys(DISTANCE_COLUMNS + COUNT_COLUMNS + AGE_COLUMNS, "double"),
     **{f"v{n}": "double" for n in range(1, 340)},
 }
 DELIVERY_TYPES = {**EXPORT_TYPES, "record_id": "bigint", "message_id": "bigint", "received_at": "timestamp"}

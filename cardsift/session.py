@@ -71,11 +71,9 @@ def written(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the size that was estimated for its plan, and a join multiplies the estimates of its sides.
     In a loop that joins a table with itself, that number soon has so many digits that planning takes hours.
     """
-    spark = rows.sparkSession
-    shared_folder(spark)
-    folder = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid4().hex}"
+    folder = f"{shared_folder(rows.sparkSession)}/table-{uuid4().hex}"
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

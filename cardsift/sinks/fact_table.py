@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping
 from datetime import date
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -32,7 +33,8 @@ class FactTable:
     """Writes screened rows, touching only the months that they fall in.
 
     ``period`` is the span of time for which the table takes rows, and ``lineage`` names the columns that it
-    keeps beside the nine of a transaction.
+    keeps beside the nine of a transaction. A table that is created with ``buckets`` is matched with deliveries of
+    any size where it lies. That suits large nightly loads but not streams, since each append adds a file per bucket.
     """
 
     def __init__(
@@ -41,11 +43,12 @@ class FactTable:
         name: str = "fact_transactions",
         period: Period = STORED_PERIOD,
         lineage: Mapping[str, str] = DELIVERY_LINEAGE,
+        buckets: int | None = None,
     ):
         self.warehouse = warehouse
         self.name = name
         self.period = period
-        self.table = warehouse.table(name, partition_by=MONTH)
+        self.table = warehouse.table(name, partition_by=MONTH).bucketed_by(KEY, buckets)
         self.columns = {**{field.name: field.dataType.simpleString() for field in FACT_SCHEMA}, **lineage}
 
     def create(self) -> None:
@@ -63,11 +66,11 @@ class FactTable:
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows with unique keys without publishing them."""
-        return self.table.draft(self._conformed(rows))
+        return self.table.draft(self._laid_out(rows))
 
     def replace(self, rows: DataFrame) -> int:
         """Let rows with unique keys take the place of all stored ones, and return their number."""
-        return self.table.replace(self._conformed(rows))
+        return self.table.replace(self._laid_out(rows))
 
     def append_new(self, records: DataFrame, intake: Intake) -> int:
         """Append the earliest record of each key that is not stored yet, and return their number.
@@ -79,9 +82,8 @@ class FactTable:
             return 0
         new = first_per_key(records, KEY, ARRIVAL)
         if set(intake.months) & set(self.months()):
-            affected, _ = self._split_stored(records, intake)
-            new = new.join(affected.select(*KEY), list(KEY), "left_anti")
-        return self.table.append(self._conformed(new.withColumn("change_kind", F.lit("inserted"))))
+            new = new.join(self.keys_near(records, intake), list(KEY), "left_anti")
+        return self.table.append(self._laid_out(new.withColumn("change_kind", F.lit("inserted"))))
 
     def merge(self, records: DataFrame, intake: Intake) -> MergeCounts:
         """Insert the latest record of each key, or let it replace the stored row, rewriting the months of ``intake``.
@@ -94,7 +96,7 @@ class FactTable:
         affected, unaffected = self._split_stored(records, intake)
         body = F.struct(*(name for name in self.columns if name not in KEY))
         stored = affected.select(*KEY, body.alias("old"))
-        delivered = self._conformed(last_per_key(records, KEY, ARRIVAL)).select(*KEY, body.alias("new"))
+        delivered = self._laid_out(last_per_key(records, KEY, ARRIVAL)).select(*KEY, body.alias("new"))
 
         values = [name for name in CORE_COLUMNS if name not in KEY]
         is_delivered = F.col("new").isNotNull()
@@ -117,16 +119,29 @@ class FactTable:
         self.table.replace(self._conformed(merged.select(*KEY, "row.*")), intake.months)
         return MergeCounts(**counts.get)
 
+    def keys_near(self, records: DataFrame, intake: Intake) -> DataFrame:
+        """Stored keys, among which are all that ``records`` have too."""
+        affected, _ = self._split_stored(records, intake)
+        return affected.select(*KEY)
+
     def _split_stored(self, records: DataFrame, intake: Intake) -> tuple[DataFrame, DataFrame]:
         """The stored rows of the records' months: those that may share a key with a record, and those that do not.
 
-        The keys of a small delivery are broadcast, so that a few records never cause a shuffle of whole months.
+        A delivery mostly falls in one month, with a few corrections for many others. The keys of those quiet months
+        are broadcast, so that a few records never cause a shuffle of a whole month.
         """
-        stored = self.read(intake.months)
-        if not fits_broadcast(intake.rows_accepted, intake.rows_accepted * _KEY_BYTES):
+        quiet = [] if self.table.buckets else _quiet_months(records, intake)
+        stored, is_quiet = self.read(intake.months), F.col(MONTH).isin(quiet)
+        if not quiet:
             return stored, stored.limit(0)
-        keys = F.broadcast(records.select(*KEY))
-        return stored.join(keys, list(KEY), "left_semi"), stored.join(keys, list(KEY), "left_anti")
+        keys = F.broadcast(records.where(utc_month(F.col("transactiondt")).isin(quiet)).select(*KEY))
+        affected, unaffected = (stored.where(is_quiet).join(keys, list(KEY), how) for how in ("left_semi", "left_anti"))
+        if len(quiet) < len(intake.months):
+            affected = affected.unionByName(stored.where(~is_quiet))
+        return affected, unaffected
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return self.table.by_bucket(self._conformed(rows))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """The table's columns in its order and types, null where ``rows`` lack one."""
@@ -137,5 +152,14 @@ class FactTable:
         return rows.selectExpr(*typed).withColumn(MONTH, utc_month(F.col("transactiondt")))
 
 
+def _quiet_months(records: DataFrame, intake: Intake) -> list[date]:
+    """The months with the fewest records, as many as can have all their keys broadcast together."""
+    if fits_broadcast(intake.rows_accepted, intake.rows_accepted * _KEY_BYTES):
+        return intake.months
+    counts = records.groupBy(utc_month(F.col("transactiondt"))).count().collect()
+    sizes, months = zip(*sorted((size, month) for month, size in counts))
+    return [month for month, total in zip(months, accumulate(sizes)) if fits_broadcast(total, total * _KEY_BYTES)]
+
+
 def _fields(struct: str, names: Collection[str]) -> Column:
     return F.struct(*(f"{struct}.{name}" for name in names))

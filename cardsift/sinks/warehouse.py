@@ -7,9 +7,10 @@ Nothing is ever deleted; :meth:`Table.superseded_folders` names what a retention
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from enum import StrEnum
+from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -32,6 +33,13 @@ class Mode(StrEnum):
     FAIL = "fail"
 
 
+class Buckets(NamedTuple):
+    """How each partition's rows are hashed to files, so that a join on ``key`` need not shuffle the table."""
+
+    number: int
+    key: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class Draft:
     """Rows that are written in full but that no reader sees yet."""
@@ -49,6 +57,7 @@ class Table:
     name: str
     folder: str
     partition_by: str | None = None
+    buckets: Buckets | None = None
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
@@ -63,6 +72,16 @@ class Table:
         """The values of the partition column that have a partition, as text."""
         return [_partition_value(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
 
+    def bucketed_by(self, key: Sequence[str], number: int | None) -> "Table":
+        """This table with ``number`` buckets, if any. Once it exists, it keeps those that it was created with."""
+        if self.exists():
+            number = int(self._details().get("Num Buckets", 0))
+        return replace(self, buckets=Buckets(number, tuple(key)) if number else None)
+
+    def by_bucket(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with one task per bucket, so that not every task writes to every bucket."""
+        return rows.repartition(self.buckets.number, *self.buckets.key) if self.buckets else rows
+
     def check_usable(self, mode: Mode = Mode.REPLACE) -> None:
         """Fail before any data is read if the table could not be written in this mode."""
         if self.exists():
@@ -82,11 +101,12 @@ class Table:
         """Create the table unless it exists; ``columns`` map names to types, or list both as SQL does."""
         if isinstance(columns, dict):
             columns = ", ".join(f"{quoted_name(name)} {kind}" for name, kind in columns.items())
-        partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+        layout = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+        if self.buckets:
+            layout += f" CLUSTERED BY ({', '.join(self.buckets.key)}) INTO {self.buckets.number:d} BUCKETS"
         location = location or _require_folder(self.spark, self.base_folder)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {partitioning} "
-            f"LOCATION {_sql_text(location)}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {layout} LOCATION {_sql_text(location)}"
         )
 
     @property
@@ -118,12 +138,21 @@ class Table:
         self.publish(draft, partitions)
         return draft.n_rows
 
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write ``rows`` to a new folder."""
-        folder = f"{self.folder}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
+    def draft(self, rows: DataFrame, order: Sequence[str] = ()) -> Draft:
+        """Write ``rows`` to a new folder, each file sorted by ``order``."""
+        suffix = uuid4().hex[:12]
+        folder = f"{self.folder}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{suffix}"
         counted, size = _counted(rows)
         with configured(rows.sparkSession, WIDE_ROWS):
-            counted.write.parquet(folder, partitionBy=self.partition_by)
+            if self.buckets:
+                # Spark writes buckets only for a named table. Dropping that name leaves the files.
+                writer = counted.write.bucketBy(*self.buckets)
+                writer = writer.sortBy(*order) if order else writer
+                writer.saveAsTable(f"{self.name}_draft_{suffix}", "parquet", partitionBy=self.partition_by, path=folder)
+                self.spark.sql(f"DROP TABLE {self.name}_draft_{suffix}")
+            else:
+                ordered = counted.sortWithinPartitions(self.partition_by or order[0], *order) if order else counted
+                ordered.write.parquet(folder, partitionBy=self.partition_by)
         return Draft(folder, dict(rows.dtypes), size.get["rows"])
 
     def publish(self, draft: Draft, partitions: Iterable | None = None) -> None:
@@ -147,9 +176,9 @@ class Table:
         folders = _subfolders(self.spark, self.folder)
         if self.partition_by:
             folders = [partition for folder in folders for partition in _subfolders(self.spark, folder)]
-            in_use = {self._location(self._partition(value)) for value in self.partitions()}
+            in_use = {self._details(self._partition(value))["Location"] for value in self.partitions()}
         else:
-            in_use = {self._location()}
+            in_use = {self._details()["Location"]}
         return sorted(set(folders) - in_use)
 
     def _swap_partitions(self, draft: Draft, partitions: Iterable | None, is_new: bool) -> None:
@@ -168,7 +197,7 @@ class Table:
     def _redefine(self, draft: Draft) -> None:
         """Build the table with its new columns under another name, then trade names. No file is touched."""
         suffix = uuid4().hex[:12]
-        successor = Table(self.spark, f"{self.name}_new_{suffix}", self.folder, self.partition_by)
+        successor = replace(self, name=f"{self.name}_new_{suffix}")
         successor.publish(draft)
         self._alter(f"RENAME TO {self.name}_old_{suffix}")
         successor._alter(f"RENAME TO {self.name}")
@@ -180,9 +209,10 @@ class Table:
     def _partition(self, value: str) -> str:
         return f"PARTITION ({self.partition_by} = {_sql_text(value)})"
 
-    def _location(self, partition: str = "") -> str:
-        details = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {partition}").collect()
-        return next(row.data_type for row in details if row.col_name == "Location")
+    def _details(self, partition: str = "") -> dict[str, str]:
+        """What the catalog says of the table. A partition's entries come first and take precedence."""
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {partition}").collect()
+        return {row.col_name: row.data_type for row in reversed(described)}
 
 
 @dataclass(frozen=True)

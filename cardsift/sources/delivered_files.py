@@ -6,6 +6,7 @@ count; the first other line of a file is its header.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from cardsift.functions.numbers import to_decimal, to_integer
 from cardsift.functions.text import csv_fields, null_if_missing, unquoted
 from cardsift.operators.lookup import Measured, join_lookup
 from cardsift.schema import CORE_COLUMNS, CORE_HEADERS, REQUIRED_HEADERS, SECONDS
-from cardsift.session import checkpointed, literal_rows
+from cardsift.session import checkpointed
 from cardsift.sources.validation import MIN_COLUMNS
 
 
@@ -24,7 +25,8 @@ def read_delivered_files(spark: SparkSession, folder: str) -> tuple[DataFrame, D
     Large files are read in parts by several tasks; each part's lines are numbered after those of the parts before.
     """
     text = spark.read.text(folder, recursiveFileLookup=True)
-    names = literal_rows(spark, [{"file_name": name} for name in text.inputFiles()], "file_name string")
+    # Empty files yield no line, so the names come from the listing that Spark has made for the scan.
+    names = spark.createDataFrame(pa.table({"file_name": pa.array(text.inputFiles(), pa.string())}))
     read = checkpointed(
         text.select(
             _file_id(F.col("_metadata.file_path")),

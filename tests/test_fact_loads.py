@@ -8,7 +8,8 @@ import pytest
 
 from cardsift.errors import RejectedRowsError, SourceError, TargetError
 from cardsift.functions.clock import DAY
-from cardsift.plans import expected_sql, fact_loads, publishing, scheduled
+from cardsift.operators import lookup
+from cardsift.plans import expected_sql, fact_loads, publishing, scheduled, upkeep
 from cardsift.plans.sql_script import run_script
 from cardsift.reports.amounts import high_risk_count
 from cardsift.reports.periods import month_stats
@@ -90,6 +91,38 @@ def test_a_merge_rewrites_only_its_months_and_never_goes_back_in_time(spark, sto
     assert amounts(stored) == {1: None, 2: 10, 9: 10} and stored.read([JANUARY]).inputFiles() == january_files
 
 
+@pytest.mark.parametrize(("limit", "buckets"), [(0, None), (20_000, None), (0, 3)])
+def test_large_deliveries_give_the_same_table(spark, warehouse, odd_dir, monkeypatch, limit, buckets):
+    # With 20,000 bytes, the keys of some months are broadcast and the other months are shuffled.
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", limit)
+    FactTable(warehouse, buckets=buckets).replace(read_table(spark, odd_dir, FACTS))
+    table, delivery = FactTable(warehouse), read_table(spark, odd_dir, FEED)
+    for load, sql in ((fact_loads.append_delivery, "FACT_APPEND_LOAD"), (fact_loads.merge_delivery, "FACT_UPSERT")):
+        load(delivery, table)
+        upkeep.compact(table)
+        expected = f"SELECT {', '.join(CORE_COLUMNS)} FROM ({getattr(expected_sql, sql)})"
+        assert_matches_sql(table.read().select(*CORE_COLUMNS), expected, odd_dir)
+    assert max(values(upkeep.file_layout(table), "n_files")) == (buckets or 1)
+
+
+@pytest.mark.parametrize("buckets", [3, 8, 20])
+def test_a_merge_into_a_bucketed_table_shuffles_only_the_delivery(spark, warehouse, monkeypatch, capsys, buckets):
+    table = FactTable(warehouse, buckets=buckets)
+    table.replace(facts(spark, fact(1), fact(2)))
+    draft = Table.draft
+
+    def explained_draft(target, rows):
+        if target.buckets:
+            rows.explain()
+        return draft(target, rows)
+
+    monkeypatch.setattr(Table, "draft", explained_draft)
+    fact_loads.merge_delivery(feed(spark, record(2, isfraud=1), record(3)), table)
+    # A plan lists the path from the writer down to the stored rows first, and then that to the delivery.
+    above_stored_rows, scan, _ = capsys.readouterr().out.partition("Bucketed: true")
+    assert scan and "Exchange" not in above_stored_rows
+
+
 @pytest.mark.parametrize("load", [fact_loads.append_delivery, scheduled.nightly_load])
 def test_a_delivery_without_usable_records_changes_nothing(spark, stored, load):
     assert load(feed(spark), stored).rows_extracted == 0
