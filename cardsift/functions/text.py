@@ -34,9 +34,9 @@ def unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def null_if_missing(name: str) -> Column:
-    """The named column, with null for empty text and for the marks that stand for a missing value."""
-    return F.expr(f"if({quoted_name(name)} IN {MISSING_MARKS}, NULL, {quoted_name(name)})")
+def null_if_missing_sql(name: str) -> str:
+    """SQL for the named column, with null for empty text and for the marks that stand for a missing value."""
+    return f"if({quoted_name(name)} IN {MISSING_MARKS}, NULL, {quoted_name(name)})"
 
 
 def null_if_empty(text: Column) -> Column:

@@ -39,10 +39,11 @@ class Feature(NamedTuple):
     def trait(self) -> str:
         """SQL for the trait that a case has in this feature."""
         if self.bands_per_doubling:
-            coarse = f"sign({self.value}), floor({self.bands_per_doubling} * log2(abs(double({self.value}))))"
+            doublings = f"ln(abs(double({self.value}))) / ln(2)"
+            coarse = f"sign({self.value}), floor({doublings} * {self.bands_per_doubling})"
         else:
             coarse = f"string({self.value})"
-        return f"if(({self.value}) IS NULL, {NO_TRAIT}, hash('{self.name}', {coarse}))"
+        return f"if(({self.value}) IS NULL, {NO_TRAIT}, hash(hash('{self.name}'), {coarse}))"
 
 
 def features_of(columns: Collection[str]) -> list[Feature]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.clock import export_time
 from cardsift.functions.numbers import to_decimal, to_integer
-from cardsift.functions.text import csv_fields, null_if_missing, unquoted
+from cardsift.functions.text import csv_fields, null_if_missing_sql, unquoted
 from cardsift.operators.lookup import Measured, join_lookup
 from cardsift.schema import CORE_COLUMNS, CORE_HEADERS, REQUIRED_HEADERS, SECONDS
 from cardsift.session import checkpointed
@@ -148,7 +148,7 @@ def _with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the named core fields. One projection per step keeps Spark from repeating each step in the next."""
     picked = lines.withColumns({name: F.expr(f"get(fields, places.{name} - 1)") for name in names})
     texts = picked.withColumns({name: unquoted(F.col(name)) for name in names})
-    return texts.withColumns({name: null_if_missing(name) for name in names})
+    return texts.withColumns({name: F.expr(null_if_missing_sql(name)) for name in names})
 
 
 def _lines_with_layout(lines: DataFrame, layouts: Measured | None = None) -> DataFrame:

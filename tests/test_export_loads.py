@@ -4,14 +4,17 @@ import json
 import logging
 from datetime import datetime
 from decimal import Decimal
+from math import inf
 
 import pytest
 
 from cardsift.errors import RejectedRowsError, SourceError
 from cardsift.plans.export_loads import load_enriched, load_identity, load_transactions
 from cardsift.plans.file_loads import load_delivered_files
+from cardsift.schema import MISSING_MARKS
 from cardsift.session import configured
 from cardsift.sinks.warehouse import Table
+from cardsift.sources.csv_export import read_csv_export
 from cardsift.sources.delivered_files import read_delivered_files
 from tests.builders import Interruption, interrupt_once, values
 from tests.compare import rows_of
@@ -52,6 +55,20 @@ def test_a_full_load_types_carries_and_reports(warehouse, csv, caplog):
     assert json.loads(caplog.messages[-1])["duration_seconds"] == report.duration_seconds > 0
 
 
+def test_every_missing_value_mark_is_null_in_every_type_and_spares_its_neighbours(spark, csv):
+    marks = [*MISSING_MARKS, *(f'"{mark}"' for mark in MISSING_MARKS)]
+    source = csv("marks.csv", "V1,V2,card2,note,V3,V4", *(f'"1e3",{mark},{mark},{mark},-inf, .5' for mark in marks))
+    export = read_csv_export(spark, source)
+    assert rows_of(export) == [(1000, None, None, None, -inf, 0.5)] * len(marks)
+    assert export.count() == len(marks)
+
+
+def test_a_line_with_too_many_fields_fails_also_a_job_that_reads_few_columns(spark, csv):
+    export = read_csv_export(spark, csv("export.csv", f"note,{HEADER},V1", "x,1,0,1,000,0,2.5"))
+    with pytest.raises(Exception, match="too many fields"):
+        export.select("transactionid", "transactionamt").collect()
+
+
 def test_line_breaks_in_quotes_need_the_multiline_option(warehouse, csv):
     table = warehouse.table("transactions")
     load_transactions(csv("export.csv", f"{HEADER},card4", '1,0,5,0,"a', 'b"'), table, multiline=True)
@@ -69,6 +86,7 @@ def test_line_breaks_in_quotes_need_the_multiline_option(warehouse, csv):
         ([HEADER, "2,0,5,0", "x,0,5,0", "3,0,5,"], RejectedRowsError, "2 row"),
         ([HEADER, "2,0,5,0", "3,0,5,0,"], Exception, "too many fields"),
         ([f"{HEADER},card1", "2,0,5,0,1.5"], Exception, "card1 holds a value that is no bigint"),
+        ([f"{HEADER},V1,V2", "2,0,5,0,n/a,high"], Exception, "v2 holds a value that is no double"),
     ],
 )
 def test_a_faulty_export_fails_with_a_report_and_keeps_the_earlier_table(warehouse, csv, lines, error, message):
