@@ -86,9 +86,10 @@ def build_parser() -> ArgumentParser:
     combined.add_argument("messages")
     load(Commands.append).add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.APPEND)
     load(Commands.nightly)
+    load(Commands.check)
     backlog = load(Commands.catch_up)
-    backlog.add_argument("--first", type=day, default=date.min)
-    backlog.add_argument("--last", type=day, default=date.max)
+    backlog.add_argument("--first", type=day, help="the first day of arrival to load")
+    backlog.add_argument("--last", type=day, help="the last one")
     database = load(Commands.load_database, "transactions")
     database.add_argument("url")
     database.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.REPLACE)

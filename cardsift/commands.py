@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift import schema
 from cardsift.cleaning.repairs import from_unix_seconds
-from cardsift.errors import UsageError
+from cardsift.cleaning.screening import rule_violations
+from cardsift.errors import RejectedRowsError, UsageError
 from cardsift.functions.clock import Period
 from cardsift.models import scoring
 from cardsift.models.features import export_cases
@@ -88,6 +89,12 @@ class Commands:
         export, feed, messages = map(self._rows, (self.args.source, self.args.feed, self.args.messages))
         return fact_loads.load_sources(export, feed, messages, self._facts(fact_loads.SOURCE_LINEAGE))
 
+    def check(self) -> None:
+        """Fail, with the count for each broken rule, unless the fact table would take every row of a source."""
+        violations = rule_violations(self._rows(self.args.source), self.period)
+        if broken := {rule.rule_name: rule.violations for rule in violations.collect() if not rule.passed}:
+            raise RejectedRowsError(f"The source breaks these rules: {broken}")
+
     def append(self) -> RunReport:
         """Add the new keys of a delivery to the fact table."""
         return fact_loads.append_delivery(self._rows(self.args.source), self._facts(), self.args.source, self.args.mode)

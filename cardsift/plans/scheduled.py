@@ -1,13 +1,14 @@
 """The recurring jobs: the nightly merge with its statistics, and catching up on daily loads."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.cleaning.screening import Intake, accepted, screen
-from cardsift.functions.clock import Period, utc_date, utc_month
+from cardsift.functions.clock import Period, as_utc, utc_date, utc_month
 from cardsift.plans.fact_loads import merge_delivery
 from cardsift.plans.run_report import RunReport, reporting
 from cardsift.reports.periods import monthly_figures
@@ -18,12 +19,25 @@ from cardsift.sinks.quarantine import quarantine
 from cardsift.sinks.warehouse import Table
 from cardsift.sources.validation import require_columns
 
-_RUN_COLUMNS = (
-    "run_date date, rows_extracted bigint, rows_rejected bigint, keys_inserted bigint, keys_matched bigint, "
-    "table_rows bigint, months array<date>"
+_LOG_COLUMNS = (
+    "run_date date, rows_extracted bigint, rows_rejected bigint, months array<date>, "
+    "keys_inserted bigint, keys_matched bigint, table_rows bigint, status string"
 )
 
 
+@dataclass
+class DailyRun:
+    """The load of one day's arrivals: a row of the run log without its status."""
+
+    run_date: date
+    rows_extracted: int
+    rows_rejected: int
+    months: list[date]
+    keys_inserted: int = 0
+    keys_matched: int = 0
+    table_rows: int = 0
+
+
 def statistics_table(facts: FactTable) -> Table:
     """The stored monthly fraud figures of a fact table."""
     return facts.warehouse.table(f"{facts.name}_monthly", partition_by=MONTH)
@@ -54,7 +68,7 @@ def finished_daily_runs(facts: FactTable) -> DataFrame:
 
 
 def catch_up(
-    feed: DataFrame, facts: FactTable, first: date = date.min, last: date = date.max, days_per_merge: int = 15
+    feed: DataFrame, facts: FactTable, first: date | None = None, last: date | None = None, days_per_merge: int = 15
 ) -> RunReport:
     """Load, in date order, every day from ``first`` to ``last`` on which records arrived and that is not yet logged.
 
@@ -63,73 +77,79 @@ def catch_up(
     ``finished`` after. A run that finds started days repeats their merge, which is harmless, and keeps their counts,
     which could no longer be taken.
     """
-    with reporting("catch_up", f"{first} to {last}") as report:
+    with reporting("catch_up", f"{first or 'first day'} to {last or 'last day'}") as report:
         facts.table.check_usable()
         require_columns(feed, REQUIRED_HEADERS + ARRIVAL)
         facts.create()
         records = screen(feed, facts.period, ARRIVAL).withColumn("run_date", utc_date(F.col("received_at")))
 
-        # The log and the backlog have one row per day.
-        logged = [row.asDict() for row in _run_log(facts).read().orderBy("run_date").collect()]
-        finished = {run["run_date"] for run in logged if run["status"] == "finished"}
-        runs = [run for run in logged if run["run_date"] not in finished]
+        started, runs = _read_log(facts)
         if runs:
             _merge_days(records, facts, runs)
 
-        is_logged = F.col("run_date").isin([run["run_date"] for run in logged])
-        backlog = _days_of(records.where(F.col("run_date").between(_day(first), _day(last)) & ~is_logged))
+        pending = records.where(~F.col("run_date").isin(started))
+        if first:
+            pending = pending.where(F.col("received_at") >= as_utc(first))
+        if last:
+            pending = pending.where(F.col("received_at") < as_utc(last + timedelta(days=1)))
+        backlog = _days_of(pending)
         for start in range(0, len(backlog), days_per_merge):
-            days = _with_key_counts(records, facts, backlog[start : start + days_per_merge])
+            days = backlog[start : start + days_per_merge]
+            _count_keys(records, facts, days)
             _log(facts, days, "started")
             _merge_days(records, facts, days)
             runs += days
 
-        report.rows_extracted = sum(run["rows_extracted"] for run in runs)
-        report.rows_rejected = sum(run["rows_rejected"] for run in runs)
-        report.rows_loaded = sum(run["keys_inserted"] + run["keys_matched"] for run in runs)
-        report.details["days"] = [run["run_date"] for run in runs]
+        report.rows_extracted, report.rows_rejected, report.details["months"] = _intake_of(runs)
+        report.rows_loaded = sum(run.keys_inserted + run.keys_matched for run in runs)
+        report.details["days"] = [run.run_date for run in runs]
     return report
 
 
-def _day(day: date) -> Column:
-    return F.lit(day.isoformat()).cast("date")
-
-
 def _run_log(facts: FactTable) -> Table:
     table = facts.warehouse.table(f"{facts.name}_daily_runs")
-    table.create(f"{_RUN_COLUMNS}, status string")
+    table.create(_LOG_COLUMNS)
     return table
 
 
-def _log(facts: FactTable, days: Sequence[dict], status: str) -> None:
-    _run_log(facts).append(literal_rows(facts.table.spark, days, _RUN_COLUMNS).withColumn("status", F.lit(status)))
+def _read_log(facts: FactTable) -> tuple[list[date], list[DailyRun]]:
+    """The days that were ever started, and the runs of those that were not finished. The log has two rows a day."""
+    entries = _run_log(facts).read().orderBy("run_date").collect()
+    finished = {entry.run_date for entry in entries if entry.status == "finished"}
+    unfinished = [DailyRun(*entry[:-1]) for entry in entries if entry.run_date not in finished]
+    return [entry.run_date for entry in entries if entry.status == "started"], unfinished
 
 
-def _days_of(records: DataFrame) -> list[dict]:
+def _log(facts: FactTable, days: Sequence[DailyRun], status: str) -> None:
+    entries = [{**asdict(day), "status": status} for day in days]
+    _run_log(facts).append(literal_rows(facts.table.spark, entries, _LOG_COLUMNS))
+
+
+def _days_of(records: DataFrame) -> list[DailyRun]:
     """Per day of arrival, in order: its size, its rejected records and the months of its accepted ones."""
     days = records.groupBy("run_date").agg(
         F.count("*").alias("rows_extracted"),
         F.count("reason").alias("rows_rejected"),
         F.collect_set(F.when(F.col("reason").isNull(), utc_month(F.col("transactiondt")))).alias("months"),
     )
-    return [row.asDict() for row in sorted(days.collect())]
+    return [DailyRun(**day.asDict()) for day in sorted(days.collect())]
 
 
-def _records_of(records: DataFrame, days: Sequence[dict]) -> DataFrame:
-    dates = [day["run_date"] for day in days]
+def _records_of(records: DataFrame, days: Sequence[DailyRun]) -> DataFrame:
+    dates = [day.run_date for day in days]
     arrivals = Period(min(dates), max(dates) + timedelta(days=1))
     return records.where(arrivals.holds(F.col("received_at")) & F.col("run_date").isin(dates))
 
 
-def _with_key_counts(records: DataFrame, facts: FactTable, days: Sequence[dict]) -> list[dict]:
-    """A key that is not stored counts as inserted on the first day that brings it, and as matched on later ones."""
+def _intake_of(days: Sequence[DailyRun]) -> Intake:
+    months = sorted({month for day in days for month in day.months})
+    return Intake(sum(day.rows_extracted for day in days), sum(day.rows_rejected for day in days), months)
+
+
+def _count_keys(records: DataFrame, facts: FactTable, days: Sequence[DailyRun]) -> None:
+    """Fill in the days' key counts. A new key is inserted on the first day that brings it and matched on later ones."""
     due = accepted(_records_of(records, days))
-    intake = Intake(
-        sum(day["rows_extracted"] for day in days),
-        sum(day["rows_rejected"] for day in days),
-        sorted({month for day in days for month in day["months"]}),
-    )
-    stored = facts.keys_near(due, intake).withColumn("stored", F.lit(True))
+    stored = facts.keys_near(due, _intake_of(days)).withColumn("stored", F.lit(True))
     is_insert = F.col("stored").isNull() & (F.col("run_date") == F.array_min("run_dates"))
     counts = (
         due.groupBy(*KEY)
@@ -140,15 +160,14 @@ def _with_key_counts(records: DataFrame, facts: FactTable, days: Sequence[dict])
         .agg(F.count_if(is_insert), F.count_if(~is_insert))
     )
     by_day = {run_date: keys for run_date, *keys in counts.collect()}
-    table_rows, counted = facts.read().count(), []
+    table_rows = facts.read().count()
     for day in days:
-        inserted, matched = by_day.get(day["run_date"], (0, 0))
-        table_rows += inserted
-        counted.append({**day, "keys_inserted": inserted, "keys_matched": matched, "table_rows": table_rows})
-    return counted
+        day.keys_inserted, day.keys_matched = by_day.get(day.run_date, (0, 0))
+        table_rows += day.keys_inserted
+        day.table_rows = table_rows
 
 
-def _merge_days(records: DataFrame, facts: FactTable, days: Sequence[dict]) -> None:
+def _merge_days(records: DataFrame, facts: FactTable, days: Sequence[DailyRun]) -> None:
     records = _records_of(records, days)
     intake = quarantine(facts, records, "delivery", F.concat(F.lit("day-"), F.col("run_date").cast("string")))
     facts.merge(accepted(records).drop("run_date"), intake)

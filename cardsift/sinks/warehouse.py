@@ -6,8 +6,9 @@ job stops, each partition is either as it was or complete, and readers that are
 Nothing is ever deleted; :meth:`Table.superseded_folders` names what a retention policy may clear.
 """
 
+import dataclasses
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from enum import StrEnum
 from typing import NamedTuple
@@ -76,7 +77,7 @@ class Table:
         """This table with ``number`` buckets, if any. Once it exists, it keeps those that it was created with."""
         if self.exists():
             number = int(self._details().get("Num Buckets", 0))
-        return replace(self, buckets=Buckets(number, tuple(key)) if number else None)
+        return dataclasses.replace(self, buckets=Buckets(number, tuple(key)) if number else None)
 
     def by_bucket(self, rows: DataFrame) -> DataFrame:
         """``rows`` with one task per bucket, so that not every task writes to every bucket."""
@@ -197,7 +198,7 @@ class Table:
     def _redefine(self, draft: Draft) -> None:
         """Build the table with its new columns under another name, then trade names. No file is touched."""
         suffix = uuid4().hex[:12]
-        successor = replace(self, name=f"{self.name}_new_{suffix}")
+        successor = dataclasses.replace(self, name=f"{self.name}_new_{suffix}")
         successor.publish(draft)
         self._alter(f"RENAME TO {self.name}_old_{suffix}")
         successor._alter(f"RENAME TO {self.name}")

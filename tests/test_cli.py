@@ -53,6 +53,13 @@ def test_a_failed_job_prints_its_report_and_exits_with_one(cardsift, tmp_path, j
     assert "SourceError" in cardsift("history")[1]
 
 
+def test_a_check_tells_whether_a_source_would_load_whole(cardsift, tmp_path):
+    (tmp_path / "july.csv").write_text("TransactionID,TransactionDT,TransactionAmt\n1,18316800,5\n")
+    code, output = cardsift("check", tmp_path / "july.csv")
+    assert code == 1 and "'transactiondt_range': 1" in output
+    assert cardsift("--period", "2018-07-01", "2018-08-01", "check", tmp_path / "july.csv") == (0, "")
+
+
 def test_the_history_keeps_the_details_of_a_job(warehouse, cardsift, odd_dir):
     printed = json.loads(cardsift("append", f"{odd_dir}/transaction_feed.parquet")[1])
     kept = job_history(warehouse).read().drop("logged_at").first().asDict()
