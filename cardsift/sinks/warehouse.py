@@ -165,7 +165,7 @@ class Table:
             self._redefine(draft)
             return
         if is_new:
-            self.create(draft.columns, draft.folder)
+            self.create(draft.columns, None if self.partition_by else draft.folder)
         if self.partition_by:
             self._swap_partitions(draft, partitions, is_new)
         elif not is_new:
@@ -174,6 +174,10 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced and abandoned drafts. The draft of a load that is running is among them."""
+        # A stream that appends replaces nothing, and lists its partitions in a log of its own, not in the catalog.
+        files, stream_log = _hadoop_path(self.spark, f"{self.base_folder}/_spark_metadata")
+        if files.exists(stream_log):
+            return []
         folders = _subfolders(self.spark, self.folder)
         if self.partition_by:
             folders = [partition for folder in folders for partition in _subfolders(self.spark, folder)]

@@ -93,6 +93,7 @@ def test_every_message_is_accepted_or_a_dead_letter(spark, odd_dir, warehouse, r
     payments, dead_letters = warehouse.table("payments", MONTH), warehouse.table("dead_letters")
     run(lambda rows: ingest.ingest_messages(rows, payments, dead_letters), MESSAGES, NEWEST_FIRST)
     assert_holds(payments, expected_sql.STREAM_MESSAGE_INGEST)
+    assert payments.superseded_folders() == dead_letters.superseded_folders() == []
     others = read_table(spark, odd_dir, MESSAGES).join(payments.read(), "message_id", "left_anti")
     explained = dead_letters.read().dropna(subset="reason")
     assert values(explained, "message_id", "payload") == values(others, "message_id", "payload")

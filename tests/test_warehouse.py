@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from cardsift.errors import TargetError
 from cardsift.session import SHARED_FOLDER_SETTING, checkpointed, shared_folder
-from cardsift.sinks.warehouse import Mode, Warehouse
-from tests.builders import frame, values
+from cardsift.sinks.warehouse import Mode, Table, Warehouse
+from tests.builders import Interruption, frame, interrupt_once, values
 
 
 @pytest.fixture
@@ -34,6 +34,15 @@ def test_rows_of_a_dropped_partition_do_not_return_with_a_later_append(warehouse
     assert values(table.read(), "n") == [2, 3]
 
 
+def test_rows_of_a_stopped_first_load_do_not_appear_with_a_later_append(warehouse, rows, monkeypatch):
+    table = warehouse.table("t", "part")
+    interrupt_once(monkeypatch, Table, "create", after=True)
+    with pytest.raises(Interruption):
+        table.replace(rows((1, "a")))
+    table.append(rows((2, "a")))
+    assert values(table.read(), "n") == [2]
+
+
 @pytest.mark.parametrize("partition_by", [None, "part"])
 def test_a_failed_or_unpublished_write_changes_nothing(warehouse, rows, partition_by):
     table = warehouse.table("t", partition_by)
