@@ -13,9 +13,9 @@ from cardsift.errors import TargetError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The JVM never compiles a method of over 8,000 bytes, which one fused stage over dozens of columns exceeds.
-# With this limit, Spark generates several small methods for such a stage.
-WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# A fused stage over dozens of columns becomes one huge method, which the JVM compiles late or never.
+# Beyond this many bytes, Spark generates several small methods instead.
+WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "3000"}
 
 # No result depends on these. Among other things, they make stored times prunable and printed times UTC.
 SESSION_DEFAULTS = {
