@@ -79,7 +79,9 @@ def written(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block; blocks of a lost executor are computed again."""
-    rows = rows.persist()
+    # By default a cached plan keeps all its shuffle partitions, and writing it would leave a tiny file for each.
+    with configured(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows = rows.persist()
     try:
         yield rows
     finally:
