@@ -5,13 +5,11 @@ a minimum, which combines before the shuffle, or a join of checkpointed tables,
 execution splits. The checkpoints also keep the plans short and let the loops survive lost executors.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +18,6 @@ from cardsift.session import checkpointed, written
 
 # An occasion with this many hubs or more is a crowd.
 CROWD_HUBS = 8
-# Contraction ends when no more than this many edges, 8 MB, are left.
-MAX_REMAINING_EDGES = 500_000
 
 
 @dataclass(frozen=True)
@@ -68,32 +64,33 @@ class Memberships:
 
 
 def connected_members(memberships: Memberships) -> DataFrame:
-    """One row per ``member``, with a ``component`` label that exactly the members connected to it share.
+    """One row per ``member``, with a ``component`` label that exactly the members connected to it share."""
+    anchors = Measured.of(_shared_hubs(memberships.pairs))
+    edges = join_lookup(memberships.pairs, anchors, ["hub"], "inner").select("member", "anchor")
+    return with_components(memberships.members(), "member", edges)
+
+
+def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Add a ``component`` label that two ``rows`` share exactly if ``edges``, two columns, connect their nodes.
 
     Random contraction (Boegeholz, Brand and Todor, 2020): every node merges into the neighbour with the lowest
-    hash, or stays if its own is lowest. Each pass removes a constant share of the nodes, so the number of passes
-    grows with the logarithm of a chain's length. Most passes would be spent on the last few edges, so a remainder
-    that was counted as small is settled in one step.
+    hash, or stays if its own is lowest, until no edge is left. Each pass removes a constant share of the nodes, so
+    the number of passes grows with the logarithm of a chain's length. The first pass goes by the nodes themselves,
+    which settles at once every star that is centred on its lowest node.
     """
-    anchors = Measured.of(_shared_hubs(memberships.pairs).withColumnRenamed("anchor", "b"))
-    edges = _simple_edges(join_lookup(memberships.pairs, anchors, ["hub"], "inner").withColumnRenamed("member", "a"))
-
-    merges = []
-    while edges.n_rows:
+    remaining, merges = _simple_edges(edges.toDF("a", "b")), []
+    while remaining.n_rows:
         ends = F.explode(F.array("a", "b"))
-        neighbours = edges.rows.withColumn("node", ends).select("node", ends.alias("to"))
-        lowest = F.min_by("to", F.xxhash64("to", F.lit(len(merges)))).alias("into")
-        merges.append(Measured.of(neighbours.groupBy("node").agg(lowest)))
-        edges = _simple_edges(_relabel(_relabel(edges.rows, "a", merges[-1]), "b", merges[-1]))
-        if 0 < edges.n_rows <= MAX_REMAINING_EDGES:
-            merges.append(Measured.of(_merge_remainder(edges.rows)))
-            break
-
-    members = memberships.members().withColumn("component", F.col("member"))
+        neighbours = remaining.rows.withColumn("node", ends).select("node", ends.alias("to"))
+        lowest = F.min_by("to", F.xxhash64("to", F.lit(len(merges)))) if merges else F.min("to")
+        merges.append(Measured.of(neighbours.groupBy("node").agg(lowest.alias("into"))))
+        remaining = _simple_edges(_relabel(_relabel(remaining.rows, "a", merges[-1]), "b", merges[-1]))
+
+    alone = rows.withColumn("component", F.col(node))
     if not merges:
-        return members
+        return alone
     labels = reduce(lambda later, earlier: Measured.of(_relabel(earlier.rows, "into", later)), reversed(merges))
-    return _relabel(members, "component", labels).select("member", "component")
+    return _relabel(alone, "component", labels).select(*alone.columns)
 
 
 def distances_from(memberships: Memberships, sources: DataFrame) -> DataFrame:
@@ -142,19 +139,3 @@ def _simple_edges(edges: DataFrame) -> Measured:
 def _relabel(rows: DataFrame, column: str, merge: Measured) -> DataFrame:
     renames = merge.hinted.select(F.col("node").alias(column), F.col("into").alias("_new"))
     return rows.join(renames, column, "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
-
-
-def _merge_remainder(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of a few edges, the lowest node connected to it, as ``into``."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
-        nodes = np.unique(ends)
-        ends, root = np.searchsorted(nodes, ends), np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "into": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(merge, edges.toDF("node", "into").schema)

@@ -127,11 +127,9 @@ def chains_and_stars(chain: int) -> list[tuple]:
     return sorted({*links, *star, *scattered})
 
 
-@pytest.mark.parametrize("remainder", [0, graph.MAX_REMAINING_EDGES])
 @pytest.mark.parametrize(("chain", "limit"), [(400, lookup.MAX_BROADCAST_BYTES), (20, 0)])
-def test_components_equal_those_of_a_plain_search(spark, monkeypatch, chain, limit, remainder):
+def test_components_equal_those_of_a_plain_search(spark, monkeypatch, chain, limit):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", limit)
-    monkeypatch.setattr(graph, "MAX_REMAINING_EDGES", remainder)
     memberships, components = chains_and_stars(chain), defaultdict(set)
     labelled = graph.connected_members(graph.Memberships(frame(spark, memberships, PAIRS))).collect()
     for member, component in labelled:
@@ -140,8 +138,7 @@ def test_components_equal_those_of_a_plain_search(spark, monkeypatch, chain, lim
     assert all(members == breadth_first(memberships, {min(members)}).keys() for members in components.values())
 
 
-def test_a_chain_that_takes_some_twenty_passes_is_one_component(spark, monkeypatch):
-    monkeypatch.setattr(graph, "MAX_REMAINING_EDGES", 10)
+def test_a_chain_that_takes_some_twenty_passes_is_one_component(spark):
     chain = spark.range(30_000).selectExpr("id AS member", "explode(array(id, id + 1)) AS hub")
     components = graph.connected_members(graph.Memberships(chain)).groupBy("component").count()
     assert values(components, "count") == [30_000]
