@@ -58,6 +58,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -70,9 +75,11 @@ def written(rows: DataFrame) -> DataFrame:
 
     A checkpoint keeps the size that was estimated for its plan, and a join multiplies the estimates of its sides.
     In a loop that joins a table with itself, that number soon has so many digits that planning takes hours.
+    Nothing will ask for the job's shuffle files again, so Spark releases them at its end.
     """
-    folder = f"{shared_folder(rows.sparkSession)}/table-{uuid4().hex}"
-    rows.write.parquet(folder)
+    folder = new_folder(rows.sparkSession, "table")
+    with configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
