@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from cardsift.llm.arrays import bounds_of, count_between, to_binary
+from cardsift.llm.arrays import bounds_of, count_between, from_binary, to_binary
 from cardsift.llm.columns import Carried, repeated, whole_text
 from cardsift.llm.tallies import BUCKET_BYTES, Buckets, ExactTally, SketchTally
 from cardsift.llm.words import AS_WRITTEN, Words, window_hashes, window_starts
@@ -39,7 +39,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, bucket_
     def cut(bucket: pa.Table, levels: np.ndarray, counts: np.ndarray) -> dict:
         windows = _Windows(bucket, width)
         suspects, tally = windows.suspects(levels)
-        kept = _without(windows.words, suspects[counts[tally.places] > 1], width)
+        kept = _without(bucket["text"], windows.words, suspects[counts[tally.places] > 1], width)
         return kept | {name: bucket[name] for name in passed.names}
 
     levels = buckets.ask(SketchTally, lambda bucket: _Windows(bucket, width).sketch)
@@ -69,26 +69,25 @@ class _Windows:
         return starts, ExactTally.of(self._hashes[chosen], second, self._copies[chosen])
 
 
-def _without(words: Words, starts: np.ndarray, width: int) -> dict:
+def _without(texts: pa.ChunkedArray, words: Words, starts: np.ndarray, width: int) -> dict:
     """The result columns once the windows at these ascending ``starts`` are gone."""
     owners = np.searchsorted(words.bounds, starts, side="right") - 1
     is_gap = np.ones(len(starts) + 1, bool)
     is_gap[1:-1] = (np.diff(starts) > width) | (np.diff(owners) > 0)
     first, stop, owners = starts[is_gap[:-1]], starts[is_gap[1:]] + width, owners[is_gap[:-1]]
 
-    cut_from = words.starts[first]
-    cut_to = np.minimum(np.append(words.starts, len(words.data))[stop], words.text_bounds[owners + 1])
-    is_kept = ~_covered(cut_from, cut_to, words.text_bounds[-1])
-    is_kept[words.text_bounds[:-1]] = False
-    n_texts = len(words.counts)
-    n_bytes = np.diff(words.text_bounds) - 1 - np.bincount(owners, cut_to - cut_from, n_texts).astype(np.int64)
+    # The words' own data have plain spaces only, and one more of them before each text.
+    data, text_bounds = from_binary(texts, np.uint8)
+    cut_from = words.starts[first] - (owners + 1)
+    cut_to = np.minimum(np.append(words.starts, len(words.data))[stop] - (owners + 1), text_bounds[owners + 1])
+    n_bytes = np.diff(text_bounds) - np.bincount(owners, cut_to - cut_from, len(texts)).astype(np.int64)
 
     spans = pa.StructArray.from_arrays([first - words.bounds[owners], stop - words.bounds[owners]], ["start", "stop"])
     return {
-        "text": to_binary(words.data[: len(is_kept)][is_kept], bounds_of(n_bytes)),
+        "text": to_binary(data[~_covered(cut_from, cut_to, len(data))], bounds_of(n_bytes)),
         "n_words": words.counts,
         "n_removed": count_between(_covered(first, stop, len(words.starts)), words.bounds),
-        "removed_spans": pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_texts + 1)), spans),
+        "removed_spans": pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), spans),
     }
 
 
