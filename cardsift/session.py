@@ -4,18 +4,21 @@ import json
 import tempfile
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.errors import TargetError
+from cardsift.folders import OwnFolders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # A fused stage over dozens of columns becomes one huge method, which the JVM compiles late or never.
 # Beyond this many bytes, Spark generates several small methods instead.
 WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "3000"}
+_RELEASING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # No result depends on these. Among other things, they make stored times prunable and printed times UTC.
 SESSION_DEFAULTS = {
@@ -26,6 +29,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_scratch_folders: ContextVar[OwnFolders | None] = ContextVar("scratch_folders", default=None)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; master and resources come from ``spark-submit`` or ``settings``."""
@@ -78,11 +83,25 @@ def written(rows: DataFrame) -> DataFrame:
     Nothing will ask for the job's shuffle files again, so Spark releases them at its end.
     """
     folder = new_folder(rows.sparkSession, "table")
-    with configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with configured(rows.sparkSession, WIDE_ROWS | _RELEASING_SHUFFLES):
         rows.write.parquet(folder)
+    if scratch_folders := _scratch_folders.get():
+        scratch_folders.record([folder])
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of a block, remove the folders that :func:`written` has made within it."""
+    folders = OwnFolders()
+    outer = _scratch_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        folders.remove_all(spark)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block; blocks of a lost executor are computed again."""
