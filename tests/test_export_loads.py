@@ -98,6 +98,34 @@ def test_a_faulty_export_fails_with_a_report_and_keeps_the_earlier_table(warehou
     assert values(table.read(), "transactionid") == [1]
 
 
+@pytest.mark.parametrize("load", [load_transactions, load_identity])
+@pytest.mark.parametrize("multiline", [False, True])
+def test_broken_quotes_fail_with_a_report_and_keep_the_earlier_table(warehouse, csv, load, multiline):
+    table, header, sound = warehouse.table("loaded"), f"{HEADER},card4,V1,id_01,note", "3,0,5,0,a,1,1,b"
+    load(csv("earlier.csv", header, '1,0,5,0,"a,""b",n/a,n/a,"c"\r'), table, multiline)
+    faults = {
+        "unclosed": ['2,0,5,0,"a,1,1,b'],
+        "unclosed in the last column": ['2,0,5,0,a,1,1,"b'],
+        "unclosed twice": ['2,0,5,0,a,1,1,"b', sound, '4,0,5,0,a,1,1,"b'],
+        "stray, with too many fields": ['2,0,5,0,W"x,1,1,b,extra,more'] * 2,
+        "stray, with an unreadable number": ['2,0,5,0,W"x,abc,abc,b'] * 2,
+    }
+    for name, lines in faults.items():
+        with pytest.raises(Exception, match="never closed|badly quoted|Unescaped quote") as failure:
+            load(csv(f"{name.replace(',', '')}.csv", header, sound, *lines, *[sound] * 50), table, multiline)
+        assert (failure.value.run_report.status, failure.value.run_report.rows_loaded) == ("failed", 0)
+    assert values(table.read(), "transactionid") == [1]
+
+
+def test_an_enriched_load_refuses_null_ids_and_counts_warnings_like_a_plain_one(warehouse, csv):
+    table, identity = warehouse.table("enriched"), csv("identity.csv", "TransactionID,id_01", "1,5")
+    report = load_enriched(csv("sound.csv", HEADER, "1,0,x,0", "2,0,5,0"), table, identity)
+    assert (report.rows_extracted, report.rows_loaded, report.details["null_amounts"]) == (2, 2, 1)
+    with pytest.raises(RejectedRowsError, match="2 row"):
+        load_enriched(csv("faulty.csv", HEADER, ",0,5,0", "3,0,5,"), table, identity)
+    assert values(table.read(), "transactionid") == [1, 2]
+
+
 def test_parts_of_one_export_must_share_their_header(warehouse, csv, tmp_path):
     csv("parts/1.csv", HEADER, "1,0,5,0")
     csv("parts/2.csv", "isFraud,TransactionDT,TransactionAmt,TransactionID", "0,0,5,2")
