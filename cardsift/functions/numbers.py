@@ -11,6 +11,8 @@ from cardsift.schema import MONEY
 
 _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _INFINITY = r"(?i)\A *+[+-]?inf(?:inity)? *+\z"
+# Each digit beyond the 19 significant ones that a bigint can have.
+_SURPLUS_DIGIT = r"(\A *+[+-]?[0.]*+(?:\d\.?){19}|\G(?!\A))\d(\.?)"
 
 
 def spells_number(text: Column) -> Column:
@@ -28,6 +30,11 @@ def to_double(text: Column) -> Column:
     return F.when(spells_number(text) | spells_infinity(text), text.try_cast("double"))
 
 
+def to_double_sql(text: str) -> str:
+    """:func:`to_double` as SQL, for expressions that are stored as text."""
+    return f"if({text} RLIKE r'{_NUMBER}|{_INFINITY}', try_cast({text} AS DOUBLE), NULL)"
+
+
 def to_decimal(text: Column, decimal_type: str) -> Column:
     """The value rounded half away from zero, straight from its digits; null if unreadable or too large."""
     # Rescaling a number like 1e-99999999 would take minutes, so whatever underflows a double is zero.
@@ -47,7 +54,8 @@ def overflows_money(text: Column) -> Column:
 
 def to_integer(text: Column, integer_type: str) -> Column:
     """The value truncated toward zero, so ``7.0`` is 7; null if unreadable or too large for the type."""
-    truncated = to_decimal(text, "decimal(38,19)").try_cast(integer_type)
+    # The decimal would round surplus digits, and 0.99... could become 1.
+    truncated = to_decimal(F.regexp_replace(text, _SURPLUS_DIGIT, r"$1\0$2"), "decimal(38,19)").try_cast(integer_type)
     return F.when(text.rlike(r"\A\d++\z"), text.try_cast(integer_type)).otherwise(truncated)
 
 

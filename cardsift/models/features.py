@@ -5,6 +5,7 @@ by a hash of the two. Bands that double in width need no fitting and are indiffe
 is simply no trait. Features are SQL text, so that a saved model carries their preparation with it.
 """
 
+import re
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
@@ -14,18 +15,20 @@ from pyspark.sql import functions as F
 from cardsift import schema
 from cardsift.cleaning.identity import attach_identity, identity_records
 from cardsift.functions.clock import DAY, HOUR, STORED_PERIOD, Period
+from cardsift.functions.numbers import to_double_sql
 from cardsift.operators.versions import first_per_key
 
 NO_TRAIT = 0
 
-_AMOUNT = "try_cast(transactionamt AS DOUBLE)"
+_AMOUNT = to_double_sql("string(transactionamt)")
 _CENTS = f"rint(abs({_AMOUNT}) * 100) % 100"
 _RECEIVER = (
     f"CASE WHEN coalesce(r_emaildomain, '') IN ('', '{schema.UNKNOWN}') THEN NULL "
     "WHEN r_emaildomain = p_emaildomain THEN 'same domain' ELSE 'other domain' END"
 )
 _LABELS = (*schema.CODE_COLUMNS, *schema.MATCH_COLUMNS, *schema.CHECK_OUTCOME_COLUMNS, "devicetype", "deviceinfo")
-_NUMBERS = (*schema.NUMERIC_FEATURES, *schema.CHECK_SCORE_COLUMNS)
+_NUMBERS = (*schema.DISTANCE_COLUMNS, *schema.COUNT_COLUMNS, *schema.AGE_COLUMNS, *schema.CHECK_SCORE_COLUMNS)
+_SIGNAL = re.compile(r"v[0-9]+")
 
 
 class Feature(NamedTuple):
@@ -47,14 +50,16 @@ class Feature(NamedTuple):
 
 
 def features_of(columns: Collection[str]) -> list[Feature]:
-    """The features that a source with these columns allows. Ids of payments, cards and devices are none."""
+    """The features of a source with these columns, all its signals among them. Ids of any kind are none."""
+    columns = {name.lower() for name in columns}
+    signals = sorted(filter(_SIGNAL.fullmatch, columns), key=lambda name: (len(name), name))
     features = [
         Feature("amount", _AMOUNT, bands_per_doubling=2),
         Feature("cents", f"CASE WHEN {_CENTS} = 0 THEN 'none' WHEN {_CENTS} IN (50, 95, 99) THEN 'price tag' END"),
         Feature("hour", f"pmod(transactiondt, {DAY}) DIV {3 * HOUR} * 3"),
         *(Feature(name, f"coalesce({name}, '{schema.UNKNOWN}')") for name in schema.CATEGORIES if name in columns),
         *(Feature(name, name) for name in _LABELS if name in columns),
-        *(Feature(name, name, bands_per_doubling=1) for name in _NUMBERS if name in columns),
+        *(Feature(name, name, bands_per_doubling=1) for name in (*_NUMBERS, *signals) if name in columns),
     ]
     if "p_emaildomain" in columns and "r_emaildomain" in columns:
         features.append(Feature("receiver", _RECEIVER))

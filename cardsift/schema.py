@@ -42,6 +42,7 @@ DISTANCE_COLUMNS = ("dist1", "dist2")
 COUNT_COLUMNS = tuple(f"c{n}" for n in range(1, 15))
 AGE_COLUMNS = tuple(f"d{n}" for n in range(1, 16))
 MATCH_COLUMNS = tuple(f"m{n}" for n in range(1, 10))
+# The signals that every export has, which profiles report by default. Models use all that a source brings.
 SIGNAL_COLUMNS = tuple(f"v{n}" for n in range(1, 10))
 NUMERIC_FEATURES = DISTANCE_COLUMNS + COUNT_COLUMNS + AGE_COLUMNS + SIGNAL_COLUMNS
 

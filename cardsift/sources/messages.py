@@ -1,8 +1,9 @@
 """Payment messages: one JSON object per message, from a topic or from files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.functions.numbers import to_double
 from cardsift.schema import CORE_HEADERS
 
 _INTEGER_MEMBERS = {"TransactionID": "bigint", "TransactionDT": "bigint", "isFraud": "smallint"}
@@ -26,10 +27,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     whole = F.get("_json", 0).isNotNull() & F.get("_json", 1)["TransactionID"].eqNullSafe(seal)
     members = {name.lower(): F.get("_json", 0)[name] for name in CORE_HEADERS}
-    # A number beyond the range of a double comes back as "Infinity" with the quotes included.
-    amount = members["transactionamt"]
-    is_quoted = amount.isin('"Infinity"', '"-Infinity"')
-    members["transactionamt"] = F.when(is_quoted, F.btrim(amount, F.lit('"'))).otherwise(amount)
+    members["transactionamt"] = _amount_text(members["transactionamt"])
     return parsed.withColumns({**members, "fault": F.when(~whole, "payload_unreadable")}).drop("_json")
 
 
@@ -40,3 +38,24 @@ def from_kafka(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("payload"),
     )
+
+
+def stream_topic(spark: SparkSession, brokers: str, topic: str) -> DataFrame:
+    """A Kafka topic as a stream of messages, from its beginning. Spark's Kafka connector must be on the class path."""
+    options = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": "earliest"}
+    return from_kafka(spark.readStream.format("kafka").options(**options).load())
+
+
+def _amount_text(parsed: Column) -> Column:
+    """Text that rounds to the same cents as the amount in the payload.
+
+    The parser passes a JSON number through a double. That matters only next to half a cent, where the number is read
+    again as a decimal, and beyond a double's range, where it comes back as "Infinity" with the quotes included.
+    """
+    cents = F.abs(to_double(parsed)) * 100
+    exact = F.from_json("payload", "TransactionAmt decimal(38,2)", _STRICT_JSON)["TransactionAmt"].cast("string")
+    return (
+        F.when(parsed.isin('"Infinity"', '"-Infinity"'), F.btrim(parsed, F.lit('"')))
+        .when(F.abs(cents % 1 - 0.5) < 0.01, F.coalesce(exact, parsed))
+        .otherwise(parsed)
+    )

@@ -92,6 +92,24 @@ def test_a_payload_must_be_exactly_one_strict_json_object(spark):
     assert rows[0].transactionamt == Decimal("1.01")
 
 
+def test_an_amount_gives_the_same_cents_as_json_number_json_string_and_text(spark):
+    cents = {
+        "2.6749999999999998": "2.67",
+        "2.675": "2.68",
+        "-2.67500000000000001": "-2.68",
+        "9999999999.9949999": "9999999999.99",
+        "4.99999999999999999e-3": "0.00",
+        "12": "12.00",
+    }
+    payload = '{{"TransactionID":1,"TransactionDT":5,"isFraud":0,"TransactionAmt":{}}}'
+    sources = [
+        screen_messages(frame(spark, [(1, JUNE_FIRST, payload.format(form % text)) for text in cents], MESSAGE_SCHEMA))
+        for form in ("%s", '"%s"', '" %s "')
+    ]
+    for screened in (*sources, screen(feed(spark, *(record(1, transactionamt=text) for text in cents)))):
+        assert [(str(row.transactionamt), row.reason) for row in screened.collect()] == [(c, None) for c in cents.values()]
+
+
 def test_kafka_records_get_ids_that_differ_across_partitions(spark):
     records = [(b"{}", partition, offset, JUNE_FIRST) for partition in range(3) for offset in range(3)]
     messages = from_kafka(frame(spark, records, "value binary, partition int, offset bigint, timestamp timestamp"))

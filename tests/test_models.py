@@ -14,9 +14,10 @@ from cardsift.models.anomalies import anomaly_scores
 from cardsift.models.backtest import backtest, ranking_quality
 from cardsift.models.drift import feature_drift
 from cardsift.models.explain import explain
-from cardsift.models.features import export_cases
+from cardsift.models.features import export_cases, features_of
 from cardsift.models.odds import fraud_odds
 from cardsift.models.scoring import train_and_score
+from cardsift.schema import KEY
 from cardsift.sources.tables import EXPORT, FEED, IDENTITY, read_table
 from cardsift.streaming.queries import stream_fraud_scoring
 from tests.builders import fact, facts, feed, frame, record, values
@@ -140,6 +141,25 @@ def test_the_planted_oddity_scores_highest_and_labels_play_no_part(spark):
     assert values(anomaly_scores(cases.drop("isfraud")), "anomaly_score") == values(scores, "anomaly_score")
 
 
+def test_every_signal_of_a_full_export_is_a_feature(spark):
+    signals = [f"double(if({n} = 200 AND id = 77, 5000, 1 + id % 2)) AS V{n}" for n in range(1, 340)]
+    export = spark.range(300).selectExpr("id AS transactionid", "0L AS transactiondt", "'5' AS transactionamt", *signals)
+    assert values(anomaly_scores(export), "anomaly_score", "transactionid", "top_feature")[-1][1:] == (77, "v200")
+
+
+def test_models_read_amounts_as_loads_do(spark):
+    amounts = frame(spark, [("1d",), ("7f",), ("nan",), (" 1e1 ",), ("-inf",)], "transactionamt string")
+    found = amounts.selectExpr(features_of(amounts.columns)[0].value)
+    assert [row[0] for row in found.collect()] == [None, None, None, 10, -np.inf]
+
+
+def test_anomaly_scores_rank_fraud_high_without_seeing_labels(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    labels = read_table(spark, folder, EXPORT).groupBy(*KEY).agg(F.max("isfraud").alias("isfraud"))
+    scores = queries.transaction_anomaly_scores(spark, folder).withColumnRenamed("anomaly_score", "score")
+    assert auc(scores.join(labels, list(KEY)).toPandas()) > 0.75
+
+
 def test_drift_equals_the_index_worked_out_by_hand_and_skips_months_without_a_neighbour(spark):
     months = {0: ["debit"] * 3 + ["credit"], 31 * DAY: ["debit", "credit", "credit", None], 95 * DAY: ["debit"] * 4}
     rows = [
