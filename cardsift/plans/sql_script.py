@@ -17,7 +17,11 @@ log = logging.getLogger(__name__)
 
 # Comments, quoted text and quoted names, inside all of which a semicolon ends nothing.
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
-_STATEMENT = re.compile(rf"""(?:{_COMMENT}|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|[^;])+""", re.DOTALL)
+_QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+_PIECE = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
+# Neither does one between BEGIN and END. A block's END stands between semicolons, with at most a label.
+_OPENS_BLOCK = re.compile(r"\s*BEGIN\b")
+_CLOSES_BLOCK = re.compile(r"(?:\A|\bBEGIN\b)\s*END(?:\s+(?!(?:IF|CASE|WHILE|LOOP|REPEAT|FOR)\b)\w+)?\s*\Z")
 
 _LOG_COLUMNS = (
     "run_id string, statement_no int, statement string, status string, n_rows bigint, result_path string, "
@@ -26,8 +30,17 @@ _LOG_COLUMNS = (
 
 
 def split_statements(script: str) -> list[str]:
-    """The statements of a script, without empty ones."""
-    return [part.strip() for part in _STATEMENT.findall(script) if re.sub(_COMMENT, "", part, flags=re.DOTALL).strip()]
+    """The statements of a script, without empty ones. A block from ``BEGIN`` to ``END`` is one statement."""
+    statements, depth = [], 0
+    for piece in _PIECE.findall(script):
+        code = re.sub(f"({_COMMENT})|{_QUOTED}", lambda part: " " if part[1] else " _ ", piece, flags=re.DOTALL).upper()
+        if depth:
+            statements[-1] += f";{piece}"
+        elif code.strip():
+            statements.append(piece)
+        if depth or _OPENS_BLOCK.match(code):
+            depth += len(re.findall(r"\bBEGIN\b", code)) - bool(_CLOSES_BLOCK.search(code))
+    return [statement.strip() for statement in statements]
 
 
 def script_log(warehouse: Warehouse) -> Table:
@@ -38,8 +51,9 @@ def script_log(warehouse: Warehouse) -> Table:
 def run_script(script: str, warehouse: Warehouse) -> DataFrame:
     """Run the statements in order, with the warehouse as the current database, and return their log.
 
-    The rows of a query are written as Parquet, and the log has their path. The first failure stops the script: it is
-    logged, the rest is logged as skipped, and :class:`ScriptError` is raised. Earlier statements stay in effect.
+    The rows of a query are written as Parquet, where a repeated column name gets a number, and the log has their
+    path. The first failure stops the script: it is logged, the rest is logged as skipped, and :class:`ScriptError` is
+    raised. Earlier statements stay in effect.
     """
     spark, run_id = warehouse.spark, uuid4().hex
     entries = [
@@ -63,6 +77,7 @@ def _run_statement(entry: dict, warehouse: Warehouse) -> None:
         result = spark.sql(entry["statement"])
         if result.columns:
             path = f"{warehouse.folder}/script_results/{entry['run_id']}/{entry['statement_no']}"
+            result = result.toDF(*_unique_names(result.columns))
             result.write.parquet(path)
             entry.update(result_path=path, n_rows=spark.read.schema(result.schema).parquet(path).count())
         entry.update(status="success")
@@ -72,3 +87,13 @@ def _run_statement(entry: dict, warehouse: Warehouse) -> None:
     finally:
         entry.update(duration_seconds=round(time.monotonic() - started, 3))
         log.info("Statement %d: %s after %.3f s", entry["statement_no"], entry["status"], entry["duration_seconds"])
+
+
+def _unique_names(names: list[str]) -> list[str]:
+    """``id``, ``id`` becomes ``id``, ``id_2``. Like Spark, this ignores case."""
+    unique = {}
+    for name in names:
+        candidates = (name, *(f"{name}_{number}" for number in range(2, len(names) + 1)))
+        chosen = next(candidate for candidate in candidates if candidate.lower() not in unique)
+        unique[chosen.lower()] = chosen
+    return list(unique.values())

@@ -4,6 +4,7 @@ Tasks commit their inserts one by one, and a task that is run again after its ex
 Rows therefore go to a staging table first, and reach the target in one transaction once their number is right.
 """
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -21,7 +22,11 @@ from cardsift.session import is_single_process, shared_folder
 from cardsift.sinks.warehouse import Mode, valid_name
 
 URL_SETTING = "spark.cardsift.jdbc.url"
+LOGIN_VARIABLES = {"user": "CARDSIFT_JDBC_USER", "password": "CARDSIFT_JDBC_PASSWORD"}
+
 _STAGING_ATTEMPTS = 3
+# The SQL states for an unknown table in Db2, PostgreSQL, MySQL, Derby and SQL Server.
+_NO_SUCH_TABLE = ("42704", "42P01", "42S02", "42X05", "S0002")
 
 
 @dataclass(frozen=True)
@@ -36,11 +41,17 @@ class Database:
     rename_statement: str = "ALTER TABLE {old} RENAME TO {new}"
     stores_infinity: bool = True
 
+    @classmethod
+    def at(cls, url: str, **settings) -> "Database":
+        """The database at ``url``, with the user and password that the ``LOGIN_VARIABLES`` hold."""
+        login = {option: os.environ[name] for option, name in LOGIN_VARIABLES.items() if name in os.environ}
+        return cls(url, login, **settings)
+
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Database":
         """The database named in ``spark.cardsift.jdbc.url``; without one, an :meth:`embedded` one."""
         url = spark.conf.get(URL_SETTING, None)
-        return cls(url) if url else cls.embedded(spark)
+        return cls.at(url) if url else cls.embedded(spark)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
@@ -65,11 +76,14 @@ class Database:
             raise TargetError(f"Table {table} exists already")
 
     def has_table(self, spark: SparkSession, table: str) -> bool:
-        """Whether ``table`` can be selected from."""
-        try:
-            return bool(self.read(spark, table).columns)
-        except (Py4JJavaError, PySparkException):
-            return False
+        """Whether ``table`` exists. Any failure but the database's word that it does not is raised."""
+        with self._connection(spark) as connection:
+            try:
+                return connection.createStatement().execute(f"SELECT 1 FROM {valid_name(table)} WHERE 1 = 0")
+            except Py4JJavaError as error:
+                if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
+                    return False
+                raise TargetError(f"Cannot look for table {table}: {error.java_exception.getMessage()}") from error
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """A table of the database. With an integer column to split by, all connections fetch a share."""
@@ -96,17 +110,26 @@ class Database:
 
     def execute(self, spark: SparkSession, *statements: str) -> None:
         """Run statements in the database itself, as one transaction."""
+        with self._connection(spark) as connection:
+            try:
+                connection.setAutoCommit(False)
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except Py4JJavaError as error:
+                connection.rollback()
+                raise TargetError(f"The database refused a statement: {error.java_exception.getMessage()}") from error
+
+    @contextmanager
+    def _connection(self, spark: SparkSession) -> Iterator:
         properties = spark._jvm.java.util.Properties()
         properties.putAll(dict(self.options))
-        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
-            connection.setAutoCommit(False)
-            for statement in statements:
-                connection.createStatement().execute(statement)
-            connection.commit()
+            connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
         except Py4JJavaError as error:
-            connection.rollback()
-            raise TargetError(f"The database refused a statement: {error.java_exception.getMessage()}") from error
+            raise TargetError("Cannot connect to the database") from error
+        try:
+            yield connection
         finally:
             connection.close()
 

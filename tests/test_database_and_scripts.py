@@ -6,7 +6,8 @@ from cardsift.errors import RejectedRowsError, ScriptError, TargetError
 from cardsift.plans import queries
 from cardsift.plans.database_load import load_database
 from cardsift.plans.sql_script import run_script, script_log, split_statements
-from cardsift.sinks.database import Database
+from cardsift.session import configured
+from cardsift.sinks.database import URL_SETTING, Database
 from cardsift.sinks.warehouse import Mode
 from cardsift.sources.tables import EXPORT, read_table
 from tests.builders import feed, record, values
@@ -46,6 +47,19 @@ def test_the_health_check_comes_before_the_source_is_opened(spark):
         load_database(spark, "/no/such/export.csv", Database("jdbc:derby:memory:absent"))
 
 
+def test_a_lost_database_is_not_mistaken_for_an_absent_table(spark, database):
+    assert not database.has_table(spark, "transactions")
+    with pytest.raises(TargetError, match="Cannot connect"):
+        Database("jdbc:derby:memory:absent").has_table(spark, "transactions")
+
+
+def test_the_database_of_the_session_takes_its_login_from_the_environment(spark, monkeypatch):
+    # A made-up user and address.
+    monkeypatch.setenv("CARDSIFT_JDBC_USER", "loader")
+    with configured(spark, {URL_SETTING: "jdbc:postgresql://db.test/fraud"}):
+        assert Database.of_session(spark).options["user"] == "loader"
+
+
 def test_the_sample_export_makes_the_round_trip(spark, data_root):
     folder, columns = str(data_root / "sf0.001"), ("transactionid", "isfraud", "card6")
     expected = read_table(spark, folder, EXPORT).fillna("unknown").replace("", None)
@@ -57,6 +71,24 @@ def test_semicolons_in_quotes_and_comments_end_no_statement():
     assert split_statements(";;\n".join(statements) + "; -- the end") == statements
 
 
+def test_blocks_stay_whole_and_repeated_column_names_are_numbered(spark, warehouse):
+    statements = [
+        "SELECT a.id, b.id, a.id AS ID_2 FROM range(1) a JOIN range(1) b ON a.id = b.id",
+        "BEGIN DECLARE x INT DEFAULT 1; SELECT x; END",
+        """-- nested; with a loop
+        begin
+            DECLARE n INT DEFAULT 0;
+            WHILE n < 3 DO step: BEGIN SET n = n + 1; END step; END WHILE;
+            IF n = 3 THEN SELECT CASE WHEN n > 0 THEN 'end; begin' END AS word; END IF;
+        end""",
+        "SELECT 'BEGIN' AS last",
+    ]
+    outcomes = run_script(";\n".join(statements) + ";", warehouse).orderBy("statement_no").collect()
+    assert [row.statement for row in outcomes] == statements
+    results = [spark.read.parquet(row.result_path).first().asDict() for row in outcomes]
+    assert results == [{"id": 0, "id_2": 0, "ID_2_2": 0}, {"x": 1}, {"word": "end; begin"}, {"last": "BEGIN"}]
+
+
 def test_a_script_stops_at_its_first_failure_and_logs_every_statement(spark, warehouse):
     script = "CREATE TABLE t USING parquet AS SELECT 1 AS n; SELECT n + 1 FROM t; SELECT absent FROM t; DROP TABLE t"
     with pytest.raises(ScriptError, match="Statement 3"):
