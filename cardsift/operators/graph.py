@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.operators.lookup import Measured, join_lookup
-from cardsift.session import checkpointed, written
+from cardsift.session import checkpointed, scratch, written
 
 # An occasion with this many hubs or more is a crowd.
 CROWD_HUBS = 8
+# A search puts its finished levels away when it has this many, or when they hold this share of the members left.
+_MAX_OPEN_LEVELS = 16
+_FINISHED_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -78,14 +81,8 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     the number of passes grows with the logarithm of a chain's length. The first pass goes by the nodes themselves,
     which settles at once every star that is centred on its lowest node.
     """
-    remaining, merges = _simple_edges(edges.toDF("a", "b")), []
-    while remaining.n_rows:
-        ends = F.explode(F.array("a", "b"))
-        neighbours = remaining.rows.withColumn("node", ends).select("node", ends.alias("to"))
-        lowest = F.min_by("to", F.xxhash64("to", F.lit(len(merges)))) if merges else F.min("to")
-        merges.append(Measured.of(neighbours.groupBy("node").agg(lowest.alias("into"))))
-        remaining = _simple_edges(_relabel(_relabel(remaining.rows, "a", merges[-1]), "b", merges[-1]))
-
+    with scratch(rows.sparkSession):
+        merges = _contractions(edges.toDF("a", "b"))
     alone = rows.withColumn("component", F.col(node))
     if not merges:
         return alone
@@ -97,21 +94,47 @@ def distances_from(memberships: Memberships, sources: DataFrame) -> DataFrame:
     """Per ``member`` that a source can reach: the fewest ``hops`` over hubs, and the lowest ``source`` that near.
 
     ``sources`` holds distinct members. The search is breadth-first from all of them at once and runs until nothing
-    new is reached. Links go both ways, so only the two latest levels can be met again and need excluding.
+    new is reached. Links go both ways, so only the two latest levels can be met again and need excluding. Finished
+    levels are folded into one table and their links dropped, so later hops scan only what may still be reached.
     """
     shared = Measured.of(_shared_hubs(memberships.pairs).select("hub"))
-    links = Memberships(checkpointed(join_lookup(memberships.pairs, shared, ["hub"], "inner")), memberships.crowds)
+    with scratch(sources.sparkSession):
+        links = Memberships(written(join_lookup(memberships.pairs, shared, ["hub"], "inner")), memberships.crowds)
+        start = sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source"))
+        return _all_rows(_levels(links, Measured.of(start)))
+
+
+def _contractions(edges: DataFrame) -> list[Measured]:
+    """For each pass, ``into`` which node each remaining ``node`` merges."""
+    remaining, merges = _simple_edges(edges), []
+    while remaining.n_rows:
+        ends = F.explode(F.array("a", "b"))
+        neighbours = remaining.rows.withColumn("node", ends).select("node", ends.alias("to"))
+        lowest = F.min_by("to", F.xxhash64("to", F.lit(len(merges)))) if merges else F.min("to")
+        merges.append(Measured.of(neighbours.groupBy("node").agg(lowest.alias("into"))))
+        remaining = _simple_edges(_relabel(_relabel(remaining.rows, "a", merges[-1]), "b", merges[-1]))
+    return merges
+
 
-    lowest = F.min("source").alias("source")
-    levels = [Measured.of(sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source")))]
+def _levels(links: Memberships, start: Measured) -> list[Measured]:
+    """Tables that together hold every member reached."""
+    n_left, lowest = links.pairs.agg(F.approx_count_distinct("member")).first()[0], F.min("source").alias("source")
+    folded, levels, recent = [], [start], [start]
     for hops in count(1):
-        hubs = Measured.of(_offers(levels[-1], links, "member", "hub").groupBy("hub").agg(lowest))
-        offers = _offers(hubs, links, "hub", "member").withColumn("hops", F.lit(hops))
-        met = reduce(DataFrame.unionByName, (known.rows for known in levels[-2:]), offers)
+        hubs = Measured.of(_offers(recent[-1], links, "member", "hub").groupBy("hub").agg(lowest))
+        met = _all_rows(recent).unionByName(_offers(hubs, links, "hub", "member").withColumn("hops", F.lit(hops)))
         level = Measured.of(met.groupBy("member").agg(F.min("hops").alias("hops"), lowest).where(F.col("hops") == hops))
         if not level.n_rows:
-            return reduce(DataFrame.unionByName, (known.rows for known in levels))
-        levels.append(level)
+            return folded + levels
+        if len(levels) == _MAX_OPEN_LEVELS or sum(known.n_rows for known in levels) >= _FINISHED_SHARE * n_left > 0:
+            folded.append(Measured.of(_all_rows(levels)))
+            links = Memberships(written(links.pairs.join(folded[-1].hinted, "member", "left_anti")), links.crowds)
+            levels, n_left = [], n_left - folded[-1].n_rows
+        levels, recent = [*levels, level], [recent[-1], level]
+
+
+def _all_rows(levels: list[Measured]) -> DataFrame:
+    return reduce(DataFrame.unionByName, (level.rows for level in levels))
 
 
 def _offers(holders: Measured, links: Memberships, near: str, far: str) -> DataFrame:

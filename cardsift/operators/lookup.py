@@ -51,8 +51,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Measured, key: Sequence[str
     """Join ``rows`` to a ``lookup`` of any size that is unique on ``key``, whose types match on both sides.
 
     A lookup that was measured as small is broadcast. Otherwise only the lookup rows of hot keys are, at most
-    ``MAX_HOT_KEYS``, so that the rows of those keys stay where they are. All others take an ordinary join, in which
-    no key is large. Spark's adaptive skew join cannot stand in for this: it does not apply next to an aggregation.
+    ``MAX_HOT_KEYS`` and measured too, so that the rows of those keys stay where they are. All others take an ordinary
+    join, in which no key is large. Spark's adaptive skew join cannot stand in for this: it does not apply next to an
+    aggregation.
     """
     key = list(key)
     if isinstance(lookup, Measured):
@@ -61,8 +62,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Measured, key: Sequence[str
     if not hot:
         return rows.join(lookup, key, how)
     is_hot = F.xxhash64(*key).isin(hot)
-    spread = rows.where(~is_hot).join(lookup, key, how)
-    return spread.unionByName(rows.where(is_hot).join(F.broadcast(lookup.where(is_hot).dropna(subset=key)), key, how))
+    partners = Measured.of(lookup.where(is_hot).dropna(subset=key))
+    return rows.where(~is_hot).join(lookup, key, how).unionByName(rows.where(is_hot).join(partners.hinted, key, how))
 
 
 def join_group_figures(rows: DataFrame, figures: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -74,10 +75,12 @@ def join_group_figures(rows: DataFrame, figures: DataFrame, group: Sequence[str]
 def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Enough of ``table`` for a join with ``batch``, so that a few new rows never cause a shuffle of all stored ones.
 
-    Keys that were measured as small are broadcast and filter the table where it is read. Otherwise it stays whole.
+    The scan skips what lies outside the batch's range of the first key column, an integer. Keys that were measured as
+    small are also broadcast, and filter the table where it is read.
     """
     keys = Measured.of(batch.select(*key))
-    return table.join(keys.hinted, list(key), "left_semi") if keys.is_small else table
+    near = table.where(F.col(key[0]).between(*keys.rows.agg(F.min(key[0]), F.max(key[0])).first()))
+    return near.join(keys.hinted, list(key), "left_semi") if keys.is_small else near
 
 
 def _bytes_of(value: Column, kind: T.DataType) -> Column | int:

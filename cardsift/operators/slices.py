@@ -22,6 +22,8 @@ _SAMPLES_PER_SLICE = 128
 _MAX_SAMPLES = 1_000_000
 # Smaller slices share a task.
 _MIN_ROWS_PER_TASK = 5000
+# Adaptive execution cannot split a window, so the number of slices has to grow with the rows.
+_ROWS_PER_SLICE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -35,9 +37,9 @@ class Slices:
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str], n_slices: int | None = None) -> "Slices":
-        """Draw cuts from ``rows``. By default there is a slice for each of ``spark.sql.shuffle.partitions``."""
-        n_slices = min(n_slices or shuffle_tasks(rows.sparkSession), MAX_SLICES)
+        """Draw cuts from ``rows``. By default a slice has two million rows, or fewer if shuffle tasks would idle."""
         n_rows = max(rows.count(), 1)
+        n_slices = min(n_slices or max(shuffle_tasks(rows.sparkSession), ceil(n_rows / _ROWS_PER_SLICE)), MAX_SLICES)
         n_samples = min(n_slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES, n_rows)
 
         sample = rows.select(*order).sample(n_samples / n_rows, seed=0).select(F.struct(*order).alias("key"))

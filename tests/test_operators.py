@@ -55,6 +55,10 @@ def test_slices_stay_even_when_one_key_and_second_hold_half_of_the_rows(spark):
     assert sizes[-1] < 2.5 * 200_000 / 50
 
 
+def test_the_number_of_slices_grows_with_the_rows(spark):
+    assert [len(Slices.of(spark.range(n_rows), ["id"]).cuts) + 1 for n_rows in (10**6, 6 * 10**7)] == [8, 30]
+
+
 def test_slices_of_nothing_hold_everything(events):
     assert set(values(Slices.of(events.limit(0), ["t"]).numbered(events, "slice"), "slice")) == {0}
 
@@ -90,8 +94,8 @@ def test_group_figures_reach_null_groups_whether_broadcast_or_not(spark, events,
         assert_same_rows(rows_of(joined), rows_of(rows.select("*", F.count("*").over(Window.partitionBy("g")))))
 
 
-@pytest.mark.parametrize(("limit", "n_rows"), [(0, 1000), (lookup.MAX_BROADCAST_BYTES, 2)])
-def test_only_a_small_batch_narrows_a_table(spark, monkeypatch, limit, n_rows):
+@pytest.mark.parametrize(("limit", "n_rows"), [(0, 9), (lookup.MAX_BROADCAST_BYTES, 2)])
+def test_a_batch_narrows_a_table_to_its_range_and_a_small_one_to_its_keys(spark, monkeypatch, limit, n_rows):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", limit)
     batch = frame(spark, [(3,), (3,), (None,), (8,), (-1,)], "id bigint")
     kept = values(lookup.narrowed_to(spark.range(1000), batch, ["id"]), "id")
