@@ -17,20 +17,25 @@ from cardsift.cleaning.transform import (
     transaction_id,
     with_core_names,
 )
-from cardsift.functions.clock import STORED_PERIOD, Period, export_time
+from cardsift.functions.clock import STORED_PERIOD, Period, export_time, start_of_hour
 from cardsift.functions.numbers import overflows_money, spells_infinity, to_money
 from cardsift.functions.text import null_if_empty
-from cardsift.schema import CATEGORIES, CATEGORY_LENGTHS, CORE_COLUMNS, REQUIRED_HEADERS
+from cardsift.schema import ARRIVAL, CATEGORIES, CATEGORY_LENGTHS, CORE_COLUMNS, REQUIRED_HEADERS
 from cardsift.sources.messages import parse_messages
 from cardsift.sources.validation import require_columns
 
 
 class Intake(NamedTuple):
-    """What screening found in a source; ``months`` are those of its accepted rows."""
+    """What screening found in a source; ``hours`` are those of its accepted rows, counted from 1970."""
 
     rows_extracted: int
     rows_rejected: int
-    months: list[date]
+    hours: list[int]
+
+    @property
+    def months(self) -> list[date]:
+        """The months of the accepted rows."""
+        return sorted({start_of_hour(hour).date().replace(day=1) for hour in self.hours})
 
     @property
     def rows_accepted(self) -> int:
@@ -49,6 +54,13 @@ def screen(source: DataFrame, period: Period = STORED_PERIOD, carry: Sequence[st
     return source.select(*_screened_columns(source.schema, period, tuple(carry)))
 
 
+def screen_delivery(delivery: DataFrame, period: Period = STORED_PERIOD, carry: Sequence[str] = ()) -> DataFrame:
+    """:func:`screen` for records that carry their arrival. One that has no place in that order is rejected."""
+    require_columns(delivery, REQUIRED_HEADERS + ARRIVAL)
+    unplaced = (F.when(F.col(name).isNull(), f"{name}_null") for name in ARRIVAL)
+    return screen(delivery, period, (*ARRIVAL, *carry)).withColumn("reason", F.coalesce("reason", *unplaced))
+
+
 def screen_messages(messages: DataFrame, period: Period = STORED_PERIOD) -> DataFrame:
     """:func:`screen` for JSON messages; a message is delivered as its payload."""
     envelope = ("message_id", "received_at", "payload")

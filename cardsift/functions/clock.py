@@ -4,8 +4,10 @@ Exports count seconds from their own origin. Calendar fields are derived from th
 because ``date_trunc``, ``to_date`` and ``hour`` would follow the session's time zone.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ EXPORT_ORIGIN_UNIX = int(EXPORT_ORIGIN.timestamp())
 # Options of ``to_json`` and ``from_json``, which by default drop the microseconds.
 EXACT_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+_MAX_RANGES = 24
+
 
 def as_utc(moment: date | datetime) -> datetime:
     """A date's midnight, or a datetime's instant; a datetime without zone is taken as UTC."""
@@ -90,3 +94,25 @@ def utc_month(instant: Column) -> Column:
 def utc_hour(instant: Column) -> Column:
     """The UTC hour of the day, 0 to 23."""
     return (F.pmod(F.unix_seconds(instant), F.lit(DAY)) / HOUR).cast("int")
+
+
+def unix_hour(instant: Column) -> Column:
+    """The number of the hour, counted from 1970."""
+    return F.floor(F.unix_seconds(instant) / HOUR)
+
+
+def start_of_hour(hour: int) -> datetime:
+    """The instant at which a :func:`unix_hour` begins."""
+    return datetime.fromtimestamp(hour * HOUR, UTC)
+
+
+def in_hours(instant: str, hours: Collection[int]) -> Column:
+    """A few ranges of a timestamp column, which Parquet scans can use. They cover ``hours`` but not the widest gaps."""
+    if not hours:
+        return F.lit(False)
+    hours = sorted(hours)
+    gaps = sorted(((before + 1, after) for before, after in pairwise(hours)), key=lambda gap: gap[0] - gap[1])
+    inner = (edge for start, end in sorted(gaps[: _MAX_RANGES - 1]) if start < end for edge in (start, end))
+    edges = [f"timestamp_seconds({edge * HOUR})" for edge in (hours[0], *inner, hours[-1] + 1)]
+    ranges = (f"{instant} >= {start} AND {instant} < {end}" for start, end in zip(edges[::2], edges[1::2]))
+    return F.expr(" OR ".join(ranges))

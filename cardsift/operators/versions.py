@@ -23,13 +23,16 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | s
     return _choose(_packed(rows, key, order), key, F.max_by("_values", "_order"), extra)
 
 
-def collapse_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key; ``conflicting`` tells whether its rows differ, null being equal to null."""
-    lowest, highest = F.min("_values"), F.max("_values")
-    return _choose(_packed(rows, key), key, lowest, [(lowest != highest).alias("conflicting")])
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that have several rows; ``conflicting`` tells whether a 64-bit hash of those differs."""
+    values = [F.col(quoted_name(name)) for name in rows.columns if name not in key]
+    # The hash passes over nulls, so it must be told where they are.
+    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
+    keys = rows.groupBy(*key).agg(F.count("*").alias("_n"), (F.min(row_hash) != F.max(row_hash)).alias("conflicting"))
+    return keys.where(F.col("_n") > 1).drop("_n")
 
 
-def _packed(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str] = ()) -> DataFrame:
+def _packed(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     values = ", ".join(quoted_name(name) for name in rows.columns if name not in key)
     return rows.withColumns({"_values": F.expr(f"struct({values})"), "_order": F.struct(*order)})
 

@@ -2,27 +2,25 @@
 
 An *export* has no order among its rows, so rows that contradict each other on one key are all rejected.
 A *delivery* has an arrival order, ``received_at`` then ``record_id``, which decides between them.
-``load_id`` names a load in the quarantine; give each export or delivery its own.
+``load_id`` names a load in the quarantine. A source is read and screened once, into the session's shared folder.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cardsift.cleaning.screening import Intake, accepted, screen, screen_messages
+from cardsift.cleaning.screening import Intake, accepted, screen, screen_delivery, screen_messages
 from cardsift.cleaning.transform import export_seconds, with_core_names
 from cardsift.errors import RejectedRowsError
 from cardsift.functions.clock import Period
 from cardsift.operators.lookup import Measured, join_lookup
-from cardsift.operators.versions import collapse_repeats, first_per_key, last_per_key
+from cardsift.operators.versions import first_per_key, last_per_key, repeated_keys
 from cardsift.plans.run_report import RunReport, reporting
-from cardsift.schema import ARRIVAL, CORE_COLUMNS, KEY, MESSAGE_SCHEMA, REQUIRED_HEADERS
-from cardsift.session import cached
+from cardsift.schema import ARRIVAL, CORE_COLUMNS, KEY, MESSAGE_SCHEMA
+from cardsift.session import scratch, written
 from cardsift.sinks.fact_table import DELIVERY_LINEAGE, FactTable
-from cardsift.sinks.quarantine import quarantine
+from cardsift.sinks.quarantine import quarantine, quarantine_delivery
 from cardsift.sinks.warehouse import Mode, Warehouse
 from cardsift.sources.validation import require_columns, validate_source
 
@@ -40,7 +38,7 @@ def import_facts(rows: DataFrame, warehouse: Warehouse) -> FactTable:
 
 def load_export(export: DataFrame, facts: FactTable, load_id: str = "export", strict: bool = False) -> RunReport:
     """Let an export replace the whole table. With ``strict``, one rejected row leaves the table as it was."""
-    with reporting("load_export", load_id) as report:
+    with reporting("load_export", load_id) as report, scratch(facts.table.spark):
         facts.table.check_usable()
         validate_source(export)
         _replace_months(export, facts, None, strict, report)
@@ -49,7 +47,7 @@ def load_export(export: DataFrame, facts: FactTable, load_id: str = "export", st
 
 def reload_month(export: DataFrame, facts: FactTable, month: date, strict: bool = False) -> RunReport:
     """Let the export's rows of one month replace that month. The other months are neither read nor written."""
-    with reporting("reload_month", f"export-{month:%Y-%m}") as report:
+    with reporting("reload_month", f"export-{month:%Y-%m}") as report, scratch(facts.table.spark):
         facts.table.check_usable()
         validate_source(export)
         export, period = with_core_names(export), Period.month_of(month)
@@ -62,9 +60,9 @@ def append_delivery(
     delivery: DataFrame, facts: FactTable, load_id: str = "delivery", mode: Mode = Mode.APPEND
 ) -> RunReport:
     """Store the earliest record of each key. When appending, stored rows stay and their keys are skipped."""
-    with reporting("append_delivery", load_id) as report:
+    with reporting("append_delivery", load_id) as report, scratch(facts.table.spark):
         facts.table.check_usable(mode)
-        records, intake = _receive(delivery, facts, report)
+        records, intake = receive(delivery, facts, report)
         if Mode(mode) is Mode.APPEND:
             report.rows_loaded = facts.append_new(records, intake)
         else:
@@ -75,9 +73,9 @@ def append_delivery(
 
 def merge_delivery(delivery: DataFrame, facts: FactTable, load_id: str = "delivery") -> RunReport:
     """Insert new transactions and apply corrections, so that each key ends with its latest record."""
-    with reporting("merge_delivery", load_id) as report:
+    with reporting("merge_delivery", load_id) as report, scratch(facts.table.spark):
         facts.table.check_usable()
-        counts = facts.merge(*_receive(delivery, facts, report))
+        counts = facts.merge(*receive(delivery, facts, report))
         report.rows_loaded = counts.inserted + counts.updated
         report.details.update(counts._asdict())
     return report
@@ -89,27 +87,23 @@ def load_sources(export: DataFrame, feed: DataFrame, messages: DataFrame, facts:
     Each source first settles its own versions of a key. The first of ``SOURCES`` that offers the key then gives
     the whole row. A table with ``SOURCE_LINEAGE`` records which one that was, and how many offered it.
     """
-    with reporting("load_sources", ", ".join(SOURCES)) as report:
+    with reporting("load_sources", ", ".join(SOURCES)) as report, scratch(facts.table.spark):
         facts.table.check_usable()
         validate_source(export)
-        require_columns(feed, REQUIRED_HEADERS + ARRIVAL)
+        cards = screen_delivery(feed, facts.period)
         require_columns(messages, MESSAGE_SCHEMA.names)
-
-        cards = screen(feed, facts.period, ARRIVAL)
-        with (
-            _unambiguous_rows(export, facts, "core", "core") as (core, core_intake),
-            cached(screen_messages(messages, facts.period).withColumnRenamed("message_id", "record_id")) as instant,
-        ):
-            intakes = {"core": core_intake}
-            offers = core.select(*CORE_COLUMNS, F.lit("core").alias("source"))
-            for name, screened in (("cards", cards), ("instant", instant)):
-                intakes[name] = quarantine(facts, screened, name, name)
-                records = accepted(screened).withColumn("source", F.lit(name))
-                offers = offers.unionByName(records, allowMissingColumns=True)
-
-            loaded = Observation()
-            per_source = (F.count_if(F.col("source") == name).alias(name) for name in SOURCES)
-            report.rows_loaded = facts.replace(_best_offers(offers).observe(loaded, *per_source))
+        instant = screen_messages(messages, facts.period).withColumnRenamed("message_id", "record_id")
+
+        intakes = {}
+        core, intakes["core"] = _unambiguous_rows(export, facts, "core", "core")
+        offers = core.select(*CORE_COLUMNS, F.lit("core").alias("source"))
+        for name, screened in (("cards", _staged(cards)), ("instant", _staged(instant))):
+            intakes[name] = quarantine(facts, screened, name, name)
+            offers = offers.unionByName(accepted(screened).withColumn("source", F.lit(name)), allowMissingColumns=True)
+
+        loaded = Observation()
+        per_source = (F.count_if(F.col("source") == name).alias(name) for name in SOURCES)
+        report.rows_loaded = facts.replace(_best_offers(offers).observe(loaded, *per_source))
         for name, intake in intakes.items():
             report.rows_extracted += intake.rows_extracted
             report.rows_rejected += intake.rows_rejected
@@ -121,6 +115,15 @@ def load_sources(export: DataFrame, feed: DataFrame, messages: DataFrame, facts:
     return report
 
 
+def receive(delivery: DataFrame, facts: FactTable, report: RunReport) -> tuple[DataFrame, Intake]:
+    """Quarantine a delivery's rejected records, and return the others with what was found. It may be empty."""
+    screened = _staged(screen_delivery(delivery, facts.period))
+    intake = quarantine_delivery(facts, screened, "delivery", report.source)
+    report.rows_extracted, report.rows_rejected = intake.rows_extracted, intake.rows_rejected
+    report.details["months"] = intake.months
+    return accepted(screened), intake
+
+
 def _best_offers(offers: DataFrame) -> DataFrame:
     """Per key, the latest record of the first source that has any, and ``n_sources``, all from one shuffle."""
     precedence = F.array_position(F.lit(list(SOURCES)), F.col("source"))
@@ -128,36 +131,31 @@ def _best_offers(offers: DataFrame) -> DataFrame:
     return last_per_key(offers, KEY, [-precedence, *ARRIVAL], n_sources.alias("n_sources"))
 
 
-def _receive(delivery: DataFrame, facts: FactTable, report: RunReport) -> tuple[DataFrame, Intake]:
-    """Quarantine a delivery's rejected records, and return the others with what was found. It may be empty."""
-    require_columns(delivery, REQUIRED_HEADERS + ARRIVAL)
-    screened = screen(delivery, facts.period, ARRIVAL)
-    intake = quarantine(facts, screened, "delivery", report.source)
-    report.rows_extracted, report.rows_rejected, report.details["months"] = intake
-    return accepted(screened), intake
+def _staged(screened: DataFrame) -> DataFrame:
+    """Screened records, stored; only the rejected ones need to be kept as they were delivered."""
+    return written(screened.withColumn("delivered", F.when(F.col("reason").isNotNull(), F.col("delivered"))))
 
 
 def _replace_months(
     export: DataFrame, facts: FactTable, months: list[date] | None, strict: bool, report: RunReport
 ) -> None:
-    with _unambiguous_rows(export, facts, "export", report.source) as (rows, intake):
-        report.rows_extracted, report.rows_rejected = intake.rows_extracted, intake.rows_rejected
-        if strict and intake.rows_rejected:
-            raise RejectedRowsError(f"{intake.rows_rejected} row(s) were rejected; see the quarantine of {facts.name}")
-        draft = facts.draft(rows)
+    rows, intake = _unambiguous_rows(export, facts, "export", report.source)
+    report.rows_extracted, report.rows_rejected = intake.rows_extracted, intake.rows_rejected
+    if strict and intake.rows_rejected:
+        raise RejectedRowsError(f"{intake.rows_rejected} row(s) were rejected; see the quarantine of {facts.name}")
+    draft = facts.draft(rows)
     facts.table.publish(draft, months)
     report.rows_loaded = draft.n_rows
     report.details["rows_repeated"] = intake.rows_accepted - draft.n_rows
 
 
-@contextmanager
-def _unambiguous_rows(
-    export: DataFrame, facts: FactTable, source: str, load_id: str
-) -> Iterator[tuple[DataFrame, Intake]]:
-    """Quarantine an export's faulty and conflicting rows, and hold the others, one per key, for a block."""
-    screened = screen(export, facts.period)
-    with cached(collapse_repeats(accepted(screened), KEY)) as keys:
-        conflicts = Measured.of(keys.where("conflicting").select(*KEY, "conflicting"))
-        reason = F.coalesce("reason", F.when(F.col("conflicting"), "key_conflict"))
-        judged = join_lookup(screened, conflicts, KEY).withColumn("reason", reason)
-        yield keys.where("NOT conflicting").drop("conflicting"), quarantine(facts, judged, source, load_id)
+def _unambiguous_rows(export: DataFrame, facts: FactTable, source: str, load_id: str) -> tuple[DataFrame, Intake]:
+    """Quarantine an export's faulty and conflicting rows, and return the others, one per key.
+
+    Repeated keys are found from the keys and a hash alone. While they are few, no other whole row is shuffled.
+    """
+    screened = written(screen(export, facts.period))
+    judged = join_lookup(screened, Measured.of(repeated_keys(accepted(screened), KEY)), KEY)
+    judged = judged.withColumn("reason", F.coalesce("reason", F.when(F.col("conflicting"), "key_conflict")))
+    single, repeated = (accepted(judged).where(which) for which in ("conflicting IS NULL", "NOT conflicting"))
+    return single.union(repeated.distinct()).drop("conflicting"), quarantine(facts, judged, source, load_id)

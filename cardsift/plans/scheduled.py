@@ -1,23 +1,22 @@
 """The recurring jobs: the nightly merge with its statistics, and catching up on daily loads."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.cleaning.screening import Intake, accepted, screen
-from cardsift.functions.clock import Period, as_utc, utc_date, utc_month
+from cardsift.cleaning.screening import Intake, accepted, screen_delivery
+from cardsift.functions.clock import HOUR, Period, as_utc, next_month, utc_date, utc_month
 from cardsift.plans.fact_loads import merge_delivery
 from cardsift.plans.run_report import RunReport, reporting
-from cardsift.reports.periods import monthly_figures
-from cardsift.schema import ARRIVAL, KEY, MONTH, REQUIRED_HEADERS
+from cardsift.plans.statistics import refresh_statistics
+from cardsift.schema import KEY
 from cardsift.session import literal_rows
 from cardsift.sinks.fact_table import FactTable
-from cardsift.sinks.quarantine import quarantine
+from cardsift.sinks.quarantine import quarantine, quarantine_delivery
 from cardsift.sinks.warehouse import Table
-from cardsift.sources.validation import require_columns
 
 _LOG_COLUMNS = (
     "run_date date, rows_extracted bigint, rows_rejected bigint, months array<date>, "
@@ -38,20 +37,6 @@ class DailyRun:
     table_rows: int = 0
 
 
-def statistics_table(facts: FactTable) -> Table:
-    """The stored monthly fraud figures of a fact table."""
-    return facts.warehouse.table(f"{facts.name}_monthly", partition_by=MONTH)
-
-
-def refresh_statistics(facts: FactTable, months: Collection[date]) -> None:
-    """Recompute the figures of ``months``, and of stored months that have none yet, reading only those."""
-    statistics = statistics_table(facts)
-    known = set(map(date.fromisoformat, statistics.partitions())) if statistics.exists() else set()
-    due = set(months) | (set(facts.months()) - known)
-    if due or not known:
-        statistics.replace(monthly_figures(facts.read(due)), due)
-
-
 def nightly_load(delivery: DataFrame, facts: FactTable, load_id: str = "delivery") -> RunReport:
     """Merge a delivery and, once that has succeeded, refresh the statistics of the months that it touched."""
     with reporting("nightly_load", load_id) as report:
@@ -75,19 +60,21 @@ def catch_up(
     A merge rewrites whole months, so up to ``days_per_merge`` days of a backlog share one. Table and log come out as
     if each day had been merged alone. The days' counts are logged as ``started`` before the table changes and as
     ``finished`` after. A run that finds started days repeats their merge, which is harmless, and keeps their counts,
-    which could no longer be taken.
+    which could no longer be taken. Records without a time of arrival belong to no day and are quarantined.
     """
     with reporting("catch_up", f"{first or 'first day'} to {last or 'last day'}") as report:
         facts.table.check_usable()
-        require_columns(feed, REQUIRED_HEADERS + ARRIVAL)
+        records = screen_delivery(feed, facts.period).withColumn("run_date", utc_date(F.col("received_at")))
         facts.create()
-        records = screen(feed, facts.period, ARRIVAL).withColumn("run_date", utc_date(F.col("received_at")))
+        undated = records.where(F.col("received_at").isNull())
+        if not undated.isEmpty():
+            report.details["rows_undated"] = quarantine_delivery(facts, undated, "delivery", "undated").rows_rejected
 
         started, runs = _read_log(facts)
         if runs:
             _merge_days(records, facts, runs)
 
-        pending = records.where(~F.col("run_date").isin(started))
+        pending = records.dropna(subset="received_at").where(~F.col("run_date").isin(started))
         if first:
             pending = pending.where(F.col("received_at") >= as_utc(first))
         if last:
@@ -100,7 +87,9 @@ def catch_up(
             _merge_days(records, facts, days)
             runs += days
 
-        report.rows_extracted, report.rows_rejected, report.details["months"] = _intake_of(runs)
+        intake = _intake_of(runs)
+        report.rows_extracted, report.rows_rejected = intake.rows_extracted, intake.rows_rejected
+        report.details["months"] = intake.months
         report.rows_loaded = sum(run.keys_inserted + run.keys_matched for run in runs)
         report.details["days"] = [run.run_date for run in runs]
     return report
@@ -142,14 +131,17 @@ def _records_of(records: DataFrame, days: Sequence[DailyRun]) -> DataFrame:
 
 
 def _intake_of(days: Sequence[DailyRun]) -> Intake:
+    """The log knows only the days' months, so all hours of those count as touched."""
     months = sorted({month for day in days for month in day.months})
-    return Intake(sum(day.rows_extracted for day in days), sum(day.rows_rejected for day in days), months)
+    edges = ([int(as_utc(edge).timestamp()) // HOUR for edge in (month, next_month(month))] for month in months)
+    hours = [hour for start, end in edges for hour in range(start, end)]
+    return Intake(sum(day.rows_extracted for day in days), sum(day.rows_rejected for day in days), hours)
 
 
 def _count_keys(records: DataFrame, facts: FactTable, days: Sequence[DailyRun]) -> None:
     """Fill in the days' key counts. A new key is inserted on the first day that brings it and matched on later ones."""
     due = accepted(_records_of(records, days))
-    stored = facts.keys_near(due, _intake_of(days)).withColumn("stored", F.lit(True))
+    stored = facts.rows_near(due, _intake_of(days)).select(*KEY, F.lit(True).alias("stored"))
     is_insert = F.col("stored").isNull() & (F.col("run_date") == F.array_min("run_dates"))
     counts = (
         due.groupBy(*KEY)

@@ -7,17 +7,14 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.cleaning.screening import accepted, screen
+from cardsift.cleaning.screening import accepted, screen_delivery
 from cardsift.plans.run_report import RunReport, reporting
-from cardsift.schema import ARRIVAL, MONTH
-from cardsift.sinks.fact_table import FactTable
+from cardsift.schema import MONTH
+from cardsift.sinks.fact_table import FILE_ORDER, FactTable
 from cardsift.sinks.quarantine import draft_quarantine, quarantine_table, quarantined_records
 
 FILE_BYTES = 256 << 20
 
-# Most reports ask for fraud or for a span of time. In this order, Parquet's statistics let them skip the rest.
-_FILE_ORDER = ("isfraud", "transactiondt", "transactionid")
-
 
 def readmit(facts: FactTable, load_id: str, repair: Callable[[DataFrame], DataFrame] | None = None) -> RunReport:
     """Screen a delivery's quarantined records again, after a ``repair`` or for a longer period, and merge the sound.
@@ -28,7 +25,7 @@ def readmit(facts: FactTable, load_id: str, repair: Callable[[DataFrame], DataFr
     with reporting("readmit", load_id) as report:
         facts.table.check_usable()
         records = quarantined_records(facts, load_id)
-        screened = screen(repair(records) if repair else records, facts.period, (*ARRIVAL, "source", "record"))
+        screened = screen_delivery(repair(records) if repair else records, facts.period, ("source", "record"))
         as_delivered = screened.withColumn("delivered", F.parse_json("record"))
         remaining, intake = draft_quarantine(facts, as_delivered, F.col("source"), load_id)
         counts = facts.merge(accepted(screened).drop("record"), intake)
@@ -41,30 +38,30 @@ def readmit(facts: FactTable, load_id: str, repair: Callable[[DataFrame], DataFr
 
 
 def file_layout(facts: FactTable) -> DataFrame:
-    """Per stored month: its rows, and the number and size of its files. No column is read for it."""
-    files = facts.read().groupBy(MONTH, "_metadata.file_path", "_metadata.file_size").count()
+    """Per stored month: the rows in its files, and their number and size. No column is read for it."""
+    facts.create()
+    files = facts.table.live().stored().groupBy(MONTH, "_metadata.file_path", "_metadata.file_size").count()
     return files.groupBy(MONTH).agg(
         F.sum("count").alias("n_rows"), F.count("*").alias("n_files"), F.sum("file_size").alias("n_bytes")
     )
 
 
 def compact(facts: FactTable, file_bytes: int = FILE_BYTES) -> RunReport:
-    """Rewrite the months that have at least twice the files they need, as appends and streams leave them.
+    """Rewrite the months that have patches or at least twice the files they need, as appends and streams leave them.
 
-    A month needs a file per ``file_bytes``, or per bucket if the table has any. The new files are ordered by flag
-    and time, which serves as the table's index.
+    A month needs a file per ``file_bytes``, or per bucket if the table has any. Without buckets, each new file holds
+    a range of flag and time of its own, so searches skip whole files.
     """
     with reporting("compact", facts.name) as report:
         facts.table.check_usable()
         buckets, due = facts.table.buckets, {}
+        patched = {part.partition for part in facts.table.parts() if part.is_patch}
         for month, _, n_files, n_bytes in file_layout(facts).collect():
             needed = buckets.number if buckets else ceil(n_bytes / file_bytes)
-            if n_files >= 2 * needed:
+            if n_files >= 2 * needed or str(month) in patched:
                 rows = facts.read([month])
-                due[month] = facts.table.by_bucket(rows) if buckets else rows.repartitionByRange(needed, *_FILE_ORDER)
+                due[month] = facts.table.by_bucket(rows) if buckets else rows.repartitionByRange(needed, *FILE_ORDER)
         if due:
-            draft = facts.table.draft(reduce(DataFrame.union, due.values()), _FILE_ORDER)
-            facts.table.publish(draft, due)
-            report.rows_extracted = report.rows_loaded = draft.n_rows
+            report.rows_extracted = report.rows_loaded = facts.table.replace(reduce(DataFrame.union, due.values()), due)
         report.details["months"] = sorted(due)
     return report

@@ -1,5 +1,6 @@
 """The month-partitioned fact table, with one row per transaction id and time."""
 
+import dataclasses
 from collections.abc import Collection, Mapping
 from datetime import date
 from itertools import accumulate
@@ -9,15 +10,19 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardsift.cleaning.screening import Intake
-from cardsift.functions.clock import STORED_PERIOD, Period, utc_month
+from cardsift.functions.clock import STORED_PERIOD, Period, in_hours, utc_month
 from cardsift.operators.lookup import fits_broadcast
 from cardsift.operators.versions import first_per_key, last_per_key
 from cardsift.schema import ARRIVAL, CORE_COLUMNS, FACT_SCHEMA, KEY, MONTH
+from cardsift.session import checkpointed
 from cardsift.sinks.warehouse import Draft, Warehouse
 
 # Which delivered record a row came from and what that record did to it; null for rows from an export.
 DELIVERY_LINEAGE = {"received_at": "timestamp", "record_id": "bigint", "change_kind": "string"}
 
+# Most searches ask for fraud or for a span of time. In this order, Parquet's statistics let them skip the rest.
+FILE_ORDER = ("isfraud", "transactiondt", "transactionid")
+
 _KEY_BYTES = 16
 
 
@@ -30,11 +35,12 @@ class MergeCounts(NamedTuple):
 
 
 class FactTable:
-    """Writes screened rows, touching only the months that they fall in.
+    """Writes screened rows in ``FILE_ORDER``, touching only the months that they fall in.
 
     ``period`` is the span of time for which the table takes rows, and ``lineage`` names the columns that it
     keeps beside the nine of a transaction. A table that is created with ``buckets`` is matched with deliveries of
     any size where it lies. That suits large nightly loads but not streams, since each append adds a file per bucket.
+    ``load_date`` dates the versions that loads publish, if they are not today's.
     """
 
     def __init__(
@@ -44,11 +50,13 @@ class FactTable:
         period: Period = STORED_PERIOD,
         lineage: Mapping[str, str] = DELIVERY_LINEAGE,
         buckets: int | None = None,
+        load_date: date | None = None,
     ):
         self.warehouse = warehouse
         self.name = name
         self.period = period
-        self.table = warehouse.table(name, partition_by=MONTH).bucketed_by(KEY, buckets)
+        table = warehouse.table(name, partition_by=MONTH).bucketed_by(KEY, buckets)
+        self.table = dataclasses.replace(table, sorted_by=FILE_ORDER, key=KEY, load_date=load_date)
         self.columns = {**{field.name: field.dataType.simpleString() for field in FACT_SCHEMA}, **lineage}
 
     def create(self) -> None:
@@ -72,17 +80,21 @@ class FactTable:
         """Let rows with unique keys take the place of all stored ones, and return their number."""
         return self.table.replace(self._laid_out(rows))
 
+    def overlay(self, rows: DataFrame) -> int:
+        """Let ``rows`` hide the stored rows of their keys, rewriting no month, and return their number."""
+        return self.table.patch(self._laid_out(rows))
+
     def append_new(self, records: DataFrame, intake: Intake) -> int:
         """Append the earliest record of each key that is not stored yet, and return their number.
 
-        Of the stored rows, only the keys in the months of ``intake`` are read. Doing it again appends nothing.
+        Of the stored rows, only the keys in the hours of ``intake`` are read. Doing it again appends nothing.
         """
         self.create()
         if not intake.rows_accepted:
             return 0
         new = first_per_key(records, KEY, ARRIVAL)
         if set(intake.months) & set(self.months()):
-            new = new.join(self.keys_near(records, intake), list(KEY), "left_anti")
+            new = new.join(self.rows_near(records, intake), list(KEY), "left_anti")
         return self.table.append(self._laid_out(new.withColumn("change_kind", F.lit("inserted"))))
 
     def merge(self, records: DataFrame, intake: Intake) -> MergeCounts:
@@ -92,53 +104,72 @@ class FactTable:
         """
         self.create()
         if not intake.rows_accepted:
+            self.table.replace(self.read([]), [])
             return MergeCounts()
         affected, unaffected = self._split_stored(records, intake)
-        body = F.struct(*(name for name in self.columns if name not in KEY))
-        stored = affected.select(*KEY, body.alias("old"))
-        delivered = self._laid_out(last_per_key(records, KEY, ARRIVAL)).select(*KEY, body.alias("new"))
-
-        values = [name for name in CORE_COLUMNS if name not in KEY]
-        is_delivered = F.col("new").isNotNull()
-        applies = is_delivered & (_fields("new", ARRIVAL) > _fields("old", ARRIVAL))
-        kind = (
-            F.when(F.col("old").isNull(), "inserted")
-            .when(applies & (_fields("new", values) != _fields("old", values)), "updated")
-            .when(is_delivered, "unchanged")
-        )
-        row = F.when(applies, F.col("new").withField("change_kind", F.col("kind"))).otherwise(F.col("old"))
-
         counts = Observation()
         merged = (
-            stored.join(delivered, list(KEY), "full")
-            .withColumn("kind", kind)
-            .select(*KEY, "kind", row.alias("row"))
-            .unionByName(unaffected.select(*KEY, body.alias("row")), allowMissingColumns=True)
+            self._matched(affected, records, "full")
+            .select(*KEY, "kind", F.coalesce("new", "old").alias("row"))
+            .unionByName(unaffected.select(*KEY, self._body().alias("row")), allowMissingColumns=True)
             .observe(counts, *(F.count_if(F.col("kind") == name).alias(name) for name in MergeCounts._fields))
         )
         self.table.replace(self._conformed(merged.select(*KEY, "row.*")), intake.months)
         return MergeCounts(**counts.get)
 
-    def keys_near(self, records: DataFrame, intake: Intake) -> DataFrame:
-        """Stored keys, among which are all that ``records`` have too."""
+    def patch(self, records: DataFrame, intake: Intake) -> DataFrame:
+        """Like :meth:`merge`, but write only the changed rows, and return their keys with the ``old`` and ``new`` rest.
+
+        That suits small, frequent batches. Compaction folds the patches into their months.
+        """
+        self.create()
+        changes = checkpointed(self._matched(self.rows_near(records, intake), records, "right").dropna(subset="new"))
+        self.overlay(changes.select(*KEY, "new.*"))
+        return changes.drop("kind")
+
+    def rows_near(self, records: DataFrame, intake: Intake) -> DataFrame:
+        """Stored rows of the records' hours, among which are all that share a key with one of them."""
         affected, _ = self._split_stored(records, intake)
-        return affected.select(*KEY)
+        return affected.where(in_hours("transactiondt", intake.hours))
+
+    def _matched(self, stored: DataFrame, records: DataFrame, how: str) -> DataFrame:
+        """Per key: the ``old`` row, the ``new`` one if a record is later than that, and the ``kind`` of change."""
+        delivered = self._laid_out(last_per_key(records, KEY, ARRIVAL)).select(*KEY, self._body().alias("new"))
+        values = [name for name in CORE_COLUMNS if name not in KEY]
+        is_delivered, is_unknown = F.col("new").isNotNull(), F.col("old").isNull()
+        applies = is_delivered & (is_unknown | (_fields("new", ARRIVAL) > _fields("old", ARRIVAL)))
+        kind = (
+            F.when(is_unknown, "inserted")
+            .when(applies & (_fields("new", values) != _fields("old", values)), "updated")
+            .when(is_delivered, "unchanged")
+        )
+        return (
+            stored.select(*KEY, self._body().alias("old"))
+            .join(delivered, list(KEY), how)
+            .withColumn("kind", kind)
+            .withColumn("new", F.when(applies, F.col("new").withField("change_kind", F.col("kind"))))
+        )
 
     def _split_stored(self, records: DataFrame, intake: Intake) -> tuple[DataFrame, DataFrame]:
         """The stored rows of the records' months: those that may share a key with a record, and those that do not.
 
         A delivery mostly falls in one month, with a few corrections for many others. The keys of those quiet months
-        are broadcast, so that a few records never cause a shuffle of a whole month.
+        are broadcast, so that a few records never cause a shuffle of a whole month, and the scan for their partners
+        skips all but the records' hours.
         """
         quiet = [] if self.table.buckets else _quiet_months(records, intake)
         stored, is_quiet = self.read(intake.months), F.col(MONTH).isin(quiet)
         if not quiet:
             return stored, stored.limit(0)
         keys = F.broadcast(records.where(utc_month(F.col("transactiondt")).isin(quiet)).select(*KEY))
-        affected, unaffected = (stored.where(is_quiet).join(keys, list(KEY), how) for how in ("left_semi", "left_anti"))
+        is_near = in_hours("transactiondt", intake.hours)
+        affected = stored.where(is_quiet & is_near).join(keys, list(KEY), "left_semi")
         if len(quiet) < len(intake.months):
             affected = affected.unionByName(stored.where(~is_quiet))
-        return affected, unaffected
+        return affected, stored.where(is_quiet).join(keys, list(KEY), "left_anti")
+
+    def _body(self) -> Column:
+        return F.struct(*(name for name in self.columns if name not in KEY))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return self.table.by_bucket(self._conformed(rows))

@@ -1,16 +1,16 @@
 """The quarantine: rejected rows as they were delivered, with the reason.
 
-Each load owns a partition and replaces it, so a rerun does not list a row twice.
+Rows are filed under the name of their load. An export replaces its table, and so its rejected rows replace those
+under its name. A delivery adds to the table, and its rejected records join those of earlier deliveries of that name.
+Either way a rerun lists no row twice.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardsift.cleaning.screening import Intake
 from cardsift.errors import SourceError
-from cardsift.functions.clock import EXACT_JSON_TIMES, utc_month
+from cardsift.functions.clock import EXACT_JSON_TIMES, unix_hour
 from cardsift.schema import CORE_COLUMNS
 from cardsift.sinks.fact_table import FactTable
 from cardsift.sinks.warehouse import Draft, Table
@@ -33,6 +33,18 @@ def quarantine(facts: FactTable, screened: DataFrame, source: str, load_id: str
     return intake
 
 
+def quarantine_delivery(facts: FactTable, screened: DataFrame, source: str, load_id: str) -> Intake:
+    """Like :func:`quarantine`, but keep what is filed under ``load_id`` and add the records that it lacks."""
+    table = quarantine_table(facts)
+    draft, intake = draft_quarantine(facts, screened, source, load_id)
+    if load_id in table.partitions():
+        filed = table.read().where(F.col("load_id") == load_id)
+        table.append(table.drafted(draft).join(filed, "record", "left_anti"))
+    else:
+        table.publish(draft, [load_id])
+    return intake
+
+
 def draft_quarantine(
     facts: FactTable, screened: DataFrame, source: str | Column, load_id: str | Column
 ) -> tuple[Draft, Intake]:
@@ -44,17 +56,16 @@ def draft_quarantine(
         "reason",
         F.when(is_rejected, F.to_json("delivered", EXACT_JSON_TIMES)).alias("record"),
         F.lit(load_id).alias("load_id"),
-        F.when(~is_rejected, utc_month(F.col("transactiondt"))).alias("month"),
+        F.when(~is_rejected, unix_hour(F.col("transactiondt"))).alias("hour"),
     ).observe(
         stock,
         F.count("*").alias("rows_extracted"),
         F.count("reason").alias("rows_rejected"),
-        F.array_join(F.collect_set("month").cast("array<string>"), " ").alias("months"),
+        F.array_join(F.collect_set("hour").cast("array<string>"), " ").alias("hours"),
     )
-    draft = quarantine_table(facts).draft(judged.where(is_rejected).drop("month"))
+    draft = quarantine_table(facts).draft(judged.where(is_rejected).drop("hour"))
     found = stock.get
-    months = sorted(map(date.fromisoformat, found["months"].split()))
-    return draft, Intake(found["rows_extracted"], found["rows_rejected"], months)
+    return draft, Intake(found["rows_extracted"], found["rows_rejected"], sorted(map(int, found["hours"].split())))
 
 
 def quarantined_records(facts: FactTable, load_id: str) -> DataFrame:
@@ -64,6 +75,6 @@ def quarantined_records(facts: FactTable, load_id: str) -> DataFrame:
         raise SourceError(f"Nothing has been loaded into {facts.name}")
     stored = table.read().where(F.col("load_id") == load_id)
     records = stored.select("source", "record", F.inline(F.array(F.from_json("record", _RECORD, EXACT_JSON_TIMES))))
-    if not records.where(F.col("record_id").isNull()).isEmpty():
+    if records.dropna(subset="record_id").isEmpty() and not stored.isEmpty():
         raise SourceError(f"{load_id} was no delivery of numbered records; repair its source and load that again")
     return records

@@ -1,30 +1,45 @@
-"""Parquet tables in Spark's catalog, replaced by writing first and pointing the catalog at the result afterwards.
+"""Parquet tables in Spark's catalog, in which every write appears whole or not at all.
 
-An overwrite in place deletes the old files before the new ones are safe. Here new rows go to a folder of their own,
-a *draft*, which the job may still check and abandon. Publishing is one ``ALTER TABLE`` per partition. Whenever a
-job stops, each partition is either as it was or complete, and readers that are under way keep their files.
-Nothing is ever deleted; :meth:`Table.superseded_folders` names what a retention policy may clear.
+New rows go to a folder of their own, a *segment*, which stays a *draft* while the job may still check and abandon it.
+A *version* of a table is an external table that lists folders of such segments as its partitions, and the table's own
+name is a view of the live version. One catalog statement makes a write visible:
+
+- rows that only add are registered with the live version by one ``ALTER TABLE``;
+- rows that replace others are registered with a successor, beside all that stays, and one ``ALTER VIEW`` moves there.
+
+No file changes once it is written, so readers that are under way are not disturbed, and earlier versions stay
+readable until :mod:`cardsift.plans.retention` expires them.
 """
 
 import dataclasses
+import re
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from datetime import UTC, datetime
+from dataclasses import dataclass, field
+from datetime import UTC, date, datetime
 from enum import StrEnum
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.errors import TargetError
+from cardsift.folders import OwnFolders, require_folder, subfolders
 from cardsift.functions.text import quoted_name
 from cardsift.operators.lookup import narrowed_to
 from cardsift.session import WIDE_ROWS, configured, shared_folder
 
+_SEGMENT = "load_segment"
+_PATCH = "-patch"
+_WRITING = {
+    **WIDE_ROWS,
+    # Parquet keeps no statistics of timestamps in Spark's default format.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Rows that are only copied must still be read bucket by bucket, or each file would be copied by itself.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+}
+
 
 class Mode(StrEnum):
     """What a load does if its table exists already."""
@@ -41,56 +56,157 @@ class Buckets(NamedTuple):
     key: tuple[str, ...]
 
 
+class Part(NamedTuple):
+    """One segment's rows of one partition. ``path`` is relative to the table's folder."""
+
+    path: str
+
+    @property
+    def keys(self) -> dict[str, str]:
+        return {name: unquote(value) for name, _, value in (level.partition("=") for level in self.path.split("/"))}
+
+    @property
+    def segment(self) -> str:
+        return self.keys[_SEGMENT]
+
+    @property
+    def partition(self) -> str | None:
+        return next((value for name, value in self.keys.items() if name != _SEGMENT), None)
+
+    @property
+    def is_patch(self) -> bool:
+        return self.segment.endswith(_PATCH)
+
+
 @dataclass(frozen=True)
 class Draft:
     """Rows that are written in full but that no reader sees yet."""
 
     folder: str
+    parts: list[Part]
     columns: dict[str, str]
     n_rows: int
 
 
+@dataclass(frozen=True)
+class Version:
+    """One state of a table, which is a catalog table of its own."""
+
+    spark: SparkSession
+    table_name: str
+    number: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.table_name}__v{self.number}"
+
+    def parts(self) -> list[Part]:
+        """The folders that it consists of."""
+        return sorted(Part(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
+
+    def stored(self) -> DataFrame:
+        """All rows in its files, also those that a patch hides."""
+        return self.spark.table(self.name).drop(_SEGMENT)
+
+    def properties(self) -> dict[str, str]:
+        """Among them ``published_on``, and ``expired`` once its files may be gone."""
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+
+    def add(self, parts: Sequence[Part]) -> None:
+        """Register ``parts``, all in one call to the catalog."""
+        if parts:
+            specs = (", ".join(f"{name} = {_sql_text(value)}" for name, value in part.keys.items()) for part in parts)
+            with configured(self.spark, {"spark.sql.addPartitionInBatch.size": str(len(parts))}):
+                self.spark.sql(f"ALTER TABLE {self.name} ADD " + " ".join(f"PARTITION ({spec})" for spec in specs))
+
+    def expire(self) -> None:
+        """Take it off the table's readable versions."""
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES (expired = 'true')")
+
+    def forget(self) -> None:
+        """Drop its catalog entry, which touches no file."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
+
 @dataclass(frozen=True)
 class Table:
-    """A catalog table whose files lie below ``folder``, partitioned by at most one column."""
+    """A table whose files lie below ``folder``, partitioned by at most one column, each file ``sorted_by`` some.
+
+    A table with a ``key`` takes patches, and gets a version for every :meth:`publish`; others get one only when rows
+    are replaced. Versions bear the ``load_date``, by default today's.
+    """
 
     spark: SparkSession
     name: str
     folder: str
     partition_by: str | None = None
     buckets: Buckets | None = None
+    sorted_by: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
+    load_date: date | None = None
+    own_folders: OwnFolders = field(default_factory=OwnFolders, compare=False, repr=False)
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name)
 
-    def read(self) -> DataFrame:
-        """The published rows, including what other sessions have published."""
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The published rows, including what other sessions have published, or those of an earlier ``version``."""
+        if version:
+            return self.spark.sql(self._rows_sql(version, version.parts()))
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def live(self) -> Version | None:
+        """The version that readers see, if the table exists."""
+        if not self.exists():
+            return None
+        shown = re.search(r"FROM (\S+)__v(\d+)\b", _details(self.spark, self.name).get("View Text", ""))
+        if not shown or shown[1].lower() != self.name.lower():
+            raise TargetError(f"{self.name} was not made by a load, so loads do not write it")
+        return Version(self.spark, self.name, int(shown[2]))
+
+    def known_versions(self) -> list[Version]:
+        """All versions in the catalog, oldest first, also expired ones and one that a load has yet to publish."""
+        database, _, name = self.name.lower().rpartition(".")
+        listed = self.spark.sql(f"SHOW TABLES IN {database} LIKE '{name}__v*'").collect()
+        numbers = (row.tableName.removeprefix(f"{name}__v") for row in listed)
+        return [Version(self.spark, self.name, number) for number in sorted(int(n) for n in numbers if n.isdigit())]
+
+    def versions(self) -> list[Version]:
+        """The versions that can be read, oldest first. The last is the live one."""
+        live = self.live()
+        published = [version for version in self.known_versions() if live and version.number <= live.number]
+        return [version for version in published if "expired" not in version.properties()]
+
+    def parts(self) -> list[Part]:
+        """The live version's parts."""
+        live = self.live()
+        return live.parts() if live else []
+
     def partitions(self) -> list[str]:
         """The values of the partition column that have a partition, as text."""
-        return [_partition_value(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+        return sorted({part.partition for part in self.parts()})
 
     def bucketed_by(self, key: Sequence[str], number: int | None) -> "Table":
         """This table with ``number`` buckets, if any. Once it exists, it keeps those that it was created with."""
-        if self.exists():
-            number = int(self._details().get("Num Buckets", 0))
+        if live := self.live():
+            number = int(_details(self.spark, live.name).get("Num Buckets", 0))
         return dataclasses.replace(self, buckets=Buckets(number, tuple(key)) if number else None)
 
     def by_bucket(self, rows: DataFrame) -> DataFrame:
         """``rows`` with one task per bucket, so that not every task writes to every bucket."""
         return rows.repartition(self.buckets.number, *self.buckets.key) if self.buckets else rows
 
+    def companion(self, suffix: str) -> "Table":
+        """An unpartitioned table beside this one, whose name ends in ``suffix``."""
+        return Table(self.spark, f"{self.name}_{suffix}", f"{self.folder}_{suffix}", own_folders=self.own_folders)
+
     def check_usable(self, mode: Mode = Mode.REPLACE) -> None:
         """Fail before any data is read if the table could not be written in this mode."""
-        if self.exists():
-            if Mode(mode) is Mode.FAIL:
-                raise TargetError(f"Table {self.name} exists already")
-            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise TargetError(f"{self.name} is a view or a managed table, which loads do not write")
-        _require_folder(self.spark, self.folder)
+        if self.live() and Mode(mode) is Mode.FAIL:
+            raise TargetError(f"Table {self.name} exists already")
+        require_folder(self.spark, self.folder)
 
     def require_partition_column(self) -> str:
         """The partition column, for jobs that replace single partitions."""
@@ -98,34 +214,21 @@ class Table:
             raise TargetError(f"{self.name} must have a partition column")
         return self.partition_by
 
-    def create(self, columns: dict[str, str] | str, location: str | None = None) -> None:
-        """Create the table unless it exists; ``columns`` map names to types, or list both as SQL does."""
-        if isinstance(columns, dict):
-            columns = ", ".join(f"{quoted_name(name)} {kind}" for name, kind in columns.items())
-        layout = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
-        if self.buckets:
-            layout += f" CLUSTERED BY ({', '.join(self.buckets.key)}) INTO {self.buckets.number:d} BUCKETS"
-        location = location or _require_folder(self.spark, self.base_folder)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {layout} LOCATION {_sql_text(location)}"
-        )
-
-    @property
-    def base_folder(self) -> str:
-        """Where appended rows go until a draft takes the place of their partition."""
-        return f"{self.folder}/base"
+    def create(self, columns: dict[str, str] | str) -> None:
+        """Create the table, empty, unless it exists; ``columns`` map names to types, or list both as SQL does."""
+        if not self.exists():
+            self._succeed(0, columns, [])
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows``, matching columns by name, and return their number."""
-        self.create(dict(rows.dtypes))
-        names = self.read().columns
-        if set(names) != set(rows.columns):
-            raise TargetError(f"Columns differ from those of {self.name}: {sorted(set(names) ^ set(rows.columns))}")
-        counted, size = _counted(rows.select(*map(quoted_name, names)))
-        with configured(rows.sparkSession, WIDE_ROWS):
-            counted.write.insertInto(self.name)
-        self.spark.catalog.refreshTable(self.name)
-        return size.get["rows"]
+        if live := self.live():
+            columns = dict(live.stored().dtypes)
+            if columns.keys() != set(rows.columns):
+                raise TargetError(f"Columns differ from those of {self.name}: {sorted(columns.keys() ^ rows.columns)}")
+            rows = rows.select(*(F.col(quoted_name(name)).cast(kind) for name, kind in columns.items()))
+        draft = self.draft(rows)
+        self.extend(draft)
+        return draft.n_rows
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Add the rows whose ``key`` is not stored yet, so that doing it twice, or again after a stop, is harmless."""
@@ -133,91 +236,102 @@ class Table:
             rows = rows.join(narrowed_to(self.read(), rows, key), list(key), "left_anti")
         return self.append(rows)
 
+    def patch(self, rows: DataFrame) -> int:
+        """Add ``rows`` and hide all earlier rows of their keys, rewriting none, and return their number.
+
+        Readers pay for it with an anti join until the partition is replaced.
+        """
+        if not self.key:
+            raise TargetError(f"{self.name} has no key to patch by")
+        draft = self._written(rows, _PATCH)
+        self.extend(draft)
+        return draft.n_rows
+
     def replace(self, rows: DataFrame, partitions: Iterable | None = None) -> int:
         """Draft and publish ``rows``, which may be computed from this table, and return their number."""
         draft = self.draft(rows)
         self.publish(draft, partitions)
         return draft.n_rows
 
-    def draft(self, rows: DataFrame, order: Sequence[str] = ()) -> Draft:
-        """Write ``rows`` to a new folder, each file sorted by ``order``."""
-        suffix = uuid4().hex[:12]
-        folder = f"{self.folder}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{suffix}"
-        counted, size = _counted(rows)
-        with configured(rows.sparkSession, WIDE_ROWS):
-            if self.buckets:
-                # Spark writes buckets only for a named table. Dropping that name leaves the files.
-                writer = counted.write.bucketBy(*self.buckets)
-                writer = writer.sortBy(*order) if order else writer
-                writer.saveAsTable(f"{self.name}_draft_{suffix}", "parquet", partitionBy=self.partition_by, path=folder)
-                self.spark.sql(f"DROP TABLE {self.name}_draft_{suffix}")
-            else:
-                ordered = counted.sortWithinPartitions(self.partition_by or order[0], *order) if order else counted
-                ordered.write.parquet(folder, partitionBy=self.partition_by)
-        return Draft(folder, dict(rows.dtypes), size.get["rows"])
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write ``rows`` to a new segment."""
+        return self._written(rows)
+
+    def drafted(self, draft: Draft) -> DataFrame:
+        """The rows of a draft."""
+        return self.spark.read.schema(_columns_sql(draft.columns)).parquet(draft.folder)
+
+    def extend(self, draft: Draft) -> None:
+        """Let a draft with the table's columns join the live rows."""
+        live = self.live()
+        if not live:
+            self._succeed(1, draft.columns, draft.parts)
+            return
+        if any(part.is_patch for part in draft.parts):
+            self.spark.sql(f"ALTER VIEW {self.name} AS {self._rows_sql(live, draft.parts)}")
+        live.add(draft.parts)
 
     def publish(self, draft: Draft, partitions: Iterable | None = None) -> None:
         """Let the draft take the place of the whole table, or only of its own and the named ``partitions``."""
-        is_new = not self.exists()
-        if not is_new and dict(self.read().dtypes) != draft.columns:
-            if partitions is not None:
+        live, kept = self.live(), []
+        if live and partitions is not None:
+            if dict(live.stored().dtypes) != draft.columns:
                 raise TargetError(f"Only a load of the whole table can change the columns of {self.name}")
-            self._redefine(draft)
-            return
-        if is_new:
-            self.create(draft.columns, None if self.partition_by else draft.folder)
-        if self.partition_by:
-            self._swap_partitions(draft, partitions, is_new)
-        elif not is_new:
-            self._alter(f"SET LOCATION {_sql_text(draft.folder)}")
-        self.spark.catalog.refreshTable(self.name)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders of replaced and abandoned drafts. The draft of a load that is running is among them."""
-        # A stream that appends replaces nothing, and lists its partitions in a log of its own, not in the catalog.
-        files, stream_log = _hadoop_path(self.spark, f"{self.base_folder}/_spark_metadata")
-        if files.exists(stream_log):
-            return []
-        folders = _subfolders(self.spark, self.folder)
-        if self.partition_by:
-            folders = [partition for folder in folders for partition in _subfolders(self.spark, folder)]
-            in_use = {self._details(self._partition(value))["Location"] for value in self.partitions()}
-        else:
-            in_use = {self._details()["Location"]}
-        return sorted(set(folders) - in_use)
-
-    def _swap_partitions(self, draft: Draft, partitions: Iterable | None, is_new: bool) -> None:
-        written = {_partition_value(folder): _sql_text(folder) for folder in _subfolders(self.spark, draft.folder)}
-        existing = set() if is_new else set(self.partitions())
-        replaced = existing if partitions is None else existing & set(map(str, partitions))
-        if added := sorted(written.keys() - existing):
-            self._alter("ADD " + " ".join(f"{self._partition(value)} LOCATION {written[value]}" for value in added))
-        for value in sorted(written.keys() & existing):
-            self._alter(f"{self._partition(value)} SET LOCATION {written[value]}")
-        if emptied := sorted(replaced - written.keys()):
-            # Appends make new partitions below the table's location, where a dropped one must not have left files.
-            self._alter(f"SET LOCATION {_sql_text(draft.folder)}")
-            self._alter("DROP " + ", ".join(map(self._partition, emptied)))
-
-    def _redefine(self, draft: Draft) -> None:
-        """Build the table with its new columns under another name, then trade names. No file is touched."""
-        suffix = uuid4().hex[:12]
-        successor = dataclasses.replace(self, name=f"{self.name}_new_{suffix}")
-        successor.publish(draft)
-        self._alter(f"RENAME TO {self.name}_old_{suffix}")
-        successor._alter(f"RENAME TO {self.name}")
-        self.spark.sql(f"DROP TABLE {self.name}_old_{suffix}")
-
-    def _alter(self, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} {change}")
-
-    def _partition(self, value: str) -> str:
-        return f"PARTITION ({self.partition_by} = {_sql_text(value)})"
-
-    def _details(self, partition: str = "") -> dict[str, str]:
-        """What the catalog says of the table. A partition's entries come first and take precedence."""
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {partition}").collect()
-        return {row.col_name: row.data_type for row in reversed(described)}
+            parts, replaced = live.parts(), {*map(str, partitions), *(part.partition for part in draft.parts)}
+            kept = [part for part in parts if part.partition not in replaced]
+            if kept == parts and not self.key:
+                live.add(draft.parts)
+                return
+        self._succeed(live.number + 1 if live else 1, draft.columns, kept + draft.parts)
+
+    def _written(self, rows: DataFrame, suffix: str = "") -> Draft:
+        # A patch hides rows of segments that sort before its own, so it is numbered after all that are live.
+        number = 1 + max((int(part.segment.partition("-")[0]) for part in self.parts()), default=0) if suffix else 0
+        segment = f"{_SEGMENT}={number:09d}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}{suffix}"
+        folder, size = f"{self.folder}/{segment}", Observation()
+        rows = rows.observe(size, F.count("*").alias("rows"))
+        with configured(rows.sparkSession, _WRITING):
+            if self.buckets:
+                # Spark writes buckets only for a named table. Dropping that name leaves the files.
+                name, writer = f"{self.name}__draft_{uuid4().hex[:12]}", rows.write.bucketBy(*self.buckets)
+                writer = writer.sortBy(*self.sorted_by) if self.sorted_by else writer
+                writer.saveAsTable(name, "parquet", partitionBy=self.partition_by, path=folder)
+                self.spark.sql(f"DROP TABLE {name}")
+            else:
+                order = [self.partition_by, *self.sorted_by] if self.partition_by else self.sorted_by
+                ordered = rows.sortWithinPartitions(*order) if self.sorted_by else rows
+                ordered.write.parquet(folder, partitionBy=self.partition_by)
+        paths = [f"{segment}/{name}" for name in subfolders(self.spark, folder)] if self.partition_by else [segment]
+        self.own_folders.record([f"{self.folder}/{path}" for path in paths])
+        return Draft(folder, list(map(Part, paths)), dict(rows.dtypes), size.get["rows"])
+
+    def _succeed(self, number: int, columns: dict[str, str] | str, parts: Sequence[Part]) -> None:
+        """Build a version out of sight, in place of any that a stopped load has left, and then show it."""
+        version = Version(self.spark, self.name, number)
+        layout = f"PARTITIONED BY ({', '.join(filter(None, (_SEGMENT, self.partition_by)))})"
+        if self.buckets:
+            layout += f" CLUSTERED BY ({', '.join(self.buckets.key)}) INTO {self.buckets.number:d} BUCKETS"
+        version.forget()
+        self.spark.sql(
+            f"CREATE TABLE {version.name} ({_columns_sql(columns)}, {_SEGMENT} string) USING parquet {layout} "
+            f"LOCATION {_sql_text(self.folder)} "
+            f"TBLPROPERTIES (published_on = '{self.load_date or datetime.now(UTC):%Y-%m-%d}')"
+        )
+        version.add(parts)
+        self.spark.sql(f"{'ALTER' if self.exists() else 'CREATE'} VIEW {self.name} AS {self._rows_sql(version, parts)}")
+
+    def _rows_sql(self, version: Version, parts: Sequence[Part]) -> str:
+        every_row = f"SELECT * EXCEPT ({_SEGMENT}) FROM {version.name} AS stored"
+        if not any(part.is_patch for part in parts):
+            return every_row
+        if not self.key:
+            raise TargetError(f"{self.name} has patches, so it must be opened with its key")
+        shared = filter(None, (*self.key, self.partition_by))
+        return (
+            f"{every_row} LEFT ANTI JOIN {version.name} AS patch "
+            f"ON endswith(patch.{_SEGMENT}, '{_PATCH}') AND patch.{_SEGMENT} > stored.{_SEGMENT} AND "
+            + " AND ".join(f"patch.{name} = stored.{name}" for name in shared)
+        )
 
 
 @dataclass(frozen=True)
@@ -227,13 +341,14 @@ class Warehouse:
     spark: SparkSession
     database: str
     folder: str
+    own_folders: OwnFolders = field(default_factory=OwnFolders, compare=False, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, database: str, folder: str) -> "Warehouse":
         """Create the database if it is new. Tables outlive the session only if the session's catalog does."""
-        folder = _require_folder(spark, folder)
+        folder = require_folder(spark, folder)
         if not spark.catalog.databaseExists(valid_name(database)):
-            if _subfolders(spark, f"{folder}/tables"):
+            if subfolders(spark, f"{folder}/tables"):
                 raise TargetError(f"{folder} holds tables, but this catalog has no database {database}")
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_sql_text(f'{folder}/managed')}")
         return cls(spark, database, folder)
@@ -250,12 +365,8 @@ class Warehouse:
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """A table of this warehouse, which need not exist yet."""
-        return Table(self.spark, self.qualified(name), f"{self.folder}/tables/{name}", partition_by)
-
-
-def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    size = Observation()
-    return rows.observe(size, F.count("*").alias("rows")), size
+        folder = f"{self.folder}/tables/{name.lower()}"
+        return Table(self.spark, self.qualified(name), folder, partition_by, own_folders=self.own_folders)
 
 
 def valid_name(name: str) -> str:
@@ -265,30 +376,16 @@ def valid_name(name: str) -> str:
     return name
 
 
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _partition_value(path: str) -> str:
-    return unquote(path.rpartition("/")[2].partition("=")[2])
+def _columns_sql(columns: dict[str, str] | str) -> str:
+    if isinstance(columns, str):
+        return columns
+    return ", ".join(f"{quoted_name(name)} {kind}" for name, kind in columns.items())
 
 
-def _hadoop_path(spark: SparkSession, folder: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the catalog says of a table or view. It follows the columns, so none of their names can hide it."""
+    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
 
 
-def _require_folder(spark: SparkSession, folder: str) -> str:
-    """Make the folder if it is absent, and return its full address."""
-    try:
-        files, path = _hadoop_path(spark, folder)
-        if files.mkdirs(path):
-            return files.makeQualified(path).toString()
-    except (Py4JJavaError, PySparkException) as error:
-        raise TargetError(f"Cannot write to {folder}") from error
-    raise TargetError(f"Cannot write to {folder}")
-
-
-def _subfolders(spark: SparkSession, folder: str) -> list[str]:
-    files, path = _hadoop_path(spark, f"{folder}/[^_.]*")
-    return [status.getPath().toString() for status in files.globStatus(path) or [] if status.isDirectory()]
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -14,7 +14,7 @@ from cardsift.functions.clock import DAY, HOUR, export_time, utc_date
 from cardsift.functions.measures import amount_ratio, is_fraud
 from cardsift.functions.numbers import to_money
 from cardsift.models.scorecard import with_score
-from cardsift.operators.lookup import narrowed_to
+from cardsift.operators.lookup import Measured, join_lookup, narrowed_to
 from cardsift.operators.sequences import with_previous
 from cardsift.operators.slices import Slices
 from cardsift.operators.versions import first_per_key, last_per_key
@@ -53,6 +53,9 @@ def signal_card_spikes(
     remembers. Each card's latest payment is kept in ``last_payments`` and not in per-card state, because that would
     send all records of a busy card through one task. That table must be partitioned: each batch stores its own cards
     under its number, and every ``SNAPSHOT_BATCHES`` a batch stores all cards, which makes older partitions needless.
+
+    A record that turns up only after a later one of its card has been counted has missed its place in the sequence.
+    It is set aside in the companion table ``late`` of ``signals``.
     """
     batch_no = last_payments.require_partition_column()
     records = (
@@ -64,19 +67,24 @@ def signal_card_spikes(
     def write(batch: DataFrame, number: int) -> None:
         snapshot = (number - 1) // SNAPSHOT_BATCHES * SNAPSHOT_BATCHES
         history = last_payments.read().where(F.col(batch_no).between(snapshot, number - 1)).drop(batch_no)
-        # A replay makes the state emit its payment again; the arrival shows that it has been counted.
-        counted_until = history.agg(F.max(F.struct(*ARRIVAL))).scalar()
-        payments = checkpointed(batch.where(counted_until.isNull() | (F.struct(*ARRIVAL) > counted_until)))
+        payments = checkpointed(batch.where("is_new").select(*records.columns))
         if number:
             earlier = narrowed_to(history, payments, ["card1"]) if number % SNAPSHOT_BATCHES else history
-            payments = payments.unionByName(checkpointed(last_per_key(earlier, ["card1"], ARRIVAL)))
+            earlier = Measured.of(last_per_key(earlier, ["card1"], ARRIVAL))
+            payments, late = _split_late(payments, earlier)
+            if not late.isEmpty():
+                signals.companion("late").append_missing(late, ["record_id"])
+            payments = checkpointed(payments.unionByName(earlier.rows))
 
         signals.append_missing(_spikes(payments, factor), ["record_id"])
         latest = last_per_key(payments, ["card1"], ARRIVAL).withColumn(batch_no, F.lit(number).cast("bigint"))
         last_payments.replace(latest, [number, *range(snapshot - SNAPSHOT_BATCHES, snapshot)])
 
     last_payments.create({**dict(records.dtypes), batch_no: "bigint"})
-    firsts = first_per_key(records, ["card1", "transactionid"], ARRIVAL)
+    # A replay makes the state emit its payment again. Every batch has a time of its own, also when it is run again,
+    # so a payment is new exactly if all its records bear the same one.
+    stamped, is_new = records.withColumn("seen_at", F.current_timestamp()), F.min("seen_at") == F.max("seen_at")
+    firsts = first_per_key(stamped, ["card1", "transactionid"], ["seen_at", *ARRIVAL], is_new.alias("is_new"))
     return start_batches(firsts, signals, write, every, "update", LARGE_STATE)
 
 
@@ -127,6 +135,14 @@ def score_feed(feed: DataFrame, model_path: str, scores: Table, every: str | Non
     return start_appending(scored.select("record_id", "transactionid", "score"), scores, every)
 
 
+def _split_late(payments: DataFrame, earlier: Measured) -> tuple[DataFrame, DataFrame]:
+    """The ``payments`` that arrived after their card's ``earlier`` one, and those that did not."""
+    marks = earlier._replace(rows=earlier.rows.select("card1", F.struct(*ARRIVAL).alias("counted_until")))
+    marked = join_lookup(payments, marks, ["card1"])
+    is_late = F.coalesce(F.struct(*ARRIVAL) < F.col("counted_until"), F.lit(False))
+    return marked.where(~is_late).drop("counted_until"), marked.where(is_late).drop("counted_until")
+
+
 def _spikes(payments: DataFrame, factor: int) -> DataFrame:
     amount, previous = F.col("amount"), F.col("prev_amt")
     return (

@@ -1,7 +1,7 @@
 """Streams that store transactions.
 
 Records may be months late and none may be dropped for it, so no watermark could ever release a key. The fact table
-itself is therefore the memory of which keys are known, and each batch reads only the months that it touches.
+itself is therefore the memory of which keys are known, and each batch reads only the hours that it touches.
 """
 
 from collections.abc import Callable
@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsift.cleaning.identity import attach_identity
-from cardsift.cleaning.screening import Intake, accepted, screen, screen_messages
+from cardsift.cleaning.screening import Intake, accepted, screen_delivery, screen_messages
 from cardsift.functions.clock import STORED_PERIOD, Period
 from cardsift.operators.lookup import narrowed_to
-from cardsift.plans.scheduled import refresh_statistics
+from cardsift.plans.statistics import adjust_statistics, refresh_statistics
 from cardsift.reports.periods import with_month
-from cardsift.schema import ARRIVAL
 from cardsift.sinks.fact_table import FactTable
-from cardsift.sinks.quarantine import quarantine
+from cardsift.sinks.quarantine import quarantine_delivery
 from cardsift.sinks.warehouse import Table
 from cardsift.streaming.runner import start_appending, start_batches
 
@@ -29,11 +28,15 @@ def append_feed(feed: DataFrame, facts: FactTable, every: str | None = None) ->
 
 
 def merge_feed(feed: DataFrame, facts: FactTable, every: str | None = None) -> StreamingQuery:
-    """Keep each key at its latest record, in whatever order batches come, and the monthly statistics in step."""
+    """Keep each key at its latest record, in whatever order batches come, and the monthly statistics in step.
+
+    A batch writes only the rows that it changes, and moves the figures by the new rows minus the old.
+    """
 
     def merge(records: DataFrame, intake: Intake) -> None:
-        facts.merge(records, intake)
-        refresh_statistics(facts, intake.months)
+        refresh_statistics(facts)
+        if intake.rows_accepted:
+            adjust_statistics(facts, facts.patch(records, intake), intake.months)
 
     return _start_screened(feed, facts, merge, every)
 
@@ -68,8 +71,8 @@ def _start_screened(
     feed: DataFrame, facts: FactTable, store: Callable[[DataFrame, Intake], object], every: str | None
 ) -> StreamingQuery:
     def write(batch: DataFrame, number: int) -> None:
-        screened = screen(batch, facts.period, ARRIVAL)
-        store(accepted(screened), quarantine(facts, screened, "stream", f"batch-{number}"))
+        screened = screen_delivery(batch, facts.period)
+        store(accepted(screened), quarantine_delivery(facts, screened, "stream", f"batch-{number}"))
 
     facts.create()
     return start_batches(feed, facts.table, write, every)

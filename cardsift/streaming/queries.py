@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsift.cleaning.identity import device_records
 from cardsift.models.scoring import train_on_facts
 from cardsift.plans.fact_loads import import_facts
-from cardsift.plans.scheduled import statistics_table
+from cardsift.plans.statistics import statistics_table
 from cardsift.schema import CORE_COLUMNS, DEVICE_COLUMNS, MONTH
 from cardsift.sinks.fact_table import FactTable
 from cardsift.sinks.warehouse import Warehouse

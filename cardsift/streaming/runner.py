@@ -39,7 +39,7 @@ def start_batches(
 def start_appending(rows: DataFrame, target: Table, every: str | None) -> StreamingQuery:
     """Append through Spark's file sink, whose log shows readers each batch exactly once."""
     writer = _writer(rows, target, every)
-    return writer.toTable(target.name, "parquet", partitionBy=target.partition_by, path=target.base_folder)
+    return writer.toTable(target.name, "parquet", partitionBy=target.partition_by, path=f"{target.folder}/base")
 
 
 def await_all(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:

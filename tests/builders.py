@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardsift.functions.clock import EXPORT_ORIGIN
+from cardsift.functions.clock import EXPORT_ORIGIN, EXPORT_ORIGIN_UNIX
 from cardsift.schema import FACT_SCHEMA, FEED_SCHEMA
 
 JUNE_FIRST = datetime(2018, 6, 1, tzinfo=UTC)
@@ -51,6 +51,20 @@ def facts(spark: SparkSession, *rows: dict) -> DataFrame:
     return frame(spark, list(rows), FACT_SCHEMA)
 
 
+def many_facts(spark: SparkSession, seconds: int, every: int) -> DataFrame:
+    """A payment ``every`` so many seconds, with its second as its id, in no order. One in 97 is fraud."""
+    return (
+        spark.range(0, seconds, every, numPartitions=1)
+        .selectExpr(
+            "id AS transactionid",
+            f"timestamp_seconds({EXPORT_ORIGIN_UNIX} + id) AS transactiondt",
+            "id % 2000 AS transactionamt",
+            "int(id % 97 = 0) AS isfraud",
+        )
+        .sortWithinPartitions("transactionamt")
+    )
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The values of one column, or the tuples of several, sorted."""
     found = rows.select(*columns).orderBy(*columns).collect()
@@ -74,3 +88,23 @@ def interrupt_once(monkeypatch, owner: type, method: str, call: int = 1, after:
         raise Interruption
 
     monkeypatch.setattr(owner, method, interrupted)
+
+
+def interrupt_change(monkeypatch, number: int) -> None:
+    """Let the statement fail that would be the given ``number``, from 1, to change the catalog."""
+    original, changes = SparkSession.sql, []
+
+    def interrupted(spark, statement: str, *args, **kwargs):
+        if statement.startswith(("CREATE", "ALTER", "DROP")):
+            changes.append(statement)
+            if len(changes) == number:
+                raise Interruption
+        return original(spark, statement, *args, **kwargs)
+
+    monkeypatch.setattr(SparkSession, "sql", interrupted)
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """Compute ``result``, a plan without shuffles, and tell how many rows its first scan had to read."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()

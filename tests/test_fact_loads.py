@@ -1,15 +1,18 @@
 """Loads into the fact table: quarantine, modes, reruns and stops."""
 
 import json
+from contextlib import suppress
 from datetime import date
 from decimal import Decimal
+from itertools import count
 
 import pytest
 
 from cardsift.errors import RejectedRowsError, SourceError, TargetError
 from cardsift.functions.clock import DAY
 from cardsift.operators import lookup
-from cardsift.plans import expected_sql, fact_loads, publishing, scheduled, upkeep
+from cardsift.plans import expected_sql, fact_loads, publishing, scheduled, statistics, upkeep
+from cardsift.plans.run_report import RunReport
 from cardsift.plans.sql_script import run_script
 from cardsift.reports.amounts import high_risk_count
 from cardsift.reports.periods import month_stats
@@ -18,7 +21,7 @@ from cardsift.sinks.fact_table import FactTable
 from cardsift.sinks.quarantine import quarantine_table
 from cardsift.sinks.warehouse import Mode, Table
 from cardsift.sources.tables import EXPORT, FACTS, FEED, MESSAGES, read_table
-from tests.builders import Interruption, fact, facts, feed, interrupt_once, record, values
+from tests.builders import Interruption, fact, facts, feed, interrupt_change, interrupt_once, record, values
 from tests.compare import assert_matches_sql, rows_of
 
 DECEMBER, JANUARY, IN_JANUARY = date(2017, 12, 1), date(2018, 1, 1), 40 * DAY
@@ -131,18 +134,61 @@ def test_a_delivery_without_usable_records_changes_nothing(spark, stored, load):
 
 
 def test_the_nightly_job_refreshes_touched_months_and_only_after_the_merge(spark, stored, monkeypatch):
-    scheduled.refresh_statistics(stored, [])
-    statistics, chargeback = scheduled.statistics_table(stored), feed(spark, record(1, isfraud=1))
-    files_before = set(statistics.read().inputFiles())
+    statistics.refresh_statistics(stored)
+    figures, chargeback = statistics.statistics_table(stored), feed(spark, record(1, isfraud=1))
+    files_before = set(figures.read().inputFiles())
 
     interrupt_once(monkeypatch, Table, "publish", call=2)
     with pytest.raises(Interruption):
         scheduled.nightly_load(chargeback, stored)
-    assert values(stored.read(), "isfraud") == [0, 0] and set(statistics.read().inputFiles()) == files_before
+    assert values(stored.read(), "isfraud") == [0, 0] and set(figures.read().inputFiles()) == files_before
 
     scheduled.nightly_load(chargeback, stored)
-    assert values(statistics.read(), "transaction_month", "fraud_rate_pct") == [(DECEMBER, 100), (JANUARY, 0)]
-    assert ["2018-01-01" in path for path in files_before & set(statistics.read().inputFiles())] == [True]
+    assert values(figures.read(), "transaction_month", "fraud_rate_pct") == [(DECEMBER, 100), (JANUARY, 0)]
+    assert ["2018-01-01" in path for path in files_before & set(figures.read().inputFiles())] == [True]
+
+
+def test_a_merge_of_two_months_that_is_stopped_anywhere_corrects_both_or_neither(spark, stored, monkeypatch):
+    corrections = feed(spark, record(1, transactionamt="7"), record(2, transactiondt=IN_JANUARY, transactionamt="7"))
+    received = fact_loads.receive(corrections, stored, RunReport("merge", "night"))
+    for stop in count(1):
+        with monkeypatch.context() as patched, suppress(Interruption):
+            interrupt_change(patched, stop)
+            stored.merge(*received)
+            break
+        assert amounts(stored) == {1: 10, 2: 10}
+    assert stop > 1 and amounts(stored) == {1: 7, 2: 7}
+    assert month_stats(stored.read(), JANUARY).inputFiles() == stored.read([JANUARY]).inputFiles()
+    assert all("2018-01-01" in path for path in stored.read([JANUARY]).inputFiles())
+
+
+def test_rejected_records_of_two_nights_both_survive_and_a_rerun_doubles_none(spark, stored):
+    nights = [feed(spark, record(3, isfraud=None)), feed(spark, record(4, transactionamt="inf"))]
+    for night in nights * 2:
+        scheduled.nightly_load(night, stored)
+    assert values(quarantine_table(stored).read(), "reason") == ["isfraud_null", "transactionamt_infinite"]
+
+
+@pytest.mark.parametrize("load", [fact_loads.merge_delivery, scheduled.catch_up])
+def test_records_without_a_place_in_the_arrival_order_are_quarantined(spark, stored, load):
+    load(feed(spark, record(3, received_at=None, record_id=None), record(4, record_id=None), record(5)), stored)
+    assert amounts(stored) == {1: 10, 2: 10, 5: 10}
+    assert values(quarantine_table(stored).read(), "reason") == ["received_at_null", "record_id_null"]
+
+
+@pytest.mark.parametrize("load", [fact_loads.load_export, fact_loads.merge_delivery, fact_loads.append_delivery])
+def test_a_load_reads_its_source_once(spark, stored, load):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    source = feed(spark, *map(record, range(80))).repartition(8).checkpoint()
+    load(source.mapInArrow(counted, source.schema), stored)
+    # The check that an export is not empty looks at one of the eight parts.
+    assert 80 <= n_read.value <= 100
 
 
 @pytest.mark.parametrize("after_the_merge", [False, True])

@@ -10,17 +10,25 @@ from pyspark.errors import StreamingQueryException
 
 from cardsift.cleaning.identity import device_records
 from cardsift.cleaning.screening import screen
+from cardsift.errors import TargetError
+from cardsift.functions.clock import DAY
 from cardsift.models.scoring import train_on_facts
-from cardsift.plans.fact_loads import import_facts
-from cardsift.plans.scheduled import statistics_table
-from cardsift.schema import MONTH
+from cardsift.plans.expected_sql import FACT_UPSERT
+from cardsift.plans.fact_loads import import_facts, receive
+from cardsift.plans.retention import clear_up
+from cardsift.plans.run_report import RunReport
+from cardsift.plans.statistics import statistics_table
+from cardsift.plans.upkeep import compact, file_layout
+from cardsift.reports.periods import monthly_figures
+from cardsift.schema import CORE_COLUMNS, MONTH
+from cardsift.session import configured
 from cardsift.sinks.fact_table import FactTable
 from cardsift.sinks.quarantine import quarantine_table
 from cardsift.sinks.warehouse import Table
 from cardsift.sources.tables import FACTS, FEED, IDENTITY, MESSAGES, read_table, stream_table
 from cardsift.streaming import alerts, expected_sql, ingest, monitors
 from cardsift.streaming.runner import await_all
-from tests.builders import JUNE_FIRST, interrupt_once, values
+from tests.builders import JUNE_FIRST, feed, interrupt_once, many_facts, record, rows_scanned, values
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 IN_ARRIVAL_ORDER = [("received_at", "ascending"), ("record_id", "ascending")]
@@ -83,17 +91,40 @@ def test_ingest(spark, odd_dir, warehouse, run, assert_holds):
     assert values(quarantine_table(table).read(), "reason") == values(rejected, "reason")
 
 
-def test_merge_with_the_newest_records_first(spark, odd_dir, warehouse, run, assert_holds):
+@pytest.mark.parametrize("killed_after", [("patch", 2), ("replace", 2)])
+def test_merge_with_the_newest_records_first(spark, odd_dir, warehouse, run, assert_holds, killed_after):
     table = import_facts(read_table(spark, odd_dir, FACTS), warehouse)
-    run(lambda rows: ingest.merge_feed(rows, table), order=NEWEST_FIRST, killed_after=("publish", 2))
+    run(lambda rows: ingest.merge_feed(rows, table), order=NEWEST_FIRST, killed_after=killed_after)
     assert_holds(statistics_table(table), expected_sql.STREAM_UPSERT_FRAUD_SUMMARY)
+    merged = f"SELECT {', '.join(CORE_COLUMNS)} FROM ({FACT_UPSERT})"
+    assert_holds(table, merged)
+    compact(table)
+    assert_holds(table, merged)
+    assert not any(part.is_patch for part in table.table.parts())
+
+
+def test_a_small_batch_over_five_months_reads_and_writes_in_proportion_to_its_size(spark, warehouse, tmp_path):
+    table, files = import_facts(many_facts(spark, 150 * DAY, every=10), warehouse), set()
+    times = [(15 + n % 5 * 30) * DAY + 10 * n for n in range(100)]
+    batch = feed(spark, *(record(n, transactionid=t + n % 2, transactiondt=t, isfraud=1) for n, t in enumerate(times)))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert rows_scanned(table.rows_near(*receive(batch, table, RunReport("look", "batch")))) < 150 * DAY / 10 / 4
+
+    files.update(table.read().inputFiles())
+    batch.write.parquet(str(tmp_path / f"{FEED}.parquet"))
+    await_all(ingest.merge_feed(stream_table(spark, str(tmp_path), FEED), table))
+    assert sum(values(file_layout(table), "n_rows")) == 150 * DAY / 10 + 100 == table.read().count() + 50
+    assert files < set(table.read().inputFiles())
+    expected = monthly_figures(table.read())
+    assert_same_rows(rows_of(statistics_table(table).read().select(expected.columns)), rows_of(expected))
 
 
 def test_every_message_is_accepted_or_a_dead_letter(spark, odd_dir, warehouse, run, assert_holds):
     payments, dead_letters = warehouse.table("payments", MONTH), warehouse.table("dead_letters")
     run(lambda rows: ingest.ingest_messages(rows, payments, dead_letters), MESSAGES, NEWEST_FIRST)
     assert_holds(payments, expected_sql.STREAM_MESSAGE_INGEST)
-    assert payments.superseded_folders() == dead_letters.superseded_folders() == []
+    with pytest.raises(TargetError, match="not made by a load"):
+        clear_up(payments, keep_days=0)
     others = read_table(spark, odd_dir, MESSAGES).join(payments.read(), "message_id", "left_anti")
     explained = dead_letters.read().dropna(subset="reason")
     assert values(explained, "message_id", "payload") == values(others, "message_id", "payload")
@@ -134,6 +165,17 @@ def test_card_spikes(warehouse, run, assert_holds, monkeypatch, write, snapshot_
     assert list(map(int, last_payments.partitions())) == kept
 
 
+def test_a_late_file_is_counted_where_it_still_fits_and_else_set_aside(spark, warehouse, tmp_path):
+    signals, last_payments = warehouse.table("signals"), warehouse.table("last", "batch_no")
+    unseen_card = [record(1, card1=2), record(2, card1=2, transactionamt="5000")]
+    missed_its_place, replay = record(3, transactionamt="900"), record(11, transactionid=10, transactionamt="800")
+    for file in ([record(10)], [*unseen_card, missed_its_place, replay], [record(12, card1=2, transactionamt="50000")]):
+        feed(spark, *file).write.parquet(str(tmp_path / f"{FEED}.parquet"), mode="append")
+        await_all(alerts.signal_card_spikes(stream_table(spark, str(tmp_path), FEED), signals, last_payments))
+    assert values(signals.read(), "record_id", "prev_amt") == [(2, 10), (12, 5000)]
+    assert values(signals.companion("late").read(), "record_id") == [3]
+
+
 def test_repeated_amounts(warehouse, run, assert_holds):
     findings = warehouse.table("findings", "window_date")
     run(lambda rows: alerts.find_repeated_amounts(rows, findings), killed_after=("publish", 3))

@@ -1,15 +1,17 @@
 """Publishing tables without ever exposing half a load."""
 
+from contextlib import suppress
+from dataclasses import replace
+from itertools import count
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardsift.errors import TargetError
-from cardsift.session import SHARED_FOLDER_SETTING, checkpointed, shared_folder
-from cardsift.sinks.warehouse import Mode, Table, Warehouse
-from tests.builders import Interruption, frame, interrupt_once, values
+from cardsift.session import SHARED_FOLDER_SETTING, checkpointed, scratch, shared_folder, written
+from cardsift.sinks.warehouse import Mode, Version, Warehouse
+from tests.builders import Interruption, frame, interrupt_change, interrupt_once, values
 
 
 @pytest.fixture
@@ -36,7 +38,7 @@ def test_rows_of_a_dropped_partition_do_not_return_with_a_later_append(warehouse
 
 def test_rows_of_a_stopped_first_load_do_not_appear_with_a_later_append(warehouse, rows, monkeypatch):
     table = warehouse.table("t", "part")
-    interrupt_once(monkeypatch, Table, "create", after=True)
+    interrupt_once(monkeypatch, Version, "add", after=True)
     with pytest.raises(Interruption):
         table.replace(rows((1, "a")))
     table.append(rows((2, "a")))
@@ -62,18 +64,40 @@ def test_a_whole_load_may_change_the_columns_or_empty_the_table(warehouse, rows,
         table.append(wider)
     table.replace(wider)
     assert values(table.read(), "n", "m") == [(1, 2)]
-    assert [found.name for found in warehouse.spark.catalog.listTables(warehouse.database)] == ["t"]
     assert table.replace(table.read().where("n < 0")) == table.read().count() == 0
 
 
 @pytest.mark.parametrize("partition_by", [None, "part"])
-def test_replaced_files_are_kept_and_listed(warehouse, rows, partition_by):
+def test_replaced_rows_stay_readable_as_versions(warehouse, rows, partition_by):
     table = warehouse.table("t", partition_by)
     table.replace(rows((1, "a")))
-    old_file = Path(urlparse(table.read().inputFiles()[0]).path)
-    assert table.superseded_folders() == []
+    under_way = table.read()
     table.replace(rows((2, "a")))
-    assert old_file.exists() and table.superseded_folders() == [f"file:{old_file.parent}"]
+    table.append(rows((3, "a")))
+    assert values(under_way, "n") == [1]
+    assert [values(table.read(version), "n") for version in table.versions()] == [[1], [2, 3]]
+
+
+@pytest.mark.parametrize("write", ["replace", "replace some", "append", "patch", "widen"])
+def test_a_stop_at_any_catalog_statement_leaves_the_whole_old_or_new_table(spark, warehouse, rows, monkeypatch, write):
+    old, new = [(1, "a"), (2, "b"), (3, "c")], [(11, "a"), (12, "b"), (14, "d")]
+    table = replace(warehouse.table("t", "part"), key=("part",))
+    table.replace(rows(*old))
+    load, expected = {
+        "replace": (lambda: table.replace(rows(*new)), new),
+        "replace some": (lambda: table.replace(rows(*new), []), old[2:] + new),
+        "append": (lambda: table.append(rows(*new)), old + new),
+        "patch": (lambda: table.patch(rows(*new)), old[2:] + new),
+        "widen": (lambda: table.replace(rows(*new).withColumn("m", F.lit(0))), new),
+    }[write]
+
+    for stop in count(1):
+        with monkeypatch.context() as patched, suppress(Interruption):
+            interrupt_change(patched, stop)
+            load()
+            break
+        assert values(spark.newSession().table(table.name), "n", "part") == old
+    assert stop > 1 and values(spark.newSession().table(table.name), "n", "part") == expected
 
 
 def test_unusable_targets_are_found_before_any_work(spark, warehouse, rows, tmp_path):
@@ -97,3 +121,12 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, warehouse):
     kept = checkpointed(spark.range(3))
     assert shared_folder(spark) == named and named in warehouse.folder
     assert set(Path(named).glob("*/rdd-*")) - before and kept.count() == 3
+
+
+def test_a_scratch_block_removes_what_it_wrote_and_nothing_else(spark):
+    lasting = written(spark.range(3))
+    before = set(Path(shared_folder(spark)).glob("table-*"))
+    with pytest.raises(Interruption), scratch(spark):
+        assert written(lasting).count() == 3
+        raise Interruption
+    assert set(Path(shared_folder(spark)).glob("table-*")) == before and lasting.count() == 3
