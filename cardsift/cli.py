@@ -6,7 +6,7 @@ A job prints its report as one line of JSON, adds it to the warehouse's history
 import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from cardsift.commands import STREAM_SCHEMAS, Commands
 from cardsift.errors import CardsiftError
 from cardsift.functions.clock import STORED_PERIOD
+from cardsift.plans.retention import KEEP_DAYS
 from cardsift.plans.run_report import RunReport, record_run, summary_of
 from cardsift.registry import FACT_REPORTS, named_queries
 from cardsift.reports.amounts import RISK_THRESHOLD
@@ -51,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def build_parser() -> ArgumentParser:
     """All commands and their arguments."""
-    day = date.fromisoformat
+    day, moment = date.fromisoformat, datetime.fromisoformat
     parser = ArgumentParser("cardsift", description="Load card transactions and analyse them for fraud.")
     parser.add_argument("--warehouse", help="folder of the warehouse, on storage that all executors share")
     parser.add_argument("--database", default="fraud", help="its database in the catalog")
@@ -86,6 +87,7 @@ def build_parser() -> ArgumentParser:
     combined.add_argument("messages")
     load(Commands.append).add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.APPEND)
     load(Commands.nightly)
+    load(Commands.extend_audit)
     load(Commands.check)
     backlog = load(Commands.catch_up)
     backlog.add_argument("--first", type=day, help="the first day of arrival to load")
@@ -100,19 +102,31 @@ def build_parser() -> ArgumentParser:
     readmit.add_argument("--unix-seconds", action="store_true", help="repair times that were sent as Unix seconds")
     command(Commands.refresh_stats).add_argument("--month", type=day, help="any day of the only month to refresh")
     command(Commands.compact)
+    clearing = command(Commands.clear_up)
+    clearing.add_argument("--table", help="any loaded table; by default the fact table")
+    clearing.add_argument("--keep-days", type=int, default=KEEP_DAYS, help="how long a superseded version stays")
+    clearing.add_argument("--as-of", type=day, help="the day from which those are counted back; by default today")
     command(Commands.history)
 
     command(Commands.publish_views)
     command(Commands.queue_for_review).add_argument("--threshold", type=Decimal, default=RISK_THRESHOLD)
     command(Commands.month_stats).add_argument("day", type=day)
+    command(Commands.live_summary)
     command(Commands.run_sql).add_argument("script")
+    audit = command(Commands.audit)
+    audit.add_argument("--known-at", type=moment, help="a time, UTC unless it names a zone")
+    search = command(Commands.search)
+    search.add_argument("--flag", type=int, help="1 for fraud, 0 for honest")
+    search.add_argument("--between", nargs=2, type=moment, metavar=("START", "END"), help="UTC times")
+    search.add_argument("--above", type=Decimal, help="an amount to exceed")
+    search.add_argument("--network", help="the card network, exactly as stored")
     report = command(Commands.report)
     report.add_argument("name", choices=sorted(FACT_REPORTS))
     report.add_argument("--limit", type=int, help="compute only the first rows")
     query = command(Commands.query)
     query.add_argument("name", choices=sorted(named_queries()))
     query.add_argument("data_dir")
-    for added in (report, query):
+    for added in (audit, search, report, query):
         added.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
 
     training = command(Commands.train)
@@ -125,9 +139,10 @@ def build_parser() -> ArgumentParser:
     for added in (training, scoring):
         added.add_argument("--identity", help="the identity export")
     stream = command(Commands.stream)
-    stream.add_argument("source", help="the folder")
+    stream.add_argument("source", help="the folder, or the topic")
     stream.add_argument("job", choices=list(STREAM_SCHEMAS))
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--brokers", help="read a topic from these Kafka servers; needs Spark's Kafka connector")
     stream.add_argument("--model", help="the saved model that the job 'score' needs")
     return parser
 

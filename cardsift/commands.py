@@ -2,7 +2,6 @@
 
 import inspect
 import logging
-import os
 from argparse import Namespace
 from collections.abc import Mapping
 from functools import cached_property, partial
@@ -17,18 +16,20 @@ from cardsift.errors import RejectedRowsError, UsageError
 from cardsift.functions.clock import Period
 from cardsift.models import scoring
 from cardsift.models.features import export_cases
-from cardsift.plans import export_loads, fact_loads, publishing, scheduled, upkeep
+from cardsift.plans import export_loads, fact_loads, history, publishing, retention, scheduled, statistics, upkeep
 from cardsift.plans.database_load import load_database
 from cardsift.plans.file_loads import load_delivered_files
 from cardsift.plans.run_report import RunReport, job_history
 from cardsift.plans.sql_script import run_script
 from cardsift.registry import FACT_REPORTS, named_queries
 from cardsift.reports import periods
+from cardsift.reports.search import Search, search
 from cardsift.sinks.database import Database
 from cardsift.sinks.fact_table import DELIVERY_LINEAGE, FactTable
 from cardsift.sinks.warehouse import Warehouse
 from cardsift.sources.csv_export import read_csv_export
 from cardsift.sources.delivered_files import read_delivered_files
+from cardsift.sources.messages import stream_topic
 from cardsift.streaming import alerts, ingest, monitors
 from cardsift.streaming.runner import await_all
 
@@ -40,7 +41,6 @@ STREAM_SCHEMAS = {
     "messages": schema.MESSAGE_SCHEMA,
     "daily-totals": schema.FACT_SCHEMA,
 }
-_JDBC_CREDENTIALS = {"user": "CARDSIFT_JDBC_USER", "password": "CARDSIFT_JDBC_PASSWORD"}
 
 
 class Commands:
@@ -115,18 +115,40 @@ class Commands:
     def refresh_stats(self) -> DataFrame:
         """Recompute the stored monthly statistics, as is due after any load but the nightly one."""
         facts, month = self._facts(), self.args.month
-        scheduled.refresh_statistics(facts, (Period.month_of(month) if month else self.period).months())
-        return scheduled.statistics_table(facts).read().orderBy(schema.MONTH)
+        statistics.refresh_statistics(facts, (Period.month_of(month) if month else self.period).months())
+        return statistics.statistics_table(facts).read().orderBy(schema.MONTH)
 
     def compact(self) -> RunReport:
-        """Rewrite the months of the fact table that lie in many small files."""
+        """Rewrite the months of the fact table that have patches or lie in many small files."""
         return upkeep.compact(self._facts())
 
+    def clear_up(self) -> RunReport:
+        """Expire a table's long superseded versions, and list the folders that nothing needs any more."""
+        args = self.args
+        return retention.clear_up(self.warehouse.table(args.table or args.fact_table), args.keep_days, args.as_of)
+
+    def extend_audit(self) -> RunReport:
+        """Add a delivery to the audit trail, before it is merged. A new trail starts from the fact table."""
+        trail, facts = history.history_table(self.warehouse, period=self.period), self._facts()
+        if facts.table.exists() and not trail.table.exists():
+            history.start_history(facts.read(), trail)
+        return history.extend_history(self._rows(self.args.source), trail, self.args.source)
+
+    def audit(self) -> DataFrame:
+        """Show every version of the transactions, or the transactions as they were known at a moment."""
+        trail = history.history_table(self.warehouse, period=self.period)
+        return history.known_at(trail, self.args.known_at) if self.args.known_at else history.versions(trail)
+
+    def search(self) -> DataFrame:
+        """Find stored transactions by fraud flag, time, amount and card network."""
+        args = self.args
+        period = Period(*args.between) if args.between else None
+        return search(self._facts().read(), Search(args.flag, period, args.above, args.network))
+
     def load_database(self) -> RunReport:
         """Load an export into a JDBC database, as CARDSIFT_JDBC_USER with CARDSIFT_JDBC_PASSWORD."""
         args = self.args
-        login = {option: os.environ[name] for option, name in _JDBC_CREDENTIALS.items() if name in os.environ}
-        database = Database(args.url, login, args.connections)
+        database = Database.at(args.url, max_connections=args.connections)
         return load_database(self.spark, self._source(args.source), database, args.table, args.mode, args.multiline)
 
     def publish_views(self) -> None:
@@ -143,6 +165,10 @@ class Commands:
         """Show the volume and fraud rate of the month of a date."""
         return periods.month_stats(self._facts().read(), self.args.day)
 
+    def live_summary(self) -> DataFrame:
+        """Show the monthly fraud summary from the totals that the stream daily-totals keeps."""
+        return periods.summary_from_daily_totals(self.warehouse.table("daily_fraud_totals").read())
+
     def report(self) -> DataFrame:
         """Run a report over the fact table."""
         report, facts, limit = FACT_REPORTS[self.args.name], self._facts().read(), self.args.limit
@@ -173,9 +199,14 @@ class Commands:
         scoring.score_cases(self._cases(), self.args.model, self.warehouse.table(self.args.table))
 
     def stream(self) -> None:
-        """Run a streaming job over the Parquet files that land in a folder."""
+        """Run a streaming job over the Parquet files that land in a folder, or over the messages of a Kafka topic."""
         job, every, table = self.args.job, self.args.every, self.warehouse.table
-        rows = self.spark.readStream.schema(STREAM_SCHEMAS[job]).parquet(self.args.source)
+        if not self.args.brokers:
+            rows = self.spark.readStream.schema(STREAM_SCHEMAS[job]).parquet(self.args.source)
+        elif job == "messages":
+            rows = stream_topic(self.spark, self.args.brokers, self.args.source)
+        else:
+            raise UsageError("Only the job messages reads a topic")
         match job:
             case "append":
                 started = ingest.append_feed(rows, self._facts(), every)

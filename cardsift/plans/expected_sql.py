@@ -127,6 +127,38 @@ FROM sent
 
 FACT_COMPACTION = f"SELECT {CORE}, {month()} AS transaction_month FROM ({FACT_APPEND_LOAD})"
 
+FACT_LOAD_AND_SEARCH = f"""
+WITH merged AS (SELECT {CORE} FROM ({FACT_UPSERT}))
+SELECT 'fraud_week' AS search_name, * FROM merged
+WHERE isfraud = 1 AND transactiondt >= '2018-05-28' AND transactiondt < '2018-06-04'
+UNION ALL
+SELECT 'one_night', * FROM merged WHERE transactiondt >= '2018-06-15' AND transactiondt < '2018-06-15 06:00:00'
+UNION ALL
+SELECT 'network_fraud', * FROM merged WHERE isfraud = 1 AND transactionamt > 1000 AND card4 = 'velora'
+"""
+
+FACT_RETENTION = f"""
+WITH merged AS (SELECT {CORE}, {month()} AS transaction_month FROM ({FACT_UPSERT}))
+SELECT table_version, transaction_month, table_version = 3 AS is_live, count(*) AS n_rows,
+       sum(isfraud)::BIGINT AS total_fraud, coalesce(sum(transactionamt), 0)::DECIMAL(22, 2) AS amount_sum
+FROM (SELECT 2 AS table_version, * FROM merged
+      UNION ALL SELECT 3, * FROM merged WHERE transaction_month <> DATE '2018-01-01'
+      UNION ALL SELECT 3, * FROM ({PARTITIONED_FACT_LOAD}) WHERE transaction_month = DATE '2018-01-01')
+GROUP BY ALL
+"""
+
+TRANSACTION_HISTORY = f"""
+WITH starts AS (
+    SELECT * FROM (SELECT {CORE}, received_at, record_id FROM {accepted(FEED)}
+                   UNION ALL SELECT {CORE}, NULL, NULL FROM {FACTS})
+    WINDOW trail AS (PARTITION BY transactionid, transactiondt ORDER BY received_at NULLS FIRST, record_id)
+    QUALIFY ({CORE}) IS DISTINCT FROM lag(({CORE})) OVER trail)
+SELECT {CORE}, (row_number() OVER trail)::INT AS version_no, record_id,
+       received_at AS valid_from, lead(received_at) OVER trail AS valid_to
+FROM starts
+WINDOW trail AS (PARTITION BY transactionid, transactiondt ORDER BY received_at NULLS FIRST, record_id)
+"""
+
 PARTITION_COUNTS = f"""
 SELECT first_day::DATE AS transaction_month, count(transactiondt) AS n_rows,
        min(transactiondt) AS first_at, max(transactiondt) AS last_at

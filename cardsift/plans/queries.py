@@ -1,23 +1,35 @@
 """Every batch job, run from the tables of a data folder into a new warehouse. Each returns what it stored."""
 
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
+from functools import reduce
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.cleaning.repairs import from_unix_seconds
-from cardsift.plans import export_loads, fact_loads, publishing, scheduled, upkeep
+from cardsift.functions.clock import Period
+from cardsift.functions.measures import total_amount
+from cardsift.plans import export_loads, fact_loads, history, publishing, retention, scheduled, upkeep
 from cardsift.plans.database_load import load_database
 from cardsift.plans.file_loads import load_delivered_files
 from cardsift.plans.sql_script import run_script
+from cardsift.plans.statistics import statistics_table
 from cardsift.reports import periods
+from cardsift.reports.search import Search, search
 from cardsift.schema import CORE_COLUMNS, DEVICE_COLUMNS, KEY, MONTH
 from cardsift.sinks.database import Database
 from cardsift.sinks.fact_table import FactTable
 from cardsift.sinks.warehouse import Table, Warehouse
 from cardsift.sources.tables import EXPORT, FACTS, FEED, FILES, IDENTITY, LINES, MESSAGES, read_table
 
+SEARCHES = {
+    "fraud_week": Search(isfraud=1, period=Period(date(2018, 5, 28), date(2018, 6, 4))),
+    "one_night": Search(period=Period(datetime(2018, 6, 15), datetime(2018, 6, 15, 6))),
+    "network_fraud": Search(isfraud=1, above=Decimal("1000.00"), network="velora"),
+}
+
 
 def csv_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files; returns the transactions of the sound ones."""
@@ -85,7 +97,7 @@ def nightly_load_refresh_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = _stored_facts(spark, data_dir)
     report = scheduled.nightly_load(read_table(spark, data_dir, FEED), facts)
     refreshed = F.col(MONTH).isin(report.details["months"]).alias("refreshed")
-    statistics = scheduled.statistics_table(facts).read()
+    statistics = statistics_table(facts).read()
     return statistics.select(MONTH, "total_transactions", "total_fraud", "fraud_rate_pct", refreshed)
 
 
@@ -112,6 +124,42 @@ def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.read().select(*CORE_COLUMNS, MONTH)
 
 
+def fact_load_and_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivery into the stored transactions, and run the ``SEARCHES`` straight afterwards."""
+    facts = _stored_facts(spark, data_dir)
+    fact_loads.merge_delivery(read_table(spark, data_dir, FEED), facts)
+    stored = facts.read()
+    found = (search(stored, wanted).select(F.lit(name).alias("search_name"), "*") for name, wanted in SEARCHES.items())
+    return reduce(DataFrame.union, found)
+
+
+def fact_retention(
+    spark: SparkSession, data_dir: str, keep_days: int = retention.KEEP_DAYS, as_of: date = date(2018, 8, 10)
+) -> DataFrame:
+    """Import, merge and reload January on three days of July, then clear up; returns the months of what remains."""
+    warehouse = Warehouse.fresh(spark)
+    first, second, third = (FactTable(warehouse, load_date=date(2018, 7, day)) for day in (1, 2, 20))
+    first.replace(read_table(spark, data_dir, FACTS))
+    fact_loads.merge_delivery(read_table(spark, data_dir, FEED), second)
+    fact_loads.reload_month(read_table(spark, data_dir, EXPORT), third, date(2018, 1, 1))
+    retention.clear_up(third.table, keep_days, as_of)
+
+    remaining = third.table.versions()
+    rows = (third.table.read(version).withColumn("table_version", F.lit(version.number)) for version in remaining)
+    is_live = (F.col("table_version") == remaining[-1].number).alias("is_live")
+    months = reduce(DataFrame.union, rows).groupBy("table_version", MONTH, is_live)
+    amount_sum = total_amount("transactionamt").alias("amount_sum")
+    return months.agg(F.count("*").alias("n_rows"), F.sum("isfraud").alias("total_fraud"), amount_sum)
+
+
+def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the audit trail from the stored transactions and extend it by the delivery; returns every version."""
+    trail = history.history_table(Warehouse.fresh(spark))
+    history.start_history(read_table(spark, data_dir, FACTS), trail)
+    history.extend_history(read_table(spark, data_dir, FEED), trail)
+    return history.versions(trail)
+
+
 def partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the transactions by month; returns each partition's size and time range."""
     facts = _stored_facts(spark, data_dir)

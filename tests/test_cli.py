@@ -31,6 +31,7 @@ def test_from_an_export_and_a_delivery_to_the_views(spark, warehouse, cardsift,
     code, output = cardsift("load-export", tmp_path / "export.csv")
     assert (code, json.loads(output)["rows_loaded"]) == (0, 3)
     assert cardsift("publish-views")[0] == 0
+    assert cardsift("extend-audit", tmp_path / "night.csv")[0] == 0
     assert json.loads(cardsift("nightly", tmp_path / "night.csv")[1])["details"]["updated"] == 1
     assert json.loads(cardsift("queue-for-review")[1])["details"]["flagged"] == 1
     assert "100.00" in cardsift("month-stats", "2018-01-15")[1]
@@ -38,6 +39,13 @@ def test_from_an_export_and_a_delivery_to_the_views(spark, warehouse, cardsift,
     assert cardsift("compact")[0] == cardsift("readmit", tmp_path / "night.csv", "--unix-seconds")[0] == 0
     assert cardsift("report", "running_fraud", "--limit", 2, "--output", tmp_path / "first")[0] == 0
     assert values(spark.read.parquet(str(tmp_path / "first")), "transactionid") == [1, 2]
+    assert cardsift("audit", "--known-at", "2018-05-31T23:59", "--output", tmp_path / "before")[0] == 0
+    assert values(spark.read.parquet(str(tmp_path / "before")), "isfraud") == [0, 0, 0]
+    assert "2000.00" in cardsift("search", "--flag", 1, "--between", "2018-01-01", "2018-01-02", "--above", 5)[1]
+
+    # Each command is a run of its own, so the replaced month is listed and not deleted.
+    cleared = json.loads(cardsift("clear-up", "--as-of", "9999-01-01")[1])["details"]
+    assert cleared["removed"] == [] and cleared["bytes_removable"] > 0
 
     summary = spark.table(warehouse.qualified("vw_fraud_summary"))
     assert [tuple(map(str, row)) for row in values(summary, *summary.columns)] == [
