@@ -26,8 +26,9 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> None:
     expected = run_sql(sql, data_dir)
-    assert result.columns == expected.column_names
-    assert_same_rows(rows_of(result), rows_of(expected))
+    found = result.toArrow()
+    assert _columns(found) == _columns(expected)
+    assert_same_rows(rows_of(found), rows_of(expected))
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
@@ -39,6 +40,11 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert all(map(_same_value, got, wanted)), f"got {got}, expected {wanted}"
 
 
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    """Names and types. DuckDB states UTC times without a zone."""
+    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+
+
 def _plain(value):
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) and value.tzinfo else value
 
