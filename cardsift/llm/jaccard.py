@@ -25,7 +25,7 @@ from cardsift.llm.links import LINK_SUMMARY, TileLinks, classes_of, nodes_of, wi
 from cardsift.llm.shingles import shingle_sets
 from cardsift.llm.tallies import BUCKET_BYTES
 from cardsift.operators.lookup import Measured, join_lookup
-from cardsift.session import written
+from cardsift.session import scratch, written
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -93,8 +93,13 @@ def _classes(
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs at least one word")
     share = Fraction(threshold).limit_denominator(10**6)
     sets = written(shingle_sets(docs, width, share, bucket_bytes))
+    with scratch(docs.sparkSession):
+        return sets, _joined(sets.dropna(subset="digest"), share, boundary, block_shingles)
+
+
+def _joined(sets: DataFrame, share: Fraction, boundary: int | None, block_shingles: int) -> Measured:
     alike = ("n_shingles", "n_shared", "shared", "prefix", "list_length")
-    nodes = written(nodes_of(sets.dropna(subset="digest"), "doc_id", F.col("copies"), *alike))
+    nodes = written(nodes_of(sets, "doc_id", F.col("copies"), *alike))
     nodes = nodes.withColumn("volume", F.col("n_shared") + _SET_OVERHEAD)
 
     n_slots = max(ceil((nodes.agg(F.sum("volume")).first()[0] or 0) / block_shingles), 1)
@@ -107,7 +112,7 @@ def _classes(
     boundary = _boundary_by_cost(nodes, n_slots) if boundary is None else boundary
     visits = Measured.of(_visits(members, share, boundary), keep=written)
     summaries = _count_links(members, visits, share, _VISITING_BLOCKS_PER_TASK * block_shingles)
-    return sets, classes_of(nodes, summaries)
+    return classes_of(nodes, summaries)
 
 
 def _parts(rows: DataFrame, key: str, capacity: int) -> Measured:

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm.arrays import use_small_batches
-from cardsift.llm.columns import whole_text
+from cardsift.llm.columns import uniform_draw, whole_text
 from cardsift.llm.convolution import TextNetwork, hashed_words, train_network
 from cardsift.llm.language import LanguageModel, train_language_model
 from cardsift.operators.lookup import Measured, join_lookup
-from cardsift.session import written
+from cardsift.session import scratch, written
 
 MAX_TRAINING_ROWS = 6000
 MAX_TRAINING_BYTES = 24 << 20
@@ -52,8 +52,9 @@ def learn_toxicity(
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     known = Measured.of(known.agg(F.max((F.col("toxic").cast("int") != 0).cast("int")).alias("label")))
-    sample = written(_sample(docs, known, max_rows // 2, max_bytes // 2))
-    model = ToxicityModel(_fit_network(sample), train_language_model(sample, max_order=2))
+    with scratch(docs.sparkSession):
+        sample = written(_sample(docs, known, max_rows // 2, max_bytes // 2))
+        model = ToxicityModel(_fit_network(sample), train_language_model(sample, max_order=2))
 
     logits = written(_logits(docs, model))
     model = _calibrated(model, join_lookup(logits, known, ["doc_id"], "inner"))
@@ -70,16 +71,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _sample(docs: DataFrame, labels: Measured, rows_per_label: int, bytes_per_label: int) -> DataFrame:
-    """The labelled documents with the lowest hashes that fit the bounds. They are chosen without moving any text."""
+    """Labelled documents that hashes pick, as many as fit the bounds. They are chosen without moving any text."""
     rows = docs.select(F.col("doc_id").cast("long"), whole_text(), F.col("lang").cast("string"))
     rows = rows.toDF("doc_id", "text", "lang").withColumn("draw", F.xxhash64("doc_id", "text"))
     sizes = rows.select("doc_id", "draw", F.octet_length("text").alias("size"))
-    sizes = written(join_lookup(sizes.where(F.col("size").between(1, bytes_per_label)), labels, ["doc_id"], "inner"))
+    sizes = sizes.where(F.col("size").between(1, bytes_per_label))
+    sizes = written(join_lookup(sizes, labels, ["doc_id"], "inner").distinct())
 
-    chosen = []
-    for label in (0, 1):
+    chosen, chance = [], uniform_draw("draw")
+    for label, n_rows in sizes.groupBy("label").count().collect():
+        # Thinning first keeps every task from sending a full list of its own.
+        likely = sizes.where((F.col("label") == label) & (chance < (2 * rows_per_label + 100) / n_rows))
         room = bytes_per_label
-        for row in sizes.where(F.col("label") == label).distinct().orderBy("draw").take(rows_per_label):
+        for row in likely.orderBy(chance).take(rows_per_label):
             if row.size <= room:
                 chosen.append({"doc_id": row.doc_id, "draw": row.draw, "label": label})
                 room -= row.size
@@ -92,8 +96,7 @@ def _fit_network(sample: DataFrame) -> TextNetwork:
     examples = []
     for batch in sample.select("draw", "label", "text").toArrow().to_batches(_TEXTS_AT_ONCE):
         examples.extend(zip(batch["draw"].to_pylist(), batch["label"].to_pylist(), hashed_words(batch["text"])))
-    # The two labels were cut at different hashes, so only the low bits mix them evenly.
-    examples.sort(key=lambda example: (example[0] % (1 << 32), example[0]))
+    examples.sort(key=lambda example: example[0])
     return train_network([words for _, _, words in examples], [label for _, label, _ in examples])
 
 
