@@ -113,8 +113,8 @@ def _tokens(bucket: pa.Table) -> tuple[Words, ExactTally]:
     """A bucket's words, and the tally of those and one end behind them, in which only training rows have weight."""
     words = Words.of(bucket["text"], LOWER_CASE)
     weights = bucket["copies"].to_numpy() * bucket["is_training"].to_numpy()
-    upper, lower = (np.append(words.hashes(seed), np.uint64(0)) for seed in (0, 1))
-    return words, ExactTally.of(upper, lower, np.append(np.repeat(weights, words.counts), weights.sum()))
+    keys = np.column_stack([np.append(words.hashes(seed), np.uint64(0)) for seed in (0, 1)])
+    return words, ExactTally.of(keys, np.append(np.repeat(weights, words.counts), weights.sum()))
 
 
 def _encode(bucket: pa.Table, counts: np.ndarray) -> dict:
@@ -125,7 +125,8 @@ def _encode(bucket: pa.Table, counts: np.ndarray) -> dict:
     starts, ends = (np.append(edges, 0)[examples] for edges in (words.starts, words.ends))
     endings = words.span_hashes(np.maximum(starts, ends - _ENDING_BYTES), ends) % _N_ENDING_SYMBOLS
     is_frequent = counts >= max(_FREQUENT_COUNT, counts[end] / _FREQUENT_DOCUMENTS)
-    symbols = 2 + np.where(is_frequent, _N_ENDING_SYMBOLS + tally.hashes % _N_WORD_SYMBOLS, endings).astype(np.uint16)
+    own = _N_ENDING_SYMBOLS + tally.keys[:, 0] % _N_WORD_SYMBOLS
+    symbols = 2 + np.where(is_frequent, own, endings).astype(np.uint16)
     symbols[end] = _END
     symbols[counts == 0] = _UNKNOWN
 

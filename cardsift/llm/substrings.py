@@ -66,7 +66,7 @@ class _Windows:
         chosen = np.flatnonzero(self.sketch.levels_of(self._hashes, levels))
         starts = self._starts[chosen]
         second = window_hashes(self.words.hashes(seed=1), self._width)[starts]
-        return starts, ExactTally.of(self._hashes[chosen], second, self._copies[chosen])
+        return starts, ExactTally.of(np.column_stack([self._hashes[chosen], second]), self._copies[chosen])
 
 
 def _without(texts: pa.ChunkedArray, words: Words, starts: np.ndarray, width: int) -> dict:

@@ -4,13 +4,17 @@ The counts are as large as the corpus, so they cannot be broadcast, and a row pe
 text. Documents are therefore dealt into *buckets* of a few megabytes. Each bucket adds up its own keys and sends them,
 packed, to the *shards* that own their hash ranges. A shard merges what it receives and answers each bucket in the
 order of its keys, so no position travels with a question and no key with an answer. The text is shuffled once, however
-many rounds follow, and the most frequent key costs its shard one entry per bucket.
+many questions follow.
+
+With millions of shards, a bucket would have a single key for each. So, as in a tree aggregation, no sender addresses
+more than ``MAX_FAN_OUT`` ranges: pools of buckets merge their keys of one coarse range and ask the finer ones together.
+Even the most frequent key thus costs any task only a few thousand entries.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from math import ceil
+from math import ceil, log
 from typing import NamedTuple
 
 import numpy as np
@@ -26,37 +30,38 @@ from cardsift.llm.words import mix
 from cardsift.session import shuffle_tasks
 
 BUCKET_BYTES = 4 << 20
+MAX_FAN_OUT = 8192
 
 _BUCKETS_PER_SHARD = 2
+_ROW_OVERHEAD_BYTES = 64
 _MAX_HEAVY_ROWS = 10_000
 _SKETCH_DEPTH = 3
 _COUNTERS_PER_ENTRY = 4
-_FINGERPRINT = np.dtype((np.uint64, 2))
+
+_QUESTIONS = "sender long, shard long, keys binary, counts binary"
+_ANSWERS = "sender long, shard long, answers binary"
 
 
 class SketchTally(NamedTuple):
-    """A bucket's count-min sketch in sparse form: its distinct 64-bit hashes, in order, and their counts up to 255.
+    """A bucket's count-min sketch in sparse form: a column of its distinct 64-bit hashes, in order, and their counts.
 
     The upper half of a hash selects the shard and the lower half the counters in it. The answer is a *level*, the
-    binary logarithm of the estimate rounded up. Estimates are never below the sum of the buckets' counts, so level 0
-    proves that a key occurs once. About one in a hundred such keys gets a higher level all the same.
+    binary logarithm of the estimate rounded up. Estimates are never below the sum of the counts, which stop at 255, so
+    level 0 proves that a key occurs once. About one in a hundred such keys gets a higher level all the same.
     """
 
-    hashes: np.ndarray
+    keys: np.ndarray
     counts: np.ndarray
 
-    key_type = np.uint32
+    key_type = np.dtype((np.uint64, (1,)))
+    shard_key_type = np.dtype(np.uint32)
     count_type = np.uint8
 
     @classmethod
     def of(cls, hashes: np.ndarray, is_repeated: np.ndarray) -> "SketchTally":
         """Count ``hashes``, twice where ``is_repeated``."""
         distinct, bounds = runs_of(np.sort(np.concatenate([hashes, hashes[is_repeated]])))
-        return cls(distinct, np.minimum(np.diff(bounds), 255).astype(np.uint8))
-
-    @property
-    def keys(self) -> np.ndarray:
-        return self.hashes.astype(np.uint32)
+        return cls(distinct[:, None], np.diff(bounds))
 
     @staticmethod
     def answer(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -74,7 +79,7 @@ class SketchTally(NamedTuple):
     def levels_of(self, hashes: np.ndarray, answers: np.ndarray) -> np.ndarray:
         """The level of each of ``hashes``, given the ``answers`` to this tally."""
         raised = np.flatnonzero(answers)
-        places = pc.index_in(pa.array(hashes), pa.array(self.hashes[raised])).fill_null(-1).to_numpy()
+        places = pc.index_in(pa.array(hashes), pa.array(self.keys[raised, 0])).fill_null(-1).to_numpy()
         return np.append(answers[raised], np.uint8(0))[places]
 
 
@@ -88,25 +93,22 @@ class ExactTally(NamedTuple):
     counts: np.ndarray
     places: np.ndarray
 
-    key_type = _FINGERPRINT
+    key_type = shard_key_type = np.dtype((np.uint64, (2,)))
     count_type = np.int64
 
     @classmethod
-    def of(cls, upper: np.ndarray, lower: np.ndarray, weights: np.ndarray) -> "ExactTally":
-        """Add up the ``weights`` of occurrences whose fingerprints have these halves."""
-        distinct, places = _encoded(np.column_stack([upper, lower]))
-        order = np.lexsort((distinct[:, 1], distinct[:, 0]))
+    def of(cls, keys: np.ndarray, weights: np.ndarray) -> "ExactTally":
+        """Add up the ``weights`` of occurrences, whose ``keys`` are rows of 64-bit hashes."""
+        distinct, places = _encoded(keys)
+        order = np.lexsort(distinct.T[::-1])
         rank = np.empty_like(order)
         rank[order] = np.arange(len(order))
         places = rank[places]
         return cls(distinct[order], np.bincount(places, weights).astype(np.int64), places)
 
-    @property
-    def hashes(self) -> np.ndarray:
-        return self.keys[:, 0]
-
     @staticmethod
     def answer(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The sum of the counts that all senders have for each key."""
         places = _encoded(keys)[1]
         return np.bincount(places, counts).astype(np.int64)[places]
 
@@ -115,7 +117,7 @@ Tally = SketchTally | ExactTally
 
 
 class Answers(NamedTuple):
-    """What the shards answered to one round of tallies."""
+    """What the shards answered to one tally of each bucket."""
 
     rows: DataFrame
     dtype: type
@@ -136,7 +138,7 @@ class Buckets:
         """
         hashable = [name for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
         row_hash = F.xxhash64(*hashable)
-        sizes = docs.select(row_hash.alias("hash"), (F.octet_length("text") + 64).alias("bytes"))
+        sizes = docs.select(row_hash.alias("hash"), (F.octet_length("text") + _ROW_OVERHEAD_BYTES).alias("bytes"))
         heavy = sizes.rollup("hash").agg(F.sum("bytes").alias("bytes"))
         heavy = heavy.where(F.col("hash").isNull() | (F.col("bytes") > bucket_bytes))
         heavy = dict(heavy.orderBy(F.desc("bytes"), "hash").limit(_MAX_HEAVY_ROWS + 1).collect())
@@ -152,23 +154,15 @@ class Buckets:
     def ask(self, kind: type[Tally], tally: Callable[..., Tally], *earlier: Answers) -> Answers:
         """Merge ``tally(documents, *earlier answers)`` over all buckets. It must not depend on the documents' order."""
         n_shards = ceil(self.n_buckets / _BUCKETS_PER_SHARD)
+        depth = max(ceil(log(n_shards, MAX_FAN_OUT)), 1)
+        n_ranges = [ceil(n_shards ** (1 / depth)) ** level for level in range(1, depth + 1)]
 
         def questions(docs: pa.Table, *answers: np.ndarray) -> dict:
-            own = tally(docs, *answers)
-            shards, bounds = runs_of((own.hashes >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32))
-            bucket = np.full(len(shards), docs["bucket"][0].as_py())
-            keys, counts = to_binary(own.keys, bounds), to_binary(own.counts, bounds)
-            return {"bucket": bucket, "shard": shards, "keys": keys, "counts": counts}
-
-        def answers(asked: pa.Table) -> pa.Table:
-            keys, bounds = from_binary(asked["keys"], kind.key_type)
-            merged = kind.answer(keys, from_binary(asked["counts"], kind.count_type)[0])
-            return asked.select(["bucket", "shard"]).append_column("answers", to_binary(merged, bounds))
-
-        asked = self.apply(questions, "bucket long, shard long, keys binary, counts binary", *earlier)
-        answered = asked.groupBy("shard").applyInArrow(answers, "bucket long, shard long, answers binary")
+            return _questions(kind, docs["bucket"][0].as_py(), tally(docs, *answers), n_ranges)
+
+        answered = _answers(kind, self.apply(questions, _QUESTIONS, *earlier), n_ranges)
         # An exchange of their own lets several later steps share the answers.
-        return Answers(answered.repartition("bucket"), kind.count_type)
+        return Answers(answered.repartition("sender"), kind.count_type)
 
     def apply(self, function: Callable[..., dict], schema: str | T.StructType, *given: Answers) -> DataFrame:
         """The columns of ``function(documents, *answers)`` for each bucket; answers are in the order of their tally."""
@@ -176,21 +170,66 @@ class Buckets:
         columns, dtypes = to_arrow_schema(schema), [answers.dtype for answers in given]
 
         def run(docs: pa.Table, replies: pa.Table | None) -> pa.Table:
-            steps = (replies.filter(pc.equal(replies["step"], step)).sort_by("shard") for step in range(len(dtypes)))
-            answers = (from_binary(step["answers"], dtype)[0] for step, dtype in zip(steps, dtypes))
+            answers = (_in_order(replies.filter(pc.equal(replies["step"], n)), dtype) for n, dtype in enumerate(dtypes))
             return pa.table(function(docs, *answers)).select(columns.names).cast(columns)
 
         if not given:
             return self.rows.groupBy("bucket").applyInArrow(lambda docs: run(docs, None), schema)
         replies = reduce(DataFrame.union, (a.rows.withColumn("step", F.lit(step)) for step, a in enumerate(given)))
-        return self.rows.groupBy("bucket").cogroup(replies.groupBy("bucket")).applyInArrow(run, schema)
+        return self.rows.groupBy("bucket").cogroup(replies.groupBy("sender")).applyInArrow(run, schema)
+
+
+def _questions(kind: type[Tally], sender: int, tally: Tally, n_ranges: Sequence[int]) -> dict:
+    """A tally cut into hash ranges; ``n_ranges`` gives their number at this level and at each finer one."""
+    shards, bounds = runs_of((tally.keys[:, 0] >> np.uint64(32)) * np.uint64(n_ranges[0]) >> np.uint64(32))
+    key_type = kind.key_type if n_ranges[1:] else kind.shard_key_type
+    return {
+        "sender": np.full(len(shards), sender),
+        "shard": shards.astype(np.int64),
+        "keys": to_binary(tally.keys.astype(key_type.base), bounds),
+        "counts": to_binary(np.minimum(tally.counts, np.iinfo(kind.count_type).max).astype(kind.count_type), bounds),
+    }
+
+
+def _answers(kind: type[Tally], asked: DataFrame, n_ranges: Sequence[int]) -> DataFrame:
+    """A row of answers for each row of questions: from the shards themselves, or by way of pools that ask on."""
+
+    def unpacked(rows: pa.Table, key_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        return from_binary(rows["keys"], key_type)[0], from_binary(rows["counts"], kind.count_type)[0]
+
+    def reply(rows: pa.Table, answers: np.ndarray) -> pa.Table:
+        bounds = from_binary(rows["counts"], kind.count_type)[1]
+        return rows.select(["sender", "shard"]).append_column("answers", to_binary(answers, bounds))
+
+    def answer(rows: pa.Table) -> pa.Table:
+        return reply(rows, kind.answer(*unpacked(rows, kind.shard_key_type)))
+
+    def ask_on(rows: pa.Table) -> pa.Table:
+        merged = ExactTally.of(*unpacked(rows, kind.key_type))
+        return pa.table(_questions(kind, rows["pool"][0].as_py(), merged, n_ranges[1:]))
+
+    def hand_back(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        return reply(rows, _in_order(replies, kind.count_type)[ExactTally.of(*unpacked(rows, kind.key_type)).places])
+
+    if not n_ranges[1:]:
+        return asked.groupBy("shard").applyInArrow(answer, _ANSWERS)
+    fan_out = n_ranges[1] // n_ranges[0]
+    pools = asked.withColumn("pool", F.expr(f"sender DIV {fan_out}")).repartition("pool", "shard")
+    finer = _answers(kind, pools.groupBy("pool", "shard").applyInArrow(ask_on, _QUESTIONS), n_ranges[1:])
+    finer = finer.withColumn("coarse", F.expr(f"shard DIV {fan_out}"))
+    return pools.groupBy("pool", "shard").cogroup(finer.groupBy("sender", "coarse")).applyInArrow(hand_back, _ANSWERS)
+
+
+def _in_order(replies: pa.Table, dtype: type) -> np.ndarray:
+    """One sender's answers in the order of its keys."""
+    return from_binary(replies.sort_by("shard")["answers"], dtype)[0]
 
 
-def _encoded(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct fingerprints, and the place of each given one among them."""
-    if not len(fingerprints):
-        return fingerprints, np.empty(0, np.int64)
-    values = pa.Array.from_buffers(pa.binary(16), len(fingerprints), [None, pa.py_buffer(fingerprints.reshape(-1))])
+def _encoded(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of ``keys``, and the place of each given row among them."""
+    if not len(keys):
+        return keys, np.empty(0, np.int64)
+    row = np.dtype((keys.dtype, keys.shape[1:]))
+    values = pa.Array.from_buffers(pa.binary(row.itemsize), len(keys), [None, pa.py_buffer(keys.reshape(-1))])
     encoded = values.dictionary_encode()
-    distinct = np.frombuffer(encoded.dictionary.buffers()[1], _FINGERPRINT, len(encoded.dictionary))
-    return distinct, encoded.indices.to_numpy()
+    return np.frombuffer(encoded.dictionary.buffers()[1], row, len(encoded.dictionary)), encoded.indices.to_numpy()

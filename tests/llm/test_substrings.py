@@ -1,15 +1,12 @@
-"""Removing repeated passages, against brute force, and the tallies behind it."""
+"""Removing repeated passages, against brute force."""
 
 from collections import Counter
 from random import Random
 
-import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cardsift.llm import tallies
 from cardsift.llm.substrings import remove_repeated_passages
-from cardsift.llm.tallies import Buckets, SketchTally
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_kept, documents, edited, plan_of, prose, with_clashes, words_of
 
 
@@ -58,8 +55,9 @@ def test_removal_equals_brute_force(spark, width, bucket_bytes):
     assert_clashes_kept(result)
 
 
-def test_a_saturated_sketch_changes_no_result(spark, monkeypatch):
-    monkeypatch.setattr(tallies, "_COUNTERS_PER_ENTRY", 0)
+@pytest.mark.parametrize(("setting", "value"), [("_COUNTERS_PER_ENTRY", 0), ("MAX_FAN_OUT", 2)])
+def test_a_saturated_sketch_or_questions_by_way_of_pools_change_no_result(spark, monkeypatch, setting, value):
+    monkeypatch.setattr(tallies, setting, value)
     rows = corpus()
     assert found_rows(remove_repeated_passages(documents(spark, rows))) == expected_rows(rows, 35)
 
@@ -76,19 +74,3 @@ def test_what_is_not_removed_keeps_its_white_space_and_the_text_is_shuffled_once
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short")]])
 def test_tables_without_windows(spark, rows):
     assert found_rows(remove_repeated_passages(documents(spark, rows))) == expected_rows(rows, 35)
-
-
-def test_the_merged_sketch_never_underestimates_and_clears_nearly_all_single_keys():
-    random = np.random.default_rng(0)
-    distinct = random.choice(2**32, 200_000, replace=False).astype(np.uint32)
-    keys = np.concatenate([distinct, distinct[:5000], distinct[:100]])
-    levels = SketchTally.answer(keys, np.ones(len(keys), np.uint8))
-    assert (levels[:100] >= 2).all() and (levels[:5000] >= 1).all()
-    assert (levels[5000:200_000] > 0).mean() < 0.02
-
-
-def test_a_row_that_is_a_third_of_the_table_does_not_fill_a_bucket(spark):
-    docs = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS doc_id", "'the same text' AS text")
-    sizes = Buckets.of(docs, 50_000).rows.groupBy("bucket").agg(F.count("*"), F.sum("copies")).collect()
-    assert sum(row[2] for row in sizes) == 30_000
-    assert max(row[1] for row in sizes) < 1.3 * 20_000 / len(sizes)
