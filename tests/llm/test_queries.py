@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cardsift.llm import expected_sql, queries
+from cardsift.llm.__main__ import main
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.test_pieces import LIBRARY
 
@@ -52,9 +53,11 @@ def test_the_manifest_lists_every_document_once_and_obeys_the_key_law(spark, fol
     assert {row.grown_shard for row in manifest if row.grown_shard != row.shard} == {24}
 
 
-def test_the_mix_is_about_as_large_as_the_corpus(spark, folder):
+def test_the_command_line_stores_a_mix_about_as_large_as_the_corpus(spark, folder, tmp_path):
+    zone = f"spark.sql.session.timeZone={spark.conf.get('spark.sql.session.timeZone')}"
+    main(["source_mix", folder, str(tmp_path / "mix"), "--conf", zone])
     n_documents = len(column_by_id(folder, "documents", "source"))
-    assert queries.source_mix(spark, folder).count() == pytest.approx(n_documents, rel=0.1)
+    assert spark.read.parquet(str(tmp_path / "mix")).count() == pytest.approx(n_documents, rel=0.1)
 
 
 def test_held_out_languages_are_right(spark, folder):
