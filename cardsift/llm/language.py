@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cardsift.llm.arrays import PARTIAL_SUMS, partial_sums, runs_of, total, use_small_batches
 from cardsift.llm.columns import Carried, uniform_draw, whole_text
 from cardsift.llm.words import byte_table
-from cardsift.session import written
+from cardsift.session import checkpointed
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -149,15 +149,16 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-def _examples(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[str, int]]:
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int]]:
     """Each whole text and a short excerpt of it. Whole texts alone are too easy to teach anything about short ones."""
-    for text, label, draw in zip(*(rows[name].to_pylist() for name in ("text", "label", "draw"))):
-        chance = int(draw * 2**52)
-        shortest, longest = _EXCERPT_CHARACTERS
-        length = shortest + chance % (longest - shortest)
-        start = chance // longest % max(len(text) - length, 1)
-        yield text, label
-        yield text[start : start + length], label
+    shortest, longest = _EXCERPT_CHARACTERS
+    for batch in batches:
+        for text, label, draw in zip(*(batch[name].to_pylist() for name in ("text", "label", "draw"))):
+            chance = int(draw * 2**52)
+            length = shortest + chance % (longest - shortest)
+            start = chance // longest % max(len(text) - length, 1)
+            yield text, label
+            yield text[start : start + length], label
 
 
 def _document_frequencies(rows: DataFrame, max_order: int) -> np.ndarray:
@@ -180,9 +181,9 @@ def _fit_weights(model: LanguageModel, sample: DataFrame, n_learners: int, l1: f
         pulls, squares = state[:, 0], state[:, 1]
         return (np.clip(pulls, -l1, l1) - pulls) / ((_RATE_SMOOTHING + np.sqrt(squares)) / _LEARNING_RATE + l2)
 
-    def learn(rows: pa.Table, state: np.ndarray) -> pa.Table:
+    def learn(batches: Iterator[pa.RecordBatch], state: np.ndarray) -> Iterator[pa.RecordBatch]:
         state = state.copy()
-        for text, label in _examples(rows.sort_by([("order", "ascending"), ("label", "ascending")])):
+        for text, label in _examples(batches):
             ngrams, values = model.features(text)
             own = state.take(ngrams, axis=0)
             weights = leader(own)
@@ -193,15 +194,16 @@ def _fit_weights(model: LanguageModel, sample: DataFrame, n_learners: int, l1: f
             own[:, 0] += gradients - (np.sqrt(squares) - np.sqrt(own[:, 1])) / _LEARNING_RATE * weights
             own[:, 1] = squares
             state[ngrams] = own
-        return pa.table(partial_sums(np.append(state, 1)))
+        yield partial_sums(np.append(state, 1))
 
     def one_pass(state: np.ndarray) -> np.ndarray:
-        sums = total(learners.applyInArrow(lambda rows: learn(rows, state), PARTIAL_SUMS), state.size + 1)
+        sums = total(learners.mapInArrow(lambda batches: learn(batches, state), PARTIAL_SUMS), state.size + 1)
         return (sums[:-1] / max(sums[-1], 1)).astype(np.float32).reshape(state.shape)
 
-    sample = written(sample.select("text", "label", "draw", F.xxhash64("draw").alias("order")))
-    learners = sample.withColumn("learner", F.pmod("order", F.lit(n_learners)))
-    learners = learners.repartitionById(n_learners, F.col("learner").cast("int")).groupBy(F.col("learner").cast("int"))
+    # Hashes alone decide which learner gets a row and when, so the model does not depend on the input's partitions.
+    order = F.xxhash64("draw")
+    dealt = sample.select("text", "label", "draw").repartitionById(n_learners, F.pmod(order, n_learners).cast("int"))
+    learners = checkpointed(dealt.sortWithinPartitions(order, "label"))
     state = np.zeros((_N_FEATURES, 2, len(model.languages)), np.float32)
     for _ in range(_N_PASSES):
         state = one_pass(state)
@@ -213,10 +215,9 @@ def _fit_temperature(model: LanguageModel, unseen: DataFrame) -> float:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         losses = np.zeros(len(_TEMPERATURES))
-        for batch in batches:
-            for text, label in _examples(batch):
-                logits = model.logits(text) / _TEMPERATURES[:, None]
-                losses += np.logaddexp.reduce(logits, axis=1) - logits[:, label]
+        for text, label in _examples(batches):
+            logits = model.logits(text) / _TEMPERATURES[:, None]
+            losses += np.logaddexp.reduce(logits, axis=1) - logits[:, label]
         yield partial_sums(losses)
 
     losses = total(unseen.mapInArrow(measure, PARTIAL_SUMS), len(_TEMPERATURES))
