@@ -98,7 +98,7 @@ class TextNetwork:
 
 
 def train_network(texts: Sequence[np.ndarray], labels: Sequence[int], seed: int = 0) -> TextNetwork:
-    """Fit a network to :func:`hashed_words` and labels of 0 or 1. If the labels do not differ, neither do its logits."""
+    """Fit a network to :func:`hashed_words` and labels of 0 or 1. If the labels all agree, so do its logits."""
     examples = [(words, label) for words, label in zip(texts, labels) if len(words)]
     share = (sum(label for _, label in examples) + 0.1) / (len(examples) + 1)
     documents = np.zeros((2, 1 << _BUCKET_BITS), np.float32)

@@ -73,7 +73,7 @@ windows AS (
         string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) AS run
     FROM placed
 ),
-judged AS (SELECT doc_id, place, word, place + 34 <= n AND count(*) OVER (PARTITION BY run) > 1 AS repeats FROM windows),
+judged AS (SELECT * EXCLUDE (run), place + 34 <= n AND count(*) OVER (PARTITION BY run) > 1 AS repeats FROM windows),
 covered AS (
     SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed FROM judged
 )

@@ -105,8 +105,8 @@ class HiddenMarkovModel:
 
 
 def _by_time(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """Interleave sequences, the longest first: their order, the places of all symbols step by step, and each step's."""
+    """Interleave sequences, longest first: their order, their symbols' places step by step, and the steps' bounds."""
     order = np.argsort(-lengths, kind="stable")
     n_running = np.cumsum(np.bincount(lengths)[:0:-1])[::-1]
-    places = starts[order][ranges(np.zeros_like(n_running), n_running)] + np.repeat(np.arange(len(n_running)), n_running)
-    return order, places, bounds_of(n_running).tolist()
+    sequences, steps = ranges(np.zeros_like(n_running), n_running), np.repeat(np.arange(len(n_running)), n_running)
+    return order, starts[order][sequences] + steps, bounds_of(n_running).tolist()

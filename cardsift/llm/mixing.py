@@ -17,7 +17,10 @@ _MAX_RATE_PER_DRAW = 128.0
 
 
 def source_rates(
-    docs: DataFrame, weights: Mapping[str | None, float] | None = None, epochs: float = 1.0, smoothing: float = SMOOTHING
+    docs: DataFrame,
+    weights: Mapping[str | None, float] | None = None,
+    epochs: float = 1.0,
+    smoothing: float = SMOOTHING,
 ) -> DataFrame:
     """Per ``source``: its ``size``, its target ``share`` and the ``rate`` at which its documents are to be repeated.
 
@@ -57,7 +60,8 @@ def mix_sources(
     rows = carried.rows(source=source, identity=F.xxhash64(F.lit(seed), "doc_id", "text"))
 
     n_draws = F.ceil(F.col("rate") / _MAX_RATE_PER_DRAW)
-    draws = join_lookup(rows, rates, ["source"], "inner").withColumn("draw", F.explode(F.sequence(F.lit(0), n_draws - 1)))
+    draws = join_lookup(rows, rates, ["source"], "inner")
+    draws = draws.withColumn("draw", F.explode(F.sequence(F.lit(0), n_draws - 1)))
     if not rates.rows.where(n_draws > 1).isEmpty():
         draws = draws.repartition("identity", "draw")
     count = poisson_quantile(uniform_draw("identity", "draw"), F.col("rate") / n_draws)

@@ -2,6 +2,7 @@
 
 from fractions import Fraction
 from hashlib import blake2b
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -63,7 +64,7 @@ def _shingles(bucket: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, Ske
     # Padding turns a short text into exactly one window.
     missing = np.where(words.counts > 0, np.maximum(width - words.counts, 0), 0)
     windows = window_hashes(np.insert(words.hashes(), np.repeat(words.bounds[1:], missing), 0), width)
-    padded = bounds_of(words.counts + missing).tolist()
-    sets = [runs_of(np.sort(windows[start : max(start, stop - width + 1)]))[0] for start, stop in zip(padded, padded[1:])]
+    texts = pairwise(bounds_of(words.counts + missing).tolist())
+    sets = [runs_of(np.sort(windows[start : max(start, stop - width + 1)]))[0] for start, stop in texts]
     hashes, sizes = np.concatenate(sets), [len(own) for own in sets]
     return hashes, bounds_of(sizes), SketchTally.of(hashes, np.repeat(bucket["copies"].to_numpy() > 1, sizes))

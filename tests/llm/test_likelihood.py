@@ -81,7 +81,8 @@ def test_counts_and_base_scores_are_exact_and_the_model_beats_them_on_unseen_tex
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     training = ["", "", "", "", "", "", "", "", "a", "b a"] * 20
     texts = [" ".join(words) for length in range(7) for words in product(("a", "b", "unseen"), repeat=length)]
-    scores = score_likelihood(documents(spark, enumerate(training + texts)), F.col("doc_id") < len(training), n_passes=2)
+    docs = documents(spark, enumerate(training + texts))
+    scores = score_likelihood(docs, F.col("doc_id") < len(training), n_passes=2)
     assert 0.999 < scores.where("NOT is_training").agg(F.sum(F.pow(F.lit(10), "score"))).first()[0] < 1 + 1e-6
 
 

@@ -14,7 +14,8 @@ def test_each_stage_acts_on_its_cases_and_leaves_clean_documents_alone(spark):
     random, languages = Random(1), list(SYLLABLES)
     clean = {n: prose(random, 150, languages[n % 3]) for n in range(120)}
     passage, before, after = prose(random, 60), prose(random, 80), prose(random, 80)
-    planted = {200: clean[0], 201: edited(random, clean[3], 1), 300: before + passage, 301: passage + after, 302: passage}
+    planted = {200: clean[0], 201: edited(random, clean[3], 1)}
+    planted |= {300: before + passage, 301: passage + after, 302: passage}
     rows = [(n, " ".join(words), languages[n % 3], "web" if n < 110 else None) for n, words in clean.items()]
     rows += [*((n, " ".join(words)) for n, words in planted.items()), (400, None), (401, "12 34"), rows[6]]
 

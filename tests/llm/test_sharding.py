@@ -50,7 +50,8 @@ def test_slots_are_gapless_and_many_tasks_write_the_shard_of_a_hot_row(spark, tm
         slots[row.shard].append(row.slot)
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
     assert len(list((tmp_path / f"shards/shard={max(slots, key=lambda s: len(slots[s]))}").glob("*.parquet"))) >= 3
-    assert sorted(stored) == sorted(read_shards(spark, str(tmp_path / "shards")).select(*stored[0].__fields__).collect())
+    read_again = read_shards(spark, str(tmp_path / "shards")).select(*stored[0].asDict())
+    assert sorted(stored) == sorted(read_again.collect())
     assert sorted(stored) == sorted(write_shards(docs.repartition(2), TREE).collect())
 
 

@@ -63,7 +63,7 @@ def test_a_saturated_sketch_or_questions_by_way_of_pools_change_no_result(spark,
 
 
 def test_what_is_not_removed_keeps_its_white_space_and_the_text_is_shuffled_once(spark):
-    rows = [(1, " Keep\tthis.\n\na b  c\nAnd  this. "), (2, "a b c"), (3, "Ends with\na b c "), (4, " own\r\n"), (5, None)]
+    rows = enumerate([" Keep\tthis.\n\na b  c\nAnd  this. ", "a b c", "Ends with\na b c ", " own\r\n", None], start=1)
     result = remove_repeated_passages(documents(spark, rows), width=3)
     texts = {row.doc_id: row.text for row in result.collect()}
     assert texts == {1: " Keep\tthis.\n\nAnd  this. ", 2: "", 3: "Ends with\n", 4: " own\r\n", 5: ""}

@@ -71,7 +71,8 @@ def test_gradients_equal_finite_differences(learned):
     for name, gradient in zip(("filters", "biases", "output", "embeddings"), (*dense, at_embeddings)):
         step = np.zeros_like(gradient)
         step.flat[np.abs(gradient).argmax()] = 1e-3
-        losses = [np.logaddexp(0, replace(network, **{name: getattr(network, name) + s}).logit(words)) for s in (step, -step)]
+        nudged = (replace(network, **{name: getattr(network, name) + nudge}) for nudge in (step, -step))
+        losses = [np.logaddexp(0, other.logit(words)) for other in nudged]
         assert (losses[0] - losses[1]) / 2 == pytest.approx((gradient * step).sum(), rel=0.02)
 
 
