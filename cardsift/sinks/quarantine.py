@@ -40,6 +40,7 @@ def quarantine_delivery(facts: FactTable, screened: DataFrame, source: str, load
     if load_id in table.partitions():
         filed = table.read().where(F.col("load_id") == load_id)
         table.append(table.drafted(draft).join(filed, "record", "left_anti"))
+        table.discard(draft)
     else:
         table.publish(draft, [load_id])
     return intake

@@ -31,7 +31,8 @@ from cardsift.operators.lookup import narrowed_to
 from cardsift.session import WIDE_ROWS, configured, shared_folder
 
 _SEGMENT = "load_segment"
-_PATCH = "-patch"
+# A patch hides rows of the segments whose names sort before its own: all loads, and the patches with lower numbers.
+_LOAD, _PATCH = "load", "patch"
 _WRITING = {
     **WIDE_ROWS,
     # Parquet keeps no statistics of timestamps in Spark's default format.
@@ -75,7 +76,7 @@ class Part(NamedTuple):
 
     @property
     def is_patch(self) -> bool:
-        return self.segment.endswith(_PATCH)
+        return self.segment.startswith(_PATCH)
 
 
 @dataclass(frozen=True)
@@ -226,9 +227,7 @@ class Table:
             if columns.keys() != set(rows.columns):
                 raise TargetError(f"Columns differ from those of {self.name}: {sorted(columns.keys() ^ rows.columns)}")
             rows = rows.select(*(F.col(quoted_name(name)).cast(kind) for name, kind in columns.items()))
-        draft = self.draft(rows)
-        self.extend(draft)
-        return draft.n_rows
+        return self._extend(self.draft(rows))
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Add the rows whose ``key`` is not stored yet, so that doing it twice, or again after a stop, is harmless."""
@@ -243,9 +242,8 @@ class Table:
         """
         if not self.key:
             raise TargetError(f"{self.name} has no key to patch by")
-        draft = self._written(rows, _PATCH)
-        self.extend(draft)
-        return draft.n_rows
+        number = 1 + max((int(part.segment.split("-")[1]) for part in self.parts() if part.is_patch), default=0)
+        return self._extend(self._written(rows, f"{_PATCH}-{number:09d}"))
 
     def replace(self, rows: DataFrame, partitions: Iterable | None = None) -> int:
         """Draft and publish ``rows``, which may be computed from this table, and return their number."""
@@ -255,21 +253,15 @@ class Table:
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write ``rows`` to a new segment."""
-        return self._written(rows)
+        return self._written(rows, _LOAD)
 
     def drafted(self, draft: Draft) -> DataFrame:
         """The rows of a draft."""
         return self.spark.read.schema(_columns_sql(draft.columns)).parquet(draft.folder)
 
-    def extend(self, draft: Draft) -> None:
-        """Let a draft with the table's columns join the live rows."""
-        live = self.live()
-        if not live:
-            self._succeed(1, draft.columns, draft.parts)
-            return
-        if any(part.is_patch for part in draft.parts):
-            self.spark.sql(f"ALTER VIEW {self.name} AS {self._rows_sql(live, draft.parts)}")
-        live.add(draft.parts)
+    def discard(self, draft: Draft) -> None:
+        """Remove a draft that this run has written and will not publish."""
+        self.own_folders.remove(self.spark, draft.folder)
 
     def publish(self, draft: Draft, partitions: Iterable | None = None) -> None:
         """Let the draft take the place of the whole table, or only of its own and the named ``partitions``."""
@@ -284,10 +276,21 @@ class Table:
                 return
         self._succeed(live.number + 1 if live else 1, draft.columns, kept + draft.parts)
 
-    def _written(self, rows: DataFrame, suffix: str = "") -> Draft:
-        # A patch hides rows of segments that sort before its own, so it is numbered after all that are live.
-        number = 1 + max((int(part.segment.partition("-")[0]) for part in self.parts()), default=0) if suffix else 0
-        segment = f"{_SEGMENT}={number:09d}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}{suffix}"
+    def _extend(self, draft: Draft) -> int:
+        """Let a draft with the table's columns join the live rows, and return their number."""
+        live = self.live()
+        if not live:
+            self._succeed(1, draft.columns, draft.parts)
+        elif not draft.n_rows:
+            self.discard(draft)
+        else:
+            if any(part.is_patch for part in draft.parts):
+                self.spark.sql(f"ALTER VIEW {self.name} AS {self._rows_sql(live, draft.parts)}")
+            live.add(draft.parts)
+        return draft.n_rows
+
+    def _written(self, rows: DataFrame, prefix: str) -> Draft:
+        segment = f"{_SEGMENT}={prefix}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
         folder, size = f"{self.folder}/{segment}", Observation()
         rows = rows.observe(size, F.count("*").alias("rows"))
         with configured(rows.sparkSession, _WRITING):
@@ -302,7 +305,7 @@ class Table:
                 ordered = rows.sortWithinPartitions(*order) if self.sorted_by else rows
                 ordered.write.parquet(folder, partitionBy=self.partition_by)
         paths = [f"{segment}/{name}" for name in subfolders(self.spark, folder)] if self.partition_by else [segment]
-        self.own_folders.record([f"{self.folder}/{path}" for path in paths])
+        self.own_folders.record([folder, *(f"{self.folder}/{path}" for path in paths)])
         return Draft(folder, list(map(Part, paths)), dict(rows.dtypes), size.get["rows"])
 
     def _succeed(self, number: int, columns: dict[str, str] | str, parts: Sequence[Part]) -> None:
@@ -314,7 +317,7 @@ class Table:
         version.forget()
         self.spark.sql(
             f"CREATE TABLE {version.name} ({_columns_sql(columns)}, {_SEGMENT} string) USING parquet {layout} "
-            f"LOCATION {_sql_text(self.folder)} "
+            f"LOCATION {_sql_text(require_folder(self.spark, self.folder))} "
             f"TBLPROPERTIES (published_on = '{self.load_date or datetime.now(UTC):%Y-%m-%d}')"
         )
         version.add(parts)
@@ -329,7 +332,7 @@ class Table:
         shared = filter(None, (*self.key, self.partition_by))
         return (
             f"{every_row} LEFT ANTI JOIN {version.name} AS patch "
-            f"ON endswith(patch.{_SEGMENT}, '{_PATCH}') AND patch.{_SEGMENT} > stored.{_SEGMENT} AND "
+            f"ON patch.{_SEGMENT} > '{_PATCH}' AND patch.{_SEGMENT} > stored.{_SEGMENT} AND "
             + " AND ".join(f"patch.{name} = stored.{name}" for name in shared)
         )
 
