@@ -42,7 +42,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     """Names and types. DuckDB states UTC times without a zone."""
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    kinds = ("timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types)
+    return list(zip(table.column_names, kinds))
 
 
 def _plain(value):

@@ -107,7 +107,7 @@ def test_an_amount_gives_the_same_cents_as_json_number_json_string_and_text(spar
         for form in ("%s", '"%s"', '" %s "')
     ]
     for screened in (*sources, screen(feed(spark, *(record(1, transactionamt=text) for text in cents)))):
-        assert [(str(row.transactionamt), row.reason) for row in screened.collect()] == [(c, None) for c in cents.values()]
+        assert [row.reason or str(row.transactionamt) for row in screened.collect()] == list(cents.values())
 
 
 def test_kafka_records_get_ids_that_differ_across_partitions(spark):

@@ -43,7 +43,8 @@ def test_integers_are_truncated_and_must_fit(check):
     check(lambda x: numbers.to_integer(x, "smallint"), {"7.0": 7, "-7.9": -7, " 1e2 ": 100, "32768": None, "x": None})
     check(lambda x: numbers.to_integer(x, "bigint"), {f"{2**63 - 1}.0": 2**63 - 1, str(2**63): None, "1e19": None})
     nines = "9" * 25
-    almost = {f"0.{nines}": 0, f"-7.{nines}": -7, f".0{nines}e3": 99, f"1{nines}e-25": 1, f"{2**63 - 1}.{nines}": 2**63 - 1}
+    almost = {f"0.{nines}": 0, f"-7.{nines}": -7, f".0{nines}e3": 99, f"1{nines}e-25": 1}
+    almost[f"{2**63 - 1}.{nines}"] = 2**63 - 1
     check(lambda x: numbers.to_integer(x, "bigint"), almost | {f"0.{nines}x": None, f"{nines}.": None})
 
 

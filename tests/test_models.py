@@ -143,7 +143,7 @@ def test_the_planted_oddity_scores_highest_and_labels_play_no_part(spark):
 
 def test_every_signal_of_a_full_export_is_a_feature(spark):
     signals = [f"double(if({n} = 200 AND id = 77, 5000, 1 + id % 2)) AS V{n}" for n in range(1, 340)]
-    export = spark.range(300).selectExpr("id AS transactionid", "0L AS transactiondt", "'5' AS transactionamt", *signals)
+    export = spark.range(300).selectExpr("id AS transactionid", "0L AS transactiondt", "5 AS transactionamt", *signals)
     assert values(anomaly_scores(export), "anomaly_score", "transactionid", "top_feature")[-1][1:] == (77, "v200")
 
 
