@@ -41,12 +41,16 @@ _TEMPERATURES = np.geomspace(1 / 16, 16, 81)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``weights`` of hashed n-grams of up to ``max_order`` characters, with a column for each language."""
+    """The ``weights`` of hashed n-grams of up to ``max_order`` characters, with a column for each language.
+
+    ``priors`` are added to the tempered logits. They give back to large languages what sampling took from them.
+    """
 
     languages: tuple[str, ...]
     max_order: int
     idf: np.ndarray
     weights: np.ndarray
+    priors: np.ndarray | float = 0.0
     temperature: float = 1.0
 
     def features(self, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +68,7 @@ class LanguageModel:
         """The likeliest language, the first by name in a tie, and its probability."""
         if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        probabilities = _softmax(self.logits(text) / self.temperature)
+        probabilities = _softmax(self.logits(text) / self.temperature + self.priors)
         return self.languages[probabilities.argmax()], float(probabilities.max())
 
 
@@ -99,7 +103,7 @@ def train_language_model(
     rows = rows.withColumn("label", (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int"))
     sample = rows.where(F.col("draw") < F.get(F.lit(sampled), "label"))
     n_learners = ceil(sum(share * size.n_bytes for share, size in zip(sampled, sizes)) / _BYTES_PER_LEARNER)
-    model = replace(model, weights=_fit_weights(model, sample, n_learners, l1, l2))
+    model = replace(model, weights=_fit_weights(model, sample, n_learners, l1, l2), priors=-np.log(sampled))
     unseen = rows.where(F.col("draw") >= 1 - F.get(F.lit(kept_back), "label"))
     return replace(model, temperature=_fit_temperature(model, unseen))
 
@@ -216,7 +220,7 @@ def _fit_temperature(model: LanguageModel, unseen: DataFrame) -> float:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         losses = np.zeros(len(_TEMPERATURES))
         for text, label in _examples(batches):
-            logits = model.logits(text) / _TEMPERATURES[:, None]
+            logits = model.logits(text) / _TEMPERATURES[:, None] + model.priors
             losses += np.logaddexp.reduce(logits, axis=1) - logits[:, label]
         yield partial_sums(losses)
 
