@@ -10,7 +10,7 @@ from cardsift.cleaning.expected_sql import (
     accepted,
     one_per_key,
 )
-from cardsift.functions.expected_sql import FACTS, FEED, FRAUD_FIGURES, decimal, double, instant, month
+from cardsift.functions.expected_sql import FACTS, FEED, FRAUD_FIGURES, decimal, double, instant, month, quotient
 from cardsift.reports.expected_sql import summary_of
 from cardsift.schema import CATEGORIES, CORE_HEADERS
 from cardsift.sources.expected_sql import CSV_EXTRACT, SOURCE_FILE_VALIDATION, SPLIT_LINES
@@ -159,6 +159,21 @@ FROM starts
 WINDOW trail AS (PARTITION BY transactionid, transactiondt ORDER BY received_at NULLS FIRST, record_id)
 """
 
+_RESTATED_FIGURES = ", ".join(
+    f"""count(*) FILTER ({state}) AS transactions_{state}, count(*) FILTER ({state} AND isfraud = 1) AS fraud_{state},
+        {quotient(f"100 * fraud_{state}", f"transactions_{state}", 9)} AS fraud_rate_pct_{state},
+        coalesce(sum(transactionamt) FILTER ({state} AND isfraud = 1), 0)::DECIMAL(22, 2) AS fraud_amt_{state}"""
+    for state in ("reported", "now")
+)
+
+FRAUD_RESTATEMENT = f"""
+SELECT {month()} AS transaction_month, {_RESTATED_FIGURES}
+FROM (SELECT *, valid_to IS NULL AS now,
+             coalesce(valid_from <= '2018-06-15', true) AND coalesce(valid_to > '2018-06-15', true) AS reported
+      FROM ({TRANSACTION_HISTORY}))
+GROUP BY 1
+"""
+
 PARTITION_COUNTS = f"""
 SELECT first_day::DATE AS transaction_month, count(transactiondt) AS n_rows,
        min(transactiondt) AS first_at, max(transactiondt) AS last_at

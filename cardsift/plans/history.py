@@ -10,11 +10,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.functions.clock import STORED_PERIOD, Period, as_utc
+from cardsift.functions.clock import STORED_PERIOD, Period
 from cardsift.operators.sequences import with_next, with_previous, with_running_totals
 from cardsift.operators.slices import Slices
 from cardsift.plans.fact_loads import receive
 from cardsift.plans.run_report import RunReport, reporting
+from cardsift.reports.revisions import is_known_at
 from cardsift.schema import ARRIVAL, CORE_COLUMNS, KEY
 from cardsift.session import checkpointed, scratch
 from cardsift.sinks.fact_table import FactTable
@@ -59,8 +60,7 @@ def versions(history: FactTable) -> DataFrame:
 
 def known_at(history: FactTable, moment: date | datetime) -> DataFrame:
     """The transactions as they were known at a moment, with all records that arrived up to and including it."""
-    start, end, moment = F.col("valid_from"), F.col("valid_to"), F.lit(as_utc(moment))
-    return versions(history).where((start.isNull() | (start <= moment)) & (end.isNull() | (end > moment)))
+    return versions(history).where(is_known_at(moment))
 
 
 def _trails(entries: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from cardsift.plans.database_load import load_database
 from cardsift.plans.file_loads import load_delivered_files
 from cardsift.plans.sql_script import run_script
 from cardsift.plans.statistics import statistics_table
-from cardsift.reports import periods
+from cardsift.reports import periods, revisions
 from cardsift.reports.search import Search, search
 from cardsift.schema import CORE_COLUMNS, DEVICE_COLUMNS, KEY, MONTH
 from cardsift.sinks.database import Database
@@ -160,6 +160,11 @@ def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.versions(trail)
 
 
+def fraud_restatement(spark: SparkSession, data_dir: str, reported_at: date = date(2018, 6, 15)) -> DataFrame:
+    """The monthly fraud figures as they were known on a day, beside those after all chargebacks and corrections."""
+    return revisions.fraud_restatement(transaction_history(spark, data_dir), reported_at)
+
+
 def partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the transactions by month; returns each partition's size and time range."""
     facts = _stored_facts(spark, data_dir)
