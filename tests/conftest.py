@@ -9,6 +9,8 @@ from cardsift.session import build_session
 from cardsift.sinks.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +19,10 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            # Thousands of tiny jobs spend most of their time on compiling, so compile quickly and keep the results.
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {QUICK_COMPILER}",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
