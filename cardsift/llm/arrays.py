@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsift.session import scratch, written
+
 PARTIAL_SUMS = "start long, cells binary"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -84,6 +86,8 @@ def total(partials: DataFrame, shape: int | tuple[int, ...]) -> np.ndarray:
         yield pa.record_batch({"start": batch["start"][:1], "cells": [cells.tobytes()]})
 
     result = np.zeros(shape)
-    for start, cells in partials.groupBy("start").applyInArrow(add, PARTIAL_SUMS).collect():
-        result.reshape(-1)[start : start + _CELLS_PER_ROW] = np.frombuffer(cells)
+    # Writing the sum releases the shuffled shares, which a training loop would otherwise pile up on the executors.
+    with scratch(partials.sparkSession):
+        for start, cells in written(partials.groupBy("start").applyInArrow(add, PARTIAL_SUMS)).collect():
+            result.reshape(-1)[start : start + _CELLS_PER_ROW] = np.frombuffer(cells)
     return result
