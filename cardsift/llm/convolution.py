@@ -78,7 +78,7 @@ class TextNetwork:
 
     def pooled(self, maxima: np.ndarray, n_words: int) -> np.ndarray:
         """What the output layer sees: the rectified maxima, the text's length and a constant."""
-        return np.append(np.maximum(maxima + self.biases[:, None], 0), (np.log(n_words / 256), 1))
+        return np.append(np.maximum(maxima + self.biases[:, None], 0), (np.log10(n_words), 1))
 
     def gradients(self, words: np.ndarray, evidence: np.ndarray, label: int) -> tuple[list, np.ndarray, np.ndarray]:
         """The log loss's gradients for filters, biases and output; and the buckets and gradients of embeddings."""
@@ -128,6 +128,8 @@ def train_network(texts: Sequence[np.ndarray], labels: Sequence[int], seed: int
             dense.append(gradients)
         for optimiser, gradients in zip(optimisers, zip(*dense)):
             optimiser.step(np.mean(gradients, axis=0), pace * _LEARNING_RATE)
+        # Maxima grow with a text's length by chance alone, so length may excuse a text but never accuse it.
+        network.output[-2] = min(network.output[-2], 0)
     return network
 
 
