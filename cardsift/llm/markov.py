@@ -7,9 +7,11 @@ import numpy as np
 
 from cardsift.llm.arrays import bounds_of, ranges
 
-# Expected counts are gathered over stretches of this length, so that long texts advance as fast as short ones.
+# Stretches of this length advance side by side, so that a long text takes no more steps than a short one.
 _STRETCH = 256
 _STRETCHES_AT_ONCE = 1024
+# A product of so many lifts and moves stays within the range of double precision.
+_STEPS_PER_SCALING = 8
 # Imagined occurrences that draw a rare symbol towards all states alike, and that keep every transition possible.
 _EMISSION_PRIOR, _TRANSITION_PRIOR = 1.0, 0.01
 _INITIAL_STAY = 0.98
@@ -70,29 +72,79 @@ class HiddenMarkovModel:
         return logs[np.argsort(order)]
 
     def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The Baum-Welch counts of sequences that occur ``weights`` times each. Every symbol is counted."""
+        """The Baum-Welch counts of whole sequences that occur ``weights`` times each.
+
+        Each stretch is first told what all symbols before and behind it say about its end states, so the counts are
+        those of one forward and one backward recursion over the whole sequence.
+        """
         n_stretches = -(-np.diff(bounds) // _STRETCH)
-        starts = np.repeat(bounds[:-1], n_stretches) + _STRETCH * ranges(np.zeros_like(n_stretches), n_stretches)
+        numbers = ranges(np.zeros_like(n_stretches), n_stretches)
+        starts = np.repeat(bounds[:-1], n_stretches) + _STRETCH * numbers
         lengths = np.minimum(np.repeat(bounds[1:], n_stretches) - starts, _STRETCH)
+
+        transfers = np.empty((len(starts), *self.transitions.shape))
+        for some in _groups(np.flatnonzero(np.repeat(n_stretches > 1, n_stretches))):
+            transfers[some] = self._transfers(symbols, starts[some], lengths[some])
+        before, behind = self._messages(transfers, n_stretches)
+
         weights, counts = np.repeat(weights, n_stretches), np.zeros(self.counts_shape)
-        for first in range(0, len(starts), _STRETCHES_AT_ONCE):
-            some = slice(first, first + _STRETCHES_AT_ONCE)
+        for some in _groups(np.arange(len(starts))):
             order, places, steps = _by_time(starts[some], lengths[some])
-            counts += self._forward_backward(symbols[places].astype(np.intp), steps, weights[some][order])
+            some, observed = some[order], symbols[places].astype(np.intp)
+            firsts, rest = self._forward_backward(observed, steps, weights[some], before[some], behind[some])
+            counts[0] += firsts[numbers[some] == 0].sum(axis=0)
+            counts[1:] += rest
         return counts
 
-    def _forward_backward(self, observed: np.ndarray, steps: list[int], weights: np.ndarray) -> np.ndarray:
+    def _transfers(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Per stretch, up to a factor: the lift of all paths from each first state to each state behind its end.
+
+        Only a sequence's last stretch can be short. It is filled up with lifts of 1, which favour no path.
+        """
+        n_states = len(self.initial)
+        # The axes are the state reached, the first state and the stretch, so that one product moves them all on.
+        paths = np.repeat(np.eye(n_states)[:, :, None], len(starts), axis=2)
+        for step in range(_STRETCH):
+            lifts = self.lifts.take(symbols.take(starts + step, mode="clip"), axis=0)
+            lifts[step >= lengths] = 1
+            paths *= np.ascontiguousarray(lifts.T)[:, None]
+            paths = (self.transitions.T @ paths.reshape(n_states, -1)).reshape(paths.shape)
+            if (step + 1) % _STEPS_PER_SCALING == 0:
+                paths /= paths.sum(axis=(0, 1))
+        return paths.T
+
+    def _messages(self, transfers: np.ndarray, n_stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per stretch: how likely earlier symbols make each first state, and each next state makes the later ones.
+
+        The last stretch of a sequence has no next state, and zeros in its place.
+        """
+        before, behind = np.tile(self.initial, (len(transfers), 1)), np.ones(transfers.shape[:2])
+        _, places, steps = _by_time(bounds_of(n_stretches)[:-1], n_stretches)
+        followers = [places[start:stop] for start, stop in pairwise(steps[1:])]
+        for later in followers:
+            before[later] = _scaled(np.einsum("si,sij->sj", before[later - 1], transfers[later - 1]))
+        for later in reversed(followers):
+            behind[later - 1] = _scaled(np.einsum("sij,sj->si", transfers[later], behind[later]))
+        behind[np.cumsum(n_stretches)[n_stretches > 0] - 1] = 0
+        return before, behind
+
+    def _forward_backward(
+        self, observed: np.ndarray, steps: list[int], weights: np.ndarray, before: np.ndarray, behind: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The weighted probabilities of each stretch's first state, and the counts of all moves and symbols."""
         transitions, ones = self.transitions.astype(np.float32), np.ones_like(self.transitions, np.float32)
         lifts = self.lifts.astype(np.float32).take(observed, axis=0)
-        states, expected = np.empty_like(lifts), np.tile(self.initial.astype(np.float32), (len(weights), 1))
+        states, expected, lasts = np.empty_like(lifts), before.astype(np.float32), np.empty(before.shape, np.float32)
         for start, stop in pairwise(steps):
             expected = expected[: stop - start]
             # The scale goes into the lifts, where the backward pass needs it again.
             lifts[start:stop] /= (expected * lifts[start:stop]) @ ones
-            expected = np.multiply(expected, lifts[start:stop], out=states[start:stop]) @ transitions
+            lasts[: stop - start] = np.multiply(expected, lifts[start:stop], out=states[start:stop])
+            expected = states[start:stop] @ transitions
 
-        moves = np.zeros_like(self.transitions)
-        backward = np.repeat(weights.astype(np.float32)[:, None], len(transitions), axis=1)
+        endings = np.where(behind.any(axis=1, keepdims=True), behind @ self.transitions.T, 1)
+        scales = (weights / (lasts * endings).sum(axis=1))[:, None]
+        moves, backward = lasts.T @ (behind * scales), (endings * scales).astype(np.float32)
         for step in reversed(range(len(steps) - 1)):
             start, stop = steps[step], steps[step + 1]
             states[start:stop] *= backward[: stop - start]
@@ -101,7 +153,15 @@ class HiddenMarkovModel:
                 moves += states[steps[step - 1] :][: stop - start].T @ ahead
                 backward[: stop - start] = ahead @ transitions.T
         emitted = np.column_stack([np.bincount(observed, state, len(self.lifts)) for state in states.T])
-        return np.vstack([states[: steps[1]].sum(axis=0), moves * self.transitions, emitted])
+        return states[: steps[1]], np.vstack([moves * self.transitions, emitted])
+
+
+def _groups(stretches: np.ndarray) -> list[np.ndarray]:
+    return [stretches[first : first + _STRETCHES_AT_ONCE] for first in range(0, len(stretches), _STRETCHES_AT_ONCE)]
+
+
+def _scaled(rows: np.ndarray) -> np.ndarray:
+    return rows / rows.sum(axis=1, keepdims=True)
 
 
 def _by_time(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cardsift.llm import markov
 from cardsift.llm.arrays import bounds_of
 from cardsift.llm.likelihood import score_likelihood
 from cardsift.llm.markov import HiddenMarkovModel
@@ -38,7 +39,10 @@ def test_the_forward_recursion_sums_all_paths(model):
     assert model.log_lifts(SYMBOLS, BOUNDS) == pytest.approx(expected, abs=1e-12)
 
 
-def test_expected_counts_equal_those_of_all_paths(model):
+@pytest.mark.parametrize("stretch", [1, 2, 3, 256])
+def test_expected_counts_equal_those_of_all_paths_wherever_sequences_are_cut(monkeypatch, model, stretch):
+    monkeypatch.setattr(markov, "_STRETCH", stretch)
+    monkeypatch.setattr(markov, "_STRETCHES_AT_ONCE", 3)
     weights, expected = np.array([1, 2, 1, 5]), np.zeros(model.counts_shape)
     for sequence, weight in zip(SEQUENCES, weights):
         likelihoods = paths(model, sequence)
@@ -54,6 +58,15 @@ def test_every_symbol_of_a_long_sequence_is_counted(model):
     assert counts[4:].sum(axis=1) == pytest.approx(np.bincount(symbols), rel=1e-4)
 
 
+def test_one_telling_symbol_decides_the_state_of_a_whole_long_sequence():
+    transitions = np.array([[1 - 1e-12, 1e-12], [1e-12, 1 - 1e-12]])
+    lasting = HiddenMarkovModel(np.array([0.5, 0.5]), transitions, np.array([[1.0, 1.0], [1e-6, 2.0]]))
+    symbols = np.zeros(5000, np.uint16)
+    symbols[2500] = 1
+    counts = lasting.expected_counts(symbols, np.array([0, len(symbols)]), np.array([1]))
+    assert counts == pytest.approx(np.array([[0, 1], [0, 0], [0, 4999], [0, 4999], [0, 1]]), abs=0.05)
+
+
 def corpus() -> list[tuple]:
     random = Random(1)
     texts = [" ".join(prose(random, random.randrange(150), random.choice(list(SYLLABLES)))) for _ in range(600)]
