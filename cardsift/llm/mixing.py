@@ -51,24 +51,26 @@ def mix_sources(
 
     Returns the columns of ``docs`` with the ``copy`` number and the ``shuffle_key`` by which the rows are sorted.
     Counts and order follow from id, text and ``seed`` alone, whatever the partitioning, so repeated rows draw the same
-    count. Null ids and texts draw like any other value. If no source has a weight, the mix is empty.
+    count; their copies are still sorted by as many tasks as have read them. Null ids and texts draw like any other
+    value. If no source has a weight, the mix is empty.
     """
     rates = source_rates(docs, weights, epochs, smoothing)
     rates = Measured.of(rates.where("rate > 0").select(F.struct("source").alias("source"), "rate"))
     carried = Carried(docs, "copy", "shuffle_key")
     source = F.struct(F.col("source").cast("string").alias("source"))
-    rows = carried.rows(source=source, identity=F.xxhash64(F.lit(seed), "doc_id", "text"))
+    identity = F.xxhash64(F.lit(seed), "doc_id", "text")
+    rows = carried.rows(source=source, identity=identity, origin=F.spark_partition_id())
 
     n_draws = F.ceil(F.col("rate") / _MAX_RATE_PER_DRAW)
     draws = join_lookup(rows, rates, ["source"], "inner")
     draws = draws.withColumn("draw", F.explode(F.sequence(F.lit(0), n_draws - 1)))
     if not rates.rows.where(n_draws > 1).isEmpty():
-        draws = draws.repartition("identity", "draw")
+        draws = draws.repartition("identity", "draw", "origin")
     count = poisson_quantile(uniform_draw("identity", "draw"), F.col("rate") / n_draws)
     copies = draws.select("*", F.posexplode(F.array_repeat(F.lit(True), count)))
     copies = copies.withColumn("copy", F.col("pos") * n_draws + F.col("draw"))
     keyed = copies.withColumn("shuffle_key", F.xxhash64("copy", "identity"))
-    return carried.restored(keyed).orderBy("shuffle_key")
+    return carried.restored(keyed.orderBy("shuffle_key", "origin"))
 
 
 def poisson_quantile(probability: Column, mean: Column) -> Column:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsift.llm.mixing import mix_sources, poisson_quantile, source_rates
+from cardsift.session import configured
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_kept, documents, plan_of, with_clashes
 
 
@@ -60,6 +61,16 @@ def test_the_order_is_a_shuffle_that_only_the_seed_changes(skewed):
     assert sum(a == b for a, b in zip(ids, ids[1:])) < 20
 
 
+def test_a_row_that_fills_half_the_corpus_is_sorted_by_many_tasks(spark):
+    docs = spark.range(0, 8000, 1, 16).selectExpr("id * (id % 2) AS doc_id", "'x' AS text", "'web' AS source")
+    settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, settings):
+        rows = mix_sources(docs, epochs=3).select("doc_id", "shuffle_key", F.spark_partition_id()).collect()
+    ids, keys, tasks = zip(*rows)
+    assert ids.count(0) >= 4000 and list(keys) == sorted(keys)
+    assert max(Counter(tasks).values()) < 2.5 * len(rows) / 32
+
+
 def test_odd_rows_and_columns_pass_through_a_plan_without_python(spark):
     rows = [(None, None, None, None), *((n, text, None, "a") for n, text in enumerate(ODD_TEXTS)), (3, "x", None, "a")]
     mixed = mix_sources(with_clashes(documents(spark, rows)), epochs=40)
