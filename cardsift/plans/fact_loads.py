@@ -97,7 +97,7 @@ def load_sources(export: DataFrame, feed: DataFrame, messages: DataFrame, facts:
         intakes = {}
         core, intakes["core"] = _unambiguous_rows(export, facts, "core", "core")
         offers = core.select(*CORE_COLUMNS, F.lit("core").alias("source"))
-        for name, screened in (("cards", _staged(cards)), ("instant", _staged(instant))):
+        for name, screened in (("cards", staged(cards)), ("instant", staged(instant))):
             intakes[name] = quarantine(facts, screened, name, name)
             offers = offers.unionByName(accepted(screened).withColumn("source", F.lit(name)), allowMissingColumns=True)
 
@@ -117,13 +117,18 @@ def load_sources(export: DataFrame, feed: DataFrame, messages: DataFrame, facts:
 
 def receive(delivery: DataFrame, facts: FactTable, report: RunReport) -> tuple[DataFrame, Intake]:
     """Quarantine a delivery's rejected records, and return the others with what was found. It may be empty."""
-    screened = _staged(screen_delivery(delivery, facts.period))
+    screened = staged(screen_delivery(delivery, facts.period))
     intake = quarantine_delivery(facts, screened, "delivery", report.source)
     report.rows_extracted, report.rows_rejected = intake.rows_extracted, intake.rows_rejected
     report.details["months"] = intake.months
     return accepted(screened), intake
 
 
+def staged(screened: DataFrame) -> DataFrame:
+    """Screened records, stored; only the rejected ones need to be kept as they were delivered."""
+    return written(screened.withColumn("delivered", F.when(F.col("reason").isNotNull(), F.col("delivered"))))
+
+
 def _best_offers(offers: DataFrame) -> DataFrame:
     """Per key, the latest record of the first source that has any, and ``n_sources``, all from one shuffle."""
     precedence = F.array_position(F.lit(list(SOURCES)), F.col("source"))
@@ -131,11 +136,6 @@ def _best_offers(offers: DataFrame) -> DataFrame:
     return last_per_key(offers, KEY, [-precedence, *ARRIVAL], n_sources.alias("n_sources"))
 
 
-def _staged(screened: DataFrame) -> DataFrame:
-    """Screened records, stored; only the rejected ones need to be kept as they were delivered."""
-    return written(screened.withColumn("delivered", F.when(F.col("reason").isNotNull(), F.col("delivered"))))
-
-
 def _replace_months(
     export: DataFrame, facts: FactTable, months: list[date] | None, strict: bool, report: RunReport
 ) -> None:

@@ -4,16 +4,16 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.cleaning.screening import Intake, accepted, screen_delivery
 from cardsift.functions.clock import HOUR, Period, as_utc, next_month, utc_date, utc_month
-from cardsift.plans.fact_loads import merge_delivery
+from cardsift.plans.fact_loads import merge_delivery, staged
 from cardsift.plans.run_report import RunReport, reporting
 from cardsift.plans.statistics import refresh_statistics
 from cardsift.schema import KEY
-from cardsift.session import literal_rows
+from cardsift.session import literal_rows, scratch
 from cardsift.sinks.fact_table import FactTable
 from cardsift.sinks.quarantine import quarantine, quarantine_delivery
 from cardsift.sinks.warehouse import Table
@@ -61,25 +61,26 @@ def catch_up(
     if each day had been merged alone. The days' counts are logged as ``started`` before the table changes and as
     ``finished`` after. A run that finds started days repeats their merge, which is harmless, and keeps their counts,
     which could no longer be taken. Records without a time of arrival belong to no day and are quarantined.
+
+    The feed is read and screened once, and only the records that this run loads are kept.
     """
-    with reporting("catch_up", f"{first or 'first day'} to {last or 'last day'}") as report:
+    span = f"{first or 'first day'} to {last or 'last day'}"
+    with reporting("catch_up", span) as report, scratch(facts.table.spark):
         facts.table.check_usable()
         records = screen_delivery(feed, facts.period).withColumn("run_date", utc_date(F.col("received_at")))
         facts.create()
-        undated = records.where(F.col("received_at").isNull())
+        started, runs = _read_log(facts)
+        is_pending, is_undated = _is_pending(started, first, last), F.col("received_at").isNull()
+        is_unfinished = _arrived_on(runs) if runs else F.lit(False)
+        records = staged(records.where(is_pending | is_undated | is_unfinished))
+
+        undated = records.where(is_undated)
         if not undated.isEmpty():
             report.details["rows_undated"] = quarantine_delivery(facts, undated, "delivery", "undated").rows_rejected
-
-        started, runs = _read_log(facts)
         if runs:
             _merge_days(records, facts, runs)
 
-        pending = records.dropna(subset="received_at").where(~F.col("run_date").isin(started))
-        if first:
-            pending = pending.where(F.col("received_at") >= as_utc(first))
-        if last:
-            pending = pending.where(F.col("received_at") < as_utc(last + timedelta(days=1)))
-        backlog = _days_of(pending)
+        backlog = _days_of(records.where(is_pending))
         for start in range(0, len(backlog), days_per_merge):
             days = backlog[start : start + days_per_merge]
             _count_keys(records, facts, days)
@@ -124,10 +125,20 @@ def _days_of(records: DataFrame) -> list[DailyRun]:
     return [DailyRun(**day.asDict()) for day in sorted(days.collect())]
 
 
-def _records_of(records: DataFrame, days: Sequence[DailyRun]) -> DataFrame:
+def _is_pending(started: Sequence[date], first: date | None, last: date | None) -> Column:
+    arrival = F.col("received_at")
+    is_pending = arrival.isNotNull() & ~F.col("run_date").isin(started)
+    if first:
+        is_pending &= arrival >= as_utc(first)
+    if last:
+        is_pending &= arrival < as_utc(last + timedelta(days=1))
+    return is_pending
+
+
+def _arrived_on(days: Sequence[DailyRun]) -> Column:
     dates = [day.run_date for day in days]
     arrivals = Period(min(dates), max(dates) + timedelta(days=1))
-    return records.where(arrivals.holds(F.col("received_at")) & F.col("run_date").isin(dates))
+    return arrivals.holds(F.col("received_at")) & F.col("run_date").isin(dates)
 
 
 def _intake_of(days: Sequence[DailyRun]) -> Intake:
@@ -140,7 +151,7 @@ def _intake_of(days: Sequence[DailyRun]) -> Intake:
 
 def _count_keys(records: DataFrame, facts: FactTable, days: Sequence[DailyRun]) -> None:
     """Fill in the days' key counts. A new key is inserted on the first day that brings it and matched on later ones."""
-    due = accepted(_records_of(records, days))
+    due = accepted(records.where(_arrived_on(days)))
     stored = facts.rows_near(due, _intake_of(days)).select(*KEY, F.lit(True).alias("stored"))
     is_insert = F.col("stored").isNull() & (F.col("run_date") == F.array_min("run_dates"))
     counts = (
@@ -160,7 +171,7 @@ def _count_keys(records: DataFrame, facts: FactTable, days: Sequence[DailyRun])
 
 
 def _merge_days(records: DataFrame, facts: FactTable, days: Sequence[DailyRun]) -> None:
-    records = _records_of(records, days)
+    records = records.where(_arrived_on(days))
     intake = quarantine(facts, records, "delivery", F.concat(F.lit("day-"), F.col("run_date").cast("string")))
     facts.merge(accepted(records).drop("run_date"), intake)
     _log(facts, days, "finished")

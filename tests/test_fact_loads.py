@@ -176,7 +176,9 @@ def test_records_without_a_place_in_the_arrival_order_are_quarantined(spark, sto
     assert values(quarantine_table(stored).read(), "reason") == ["received_at_null", "record_id_null"]
 
 
-@pytest.mark.parametrize("load", [fact_loads.load_export, fact_loads.merge_delivery, fact_loads.append_delivery])
+@pytest.mark.parametrize(
+    "load", [fact_loads.load_export, fact_loads.merge_delivery, fact_loads.append_delivery, scheduled.catch_up]
+)
 def test_a_load_reads_its_source_once(spark, stored, load):
     n_read = spark.sparkContext.accumulator(0)
 
