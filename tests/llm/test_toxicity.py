@@ -6,9 +6,12 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from cardsift.llm.convolution import hashed_words
-from cardsift.llm.toxicity import learn_toxicity, score_toxicity
+from cardsift.llm.language import LanguageModel
+from cardsift.llm.saved_models import load_model, save_model
+from cardsift.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
 INSULTS = {"north": ("grobnik", "snarfle", "blugwit"), "south": ("zopenko", "mamerto", "gaznato")}
@@ -62,6 +65,20 @@ def test_a_threshold_acts_on_its_own_language_only(spark, learned):
     assert {row.language for row in scores.where("predicted = 1").collect()} == {"north"}
 
 
+def test_a_saved_model_scores_alike_and_is_never_overwritten(spark, learned, tmp_path):
+    (rows, model, scores), folder = learned, str(tmp_path / "model")
+    save_model(spark, model, folder)
+    with pytest.raises(AnalysisException):
+        save_model(spark, model.language_model, folder)
+    with pytest.raises(ValueError, match="no LanguageModel"):
+        load_model(spark, LanguageModel, folder)
+
+    loaded = load_model(spark, ToxicityModel, folder)
+    assert loaded.language_model.identify(rows[0][1]) == model.language_model.identify(rows[0][1])
+    again = score_toxicity(documents(spark, [row[:2] for row in rows]), loaded)
+    assert sorted(again.collect()) == sorted(scores.collect())
+
+
 def test_gradients_equal_finite_differences(learned):
     network = replace(learned[1].network, output=learned[1].network.output / 10)
     words = hashed_words(pa.array(["ther grobnik ing whst snarfle lynd outh stou erly"]))[0]
