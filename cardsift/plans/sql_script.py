@@ -16,11 +16,15 @@ from cardsift.sinks.warehouse import Table, Warehouse
 log = logging.getLogger(__name__)
 
 # Comments, quoted text and quoted names, inside all of which a semicolon ends nothing.
-_COMMENT = r"--[^\n]*|/\*.*?\*/"
-_QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+_INNER_COMMENT = r"/\*(?!\+).*?\*/"
+_COMMENT = rf"--[^\n]*|/\*(?>{_INNER_COMMENT}|.)*?\*/"
+_QUOTED = r"""\b[rR](?:'[^']*'|"[^"]*")|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
 _PIECE = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
 # Neither does one between BEGIN and END. A block's END stands between semicolons, with at most a label.
 _OPENS_BLOCK = re.compile(r"\s*BEGIN\b")
+# Within a block, BEGIN opens another only where a statement may start. Elsewhere it is a name.
+_BEFORE_STATEMENT = r"\A|:|\b(?:BEGIN|ATOMIC|THEN|ELSE|DO|LOOP|REPEAT|HANDLER\s+FOR\b.*?)\s"
+_BEFORE_BLOCK = re.compile(rf"(?:{_BEFORE_STATEMENT})(?=\s*BEGIN\b(?!\s+(?:WHEN|ELSE)\b))", re.DOTALL)
 _CLOSES_BLOCK = re.compile(r"(?:\A|\bBEGIN\b)\s*END(?:\s+(?!(?:IF|CASE|WHILE|LOOP|REPEAT|FOR)\b)\w+)?\s*\Z")
 
 _LOG_COLUMNS = (
@@ -39,7 +43,7 @@ def split_statements(script: str) -> list[str]:
         elif code.strip():
             statements.append(piece)
         if depth or _OPENS_BLOCK.match(code):
-            depth += len(re.findall(r"\bBEGIN\b", code)) - bool(_CLOSES_BLOCK.search(code))
+            depth += len(_BEFORE_BLOCK.findall(code)) - bool(_CLOSES_BLOCK.search(code))
     return [statement.strip() for statement in statements]
 
 

@@ -89,6 +89,21 @@ def test_blocks_stay_whole_and_repeated_column_names_are_numbered(spark, warehou
     assert results == [{"id": 0, "id_2": 0, "ID_2_2": 0}, {"x": 1}, {"word": "end; begin"}, {"last": "BEGIN"}]
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        r"SELECT length(r'C:\') - length(';;')",
+        "SELECT /* outer /* inner; */ still; a comment */ 1",
+        "BEGIN SELECT begin FROM VALUES (1) AS shifts(begin); END",
+        "BEGIN BEGIN SELECT 2; END; IF true THEN BEGIN SELECT 1; END; END IF; END",
+        "BEGIN DECLARE EXIT HANDLER FOR SQLEXCEPTION BEGIN SELECT 1; END; SELECT 1; END",
+    ],
+)
+def test_raw_text_nested_comments_and_columns_named_begin_do_not_move_the_end_of_a_statement(spark, statement):
+    assert spark.sql(statement).first()[0] == 1
+    assert split_statements(f"{statement}; SELECT 'next';") == [statement, "SELECT 'next'"]
+
+
 def test_a_script_stops_at_its_first_failure_and_logs_every_statement(spark, warehouse):
     script = "CREATE TABLE t USING parquet AS SELECT 1 AS n; SELECT n + 1 FROM t; SELECT absent FROM t; DROP TABLE t"
     with pytest.raises(ScriptError, match="Statement 3"):
