@@ -5,6 +5,8 @@ Int8 products with error bounds settle nearly all pairs. Only those whose bounds
 double precision.
 """
 
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,9 +15,9 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.text import quoted_name
 from cardsift.llm.links import LINK_SUMMARY, TileLinks, classes_of, nodes_of, with_classes
-from cardsift.llm.vectors import BLOCK_VECTORS, STRIP_ROWS, Quantised, exact_products, is_comparable, matrix_of
+from cardsift.llm.vectors import BLOCK_VECTORS, Quantised, block_count, exact_products, is_comparable, matrix_of, strips
 from cardsift.operators.lookup import Measured, join_lookup
-from cardsift.session import scratch, written
+from cardsift.session import scratch, shuffle_tasks, written
 
 MIN_COSINE = 0.98
 
@@ -29,6 +31,8 @@ def embedding_duplicates(
     ``threshold`` or more; without ``within``, all rows are compared. A row links with nothing if that column is null,
     or if its vector is null, zero or holds a null or non-finite component. ``component_id`` is the lowest id that
     links reach, the row's own included and null ids passed over. A row is ``kept`` if that id is its own.
+
+    A task holds two blocks of at most about ``block_vectors``, or fewer if the vectors are long.
     """
     label = F.col(quoted_name(within)) if within else F.lit(0)
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding", label).toDF("vec_id", "embedding", "label")
@@ -49,7 +53,8 @@ def embedding_duplicates(
 
 def _tiles(nodes: DataFrame, block_vectors: int) -> DataFrame:
     """Each node once for every pair of blocks, ``low`` and ``high``, of which its own ``block`` is one."""
-    sizes = nodes.groupBy("label", "length").agg(F.ceil(F.count("*") / block_vectors).alias("n_blocks"))
+    n_blocks = block_count(block_vectors, isqrt(2 * shuffle_tasks(nodes.sparkSession)))
+    sizes = nodes.groupBy("label", "length").agg(n_blocks.alias("n_blocks"))
     blocks = join_lookup(nodes, Measured.of(sizes), ["label", "length"], "inner")
     blocks = blocks.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
     paired = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
@@ -65,17 +70,19 @@ def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
     left_norms, right_norms = _norms(left), _norms(right)
     left_codes, right_codes = Quantised.of(left / left_norms[:, None]), Quantised.of(right / right_norms[:, None])
 
-    for start in range(0, len(left), STRIP_ROWS):
-        strip = slice(start, start + STRIP_ROWS)
-        lower, upper = left_codes.products(strip, right_codes)
+    is_diagonal = tile["low"][0] == tile["high"][0]
+    for strip in strips(len(left), len(right)):
+        compared = right_codes[: strip.stop] if is_diagonal else right_codes
+        near = np.flatnonzero(left_codes.ceilings(strip, compared) >= threshold)
+        lower, upper = left_codes.products(strip, right_codes[near])
         is_linked = upper >= threshold
-        if tile["low"][0] == tile["high"][0]:
-            is_linked = np.tril(is_linked, start - 1)
+        if is_diagonal:
+            is_linked &= near < np.arange(strip.start, strip.stop)[:, None]
         rows, columns = np.nonzero(is_linked & (lower < threshold))
-        cosines = exact_products(left[strip], right, rows, columns) / (left_norms[strip][rows] * right_norms[columns])
-        is_linked[rows, columns] = cosines >= threshold
+        products = exact_products(left[strip], right, rows, near[columns])
+        is_linked[rows, columns] = products / (left_norms[strip][rows] * right_norms[near[columns]]) >= threshold
         for row in np.flatnonzero(is_linked.any(axis=1)):
-            links.add(start + row, np.flatnonzero(is_linked[row]))
+            links.add(strip.start + row, near[is_linked[row]])
     return links.summary()
 
 

@@ -14,11 +14,12 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.llm.arrays import runs_of
-from cardsift.llm.vectors import BLOCK_VECTORS, STRIP_ROWS, Quantised, exact_products, is_comparable, matrix_of
+from cardsift.llm.vectors import BLOCK_VECTORS, Quantised, block_count, exact_products, is_comparable, matrix_of, strips
+from cardsift.session import shuffle_tasks
 
 N_NEIGHBOURS = 20
 
@@ -28,7 +29,7 @@ _QUERIES_PER_BATCH = 1024
 
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int = N_NEIGHBOURS, block_vectors: int = 4 * BLOCK_VECTORS
+    queries: DataFrame, candidates: DataFrame, k: int = N_NEIGHBOURS, block_vectors: int = BLOCK_VECTORS
 ) -> DataFrame:
     """Each query's ``k`` candidates of largest inner product: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
@@ -36,11 +37,15 @@ def nearest_neighbours(
     if there are fewer candidates. Rows with a null id take no part, nor do vectors that are null, zero or hold a null
     or non-finite component. A repeated row counts once; queries that share an id share one list.
 
-    A task holds about ``block_vectors`` of each side, and every vector is shuffled once per block of the other side.
+    A task holds at most about ``block_vectors`` of each side, or fewer if the vectors are long, and every vector is
+    shuffled once per block of the other side.
     """
     if k < 1:
         raise ValueError("Ask for at least one neighbour")
-    n_query_blocks, n_blocks = (max(ceil(side.count() / block_vectors), 1) for side in (queries, candidates))
+    n_query_blocks = queries.agg(block_count(block_vectors, 1)).first()[0]
+    n_wanted = ceil(shuffle_tasks(candidates.sparkSession) / n_query_blocks)
+    n_blocks = candidates.agg(block_count(block_vectors, n_wanted)).first()[0]
+    queries, candidates = _usable(queries), _contenders(_usable(candidates), k)
     tiles = _spread(queries, True, n_query_blocks, n_blocks).union(_spread(candidates, False, n_blocks, n_query_blocks))
     lists = tiles.groupBy("query_block", "block", "length").applyInArrow(lambda tile: _best_in_tile(tile, k), _LISTS)
     merged = lists.repartition("query_id").sortWithinPartitions("query_id")
@@ -49,13 +54,25 @@ def nearest_neighbours(
     return ranked.select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", "col.score")
 
 
+def _usable(vectors: DataFrame) -> DataFrame:
+    usable = vectors.where(F.col("vec_id").isNotNull() & is_comparable(F.col("embedding")))
+    return usable.select(F.col("vec_id").cast("long"), "embedding").toDF("vec_id", "embedding").distinct()
+
+
+def _contenders(candidates: DataFrame, k: int) -> DataFrame:
+    """Copies of a vector tie for every query, so only their ``k`` lowest ids beside the query's own can be listed.
+
+    Spark applies such a limit before the shuffle too, so a large group of copies never meets in one task.
+    """
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return candidates.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+
+
 def _spread(vectors: DataFrame, is_query: bool, n_own_blocks: int, n_other_blocks: int) -> DataFrame:
     """Put each vector into one block of its side, and repeat it for every block of the other side."""
-    usable = vectors.where(F.col("vec_id").isNotNull() & is_comparable(F.col("embedding")))
-    usable = usable.select(F.col("vec_id").cast("long"), "embedding").toDF("vec_id", "embedding").distinct()
     own = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_own_blocks)).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.lit(n_other_blocks - 1)))
-    return usable.select(
+    return vectors.select(
         "*",
         F.lit(is_query).alias("is_query"),
         F.size("embedding").alias("length"),
@@ -72,9 +89,8 @@ def _best_in_tile(tile: pa.Table, k: int) -> pa.Table:
     left, right = matrix_of(queries["embedding"]), matrix_of(candidates["embedding"])
     left_codes, right_codes, kth = Quantised.of(left), Quantised.of(right), max(len(ids) - k, 0)
 
-    strips = []
-    for start in range(0, len(left), STRIP_ROWS):
-        strip = slice(start, start + STRIP_ROWS)
+    found = []
+    for strip in strips(len(left), len(right)):
         lower, upper = left_codes.products(strip, right_codes)
         is_own = query_ids[strip, None] == ids
         lower[is_own] = -np.inf
@@ -87,8 +103,8 @@ def _best_in_tile(tile: pa.Table, k: int) -> pa.Table:
         best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
         answered, bounds = runs_of(rows[best])
         lists = (pa.ListArray.from_arrays(bounds, values) for values in (ids[columns[best]], scores[best]))
-        strips.append(pa.table([query_ids[strip][answered], *lists], schema=_ARROW_LISTS))
-    return pa.concat_tables(strips)
+        found.append(pa.table([query_ids[strip][answered], *lists], schema=_ARROW_LISTS))
+    return pa.concat_tables(found)
 
 
 def _merge_lists(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:

@@ -8,10 +8,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLOCK_VECTORS = 4096
-
-# Rows of a tile that are multiplied at once, and pairs that are recomputed at once.
-STRIP_ROWS = 128
+# The bounds of a block. A vector is shuffled once per block that it meets, so blocks are as large as memory allows.
+BLOCK_VECTORS = 1 << 16
+BLOCK_COMPONENTS = 1 << 22
+# No block is made smaller than this just to keep tasks busy.
+_LEAST_BLOCK_VECTORS = 4096
+
+# Pairs of a tile that are bounded at once, and components that are recomputed at once.
+_PAIRS_PER_STRIP = 1 << 21
 _COMPONENTS_AT_ONCE = 1 << 20
 
 _MAX_CODE = 127
@@ -19,6 +23,8 @@ _MAX_CODE = 127
 _MAX_SINGLE_PRECISION_LENGTH = (1 << 24) // _MAX_CODE**2
 # Added to every error, relative to the norm. It outweighs all rounding in double precision by far.
 _ROUNDING_ALLOWANCE = 1e-9
+# This factor outweighs two roundings in single precision.
+_SINGLE_PRECISION_ALLOWANCE = 1 + 1e-6
 
 
 def is_comparable(vector: Column) -> Column:
@@ -27,6 +33,19 @@ def is_comparable(vector: Column) -> Column:
     return F.coalesce(is_finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def block_count(block_vectors: int, n_wanted: int) -> Column:
+    """An aggregate of ``embedding``: enough blocks to bound each one's size, and up to ``n_wanted`` for idle tasks."""
+    n_vectors, n_components = F.count("*"), F.sum(F.array_size("embedding"))
+    for_tasks = F.least(n_vectors / _LEAST_BLOCK_VECTORS, F.lit(n_wanted))
+    return F.ceil(F.greatest(n_vectors / block_vectors, n_components / BLOCK_COMPONENTS, for_tasks, F.lit(1)))
+
+
+def strips(n_rows: int, n_columns: int) -> list[slice]:
+    """The rows of a tile, in runs that each make a bounded number of pairs with its columns."""
+    step = max(_PAIRS_PER_STRIP // n_columns, 1)
+    return [slice(start, min(start + step, n_rows)) for start in range(0, n_rows, step)]
+
+
 def matrix_of(vectors: pa.ChunkedArray) -> np.ndarray:
     """One or more vectors of equal length as the rows of a matrix in double precision."""
     return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -62,15 +81,28 @@ class Quantised:
         norms, errors = (np.linalg.norm(part, axis=1) * scales for part in (steps, steps - codes))
         return cls(codes, scales, norms, errors + _ROUNDING_ALLOWANCE * norms)
 
+    def __getitem__(self, rows: slice | np.ndarray) -> "Quantised":
+        return Quantised(self.codes[rows], self.scales[rows], self.norms[rows], self.errors[rows])
+
     def products(self, rows: slice, other: "Quantised") -> tuple[np.ndarray, np.ndarray]:
         """Lower and upper bounds of the inner products between some ``rows`` and all of ``other``.
 
         For x = x' + e and y = y' + f, xy - x'y' = x'f + ey, which is at most (|x| + |e|) |f| + |e| |y| in size.
         """
-        # NumPy multiplies only floats at hardware speed; the integer results are the same.
-        exact = np.float32 if self.codes.shape[1] <= _MAX_SINGLE_PRECISION_LENGTH else np.float64
-        tile = self.codes[rows].astype(exact) @ other.codes.astype(exact).T
-        estimates = tile * np.outer(self.scales[rows], other.scales)
+        estimates = self._code_products(rows, other) * np.outer(self.scales[rows], other.scales)
         own = np.column_stack([self.norms[rows] + self.errors[rows], self.errors[rows]])
         margins = own @ np.stack([other.errors, other.norms])
         return estimates - margins, estimates + margins
+
+    def ceilings(self, rows: slice, other: "Quantised") -> np.ndarray:
+        """For each of ``other``, one upper bound for all these ``rows``, at a fraction of the cost of all pairs'."""
+        scale, norm, error = (values[rows].max() for values in (self.scales, self.norms, self.errors))
+        tile = self._code_products(rows, other)
+        tile *= (self.scales[rows, None] / scale).astype(tile.dtype)
+        estimates = other.scales * (scale * _SINGLE_PRECISION_ALLOWANCE) * tile.max(axis=0, initial=0)
+        return estimates + (norm + error) * other.errors + error * other.norms
+
+    def _code_products(self, rows: slice, other: "Quantised") -> np.ndarray:
+        # NumPy multiplies only floats at hardware speed; the integer results are the same.
+        exact = np.float32 if self.codes.shape[1] <= _MAX_SINGLE_PRECISION_LENGTH else np.float64
+        return self.codes[rows].astype(exact) @ other.codes.astype(exact).T

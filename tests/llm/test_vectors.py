@@ -5,13 +5,14 @@ from math import inf, isfinite, nan, sqrt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cardsift.llm.embedding_duplicates import embedding_duplicates
 from cardsift.llm.neighbours import nearest_neighbours
-from cardsift.llm.vectors import Quantised
+from cardsift.llm.vectors import BLOCK_COMPONENTS, BLOCK_VECTORS, Quantised, block_count
 from cardsift.operators import lookup
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import VECTORS, classes, with_clashes
+from tests.llm.corpora import VECTORS, classes, plan_of, with_clashes
 
 ODD_VECTORS = [None, [], [0.0] * 8, [-0.0] * 8, *([odd] + [1.0] * 7 for odd in (None, nan, inf, -inf))]
 
@@ -48,6 +49,12 @@ def rows() -> list[tuple]:
     return [*table, table[5], table[160], (None, vectors[161], 1), (None, None, None)]
 
 
+@pytest.fixture(autouse=True)
+def narrow_strips(monkeypatch):
+    """Even these small tiles are then cut into several strips."""
+    monkeypatch.setattr("cardsift.llm.vectors._PAIRS_PER_STRIP", 1000)
+
+
 @pytest.mark.parametrize("length", [1, 3, 64, 2000])
 def test_the_bounds_of_int8_products_hold_and_are_tight(length):
     random = np.random.default_rng(length)
@@ -57,6 +64,25 @@ def test_the_bounds_of_int8_products_hold_and_are_tight(length):
     assert quantised.codes.dtype == np.int8
     assert ((lower <= vectors @ vectors.T) & (vectors @ vectors.T <= upper)).all()
     assert np.median((upper - lower) / np.outer(quantised.norms, quantised.norms)) < 0.15
+    for some in (slice(0, 1), slice(3, 40), slice(None)):
+        assert (quantised.ceilings(some, quantised) >= (vectors[some] @ vectors.T).max(axis=0)).all()
+
+
+@pytest.mark.parametrize(
+    ("n_vectors", "length", "n_wanted", "expected"),
+    [(0, 1, 8, 1), (100, 1, 8, 1), (60_000, 1, 8, 8), (3 * BLOCK_VECTORS, 1, 1, 3), (40, BLOCK_COMPONENTS // 8, 1, 5)],
+)
+def test_blocks_follow_the_number_and_the_length_of_the_vectors(spark, n_vectors, length, n_wanted, expected):
+    vectors = spark.range(n_vectors).select(F.array_repeat(F.col("id").cast("float"), length).alias("embedding"))
+    assert vectors.agg(block_count(BLOCK_VECTORS, n_wanted)).first()[0] == expected
+
+
+def test_a_large_group_of_copies_is_thinned_before_the_shuffle_and_its_lowest_ids_win(spark):
+    copies = spark.range(0, 30_000, 1, 4).selectExpr("id AS vec_id", "array(1F, float(sign(id + 1))) AS embedding")
+    found = nearest_neighbours(copies.where("vec_id IN (1, 29999)"), copies, k=3)
+    assert "Partial" in next(line for line in reversed(plan_of(found).splitlines()) if "WindowGroupLimit" in line)
+    expected = {1: [0, 2, 3], 29999: [0, 1, 2]}
+    assert sorted(rows_of(found)) == [(q, rank, n, 2.0) for q in expected for rank, n in enumerate(expected[q], 1)]
 
 
 @pytest.mark.parametrize(("k", "block_vectors"), [(20, 60), (1, 10_000), (600, 200)])
