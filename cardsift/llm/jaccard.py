@@ -7,23 +7,23 @@ many pairs and scan the inverted lists of single shingles instead. The boundary
 Sets are kept in blocks of bounded size, similar ones mostly together, and the lists name blocks. A set visits each
 block that it met once and has its exact overlaps counted there, so candidate pairs are never spelled out. A large group
 of near copies is spread over many blocks and tasks.
+
+Counting all links within such a group takes quadratic work. Dropping duplicates needs only the classes, so it connects
+the group first, by one visit per set, and then leaves out the visits that could only confirm what is known.
 """
 
 from fractions import Fraction
 from itertools import accumulate
-from math import ceil
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.llm.arrays import from_binary, ranges, runs_of
 from cardsift.llm.columns import Carried, repeated, whole_text
-from cardsift.llm.links import LINK_SUMMARY, TileLinks, classes_of, nodes_of, with_classes
+from cardsift.llm.links import classes_of, nodes_of, with_classes
+from cardsift.llm.set_blocks import SetBlocks
 from cardsift.llm.shingles import shingle_sets
 from cardsift.llm.tallies import BUCKET_BYTES
+from cardsift.operators.graph import with_components
 from cardsift.operators.lookup import Measured, join_lookup
 from cardsift.session import scratch, written
 
@@ -31,11 +31,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BLOCK_SHINGLES = 250_000
 
-# A set weighs this many shingles more than it has, which also bounds the number of sets in a block.
-_SET_OVERHEAD = 64
-_VISITING_BLOCKS_PER_TASK = 4
-# A list that holds more than this share of a block is kept as a row of flags.
-_HEAVY_SHARE = 1 / 16
+# A list that names more blocks than this may belong to a large group of near copies.
+_LONG_LIST_BLOCKS = 8
 _SIZE_CLASSES_PER_DOUBLING = 8
 
 
@@ -58,14 +55,21 @@ def jaccard_join(
     ``boundary`` is the largest size that counts as small, by default chosen by cost. Like the sizes of blocks and
     buckets, it changes the work and never the result.
     """
-    sets, classes = _classes(docs, threshold, width, boundary, block_shingles, bucket_bytes)
+    sets, classes = _classes(docs, threshold, width, boundary, block_shingles, bucket_bytes, all_links=True)
     rows = with_classes(sets.select("doc_id", "n_shingles", "copies", "digest"), "doc_id", classes)
     return repeated(rows.select("doc_id", "n_shingles", "component_id", "n_links", "copies"), "copies")
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = MIN_SIMILARITY, width: int = SHINGLE_WORDS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame,
+    threshold: float = MIN_SIMILARITY,
+    width: int = SHINGLE_WORDS,
+    *,
+    boundary: int | None = None,
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
     """Keep one row of each component of :func:`jaccard_join`: that with the lowest id, then the lowest text."""
-    sets, classes = _classes(docs, threshold, width, None, BLOCK_SHINGLES, BUCKET_BYTES)
+    sets, classes = _classes(docs, threshold, width, boundary, block_shingles, BUCKET_BYTES, all_links=False)
     linked = join_lookup(sets.dropna(subset="digest"), classes, ["digest"], "inner").select(
         F.struct("doc_id", "text_hash").alias("key"),
         "component",
@@ -87,37 +91,80 @@ def cheapest_boundary(costs: list[tuple[int, float, float]]) -> int:
 
 
 def _classes(
-    docs: DataFrame, threshold: float, width: int, boundary: int | None, block_shingles: int, bucket_bytes: int
+    docs: DataFrame,
+    threshold: float,
+    width: int,
+    boundary: int | None,
+    block_shingles: int,
+    bucket_bytes: int,
+    all_links: bool,
 ) -> tuple[DataFrame, Measured]:
+    """The documents' sets and their exact classes, whose ``n_links`` is a true count only with ``all_links``."""
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs at least one word")
     share = Fraction(threshold).limit_denominator(10**6)
     sets = written(shingle_sets(docs, width, share, bucket_bytes))
     with scratch(docs.sparkSession):
-        return sets, _joined(sets.dropna(subset="digest"), share, boundary, block_shingles)
+        alike = ("n_shingles", "n_shared", "shared", "prefix", "list_length")
+        nodes = written(nodes_of(sets.dropna(subset="digest"), "doc_id", F.col("copies"), *alike))
+        # Near copies mostly agree on the lowest hash in their prefix.
+        blocks = SetBlocks.of(nodes, F.array_min("prefix"), block_shingles)
+        boundary = _boundary_by_cost(nodes, blocks.n_slots) if boundary is None else boundary
+        find_links = _all_links if all_links else _connecting_links
+        return sets, classes_of(nodes, find_links(blocks, share, boundary))
 
 
-def _joined(sets: DataFrame, share: Fraction, boundary: int | None, block_shingles: int) -> Measured:
-    alike = ("n_shingles", "n_shared", "shared", "prefix", "list_length")
-    nodes = written(nodes_of(sets, "doc_id", F.col("copies"), *alike))
-    nodes = nodes.withColumn("volume", F.col("n_shared") + _SET_OVERHEAD)
+def _all_links(blocks: SetBlocks, share: Fraction, boundary: int) -> DataFrame:
+    return blocks.links(_visits(*_signatures(blocks.members, share, boundary), share), share)
 
-    n_slots = max(ceil((nodes.agg(F.sum("volume")).first()[0] or 0) / block_shingles), 1)
-    # Near copies mostly agree on the lowest hash in their prefix.
-    slots = nodes.withColumn("slot", F.pmod(F.xxhash64(F.array_min("prefix")), F.lit(n_slots)))
-    parts = _parts(slots, "slot", 2 * block_shingles)
-    block = F.col("slot") + n_slots * F.pmod(F.xxhash64("node"), "n_parts")
-    members = join_lookup(slots, parts, ["slot"], "inner").withColumn("block", block).drop("n_parts")
 
-    boundary = _boundary_by_cost(nodes, n_slots) if boundary is None else boundary
-    visits = Measured.of(_visits(members, share, boundary), keep=written)
-    summaries = _count_links(members, visits, share, _VISITING_BLOCKS_PER_TASK * block_shingles)
-    return classes_of(nodes, summaries)
+def _connecting_links(blocks: SetBlocks, share: Fraction, boundary: int) -> DataFrame:
+    """Enough links to connect exactly what all links connect.
 
-
-def _parts(rows: DataFrame, key: str, capacity: int) -> Measured:
-    """The ``n_parts`` into which the rows of each ``key`` must be split to keep a part's volume near ``capacity``."""
-    return Measured.of(rows.groupBy(key).agg(F.ceil(F.sum("volume") / capacity).alias("n_parts")))
+    First, each set that would scan a long list visits only the fullest block of its longest one, where the members
+    of a group find each other.
+    """
+    entries, probes = _signatures(blocks.members, share, boundary)
+    fullest = F.max_by("block", F.struct("count", "block")).alias("block")
+    lists = entries.groupBy("signature", "block").count().groupBy("signature").agg(fullest, F.count("*").alias("span"))
+    long_lists = Measured.of(lists.where(F.col("span") > _LONG_LIST_BLOCKS), keep=written)
+    if not long_lists.n_rows:
+        return _all_links(blocks, share, boundary)
+
+    scans = join_lookup(probes, long_lists, ["signature"], "inner")
+    meetings = scans.groupBy("node", "volume").agg(F.max_by("block", F.struct("span", "signature")).alias("block"))
+    first_links = written(blocks.links(meetings, share, both_ways=True))
+    edges = first_links.select("node", "anchor")
+    groups = Measured.of(with_components(edges.select("node").distinct(), "node", edges))
+    in_long_lists = join_lookup(entries.select("signature", "node"), long_lists, ["signature"], "inner")
+    return first_links.union(_links_beyond(groups, in_long_lists, blocks, share, boundary))
+
+
+def _links_beyond(groups: Measured, listed: DataFrame, blocks: SetBlocks, share: Fraction, boundary: int) -> DataFrame:
+    """All links, except some between nodes that ``groups`` give the same ``component`` already.
+
+    ``listed`` are the entries of the long lists. Each such list has an *owner*, the group with the most entries in it.
+    The owner's sets scan a second list in its place, of the *outsiders* only, and those are moved to blocks together.
+    """
+    listed = join_lookup(listed, groups, ["node"])
+    shares = listed.dropna(subset="component").groupBy("signature", "component").count()
+    owner = F.max_by("component", F.struct("count", "component")).alias("owner")
+    owners = Measured.of(shares.groupBy("signature").agg(owner))
+    is_outsider = F.col("owner").isNotNull() & ~F.col("component").eqNullSafe(F.col("owner"))
+    outsiders = join_lookup(listed, owners, ["signature"], "inner").where(is_outsider)
+    outsiders = Measured.of(outsiders.groupBy("node").agg(F.min("owner").alias("beside")))
+    moved = join_lookup(blocks.members, outsiders, ["node"])
+    blocks = SetBlocks.of(moved, F.coalesce("beside", F.array_min("prefix")), blocks.capacity)
+
+    entries, probes = (
+        join_lookup(join_lookup(rows, groups, ["node"]), owners, ["signature"])
+        for rows in _signatures(blocks.members, share, boundary)
+    )
+    whole_list, outsiders_list = F.col("signature"), F.xxhash64("signature")
+    entered = F.when(is_outsider, F.array(whole_list, outsiders_list)).otherwise(F.array(whole_list))
+    scanned = F.when(F.col("component") == F.col("owner"), outsiders_list).otherwise(whole_list)
+    entries, probes = entries.withColumn("signature", F.explode(entered)), probes.withColumn("signature", scanned)
+    return blocks.links(_visits(entries, probes, share), share)
 
 
 def _boundary_by_cost(nodes: DataFrame, n_blocks: int) -> int:
@@ -131,8 +178,8 @@ def _boundary_by_cost(nodes: DataFrame, n_blocks: int) -> int:
     return cheapest_boundary(sorted(costs.select("size", "enumerating", "scanning").collect()))
 
 
-def _visits(members: DataFrame, share: Fraction, boundary: int) -> DataFrame:
-    """Each ``node`` with each ``block`` that may hold a similar set before it in the order of size and node.
+def _signatures(members: DataFrame, share: Fraction, boundary: int) -> tuple[DataFrame, DataFrame]:
+    """The lists in which each set is entered and those that it scans. A ``signature`` is a shingle or a pair of them.
 
     Similar sets have their first common shingles in both prefixes. The earlier set is the smaller, so more of it must
     be common, and a shorter prefix does for its entries in the lists.
@@ -156,68 +203,16 @@ def _visits(members: DataFrame, share: Fraction, boundary: int) -> DataFrame:
     sought = F.when(is_small & (overlap(share) >= 2), pairs(share)).otherwise(singles(share))
 
     entries = members.select(F.explode(listed).alias("signature"), "block", "node", "n_shingles")
+    return entries, members.select(F.explode(sought).alias("signature"), "node", "n_shingles", "volume")
+
+
+def _visits(entries: DataFrame, probes: DataFrame, share: Fraction) -> DataFrame:
+    """Each ``node`` with each ``block`` that may hold a similar set before it in the order of size and node."""
+    size = F.col("n_shingles")
     lists = entries.groupBy("signature", "block").agg(
         F.min(size).alias("smallest"), F.max(size).alias("largest"), F.min("node").alias("first_node")
     )
-    probes = members.select(F.explode(sought).alias("signature"), "node", "n_shingles", "volume")
     has_earlier = (F.col("smallest") < size) | ((F.col("smallest") == size) & (F.col("first_node") < F.col("node")))
     is_large_enough = F.col("largest") * share.denominator >= size * share.numerator
     met = probes.join(lists, "signature").where(has_earlier & is_large_enough)
     return met.select("node", "block", "volume").distinct()
-
-
-def _count_links(members: DataFrame, visits: Measured, share: Fraction, capacity: int) -> DataFrame:
-    """Take each set to the blocks that it visits. A block with many visitors is repeated over several tasks."""
-    lanes = _parts(visits.rows, "block", capacity)
-    sets = members.select("block", "node", "weight", "n_shingles", "shared")
-    hosts = join_lookup(sets, lanes, ["block"], "inner")
-    hosts = hosts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    routes = join_lookup(visits.rows.drop("volume"), lanes, ["block"], "inner")
-    visitors = sets.drop("block").join(F.broadcast(routes) if visits.is_small else routes, "node")
-    visitors = visitors.withColumn("lane", F.pmod(F.xxhash64("node", "block"), "n_parts"))
-    tiles = hosts.withColumn("is_host", F.lit(True)).unionByName(visitors.withColumn("is_host", F.lit(False)))
-    return tiles.groupBy("block", "lane").applyInArrow(lambda tile: _tile_links(tile, share), LINK_SUMMARY)
-
-
-def _tile_links(tile: pa.Table, share: Fraction) -> pa.Table:
-    hosts, visitors = tile.filter(tile["is_host"]), tile.filter(pc.invert(tile["is_host"]))
-    lists, links = _InvertedLists(hosts["shared"]), TileLinks(visitors, hosts)
-    sizes, nodes = hosts["n_shingles"].to_numpy(), hosts["node"].to_numpy()
-    shingles, bounds = from_binary(visitors["shared"], np.uint64)
-    places = lists.places_of(shingles)
-    for row, (size, node) in enumerate(zip(visitors["n_shingles"].to_pylist(), visitors["node"].to_pylist())):
-        common = lists.overlaps(places[bounds[row] : bounds[row + 1]])
-        is_similar = common * share.denominator >= (size + sizes - common) * share.numerator
-        links.add(row, np.flatnonzero(is_similar & ((sizes < size) | ((sizes == size) & (nodes < node)))))
-    return links.summary()
-
-
-class _InvertedLists:
-    """For each shingle in a block, the sets that have it."""
-
-    def __init__(self, packed_sets: pa.ChunkedArray):
-        shingles, bounds = from_binary(packed_sets, np.uint64)
-        order, self._n_sets = np.argsort(shingles), len(packed_sets)
-        self._owners = np.repeat(np.arange(self._n_sets), np.diff(bounds))[order]
-        self._shingles, self._starts = runs_of(shingles[order])
-        self._lengths = np.diff(self._starts)
-
-        heavy = np.flatnonzero(self._lengths > _HEAVY_SHARE * self._n_sets)
-        self._flag_rows = np.full(len(self._shingles), -1)
-        self._flag_rows[heavy] = np.arange(len(heavy))
-        self._flags = np.zeros((len(heavy), self._n_sets), np.uint8)
-        self._flags[np.repeat(np.arange(len(heavy)), self._lengths[heavy]), self._entries(heavy)] = 1
-
-    def places_of(self, shingles: np.ndarray) -> np.ndarray:
-        """The list of each shingle, or -1."""
-        return pc.index_in(pa.array(shingles), pa.array(self._shingles)).fill_null(-1).to_numpy()
-
-    def overlaps(self, places: np.ndarray) -> np.ndarray:
-        """In how many of these lists each set is."""
-        places = places[places >= 0]
-        rows = self._flag_rows[places]
-        light = np.bincount(self._entries(places[rows < 0]), minlength=self._n_sets)
-        return light + self._flags[rows[rows >= 0]].sum(axis=0, dtype=np.int32)
-
-    def _entries(self, places: np.ndarray) -> np.ndarray:
-        return self._owners[ranges(self._starts[places], self._lengths[places])]

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from cardsift.llm.jaccard import cheapest_boundary, drop_near_duplicates, jaccard_join
+from cardsift.llm.set_blocks import SetBlocks
 from cardsift.operators import lookup
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_kept, classes, documents, edited, prose, with_clashes, words_of
@@ -73,6 +74,31 @@ def test_the_boundary_is_where_the_total_cost_is_lowest():
     assert cheapest_boundary([(5, 10, 1)]) == cheapest_boundary([]) == 0
 
 
+def test_dropping_by_connected_groups_keeps_the_same_rows_as_brute_force(spark):
+    rows = [(doc_id, text) for doc_id, (_, text) in enumerate(corpus())]
+    kept = drop_near_duplicates(documents(spark, rows), boundary=70, block_shingles=150)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({lowest for _, _, lowest, _ in expected_rows(rows)})
+
+
+def test_dropping_a_large_group_takes_few_visits_and_finds_its_single_links(spark, monkeypatch):
+    random, find_links, n_visits = Random(3), SetBlocks.links, []
+
+    def counted_links(blocks, visits, *args, **kwargs):
+        n_visits.append(visits.count())
+        return find_links(blocks, visits, *args, **kwargs)
+
+    base, tail = prose(random, 150), prose(random, 90)
+    group = [edited(random, base, 1) for _ in range(2000)]
+    # Only the first of these is similar to the group, and each of the others only to the one before it.
+    chain = [base + tail[:length] for length in (20, 55, 90)]
+    stranger = base[:110] + prose(random, 40)
+    texts = [*group, *chain, stranger, stranger]
+    monkeypatch.setattr(SetBlocks, "links", counted_links)
+    kept = drop_near_duplicates(documents(spark, enumerate(map(" ".join, texts))), block_shingles=2000)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, len(texts) - 2]
+    assert sum(n_visits) < 4 * len(texts)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     random = Random(2)
     base = prose(random, 200)
