@@ -6,7 +6,7 @@ many pairs and scan the inverted lists of single shingles instead. The boundary
 
 Sets are kept in blocks of bounded size, similar ones mostly together, and the lists name blocks. A set visits each
 block that it met once and has its exact overlaps counted there, so candidate pairs are never spelled out. A large group
-of near copies is spread over many blocks and tasks.
+of near copies is spread over about as many blocks and tasks as it fills.
 
 Counting all links within such a group takes quadratic work. Dropping duplicates needs only the classes, so it connects
 the group first, by one visit per set, and then leaves out the visits that could only confirm what is known.
@@ -105,10 +105,9 @@ def _classes(
     share = Fraction(threshold).limit_denominator(10**6)
     sets = written(shingle_sets(docs, width, share, bucket_bytes))
     with scratch(docs.sparkSession):
-        alike = ("n_shingles", "n_shared", "shared", "prefix", "list_length")
+        alike = ("n_shingles", "n_shared", "shared", "prefix", "list_length", "home")
         nodes = written(nodes_of(sets.dropna(subset="digest"), "doc_id", F.col("copies"), *alike))
-        # Near copies mostly agree on the lowest hash in their prefix.
-        blocks = SetBlocks.of(nodes, F.array_min("prefix"), block_shingles)
+        blocks = SetBlocks.of(nodes, F.col("home"), block_shingles)
         boundary = _boundary_by_cost(nodes, blocks.n_slots) if boundary is None else boundary
         find_links = _all_links if all_links else _connecting_links
         return sets, classes_of(nodes, find_links(blocks, share, boundary))
@@ -154,7 +153,7 @@ def _links_beyond(groups: Measured, listed: DataFrame, blocks: SetBlocks, share:
     outsiders = join_lookup(listed, owners, ["signature"], "inner").where(is_outsider)
     outsiders = Measured.of(outsiders.groupBy("node").agg(F.min("owner").alias("beside")))
     moved = join_lookup(blocks.members, outsiders, ["node"])
-    blocks = SetBlocks.of(moved, F.coalesce("beside", F.array_min("prefix")), blocks.capacity)
+    blocks = SetBlocks.of(moved, F.coalesce("beside", "home"), blocks.capacity)
 
     entries, probes = (
         join_lookup(join_lookup(rows, groups, ["node"]), owners, ["signature"])
@@ -207,12 +206,20 @@ def _signatures(members: DataFrame, share: Fraction, boundary: int) -> tuple[Dat
 
 
 def _visits(entries: DataFrame, probes: DataFrame, share: Fraction) -> DataFrame:
-    """Each ``node`` with each ``block`` that may hold a similar set before it in the order of size and node."""
+    """Each ``node`` with each ``block`` that may hold a similar set before it in the order of size and node.
+
+    Near copies share many signatures, whose lists name the same blocks. Such lists are folded into one *route*, which
+    a set follows once, however many of its signatures lead there. Should the hashes of two routes collide, a set
+    only visits more blocks.
+    """
     size = F.col("n_shingles")
-    lists = entries.groupBy("signature", "block").agg(
-        F.min(size).alias("smallest"), F.max(size).alias("largest"), F.min("node").alias("first_node")
-    )
-    has_earlier = (F.col("smallest") < size) | ((F.col("smallest") == size) & (F.col("first_node") < F.col("node")))
-    is_large_enough = F.col("largest") * share.denominator >= size * share.numerator
-    met = probes.join(lists, "signature").where(has_earlier & is_large_enough)
-    return met.select("node", "block", "volume").distinct()
+    extent = F.min("smallest").alias("smallest"), F.max("largest").alias("largest"), F.min("first").alias("first")
+    has_earlier = (F.col("smallest") < size) | ((F.col("smallest") == size) & (F.col("first") < F.col("node")))
+    may_link = has_earlier & (F.col("largest") * share.denominator >= size * share.numerator)
+
+    entries = entries.withColumns({"smallest": size, "largest": size, "first": F.col("node")})
+    lists = written(entries.groupBy("signature", "block").agg(*extent))
+    heads = written(lists.groupBy("signature").agg(F.bit_xor(F.xxhash64("block")).alias("route"), *extent))
+    routes = lists.join(heads.select("signature", "route"), "signature").groupBy("route", "block").agg(*extent)
+    taken = probes.join(heads, "signature").where(may_link).select("route", "node", "n_shingles", "volume").distinct()
+    return taken.join(routes, "route").where(may_link).select("node", "block", "volume").distinct()

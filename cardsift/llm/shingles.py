@@ -16,7 +16,7 @@ from cardsift.llm.tallies import Buckets, SketchTally
 from cardsift.llm.words import LOWER_CASE, Words, window_hashes
 
 _SETS = """doc_id long, text_hash long, copies long, n_shingles long,
-    digest binary, shared binary, n_shared long, prefix array<long>, list_length double"""
+    digest binary, shared binary, n_shared long, prefix array<long>, list_length double, home long"""
 
 
 def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, bucket_bytes: int) -> DataFrame:
@@ -28,7 +28,9 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, bucket_bytes:
     - ``digest`` identifies the whole set;
     - ``shared`` packs the 64-bit hashes of its ``n_shared`` shingles that may occur elsewhere, rarest first;
     - ``prefix`` is the beginning of those, in which any similar set finds the first two that both have;
-    - ``list_length`` estimates how many documents have a typical shingle of the prefix.
+    - ``list_length`` estimates how many documents have a typical shingle of the prefix;
+    - ``home`` is the lowest hash among the shared shingles of median rarity. Near copies mostly agree on it, because
+      their edits are rarer than that, and boilerplate is more common.
     """
     rows = docs.select(F.col("doc_id").cast("long"), whole_text()).toDF("doc_id", "text")
     buckets = Buckets.of(rows.withColumn("text_hash", F.xxhash64("text")), bucket_bytes)
@@ -39,13 +41,14 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, bucket_bytes:
         n_shared = count_between(levels > 0, bounds)
         can_link = (sizes > 0) & (n_shared * threshold.denominator >= sizes * threshold.numerator)
 
-        digests, shared, prefixes, list_lengths = ([None] * len(bucket) for _ in range(4))
+        digests, shared, prefixes, list_lengths, homes = ([None] * len(bucket) for _ in range(5))
         for row in np.flatnonzero(can_link):
             own, own_levels = hashes[bounds[row] : bounds[row + 1]], levels[bounds[row] : bounds[row + 1]]
             order = np.argsort(own_levels, kind="stable")[len(own) - n_shared[row] :]
             prefix = order[: n_shared[row] - ceil(threshold * len(own)) + 2]
             digests[row], shared[row] = blake2b(own, digest_size=16).digest(), own[order].tobytes()
             prefixes[row], list_lengths[row] = own[prefix].view(np.int64), (2.0 ** own_levels[prefix]).mean()
+            homes[row] = own[own_levels == own_levels[order[len(order) // 2]]].view(np.int64).min()
         return {name: bucket[name] for name in ("doc_id", "text_hash", "copies")} | {
             "n_shingles": sizes,
             "digest": digests,
@@ -53,6 +56,7 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, bucket_bytes:
             "n_shared": n_shared,
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
             "list_length": list_lengths,
+            "home": homes,
         }
 
     return buckets.apply(describe, _SETS, buckets.ask(SketchTally, lambda bucket: _shingles(bucket, width)[2]))

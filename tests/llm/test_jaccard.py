@@ -99,6 +99,23 @@ def test_dropping_a_large_group_takes_few_visits_and_finds_its_single_links(spar
     assert sum(n_visits) < 4 * len(texts)
 
 
+def test_near_copies_whose_edits_recur_visit_few_blocks_of_a_large_corpus(spark, monkeypatch):
+    random, find_links, n_visits = Random(7), SetBlocks.links, []
+
+    def counted_links(blocks, visits, *args, **kwargs):
+        n_visits.append(visits.count())
+        return find_links(blocks, visits, *args, **kwargs)
+
+    base = prose(random, 150)
+    texts = [*(edited(random, base, 2) for _ in range(60)), *(prose(random, 3000) for _ in range(100))]
+    # Each text comes twice, so even the shingles of its edits are shared.
+    rows = list(enumerate(map(" ".join, texts * 2)))
+    monkeypatch.setattr(SetBlocks, "links", counted_links)
+    found = jaccard_join(documents(spark, rows), boundary=0, block_shingles=12_000)
+    assert_same_rows(rows_of(found), expected_rows(rows))
+    assert sum(n_visits) < 5 * 60
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     random = Random(2)
     base = prose(random, 200)
