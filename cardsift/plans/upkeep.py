@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from cardsift.cleaning.screening import accepted, screen_delivery
 from cardsift.plans.run_report import RunReport, reporting
 from cardsift.schema import MONTH
+from cardsift.session import configured
 from cardsift.sinks.fact_table import FILE_ORDER, FactTable
 from cardsift.sinks.quarantine import draft_quarantine, quarantine_table, quarantined_records
 
 FILE_BYTES = 256 << 20
+# One task sorts a file, and a row takes about ten times the room in memory that it takes in Parquet.
+FILE_ROWS = 1_500_000
+
+# By default, a union of parts that are partitioned alike gives one task its partition of them all.
+_MONTHS_APART = {"spark.sql.unionOutputPartitioning": "false"}
 
 
 def readmit(facts: FactTable, load_id: str, repair: Callable[[DataFrame], DataFrame] | None = None) -> RunReport:
@@ -46,19 +52,21 @@ def file_layout(facts: FactTable) -> DataFrame:
     )
 
 
-def compact(facts: FactTable, file_bytes: int = FILE_BYTES) -> RunReport:
-    """Rewrite the months that have patches or at least twice the files they need, as appends and streams leave them.
+def compact(facts: FactTable, file_bytes: int = FILE_BYTES, file_rows: int = FILE_ROWS) -> RunReport:
+    """Rewrite the months that have patches or too many files, as appends and streams leave them.
 
-    A month needs a file per ``file_bytes``, or per bucket if the table has any. Without buckets, each new file holds
-    a range of flag and time of its own, so searches skip whole files.
+    A month needs a file per bucket if the table has any, and else so many that none has more than about ``file_bytes``
+    or ``file_rows``. It is rewritten once it has a surplus file per bucket or per ``file_bytes``. Each new file has a
+    task of its own. Without buckets, it holds a range of flag and time of its own, so searches skip whole files.
     """
-    with reporting("compact", facts.name) as report:
+    with reporting("compact", facts.name) as report, configured(facts.table.spark, _MONTHS_APART):
         facts.table.check_usable()
         buckets, due = facts.table.buckets, {}
         patched = {part.partition for part in facts.table.parts() if part.is_patch}
-        for month, _, n_files, n_bytes in file_layout(facts).collect():
-            needed = buckets.number if buckets else ceil(n_bytes / file_bytes)
-            if n_files >= 2 * needed or str(month) in patched:
+        for month, n_rows, n_files, n_bytes in file_layout(facts).collect():
+            surplus = buckets.number if buckets else ceil(n_bytes / file_bytes)
+            needed = buckets.number if buckets else ceil(max(n_bytes / file_bytes, n_rows / file_rows))
+            if n_files >= needed + surplus or str(month) in patched:
                 rows = facts.read([month])
                 due[month] = facts.table.by_bucket(rows) if buckets else rows.repartitionByRange(needed, *FILE_ORDER)
         if due:

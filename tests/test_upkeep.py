@@ -74,3 +74,23 @@ def test_compaction_keeps_every_row_orders_the_files_and_spares_tidy_months(spar
     [path] = table.read([DECEMBER]).inputFiles()
     in_file = rows_of(pq.ParquetFile(urlparse(path).path).read().select(["isfraud", "transactiondt"]))
     assert in_file == sorted(in_file)
+
+
+def test_compaction_bounds_the_rows_that_one_task_sorts(spark, warehouse):
+    seconds = [*range(250), *(days * DAY + n for days in (40, 70, 100) for n in range(60))]
+    scattered = facts(spark, *(fact(n, second) for n, second in enumerate(seconds))).repartition(8)
+    table = fact_loads.import_facts(scattered, warehouse)
+    rows = rows_of(table.read())
+
+    assert upkeep.compact(table, file_rows=100).rows_loaded == len(seconds)
+    assert values(upkeep.file_layout(table), "n_rows", "n_files") == [(60, 1), (60, 1), (60, 1), (250, 3)]
+    assert upkeep.compact(table, file_rows=100).details["months"] == []
+    assert_same_rows(rows_of(table.read()), rows)
+
+
+def test_compaction_gives_each_month_a_task_of_its_own(spark, warehouse):
+    scattered = facts(spark, *(fact(n, n % 3 * 35 * DAY) for n in range(90))).repartition(4)
+    table = fact_loads.import_facts(scattered, warehouse)
+    upkeep.compact(table)
+    tasks = [path.rpartition("/part-")[2].partition("-")[0] for path in table.read().inputFiles()]
+    assert len(tasks) == len(set(tasks)) == 3
