@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsift.models.features import NO_TRAIT, feature_name, features_of, traits_sql
 from cardsift.schema import KEY
-from cardsift.session import checkpointed
+from cardsift.session import checkpointed, written
 
 # All traits rarer than this are equally surprising, so that no single typing error dominates a score.
 _RAREST_SHARE = 0.001
@@ -21,8 +21,9 @@ def anomaly_scores(cases: DataFrame) -> DataFrame:
     does not stand out merely for having more fields filled.
     """
     features = features_of(cases.columns)
+    # Few traits are distinct, so Parquet's dictionary holds them in a fraction of a checkpoint's room.
     traits = (
-        checkpointed(cases.select(*KEY, F.expr(traits_sql(features)).alias("traits")))
+        written(cases.select(*KEY, F.expr(traits_sql(features)).alias("traits")))
         .select(*KEY, F.posexplode("traits").alias("place", "trait"))
         .where(F.col("trait") != NO_TRAIT)
     )

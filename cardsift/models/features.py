@@ -16,7 +16,7 @@ from cardsift import schema
 from cardsift.cleaning.identity import attach_identity, identity_records
 from cardsift.functions.clock import DAY, HOUR, STORED_PERIOD, Period
 from cardsift.functions.numbers import to_double_sql
-from cardsift.operators.versions import first_per_key
+from cardsift.operators.versions import first_per_key, split_off_repeats
 
 NO_TRAIT = 0
 
@@ -82,9 +82,11 @@ def export_cases(
     """One row per transaction id and time, labelled with the greatest flag of its rows; only in ``period``, if given.
 
     Which of differing rows gives the features is decided by a hash of them, in which the label plays no part.
+    Rows that have their key to themselves are neither sorted nor shuffled for that.
     """
     rows = export.where(period.holds_seconds(F.col("transactiondt"))) if period else export
     fingerprint = F.expr("xxhash64(* EXCEPT (isfraud, transactionid))")
-    chosen = first_per_key(rows, schema.KEY, [fingerprint], F.max("isfraud").alias("_label"))
-    cases = chosen.drop("isfraud").withColumnRenamed("_label", "isfraud")
+    single, others = split_off_repeats(rows, schema.KEY)
+    chosen = first_per_key(others, schema.KEY, [fingerprint], F.max("isfraud").alias("_label"))
+    cases = chosen.drop("isfraud").withColumnRenamed("_label", "isfraud").unionByName(single)
     return cases if identity is None else attach_identity(cases, identity_records(identity))

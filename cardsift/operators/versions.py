@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.text import quoted_name
+from cardsift.session import written
+
+# The bitmap of repeated keys has at most this many words of 64 bits, so it always fits a broadcast.
+_BITMAP_WORDS = 1 << 19
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], *extra: Column) -> DataFrame:
@@ -32,6 +36,28 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return keys.where(F.col("_n") > 1).drop("_n")
 
 
+def split_off_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that are surely the only one of their key, and all others. ``rows`` must be the same at every read.
+
+    Only hashes of the keys are shuffled, so wide rows that mostly have a key to themselves can stay where they are.
+    Repeated hashes set a bit in a bitmap of bounded size; a single row that shares such a bit goes with the others.
+    """
+    key_hash = F.xxhash64(*key)
+    repeated = rows.groupBy(key_hash.alias("hash")).count().where(F.col("count") > 1)
+    word, bit = _bitmap_place(F.col("hash"))
+    bitmap = written(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+
+    word, bit = _bitmap_place(key_hash)
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_single = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) == 0
+    return marked.where(is_single).drop("_word", "_bits"), marked.where(~is_single).drop("_word", "_bits")
+
+
+def _bitmap_place(key_hash: Column) -> tuple[Column, Column]:
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key_hash, F.lit(64)).cast("int"))
+    return F.pmod(F.shiftright(key_hash, 6), F.lit(_BITMAP_WORDS)), bit
+
+
 def _packed(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     values = ", ".join(quoted_name(name) for name in rows.columns if name not in key)
     return rows.withColumns({"_values": F.expr(f"struct({values})"), "_order": F.struct(*order)})

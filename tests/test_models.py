@@ -2,6 +2,8 @@
 
 from datetime import date
 from math import ceil, log
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -18,6 +20,7 @@ from cardsift.models.features import export_cases, features_of
 from cardsift.models.odds import fraud_odds
 from cardsift.models.scoring import train_and_score
 from cardsift.schema import KEY
+from cardsift.session import shared_folder
 from cardsift.sources.tables import EXPORT, FEED, IDENTITY, read_table
 from cardsift.streaming.queries import stream_fraud_scoring
 from tests.builders import fact, facts, feed, frame, record, values
@@ -141,6 +144,18 @@ def test_the_planted_oddity_scores_highest_and_labels_play_no_part(spark):
     assert values(anomaly_scores(cases.drop("isfraud")), "anomaly_score") == values(scores, "anomaly_score")
 
 
+def test_anomaly_scores_keep_about_a_byte_per_trait_on_disk(spark):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(folder.rglob("part-*"))
+    signals = [f"double(pmod(hash(id, {n}), 8)) AS v{n}" for n in range(1, 21)]
+    export = spark.range(50_000, numPartitions=2)
+    export = export.selectExpr("id AS transactionid", "0L AS transactiondt", "5 AS transactionamt", *signals)
+    scores = anomaly_scores(export)
+    n_bytes = sum(path.stat().st_size for path in set(folder.rglob("part-*")) - earlier)
+    assert n_bytes < 1.3 * 50_000 * len(features_of(export.columns))
+    assert scores.count() == 50_000
+
+
 def test_every_signal_of_a_full_export_is_a_feature(spark):
     signals = [f"double(if({n} = 200 AND id = 77, 5000, 1 + id % 2)) AS V{n}" for n in range(1, 340)]
     export = spark.range(300).selectExpr("id AS transactionid", "0L AS transactiondt", "5 AS transactionamt", *signals)
