@@ -1,24 +1,23 @@
 """How well the fraud model would have ranked each month, had it been trained on the months before."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.clock import export_time, utc_month
 from cardsift.functions.measures import is_fraud
-from cardsift.models import scorecard
+from cardsift.models.case_blocks import block_scores, case_blocks
+from cardsift.models.fitting import Past, fit_weights, period_sizes
+from cardsift.models.scorecard import SCORE_DIGITS
 from cardsift.operators.sequences import with_running_totals
 from cardsift.operators.slices import Slices
 from cardsift.schema import KEY
-from cardsift.session import checkpointed, literal_rows
+from cardsift.session import literal_rows
 from cardsift.sinks.warehouse import Table
 
-_CONCURRENT_FITS = 5
+_UNIX_EPOCH = date(1970, 1, 1)
 
 
 def backtest(cases: DataFrame, test_months: Sequence[date], scores: Table) -> DataFrame:
@@ -28,18 +27,14 @@ def backtest(cases: DataFrame, test_months: Sequence[date], scores: Table) -> Da
     either fraud or honest cases gets no model and no figures. The cases are encoded once for all models; that step
     learns nothing, so nothing of a later month reaches an earlier model.
     """
-    month = utc_month(export_time(F.col("transactiondt"))).alias("test_month")
-    encoder = scorecard.encoder_for(cases.columns)
-    encoded = checkpointed(encoder.transform(cases).select(month, *KEY, "isfraud", "slots"))
-
-    months = encoded.groupBy("test_month").agg(F.count("*"), F.count_if(is_fraud()))
-    sizes = {first_day: counts for first_day, *counts in months.collect()}
-    folds = [_fold(first_day, sizes) for first_day in sorted(test_months)]
-    if trainable := [fold for fold in folds if 0 < fold["train_fraud"] < fold["train_cases"]]:
-        scores.replace(_scores_of(encoded, trainable))
-    else:
-        scores.replace(encoded.drop("slots").withColumn("score", F.lit(0.0)).limit(0))
-
+    month = utc_month(export_time(F.col("transactiondt")))
+    blocks = case_blocks(cases, F.unix_date(month), month.alias("test_month"), *KEY, "isfraud")
+    sizes = period_sizes(blocks)
+    pasts = {first_day: Past.before((first_day - _UNIX_EPOCH).days, sizes) for first_day in test_months}
+    models = fit_weights(blocks, [past for past in pasts.values() if past.has_both_labels])
+    scores.replace(block_scores(blocks, models).withColumn("score", F.round("score", SCORE_DIGITS)))
+
+    folds = [_fold(first_day, pasts[first_day], sizes) for first_day in sorted(test_months)]
     columns = "test_month date, train_cases bigint, test_cases bigint, test_fraud bigint"
     return literal_rows(cases.sparkSession, folds, columns).join(ranking_quality(scores.read()), "test_month", "left")
 
@@ -69,26 +64,6 @@ def ranking_quality(scores: DataFrame, top_percent: int = 1) -> DataFrame:
     )
 
 
-def _fold(test_month: date, sizes: dict[date, list[int]]) -> dict:
-    past = [counts for month, counts in sizes.items() if month < test_month]
-    test_cases, test_fraud = sizes.get(test_month, (0, 0))
-    return {
-        "test_month": test_month,
-        "train_cases": sum(n_cases for n_cases, _ in past),
-        "train_fraud": sum(n_fraud for _, n_fraud in past),
-        "test_cases": test_cases,
-        "test_fraud": test_fraud,
-    }
-
-
-def _scores_of(encoded: DataFrame, folds: Sequence[dict]) -> DataFrame:
-    """The models are fitted side by side, because each leaves the cluster idle between its iterations."""
-    month = F.col("test_month")
-
-    @inheritable_thread_target(encoded.sparkSession)
-    def scored(fold: dict) -> DataFrame:
-        model = scorecard.fit_weights(encoded.where(month < fold["test_month"]), fold["train_cases"])
-        return scorecard.with_score(model, encoded.where(month == fold["test_month"]))
-
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        return reduce(DataFrame.unionByName, pool.map(scored, folds))
+def _fold(test_month: date, past: Past, sizes: dict[int, Sequence[int]]) -> dict:
+    test_cases, test_fraud = sizes.get(past.period, (0, 0))
+    return {"test_month": test_month, "train_cases": past.n_cases, "test_cases": test_cases, "test_fraud": test_fraud}

@@ -9,8 +9,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.models.features import feature_name, features_of
-from cardsift.models.scorecard import slot_of, slot_weights, with_score
+from cardsift.models.features import feature_name, features_of, slot_of
+from cardsift.models.scorecard import slot_weights, with_score
 from cardsift.schema import KEY
 from cardsift.session import checkpointed, literal_rows
 

@@ -19,6 +19,8 @@ from cardsift.functions.numbers import to_double_sql
 from cardsift.operators.versions import first_per_key, split_off_repeats
 
 NO_TRAIT = 0
+# Vectors are sparse, so slots cost nothing; with this many, two common traits hardly ever share one.
+SLOTS = 1 << 30
 
 _AMOUNT = to_double_sql("string(transactionamt)")
 _CENTS = f"rint(abs({_AMOUNT}) * 100) % 100"
@@ -71,6 +73,11 @@ def traits_sql(features: Sequence[Feature]) -> str:
     return f"array({', '.join(feature.trait for feature in features)})"
 
 
+def slot_of(trait: Column) -> Column:
+    """The slot that a model gives a trait; SQL's ``hash`` of an integer is the one that ``HashingTF`` uses."""
+    return F.pmod(F.hash(trait), F.lit(SLOTS))
+
+
 def feature_name(features: Sequence[Feature], place: Column) -> Column:
     """The name of the feature at a place of the array of traits."""
     return F.split(F.lit(" ".join(feature.name for feature in features)), " ")[place]

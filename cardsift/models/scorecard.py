@@ -12,16 +12,14 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, SQLTransformer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.errors import SourceError
 from cardsift.functions.measures import is_fraud
-from cardsift.models.features import NO_TRAIT, features_of, traits_sql
+from cardsift.models.features import NO_TRAIT, SLOTS, features_of, traits_sql
 from cardsift.session import checkpointed
 
-# Vectors are sparse, so slots cost nothing; with this many, two common traits hardly ever share one.
-_SLOTS = 1 << 30
 # A trait gets a weight once it has both this many cases and this share of them, so a feature has at most 500.
 _MIN_TRAIT_CASES = 30
 _MIN_TRAIT_SHARE = 0.002
@@ -29,7 +27,7 @@ _MIN_TRAIT_SHARE = 0.002
 _PRIOR_CASES = 1500
 _MIN_PENALTY = 0.005
 # Beyond this, scores would differ with the order in which tasks happened to add up their gradients.
-_SCORE_DIGITS = 8
+SCORE_DIGITS = 8
 
 
 def encoder_for(columns: Collection[str]) -> PipelineModel:
@@ -38,7 +36,7 @@ def encoder_for(columns: Collection[str]) -> PipelineModel:
     return PipelineModel(
         [
             SQLTransformer(statement=f"SELECT *, array_remove(traits, {NO_TRAIT}) AS terms FROM ({traits})"),
-            HashingTF(inputCol="terms", outputCol="slots", numFeatures=_SLOTS),
+            HashingTF(inputCol="terms", outputCol="slots", numFeatures=SLOTS),
         ]
     )
 
@@ -69,7 +67,7 @@ def train(cases: DataFrame) -> PipelineModel:
 
 def with_score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``score``, the probability of fraud, which is never null, and ``traits``. Works on batches and streams."""
-    score = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS)
+    score = F.round(vector_to_array(F.col("probability"))[1], SCORE_DIGITS)
     working_columns = ("terms", "slots", "features", "rawPrediction", "probability", "prediction")
     return model.transform(rows).withColumn("score", score).drop(*working_columns)
 
@@ -78,8 +76,3 @@ def slot_weights(model: PipelineModel) -> dict[int, float]:
     """The scorecard itself: what the trait in each common slot adds to the log odds of fraud."""
     *_, slicer, regression = model.stages
     return dict(zip(slicer.getIndices(), regression.coefficients.toArray().tolist()))
-
-
-def slot_of(trait: Column) -> Column:
-    """The slot that the encoder gives a trait; SQL's ``hash`` of an integer is the one that ``HashingTF`` uses."""
-    return F.pmod(F.hash(trait), F.lit(_SLOTS))
