@@ -7,25 +7,20 @@ the common slots and weigh them.
 """
 
 from collections.abc import Collection
+from uuid import uuid4
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, SQLTransformer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.errors import SourceError
-from cardsift.functions.measures import is_fraud
+from cardsift.models.case_blocks import Weights, case_blocks
 from cardsift.models.features import NO_TRAIT, SLOTS, features_of, traits_sql
-from cardsift.session import checkpointed
+from cardsift.models.fitting import Past, fit_weights, period_sizes
 
-# A trait gets a weight once it has both this many cases and this share of them, so a feature has at most 500.
-_MIN_TRAIT_CASES = 30
-_MIN_TRAIT_SHARE = 0.002
-# The penalty weighs as much as this many cases, so it fades as evidence grows; the floor keeps the fit well-posed.
-_PRIOR_CASES = 1500
-_MIN_PENALTY = 0.005
 # Beyond this, scores would differ with the order in which tasks happened to add up their gradients.
 SCORE_DIGITS = 8
 
@@ -41,28 +36,11 @@ def encoder_for(columns: Collection[str]) -> PipelineModel:
     )
 
 
-def fit_weights(encoded: DataFrame, n_cases: int) -> PipelineModel:
-    """The fitted stages, learnt from ``n_cases`` encoded cases, of which those with ``isfraud`` 1 are fraud."""
-    if not n_cases:
-        raise SourceError("There are no cases to learn from")
-    enough = max(min(_MIN_TRAIT_CASES, n_cases / 8), _MIN_TRAIT_SHARE * n_cases)
-    slots = encoded.select(F.explode(F.unwrap_udt("slots")["indices"]).alias("slot"))
-    common = slots.groupBy("slot").count().where(F.col("count") >= enough)
-    slicer = VectorSlicer(inputCol="slots", outputCol="features", indices=sorted(row.slot for row in common.collect()))
-
-    penalty = max(_PRIOR_CASES / n_cases, _MIN_PENALTY)
-    learner = LogisticRegression(family="binomial", regParam=penalty, tol=1e-4, maxIter=50)
-    regression = learner.fit(slicer.transform(encoded).select("features", is_fraud().cast("double").alias("label")))
-    # The training summary holds the session, which Spark 4.1 cannot send to tasks once it has observed any metric.
-    regression._call_java("setSummary", encoded.sparkSession._jvm.scala.Option.empty())
-    return PipelineModel([slicer, regression])
-
-
 def train(cases: DataFrame) -> PipelineModel:
     """A model of labelled cases, together with its feature preparation. The cases are read once."""
-    encoder = encoder_for(cases.columns)
-    encoded = checkpointed(encoder.transform(cases).select("slots", "isfraud"))
-    return PipelineModel([*encoder.stages, *fit_weights(encoded, encoded.count()).stages])
+    blocks = case_blocks(cases, period=F.lit(0))
+    [weights] = fit_weights(blocks, [Past.before(1, period_sizes(blocks))]).values()
+    return PipelineModel([*encoder_for(cases.columns).stages, *_fitted_stages(weights)])
 
 
 def with_score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -76,3 +54,15 @@ def slot_weights(model: PipelineModel) -> dict[int, float]:
     """The scorecard itself: what the trait in each common slot adds to the log odds of fraud."""
     *_, slicer, regression = model.stages
     return dict(zip(slicer.getIndices(), regression.coefficients.toArray().tolist()))
+
+
+def _fitted_stages(weights: Weights) -> list[Transformer]:
+    """The weights as MLlib stages, which can be saved. Only the JVM has a constructor for the regression."""
+    regression = LogisticRegressionModel._new_java_obj(
+        "org.apache.spark.ml.classification.LogisticRegressionModel",
+        f"scorecard_{uuid4().hex[:12]}",
+        Vectors.dense(weights.values),
+        weights.intercept,
+    )
+    slicer = VectorSlicer(inputCol="slots", outputCol="features", indices=weights.slots.tolist())
+    return [slicer, LogisticRegressionModel._from_java(regression)]

@@ -84,3 +84,8 @@ def test_a_descent_finds_the_lowest_point_however_far_it_is(distance):
         while True:
             point = descent.send((curvature @ (point - lowest) ** 2 / 2, curvature * (point - lowest)))
     assert end.value.value == pytest.approx(lowest, abs=1e-6)
+
+
+def test_training_builds_no_vector_per_case(spark, monkeypatch):
+    monkeypatch.setattr(VectorSlicer, "transform", lambda *_: pytest.fail("Training sliced a vector per case"))
+    assert max(scorecard.slot_weights(scorecard.train(payments(spark, 500))).values()) > 0
