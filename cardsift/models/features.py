@@ -17,6 +17,7 @@ from cardsift.cleaning.identity import attach_identity, identity_records
 from cardsift.functions.clock import DAY, HOUR, STORED_PERIOD, Period
 from cardsift.functions.numbers import to_double_sql
 from cardsift.operators.versions import first_per_key, split_off_repeats
+from cardsift.session import checkpointed
 
 NO_TRAIT = 0
 # Vectors are sparse, so slots cost nothing; with this many, two common traits hardly ever share one.
@@ -94,6 +95,6 @@ def export_cases(
     rows = export.where(period.holds_seconds(F.col("transactiondt"))) if period else export
     fingerprint = F.expr("xxhash64(* EXCEPT (isfraud, transactionid))")
     single, others = split_off_repeats(rows, schema.KEY)
-    chosen = first_per_key(others, schema.KEY, [fingerprint], F.max("isfraud").alias("_label"))
+    chosen = checkpointed(first_per_key(others, schema.KEY, [fingerprint], F.max("isfraud").alias("_label")))
     cases = chosen.drop("isfraud").withColumnRenamed("_label", "isfraud").unionByName(single)
     return cases if identity is None else attach_identity(cases, identity_records(identity))

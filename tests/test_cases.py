@@ -31,3 +31,8 @@ def test_each_key_has_one_case_with_its_greatest_flag_however_full_the_bitmap_is
     monkeypatch.setattr(versions, "_BITMAP_WORDS", words)
     expected = [(None, 3, 1), (None, 4, 0), *((100, n, int(n == 1)) for n in range(500))]
     assert values(export_cases(export(spark), period=None), *reversed(KEY), "isfraud") == expected
+
+
+def test_repeated_rows_are_compared_once_however_often_the_cases_are_read(spark, capsys):
+    export_cases(export(spark)).where("transactiondt < 200").explain()
+    assert "Aggregate" not in capsys.readouterr().out
