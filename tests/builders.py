@@ -1,7 +1,9 @@
 """Small inputs for tests. All payments, cards and domains are made up."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -108,3 +110,18 @@ def rows_scanned(result: DataFrame) -> int:
     """Compute ``result``, a plan without shuffles, and tell how many rows its first scan had to read."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def tasks_per_stage(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """Call ``action``, and tell how many tasks ran in each of its stages that was not skipped."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    stages = map(tracker.getStageInfo, sorted(numbers))
+    return [stage.numCompletedTasks for stage in stages if stage and stage.numCompletedTasks]

@@ -9,14 +9,15 @@ from math import inf
 import pytest
 
 from cardsift.errors import RejectedRowsError, SourceError
-from cardsift.plans.export_loads import load_enriched, load_identity, load_transactions
+from cardsift.plans.export_loads import extract_transactions, load_enriched, load_identity, load_transactions
 from cardsift.plans.file_loads import load_delivered_files
 from cardsift.schema import MISSING_MARKS
 from cardsift.session import configured
 from cardsift.sinks.warehouse import Table
 from cardsift.sources.csv_export import read_csv_export
 from cardsift.sources.delivered_files import read_delivered_files
-from tests.builders import Interruption, interrupt_once, values
+from cardsift.sources.validation import validate_source
+from tests.builders import Interruption, interrupt_once, tasks_per_stage, values
 from tests.compare import rows_of
 
 HEADER = "TransactionID,TransactionDT,TransactionAmt,isFraud"
@@ -117,6 +118,30 @@ def test_broken_quotes_fail_with_a_report_and_keep_the_earlier_table(warehouse,
     assert values(table.read(), "transactionid") == [1]
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_the_first_file_that_is_cut_off_inside_its_last_quotes_is_named(spark, tmp_path, multiline):
+    for number, note in enumerate(['"whole"', '"cut', '"cut much later']):
+        (tmp_path / f"{number}.csv").write_text(f"{HEADER},note\n1,0,5,0,{note}")
+    with pytest.raises(SourceError, match="/1.csv is never closed"):
+        read_csv_export(spark, str(tmp_path), multiline=multiline)
+
+
+@pytest.mark.parametrize(("multiline", "quote_scan"), [(False, [6]), (True, [6, 1])])
+def test_only_the_scan_for_quotes_opens_every_part_before_the_load(spark, csv, tmp_path, multiline, quote_scan):
+    for number in range(6):
+        csv(f"{number}.csv", f"{HEADER},note", f'{number},0,5,0,"a"')
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        tasks = tasks_per_stage(spark, lambda: extract_transactions(spark, str(tmp_path), multiline))
+    assert tasks == [1, *quote_scan, 1]
+
+
+def test_one_row_of_nulls_in_the_last_part_keeps_a_source_from_being_empty(spark):
+    parts, nulls = spark.range(30, numPartitions=30), ("int(NULL) AS a", "int(NULL) AS b")
+    validate_source(parts.where("id = 29").selectExpr(*nulls), ["a"])
+    with pytest.raises(SourceError, match="no rows"):
+        validate_source(parts.where("id = 30").selectExpr(*nulls), ["a"])
+
+
 def test_an_enriched_load_refuses_null_ids_and_counts_warnings_like_a_plain_one(warehouse, csv):
     table, identity = warehouse.table("enriched"), csv("identity.csv", "TransactionID,id_01", "1,5")
     report = load_enriched(csv("sound.csv", HEADER, "1,0,x,0", "2,0,5,0"), table, identity)
