@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.functions.text import unknown_if_blank
+from cardsift.functions.text import quoted_name, unknown_if_blank
 from cardsift.operators.lookup import join_lookup
 from cardsift.operators.versions import first_per_key
 from cardsift.schema import DEVICE_COLUMNS
@@ -18,8 +18,14 @@ def identity_records(identity: DataFrame) -> DataFrame:
     identity = identity.toDF(*(name.lower() for name in identity.columns))
     device = [name for name in DEVICE_COLUMNS if name in identity.columns]
     filled = identity.withColumns({name: unknown_if_blank(F.col(name)) for name in device if name != "id_02"})
-    order = [term for name in device for term in (F.col(name).isNull(), F.col(name))]
-    return first_per_key(filled, ["transactionid"], [*order, F.xxhash64("*")], F.count("*").alias("source_rows"))
+
+    # The deciding columns go first. As a separate sort key, they would be shuffled twice.
+    nulls_last = [F.col("id_02").isNull().alias("_no_fingerprint")] if "id_02" in device else []
+    others = [quoted_name(name) for name in identity.columns if name not in device]
+    comparable = filled.select(*nulls_last, *device, F.xxhash64("*").alias("_hash"), *others)
+    records = first_per_key(comparable, ["transactionid"], [], F.count("*").alias("_n"))
+    carried = [quoted_name(name) for name in identity.columns if name != "transactionid"]
+    return records.select("transactionid", *carried, F.col("_n").alias("source_rows"))
 
 
 def device_records(identity: DataFrame) -> DataFrame:

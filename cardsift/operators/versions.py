@@ -18,8 +18,12 @@ _BITMAP_WORDS = 1 << 19
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], *extra: Column) -> DataFrame:
-    """Each key's lowest row by ``order``, beside any ``extra`` aggregates over all its rows."""
-    return _choose(_packed(rows, key, order), key, F.min_by("_values", "_order"), extra)
+    """Each key's lowest row by ``order``, beside any ``extra`` aggregates over all its rows.
+
+    With an empty ``order``, rows are compared column by column, so no sort key is shuffled beside them.
+    """
+    lowest = F.min_by("_values", "_order") if order else F.min("_values")
+    return _choose(_packed(rows, key, order), key, lowest, extra)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], *extra: Column) -> DataFrame:

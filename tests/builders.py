@@ -125,3 +125,10 @@ def tasks_per_stage(spark: SparkSession, action: Callable[[], object]) -> list[i
     numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
     stages = map(tracker.getStageInfo, sorted(numbers))
     return [stage.numCompletedTasks for stage in stages if stage and stage.numCompletedTasks]
+
+
+def shuffle_metrics(plan, metric: str) -> list[int]:
+    """One ``metric`` of each shuffle in a JVM plan that has run without adaptive execution, the first shuffle first."""
+    children = plan.children()
+    found = [value for number in range(children.size()) for value in shuffle_metrics(children.apply(number), metric)]
+    return [*found, plan.metrics().apply(metric).value()] if plan.nodeName() == "Exchange" else found
