@@ -26,6 +26,9 @@ from cardsift.streaming.runner import LARGE_STATE, start_appending, start_batche
 
 SNAPSHOT_BATCHES = 50
 
+_WINDOW_SECONDS = 30 * 60
+_SLIDE_SECONDS = 10 * 60
+
 
 def alert_high_risk(
     feed: DataFrame, alerts: Table, every: str | None = None, threshold: Decimal = RISK_THRESHOLD
@@ -106,14 +109,8 @@ def find_repeated_amounts(
         .dropna()
     )
     counts = (
-        _without_nearby_copies(sightings)
-        .withWatermark("time", f"{2 * DAY + HOUR} seconds")
-        .select(F.window("time", "30 minutes", "10 minutes"), "card1", "amount", "transactionid")
-        .dropDuplicates()
-        .groupBy("window", "card1", "amount")
-        .agg(F.count("*").alias("n_transactions"))
+        _transactions_per_window(_without_nearby_copies(sightings).withWatermark("time", f"{2 * DAY + HOUR} seconds"))
         .where(F.col("n_transactions") >= min_transactions)
-        .select(F.col("window.start").alias("window_start"), "card1", "amount", "n_transactions")
         .withColumn(day, utc_date(F.col("window_start")))
     )
 
@@ -153,6 +150,36 @@ def _spikes(payments: DataFrame, factor: int) -> DataFrame:
     )
 
 
+def _transactions_per_window(sightings: DataFrame) -> DataFrame:
+    """The number of distinct transactions of each card and amount, in every sliding window that has any.
+
+    The windows that start in one hour share a row of counts, in the shuffle and in the state. Before that, a row names
+    its window by the place of a mark among nulls. A shuffle's hash passes over nulls, so a transaction's windows of one
+    hour meet in a task and are merged there, while the transactions of a busy card still spread by their ids.
+    """
+    offsets = list(range(0, HOUR, _SLIDE_SECONDS))
+    span_seconds = offsets[-1] + _WINDOW_SECONDS
+    into_window = F.unix_seconds("time") - F.unix_seconds("span.start") - F.col("offset")
+    marks = F.array(*(F.when(F.col("offset") == offset, True) for offset in offsets))
+    in_windows = (
+        sightings.select("*", F.window("time", f"{span_seconds} seconds", "1 hour").alias("span"))
+        .select("*", F.explode(F.lit(offsets)).alias("offset"))
+        .where(into_window.between(0, _WINDOW_SECONDS - 1))
+        .select(F.window_time("span").alias("last_instant"), "card1", "amount", "transactionid", marks.alias("marks"))
+    )
+
+    hour_start = F.unix_seconds("last_instant") + 1 - span_seconds
+    window_start = F.timestamp_seconds(hour_start + F.col("place") * _SLIDE_SECONDS)
+    return (
+        in_windows.dropDuplicates()
+        .groupBy("last_instant", "card1", "amount")
+        .agg(F.array(*(F.count(F.col("marks")[place]) for place in range(len(offsets)))).alias("counts"))
+        .select("*", F.posexplode("counts").alias("place", "n_transactions"))
+        .where(F.col("n_transactions") > 0)
+        .select(window_start.alias("window_start"), "card1", "amount", "n_transactions")
+    )
+
+
 def _without_nearby_copies(rows: DataFrame) -> DataFrame:
     """A stream's ``dropDuplicates`` has no map side, so a storm of replays would land on one task without this."""
 

@@ -2,6 +2,7 @@
 
 import os
 import time
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from cardsift.cleaning.identity import device_records
 from cardsift.cleaning.screening import screen
 from cardsift.errors import TargetError
-from cardsift.functions.clock import DAY
+from cardsift.functions.clock import DAY, EXPORT_ORIGIN, HOUR
 from cardsift.models.scoring import train_on_facts
 from cardsift.plans.expected_sql import FACT_UPSERT
 from cardsift.plans.fact_loads import import_facts, receive
@@ -28,7 +29,7 @@ from cardsift.sinks.warehouse import Table
 from cardsift.sources.tables import FACTS, FEED, IDENTITY, MESSAGES, read_table, stream_table
 from cardsift.streaming import alerts, expected_sql, ingest, monitors
 from cardsift.streaming.runner import await_all
-from tests.builders import JUNE_FIRST, feed, interrupt_once, many_facts, record, rows_scanned, values
+from tests.builders import JUNE_FIRST, feed, interrupt_once, many_facts, record, rows_scanned, shuffle_metrics, values
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 IN_ARRIVAL_ORDER = [("received_at", "ascending"), ("record_id", "ascending")]
@@ -83,6 +84,24 @@ def assert_holds(odd_dir):
     return check
 
 
+@pytest.fixture
+def find_repeats(spark, tmp_path):
+    """Deliver records as one more file, and return the finished stream that has looked for repeated amounts in it."""
+
+    def deliver_and_find(findings, records, **options):
+        feed(spark, *records).coalesce(1).write.parquet(str(tmp_path / f"{FEED}.parquet"), mode="append")
+        stream = alerts.find_repeated_amounts(stream_table(spark, str(tmp_path), FEED), findings, **options)
+        await_all(stream)
+        return stream
+
+    return deliver_and_find
+
+
+def charge(number: int, second: int, delay: int = 0, **changes) -> dict:
+    """A made-up record of a payment at that second of the export clock, which arrives ``delay`` seconds later."""
+    return record(number, transactiondt=second, received_at=EXPORT_ORIGIN + timedelta(seconds=second + delay)) | changes
+
+
 def test_ingest(spark, odd_dir, warehouse, run, assert_holds):
     table = FactTable(warehouse)
     run(lambda rows: ingest.append_feed(rows, table), killed_after=("append", 2))
@@ -182,6 +201,46 @@ def test_repeated_amounts(warehouse, run, assert_holds):
     assert_holds(findings, expected_sql.STREAM_REPEATED_AMOUNTS)
 
 
+def test_the_windows_of_a_payment_share_one_row_of_counts(warehouse, find_repeats):
+    payments = [charge(n, n * HOUR + 30 * 60, card1=n) for n in range(100)]
+    stream = find_repeats(warehouse.table("findings", "window_date"), payments)
+    plan = stream._jsq.streamingQuery().lastExecution().executedPlan()
+    assert shuffle_metrics(plan, "shuffleRecordsWritten") == [300, 100]
+
+
+def test_repeated_amounts_across_hours_and_batches_count_each_id_once(spark, warehouse, find_repeats, tmp_path):
+    findings, records = warehouse.table("findings", "window_date"), []
+    for edge in (0, DAY + HOUR):
+        for second in (-1801, -1800, -1201, -600, -1, 0, 599, 600, 1799, 1800):
+            oddities = [{}, {"transactionid": -1}, {"transactionid": -1}, {"transactionamt": "10.004"}]
+            oddities += [{name: None} for name in ("card1", "transactionid", "transactiondt", "transactionamt")]
+            records += [charge(n, edge + second, **odd) for n, odd in enumerate(oddities, len(records))]
+    for batch in (records[:34], records[34:122], records[122:]):
+        find_repeats(findings, batch)
+
+    (tmp_path / "whole").mkdir()
+    pq.write_table(feed(spark, *records).toArrow(), tmp_path / "whole" / f"{FEED}.parquet")
+    expected = run_sql(expected_sql.STREAM_REPEATED_AMOUNTS, str(tmp_path / "whole"))
+    assert len(expected) == 20
+    assert_same_rows(rows_of(findings.read().drop("window_date")), rows_of(expected))
+
+
+def test_a_window_waits_for_its_last_possible_record_and_is_then_released(warehouse, find_repeats):
+    findings, second = warehouse.table("findings", "window_date"), 80 * 60 - 1
+    find_repeats(findings, [charge(1, second), charge(2, second), charge(3, second + 2 * DAY, delay=-DAY)])
+    find_repeats(findings, [charge(4, second + 2 * DAY, delay=-DAY)])
+    find_repeats(findings, [charge(5, second, delay=DAY), charge(6, 3 * DAY)])
+    stream = find_repeats(findings, [charge(7, 3 * DAY)])
+    assert values(findings.read(), "n_transactions") == [3, 3, 3]
+    assert all(state["numRowsRemoved"] for state in stream.lastProgress["stateOperators"])
+
+
+def test_a_window_without_payments_is_never_a_finding(warehouse, find_repeats):
+    findings = warehouse.table("findings", "window_date")
+    find_repeats(findings, [charge(1, 0)], min_transactions=0)
+    assert values(findings.read(), "n_transactions") == [1, 1, 1]
+
+
 def test_every_record_is_scored_once_and_by_its_payment_fields_alone(spark, odd_dir, warehouse, run):
     model_path, scores = f"{warehouse.folder}/model", warehouse.table("scores")
     train_on_facts(read_table(spark, odd_dir, FACTS), JUNE_FIRST, model_path)
